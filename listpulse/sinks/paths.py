@@ -1,0 +1,48 @@
+"""The few file system calls that the sinks need, on whatever storage Spark can reach."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+
+class StoragePath:
+    """A path on local disk, HDFS or an object store."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = self._new_path(path)
+        self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+    def exists(self, child: str = ".") -> bool:
+        """Return whether this path, or ``child`` below it, exists."""
+        return self._files.exists(self._child(child))
+
+    def usage(self, child: str) -> tuple[int, int]:
+        """Return the number of files in a folder below this path, and their bytes."""
+        summary = self._files.getContentSummary(self._child(child))
+        return summary.getFileCount(), summary.getLength()
+
+    def touch(self, child: str) -> None:
+        """Create an empty file below this path."""
+        self._files.createNewFile(self._child(child))
+
+    def rename(self, child: str, new_name: str) -> None:
+        """Rename a file below this path."""
+        if not self._files.rename(self._child(child), self._child(new_name)):
+            raise OSError(f"Could not rename {child} to {new_name} in {self._path}")
+
+    def check_replaceable(self, partition_by: str | None = None) -> None:
+        """Refuse a path that holds anything but an earlier Spark output of the same layout.
+
+        Spark's overwrite mode clears its target, so a mistyped output path must not get that far.
+        """
+        if not self.exists():
+            return
+        expected = (f"{partition_by}=" if partition_by else "part-", ".part-", "_", "._", ".spark-staging-")
+        for entry in self._files.listStatus(self._path):
+            name = entry.getPath().getName()
+            if not name.startswith(expected):
+                raise FileExistsError(f"Refusing to replace {self._path}: {name} is not part of an earlier output")
+
+    def _child(self, child: str):
+        return self._new_path(self._path, child)
