@@ -1,8 +1,19 @@
 """Strict reading of JSON objects.
 
-Left to itself, ``from_json`` is forgiving: it ignores trailing text, turns numbers into strings
-and reads an absent field as null. Validation needs the opposite, so fields are read as variants,
-which keep their JSON type and tell a JSON null from an absent field.
+Left to itself, ``from_json`` is forgiving: it ignores trailing text, reads ``1`` and ``"1"`` as the
+same string, and reads an absent field as null. Validation must tell all of these apart, so the text
+is tagged before it is parsed. Every string gets a leading apostrophe and every null becomes the
+string ``null'``. A field, read as text, then shows what it was:
+
+=========== ===============
+JSON        field
+=========== ===============
+absent      null
+``null``    ``null'``
+``"1"``     ``'1``
+``1``       ``1``
+``true``    ``true``
+=========== ===============
 """
 
 from __future__ import annotations
@@ -12,51 +23,58 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_STRING_OR_NULL = r'(?s)"((?:[^"\\]++|\\.)*+)"?|(null)(?!\s*:)'
+_TAGGED = '"$2\'$1"'
+
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "__damaged",
-}
-
-# What schema_of_variant reports for the JSON form of each column type.
-_JSON_FORMS = {
-    "bigint": "BIGINT",
-    "int": "BIGINT",
-    "boolean": "BOOLEAN",
-    "string": "STRING",
-    "timestamp_ntz": "STRING",
+    "columnNameOfCorruptRecord": "damaged",
 }
 
 _ISO_TIME = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?\z"
 
 
-def with_json_object(rows: DataFrame, text: str, fields: Iterable[str], into: str) -> DataFrame:
-    """Add column ``into``: a struct with one variant per field of the object in column ``text``.
+def with_json_object(rows: DataFrame, text: str, names: Iterable[str], into: str) -> DataFrame:
+    """Parse column ``text`` into column ``into``, from which :func:`json_field` takes the named fields.
 
-    The struct is null unless the text is exactly one standard JSON object. A field is null if the
-    object lacks it. Of a repeated name the last counts, and other names are ignored.
+    The new column is null unless the text is exactly one standard JSON object. Of a repeated name
+    the last counts, and other names are ignored.
 
-    The text is parsed inside an array that ends with the text's own hash. That seal is only found
-    in second place if the text is one whole value with nothing after it.
+    The text is parsed inside an array that ends with a seal. The seal's name is untagged, so the text
+    cannot imitate it, and it comes second only if the text is one whole value with nothing after it.
     """
-    seal = F.xxhash64(text)
-    sealed = F.concat(F.lit('{"__items":['), text, F.lit(',{"__seal":'), seal.cast("string"), F.lit("}]}"))
-    members = "".join(f"`{name}`: variant, " for name in fields)
-    schema = f"__items array<struct<{members}__seal: bigint>>, __damaged string"
+    tagged = F.regexp_replace(text, _STRING_OR_NULL, _TAGGED)
+    sealed = F.concat(F.lit('{"items": ['), tagged, F.lit(', {"seal": true}]}'))
+    members = "".join(f"`'{name}`: string, " for name in names)
+    schema = f"items array<struct<{members}seal: boolean>>, damaged string"
 
-    items = F.col(into)["__items"]
-    intact = F.col(into)["__damaged"].isNull() & (F.size(items) == 2) & (F.get(items, 1)["__seal"] == seal)
+    items = F.col(into)["items"]
+    intact = F.col(into)["damaged"].isNull() & F.get(items, 1)["seal"]
     parsed = rows.withColumn(into, F.from_json(sealed, schema, _STANDARD_JSON))
     return parsed.withColumn(into, F.when(intact, F.get(items, 0)))
 
 
+def json_field(record: str, name: str) -> Column:
+    """Return a field of column ``record``, made by :func:`with_json_object`; it is null if absent."""
+    return F.col(f"{record}.`'{name}`")
+
+
+def has_value(field: Column) -> Column:
+    """Return whether a field holds anything but a JSON null; the answer is null if it is absent."""
+    return field != "null'"
+
+
 def typed_value(field: Column, data_type: str) -> Column:
-    """Return a variant as ``data_type``, or null unless it has that type's JSON form and range.
+    """Return a field as ``data_type``, or null unless it has that type's JSON form and range.
 
     Nothing is coerced: ``"1"`` and ``1.0`` are no integers. Times are ISO text without a zone.
     """
-    fits = F.schema_of_variant(field) == _JSON_FORMS[data_type]
+    if data_type in ("bigint", "int"):
+        return field.try_cast(data_type)
+    if data_type == "boolean":
+        return F.when(field.isin("true", "false"), field == "true")
+    text = F.when(field.startswith("'"), F.substr(field, F.lit(2)))
     if data_type == "timestamp_ntz":
-        field = field.try_cast("string")
-        fits &= field.rlike(_ISO_TIME)
-    return F.when(fits, field.try_cast(data_type))
+        return F.when(text.rlike(_ISO_TIME), text.try_cast(data_type))
+    return text

@@ -14,6 +14,7 @@ from listpulse.operators.samples import SAMPLES
 from listpulse.sinks.tables import Table, publish
 from listpulse.sinks.text import write_text
 from listpulse.sources.schemas import RECEIVED_SAMPLES
+from listpulse.workspace import materialize
 
 
 class SnapshotHistory:
@@ -82,5 +83,7 @@ def export_pages(received: DataFrame, output: str, prefix: str = exposition.DEFA
     """Write one page of metric text per site and scrape to ``<output>/pages`` and return the lines."""
     metrics = received.select(*history.SCRAPE, "metric").distinct()
     lines = exposition.render(history.settled_samples(received), prefix, history.SCRAPE, metrics)
+    # A range sort reads its input twice, once to choose the ranges.
+    lines = materialize(lines, "page-lines")
     write_text(exposition.page_text(lines, history.SCRAPE), f"{output}/pages")
     return lines

@@ -165,7 +165,8 @@ def _trend_points(received: DataFrame, wanted: Column, lookback: int) -> DataFra
     samples = good_samples(received, wanted, good_scrapes(received, upcoming=lookback))
 
     missing_after = F.least(F.lead("ordinal").over(timeline) - F.col("ordinal") - 1, F.lit(lookback))
-    zeros = F.slice("upcoming", 1, F.when(F.col("value") < 0, missing_after).otherwise(0))
+    lately_negative = F.min("value").over(timeline.rangeBetween(1 - lookback, 0)) < 0
+    zeros = F.slice("upcoming", 1, F.when(lately_negative, missing_after).otherwise(0))
     points = (
         samples.withColumn("times", F.array_prepend(zeros, F.col("snapshot_ts")))
         .select(*SERIES, "ordinal", "value", F.posexplode("times").alias("step", "snapshot_ts"))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +11,7 @@ from listpulse.functions.emails import recipient_domain
 from listpulse.functions.labels import label_text
 from listpulse.functions.times import floor_time
 from listpulse.operators.sessions import with_session_start
-from listpulse.operators.skew import spread_join
+from listpulse.operators.skew import frequent_values, spread_join
 
 BURST_GAP = timedelta(seconds=300)
 BURST_SIZE = 10
@@ -76,18 +75,6 @@ def frequent_recipients(bounces: DataFrame, share: float = 0.005, tolerance: flo
     """Find the emails behind at least ``share`` of the bounces, such as mail loops, with a sketch.
 
     No such email is missed, none below ``share - tolerance`` is reported, and ``estimate`` is off by
-    at most ``tolerance`` of ``total``, the number of bounces that name an email. It takes one pass,
-    and only a sketch of fixed size leaves each task.
+    at most ``tolerance`` of ``total``, the number of bounces that name an email.
     """
-    if not 0 < tolerance < share:
-        raise ValueError("tolerance must lie between 0 and share")
-    # A frequent-items sketch never counts too low, and at most 3.5 / counters of the total too high.
-    counters = math.ceil(4 / tolerance)
-    could_qualify = math.ceil(1 / (share - tolerance))
-    leaders = F.expr(f"approx_top_k(email, {min(could_qualify, counters)}, {counters})")
-    return (
-        bounces.where(F.isnotnull("email"))
-        .agg(leaders.alias("leaders"), F.count("*").alias("total"))
-        .select(F.inline("leaders").alias("email", "estimate"), "total")
-        .where(F.col("estimate") / F.col("total") >= share)
-    )
+    return frequent_values(bounces, "email", share, tolerance)

@@ -15,7 +15,7 @@ from listpulse.frames import union_all
 from listpulse.functions.labels import label_text
 from listpulse.functions.times import EPOCH, instant
 from listpulse.operators.bounces import is_unprocessed
-from listpulse.operators.skew import spread_join
+from listpulse.operators.skew import salted_join, spread_join
 from listpulse.operators.subscribers import is_member, subscribed_memberships
 from listpulse.sources.schemas import HELD_MESSAGE, MODERATOR, OWNER
 
@@ -88,8 +88,7 @@ def unmoderated_queues(lists: DataFrame, requests: DataFrame, memberships: DataF
     verified = addresses.where(F.isnotnull("verified_on")).select(F.col("id").alias("address_id"), "verified_on")
     reachable = F.isnotnull("verified_on") & (F.zeroifnull("bounce_score") <= 0)
     staff = (
-        memberships.where(is_staff())
-        .join(verified, "address_id", "left")
+        salted_join(memberships.where(is_staff()), verified, "address_id", salt="id", how="left")
         .groupBy("list_id")
         .agg(F.count("*").alias("staff"), F.count_if(reachable).alias("reachable"))
     )

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from listpulse.functions import emails
 from listpulse.functions.times import instant
-from listpulse.operators.skew import spread_join
+from listpulse.operators.skew import salted_join, spread_join
 from listpulse.operators.subscribers import is_member
 from listpulse.workspace import materialize
 
@@ -55,16 +55,13 @@ def examples(memberships: DataFrame, addresses: DataFrame, hold_out_from: dateti
         F.isnotnull("verified_on").alias("verified"),
         (F.col("registered_on") >= instant(hold_out_from)).eqNullSafe(True).alias("held_out"),
     )
-    return (
-        memberships.where(is_member() & F.isnotnull("bounce_score"))
-        .join(known, "address_id")
-        .select(
-            F.col("id").alias("membership_id"),
-            "address_id",
-            *FACTORS,
-            (F.col("bounce_score") > 0).alias("bouncing"),
-            "held_out",
-        )
+    scored = memberships.where(is_member() & F.isnotnull("bounce_score"))
+    return salted_join(scored, known, "address_id", salt="id").select(
+        F.col("id").alias("membership_id"),
+        "address_id",
+        *FACTORS,
+        (F.col("bounce_score") > 0).alias("bouncing"),
+        "held_out",
     )
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -23,6 +24,49 @@ def spread_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how
     return left.join(right, ["key_hash", *keys], how).drop("key_hash")
 
 
+def salted_join(rows: DataFrame, lookup: DataFrame, on: str, salt: str, how: str = "inner") -> DataFrame:
+    """Equi-join that finds the hottest keys of ``rows`` up front and deals their rows over all tasks.
+
+    The rows of a hot key are told apart by column ``salt``, and its lookup rows are repeated for each
+    share. Unlike :func:`spread_join` this doesn't wait until a partition has grown huge, but it reads
+    the key column twice, so use it where ``rows`` is a stored table.
+    """
+    hot = hot_keys(rows, on)
+    if not hot:
+        return spread_join(rows, lookup, on, how)
+    shares = F.when(F.xxhash64(on).isin(hot), _tasks(rows)).otherwise(1)
+    dealt = rows.withColumn("share", F.pmod(F.xxhash64(salt), shares))
+    repeated = lookup.withColumn("share", F.explode(F.sequence(F.lit(0).cast("long"), shares - 1)))
+    return spread_join(dealt, repeated, [on, "share"], how).drop("share")
+
+
+def hot_keys(rows: DataFrame, key: str, share: float = 0.02) -> list[int]:
+    """Return the hashes of the at most ``1 / share`` keys, null included, that hold that share of the rows."""
+    hashed = rows.select(F.xxhash64(key).alias("key_hash"))
+    return [row.key_hash for row in frequent_values(hashed, "key_hash", share, share / 2).collect()]
+
+
+def frequent_values(rows: DataFrame, column: str, share: float, tolerance: float) -> DataFrame:
+    """Find the values that make up at least ``share`` of a column's ``total`` non-null values.
+
+    No such value is missed, none below ``share - tolerance`` is returned, and each ``estimate`` of a
+    value's rows is off by at most ``tolerance`` of the total. It takes one pass, and only a sketch of
+    fixed size leaves each task.
+    """
+    if not 0 < tolerance < share:
+        raise ValueError("tolerance must lie between 0 and share")
+    # A frequent-items sketch never counts too low, and at most 3.5 / counters of the total too high.
+    counters = math.ceil(4 / tolerance)
+    could_qualify = math.ceil(1 / (share - tolerance))
+    leaders = F.expr(f"approx_top_k(`{column}`, {min(could_qualify, counters)}, {counters})")
+    return (
+        rows.where(F.isnotnull(column))
+        .agg(leaders.alias("leaders"), F.count("*").alias("total"))
+        .select(F.inline("leaders").alias(column, "estimate"), "total")
+        .where(F.col("estimate") / F.col("total") >= share)
+    )
+
+
 def tiled_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], key_size: Column, salt: Column, tile: int = 128
 ) -> DataFrame:
@@ -40,9 +84,13 @@ def tiled_join(
         salt: a column of ``right`` that differs between the rows of a key.
         tile: how many right rows a tile should hold.
     """
-    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = _tasks(left)
     tiles = F.least(F.ceil(key_size / tile), F.lit(4 * tasks))
     repeated = left.withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
     dealt = right.withColumn("tile", F.pmod(F.xxhash64(salt), tiles))
     keys = [*on, "tile"]
     return repeated.repartition(tasks, *keys).join(dealt.repartition(tasks, *keys), keys).drop("tile")
+
+
+def _tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -16,7 +16,7 @@ from listpulse.frames import union_all
 from listpulse.functions import emails
 from listpulse.operators.families import FILTERED_MEMBERS
 from listpulse.operators.filters import FilterSet
-from listpulse.operators.skew import spread_join
+from listpulse.operators.skew import salted_join, spread_join
 from listpulse.sources.database import Database
 from listpulse.sources.schemas import MEMBER
 
@@ -33,8 +33,8 @@ def is_mailable() -> Column:
 
 def subscribed_memberships(memberships: DataFrame, addresses: DataFrame, *address_columns: str) -> DataFrame:
     """Return ``list_id`` (possibly null) and ``email`` of every membership held by a subscriber."""
-    members = memberships.where(is_member()).select("list_id", "address_id")
-    return members.join(_mailable(addresses, address_columns), "address_id").drop("address_id")
+    held = salted_join(memberships.where(is_member()), _mailable(addresses, address_columns), "address_id", salt="id")
+    return held.select("list_id", "email", *address_columns)
 
 
 def subscriptions(memberships: DataFrame, addresses: DataFrame) -> DataFrame:

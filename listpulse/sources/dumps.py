@@ -8,7 +8,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from listpulse.functions.strict_json import typed_value, with_json_object
+from listpulse.functions.strict_json import has_value, json_field, typed_value, with_json_object
 from listpulse.sources.schemas import SOURCE_TABLES
 
 VALID = "valid"
@@ -29,11 +29,11 @@ def parse_lines(lines: DataFrame, tables: tuple[str, ...] = tuple(SOURCE_TABLES)
     Repeats are merged first, so each line is parsed once however often it was delivered.
     """
     types = {column: data_type for name in tables for column, data_type in SOURCE_TABLES[name].items()}
-    fields = {column: F.col("record")[column] for column in types}
+    fields = {column: json_field("record", column) for column in types}
     scraped = {column: _belongs_to([name for name in tables if column in SOURCE_TABLES[name]]) for column in types}
 
     missing = [scraped[column] & fields[column].isNull() for column in types]
-    mistyped = [scraped[column] & F.isnull(column) & ~F.is_variant_null(fields[column]) for column in types]
+    mistyped = [scraped[column] & F.isnull(column) & has_value(fields[column]) for column in types]
     status = (
         F.when(~_belongs_to(tables), "unknown_table")
         .when(F.isnull("record"), "malformed")

@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listpulse.functions.strict_json import typed_value, with_json_object
+from listpulse.functions.strict_json import has_value, json_field, typed_value, with_json_object
 from listpulse.sources.database import Database
 from listpulse.sources.schemas import SOURCE_TABLES
 from listpulse.workspace import in_parallel
@@ -24,6 +24,8 @@ _TIME_FORMAT = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 _CSV_DIALECT = {
     "header": "true",
     "escape": '"',
+    # The default here is the NUL character, which the reader would then drop from quoted fields.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -82,14 +84,16 @@ def _read_json(spark: SparkSession, path: str, name: str) -> DataFrame:
     """The first line says which columns there are; every line is held to that while it is read."""
     types = SOURCE_TABLES[name]
     lines = spark.read.text(path).where(F.trim("value") != "")
+    if not lines.inputFiles():
+        raise FileNotFoundError(f"No files in {path}")
     first = lines.select(F.json_object_keys("value").alias("names")).first()
     present = types if first is None or first.names is None else first.names
 
     columns = []
     for column in filter(present.__contains__, types):
-        field = F.col("record")[column]
+        field = json_field("record", column)
         problem = f"Source table {name!r} has a line without a valid {types[column]} in column {column}"
-        null_or_error = F.when(~F.is_variant_null(field), F.raise_error(F.lit(problem)))
+        null_or_error = F.when(field.isNull() | has_value(field), F.raise_error(F.lit(problem)))
         columns.append(F.coalesce(typed_value(field, types[column]), null_or_error).alias(column))
 
     records = with_json_object(lines, "value", types, into="record")

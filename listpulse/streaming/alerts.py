@@ -54,14 +54,15 @@ class AlertStream(StreamJob):
     def result(self) -> DataFrame:
         return self._alerts.read().drop("hour")
 
-    def _scope(self, touched: DataFrame, since: date) -> tuple[DataFrame, list[datetime], list[datetime]]:
+    def _scope(self, touched: DataFrame, since: date | None) -> tuple[DataFrame, list[datetime], list[datetime]]:
         """Return the scrapes to evaluate, their hours, and the hours of the ``affected`` ones among them.
 
         Statuses before ``since`` are read only if some site has too few good scrapes without them.
         """
         lookback = self._thresholds.lookback
         statuses = self._statuses.read()
-        good = scrape_status(statuses.where(F.col("day") >= since)).where(F.col("value") == 1)
+        recent = F.col("day") >= since if since else F.lit(True)
+        good = scrape_status(statuses.where(recent)).where(F.col("value") == 1)
         scope, measured = materialize_measured(
             _neighbourhood(touched, good, lookback),
             "alert-scope",
@@ -69,8 +70,8 @@ class AlertStream(StreamJob):
             affected_hours=F.collect_set(F.when(F.col("affected"), self._hour)),
             cut_short=F.bool_or(F.col("affected") & (F.col("good_so_far") <= lookback)),
         )
-        if measured["cut_short"] and not statuses.where(F.col("day") < since).isEmpty():
-            return self._scope(touched, date.min)
+        if measured["cut_short"] and not statuses.where(~recent).isEmpty():
+            return self._scope(touched, since=None)
         return scope, measured["read_hours"], measured["affected_hours"]
 
 

@@ -25,6 +25,12 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return _ordered(map(tuple, frame.collect()))
 
 
+def read_text(folder: str) -> list[str]:
+    """Return the lines of a folder's text files, taken in name order."""
+    text = b"".join(path.read_bytes() for path in sorted(Path(folder).glob("part-*"))).decode()
+    return text.split("\n")[:-1]
+
+
 def assert_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tuple]) -> None:
     """Assert the same rows, as often each, in any order. Doubles may differ in their last digits."""
     actual = rows_of(actual) if isinstance(actual, DataFrame) else _ordered(actual)
