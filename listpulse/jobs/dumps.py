@@ -12,7 +12,7 @@ from listpulse.operators.snapshot import dump_snapshots
 from listpulse.sinks.tables import Table, publish
 from listpulse.sources.dumps import VALID, parse_lines
 from listpulse.sources.schemas import DUMP_LINES, SOURCE_TABLES, table_schema
-from listpulse.workspace import in_parallel, materialize_measured
+from listpulse.workspace import cleaning_up, in_parallel, materialize_measured
 
 QUARANTINE = "quarantine"
 
@@ -48,6 +48,7 @@ def ingest(lines: DataFrame, output: str) -> DataFrame:
     )
 
 
+@cleaning_up()
 def backfill(lines: DataFrame, filter_setting: str | None, output: str) -> DataFrame:
     """Store one snapshot per export in ``<output>/history`` and return the stored history.
 

@@ -14,6 +14,7 @@ from listpulse.operators.filters import FilterSet
 from listpulse.operators.sketches import list_sketches
 from listpulse.operators.subscribers import roster
 from listpulse.sinks.tables import Table, publish
+from listpulse.workspace import cleaning_up
 
 log = logging.getLogger(__name__)
 
@@ -52,6 +53,7 @@ def publish_sketches(memberships: DataFrame, addresses: DataFrame, output: str)
     return publish(list_sketches(memberships, addresses), f"{output}/sketches")
 
 
+@cleaning_up()
 def publish_bounce_risk(
     memberships: DataFrame, addresses: DataFrame, hold_out_from: datetime, output: str
 ) -> RiskReport:

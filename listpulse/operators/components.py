@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listpulse.operators.skew import spread_join
-from listpulse.workspace import materialize_measured
+from listpulse.workspace import cleaning_up, materialize_measured
 
 
+@cleaning_up(keep_last=True)
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     """Return ``node`` and ``root``, the least node of its component, for every node that is no root.
 

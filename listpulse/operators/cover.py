@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from listpulse.frames import literal_frame
 from listpulse.operators.skew import spread_join
-from listpulse.workspace import materialize
+from listpulse.workspace import cleaning_up, materialize
 
 # Subscribers are counted per combination of shortlisted lists, so at most 2 ** 16 counts come back.
 _SHORTLIST = 16
@@ -20,6 +20,7 @@ _SHORTLIST = 16
 Offer = tuple[str, int]
 
 
+@cleaning_up()
 def greedy_cover(subscribed: DataFrame, picks: int = 10) -> DataFrame:
     """Pick up to ``picks`` lists, each time the one that adds the most new subscribers.
 

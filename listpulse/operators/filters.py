@@ -13,10 +13,11 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listpulse.frames import literal_frame
+from listpulse.operators.skew import spread_join
 from listpulse.sources import filter_setting
 from listpulse.sources.filter_setting import InvalidSetting, judge_setting, parse_setting
 
@@ -28,6 +29,8 @@ cloudpickle.register_pickle_by_value(filter_setting)
 # A mask takes as many long columns as it needs; their sign bits stay unused.
 _WORD_BITS = 63
 
+MAX_BROADCAST_BYTES = 32 << 20
+
 
 @dataclass(frozen=True)
 class FilterSet:
@@ -65,8 +68,7 @@ class FilterSet:
     def mark(self, rows: DataFrame) -> DataFrame:
         """Add mask ``passes``: the filters that the row's ``list_id`` passes.
 
-        A null ``list_id`` could be any list, so it passes only filters that exclude nothing. The
-        join has no hint: Spark knows the size of the exclusions and broadcasts them while small.
+        A null ``list_id`` could be any list, so it passes only filters that exclude nothing.
         """
         everything, unrestricted = (1 << len(self)) - 1, 0
         masks: dict[str, int] = {}
@@ -75,10 +77,8 @@ class FilterSet:
             for list_id in excluded:
                 masks[list_id] = masks.get(list_id, everything) & ~(1 << slot)
 
-        schema = ", ".join(["list_id string", *(f"{word} bigint" for word in self.words())])
-        listed = literal_frame(rows.sparkSession, [(key, *self._split(mask)) for key, mask in masks.items()], schema)
         defaults = zip(self.words(), self._split(unrestricted), self._split(everything))
-        return rows.join(listed, "list_id", "left").withColumns(
+        return self._join_masks(rows, masks).withColumns(
             {
                 word: F.coalesce(word, F.when(F.isnull("list_id"), for_null).otherwise(for_others))
                 for word, for_null, for_others in defaults
@@ -99,11 +99,25 @@ class FilterSet:
         filters = F.from_json(F.lit(names), f"array<struct<{fields}>>")
         return rows.select("*", F.posexplode(filters).alias("slot", "names")).select(*rows.columns, "slot", "names.*")
 
+    def excluded_lists(self, spark: SparkSession) -> DataFrame:
+        """Return the name columns and ``list_id``, with one row per filter and list that it excludes."""
+        rows = [(*name, list_id) for name, excluded in self.exclusions.items() for list_id in sorted(excluded)]
+        return literal_frame(spark, rows, ", ".join(f"{column} string" for column in (*self.name_columns, "list_id")))
+
     def passes(self, mask: str = "passes") -> Column:
         """Return whether a row of :meth:`per_filter` has its filter's bit set in a mask."""
         word = F.get(F.array(*self.words(mask)), (F.col("slot") / _WORD_BITS).cast("int"))
         return F.bit_get(word, F.col("slot") % _WORD_BITS) == 1
 
+    def _join_masks(self, rows: DataFrame, masks: Mapping[str, int]) -> DataFrame:
+        """Look up the masks of the excluded lists: by broadcast if they are small, else by a shuffle."""
+        schema = ", ".join(["list_id string", *(f"{word} bigint" for word in self.words())])
+        listed = literal_frame(rows.sparkSession, [(key, *self._split(mask)) for key, mask in masks.items()], schema)
+        size = sum(len(list_id.encode()) for list_id in masks) + 8 * len(self.words()) * len(masks)
+        if size <= MAX_BROADCAST_BYTES:
+            return rows.join(F.broadcast(listed), "list_id", "left")
+        return spread_join(rows, listed, "list_id", "left")
+
     def _split(self, mask: int) -> list[int]:
         return [(mask >> (word * _WORD_BITS)) & ((1 << _WORD_BITS) - 1) for word in range(len(self.words()))]
 

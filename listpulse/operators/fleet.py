@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from listpulse.functions.labels import ESCAPED_TEXT, unescape
-from listpulse.functions.times import MINUTE, ceil_time
+from listpulse.functions.times import MINUTE, ceil_time, seconds_between
 from listpulse.operators.families import DATA_FAMILIES, DURATION, UP, position
 from listpulse.operators.history import (
     SAMPLE,
@@ -166,3 +166,26 @@ def gauge_quantiles(received: DataFrame, percents: Sequence[int] = (50, 90, 99),
         .select("metric", "samples", F.explode("estimates").alias("percent", "estimate"))
         .select("metric", "percent", "samples", "estimate")
     )
+
+
+def delivery_report(received: DataFrame, late_after: timedelta = SCRAPE_INTERVAL + SCRAPE_TIMEOUT) -> DataFrame:
+    """Report per site how its samples arrive, which tells how long its history stays subject to change.
+
+    Of the ``samples``, ``repeated`` ones came more than once, ``disputed`` ones with different values,
+    and ``late`` ones first came more than ``late_after`` after their scrape. ``max_delay_seconds`` is
+    the longest time from a scrape to any delivery for it.
+    """
+    samples = received.groupBy(SAMPLE).agg(
+        F.count("*").alias("deliveries"),
+        (F.min("value") < F.max("value")).alias("disputed"),
+        F.min("received_at").alias("first_at"),
+        F.max("received_at").alias("last_at"),
+    )
+    return samples.groupBy("site").agg(
+        F.sum("deliveries").alias("deliveries"),
+        F.count("*").alias("samples"),
+        F.count_if(F.col("deliveries") > 1).alias("repeated"),
+        F.count_if("disputed").alias("disputed"),
+        F.count_if(F.col("first_at") - F.col("snapshot_ts") > F.lit(late_after)).alias("late"),
+        F.max(seconds_between(F.col("snapshot_ts"), F.col("last_at"))).cast("double").alias("max_delay_seconds"),
+    )

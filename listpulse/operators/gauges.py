@@ -39,13 +39,12 @@ def count_families(database: Database, families: Sequence[Family], as_of: Column
     by_table: dict[str, list[Family]] = {}
     for family in families:
         by_table.setdefault(family.count.table, []).append(family)
-    parts = [_count_table(database, table, group, as_of) for table, group in by_table.items()]
+    counts = union_all(_count_table(database, table, group, as_of) for table, group in by_table.items())
+    counts = counts.where("value > 0")
 
-    zeros = [_sample(family, F.lit(0)) for family in families if not family.count.labels]
-    if zeros:
-        parts.append(database.copies.select(*database.keys, F.inline(F.array(*zeros))))
-    total = F.sum("value").cast("double").alias("value")
-    return union_all(parts).groupBy(*database.keys, "metric", "series").agg(total)
+    if zeros := [_sample(family, F.lit(0)) for family in families if not family.count.labels]:
+        counts = counts.unionByName(database.copies.select(*database.keys, F.inline(F.array(*zeros))))
+    return counts.groupBy(*database.keys, "metric", "series").agg(F.sum("value").cast("double").alias("value"))
 
 
 def pending_requests(database: Database) -> DataFrame:
@@ -84,7 +83,6 @@ def _count_table(database: Database, table: str, families: Sequence[Family], as_
         .groupBy(*database.keys, *grouping)
         .agg(*[F.count_if(F.expr(family.count.where)).alias(family.name) for family in families])
         .select(*database.keys, F.inline(F.array(*samples)))
-        .where("value > 0")
     )
 
 

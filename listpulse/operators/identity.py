@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from listpulse.functions import emails
 from listpulse.operators.components import connected_components
-from listpulse.operators.skew import spread_join
+from listpulse.operators.skew import salted_join
 from listpulse.operators.subscribers import is_mailable, is_member
 from listpulse.workspace import materialize
 
@@ -38,26 +38,29 @@ def resolve_people(memberships: DataFrame, addresses: DataFrame) -> DataFrame:
     the least of them only. The graph is therefore never larger than the address table.
     """
     accounts = addresses.groupBy("user_id").agg(F.min("id").alias("account"))
-    members = _member_addresses(memberships).withColumn("member", F.lit(True))
-    nodes = spread_join(addresses.join(members, "id", "left"), accounts, "user_id", "left").select(
-        F.col("id").alias("address_id"),
-        F.coalesce("account", "id").alias("node"),
-        F.when(emails.is_plausible(F.col("email")), emails.fold(F.col("email"))).alias("folded"),
-        (F.col("member") & is_mailable()).eqNullSafe(True).alias("subscribed"),
+    nodes = (
+        salted_join(addresses, accounts, "user_id", salt="id", how="left")
+        .join(_member_addresses(memberships).withColumn("member", F.lit(True)), "id", "left")
+        .select(
+            F.col("id").alias("address_id"),
+            F.coalesce("account", "id").alias("node"),
+            F.when(emails.is_plausible(F.col("email")), emails.fold(F.col("email"))).alias("folded"),
+            (F.col("member") & is_mailable()).eqNullSafe(True).alias("subscribed"),
+        )
     )
     nodes = materialize(nodes, "accounts")
 
     shared = nodes.groupBy("folded").agg(F.min("node").alias("least"), F.max("node").alias("greatest"))
-    links = spread_join(nodes, shared.where(F.col("least") < F.col("greatest")), "folded")
-    roots = connected_components(links, "node", "least")
+    links = salted_join(nodes, shared.where(F.col("least") < F.col("greatest")), "folded", salt="address_id")
+    rooted = salted_join(nodes, connected_components(links, "node", "least"), "node", salt="address_id", how="left")
+    assigned = rooted.select("address_id", F.coalesce("root", "node").alias("person_id"), "subscribed")
+    assigned = materialize(assigned, "people")
 
-    assigned = spread_join(nodes, roots, "node", "left").withColumn("person_id", F.coalesce("root", "node"))
     people = assigned.groupBy("person_id").agg(
         F.count("*").alias("addresses"), F.bool_or("subscribed").alias("subscribed")
     )
-    return spread_join(assigned.select("address_id", "person_id"), people, "person_id").select(
-        "address_id", "person_id", "addresses", "subscribed"
-    )
+    described = salted_join(assigned.drop("subscribed"), people, "person_id", salt="address_id")
+    return described.select("address_id", "person_id", "addresses", "subscribed")
 
 
 def _member_addresses(memberships: DataFrame) -> DataFrame:

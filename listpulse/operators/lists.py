@@ -12,12 +12,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from listpulse.frames import union_all
-from listpulse.functions.labels import label_text
+from listpulse.functions.emails import fold
+from listpulse.functions.labels import code_names, label_text
 from listpulse.functions.times import EPOCH, instant
 from listpulse.operators.bounces import is_unprocessed
+from listpulse.operators.filters import FilterSet
 from listpulse.operators.skew import salted_join, spread_join
-from listpulse.operators.subscribers import is_member, subscribed_memberships
-from listpulse.sources.schemas import HELD_MESSAGE, MODERATOR, OWNER
+from listpulse.operators.subscribers import is_member, mailable_addresses
+from listpulse.sources.schemas import HELD_MESSAGE, MODERATOR, OWNER, ROLES
 
 
 def is_staff() -> Column:
@@ -83,7 +85,9 @@ def health_report(
     )
 
 
-def unmoderated_queues(lists: DataFrame, requests: DataFrame, memberships: DataFrame, addresses: DataFrame) -> DataFrame:
+def unmoderated_queues(
+    lists: DataFrame, requests: DataFrame, memberships: DataFrame, addresses: DataFrame
+) -> DataFrame:
     """Find lists with held messages but no owner or moderator who is verified and not bouncing."""
     verified = addresses.where(F.isnotnull("verified_on")).select(F.col("id").alias("address_id"), "verified_on")
     reachable = F.isnotnull("verified_on") & (F.zeroifnull("bounce_score") <= 0)
@@ -155,7 +159,8 @@ def domain_rollup(lists: DataFrame, memberships: DataFrame, addresses: DataFrame
         .groupBy("list_id", "domain")
         .agg(F.sum("lists").alias("lists"))
     )
-    subscribers = spread_join(subscribed_memberships(memberships, addresses), scopes, "list_id")
+    members = salted_join(memberships.where(is_member()), scopes, "list_id", salt="id")
+    subscribers = members.select("domain", "address_id").distinct().join(mailable_addresses(addresses), "address_id")
     parts = [
         spread_join(scopes, roster_counts(memberships), "list_id", "left"),
         subscribers.select("domain", "email").distinct().select("domain", F.lit(1).alias("subscribers")),
@@ -165,3 +170,49 @@ def domain_rollup(lists: DataFrame, memberships: DataFrame, addresses: DataFrame
     totals = union_all(parts).groupBy("domain").agg(*[F.sum(F.zeroifnull(name)).alias(name) for name in counts])
     level = F.when(F.isnull("domain"), "all").otherwise("domain")
     return totals.select(level.alias("level"), F.coalesce("domain", F.lit("")).alias("domain"), *counts)
+
+
+def repeated_memberships(memberships: DataFrame) -> DataFrame:
+    """Find where the member gauge is inflated because an address holds the same role on a list twice.
+
+    Per ``list_id`` and ``role`` label, ``addresses`` have such repeats and ``surplus`` rows are too many.
+    """
+    return (
+        memberships.where(F.isnotnull("list_id") & F.isnotnull("address_id"))
+        .groupBy("list_id", "role", "address_id")
+        .count()
+        .where(F.col("count") > 1)
+        .groupBy("list_id", code_names(ROLES)(F.col("role")).alias("role"))
+        .agg(F.count("*").alias("addresses"), F.sum(F.col("count") - 1).alias("surplus"))
+    )
+
+
+def audit_exclusions(filters: FilterSet, lists: DataFrame, memberships: DataFrame) -> DataFrame:
+    """Check every list id that a filter excludes, since one that matches nothing goes unnoticed.
+
+    The ``finding`` is ``effective`` if the id has ``members`` and ``empty_list`` if it names a list
+    without any. Otherwise it is ``misspelled`` if a list differs from it only in case or outer spaces,
+    the least such id being the ``suggestion``, or else ``unknown_list``.
+    """
+    known = lists.select("list_id", F.lit(True).alias("known")).distinct()
+    spellings = lists.groupBy(fold(F.col("list_id")).alias("folded")).agg(F.min("list_id").alias("closest"))
+    finding = (
+        F.when(F.col("members") > 0, "effective")
+        .when(F.col("known"), "empty_list")
+        .when(F.isnotnull("closest"), "misspelled")
+        .otherwise("unknown_list")
+    )
+    return (
+        filters.excluded_lists(lists.sparkSession)
+        .join(roster_counts(memberships), "list_id", "left")
+        .join(known, "list_id", "left")
+        .withColumn("folded", fold(F.col("list_id")))
+        .join(spellings, "folded", "left")
+        .select(
+            *filters.name_columns,
+            "list_id",
+            finding.alias("finding"),
+            F.zeroifnull("members").alias("members"),
+            F.when(finding == "misspelled", F.col("closest")).alias("suggestion"),
+        )
+    )

@@ -1,16 +1,16 @@
 """Learn which memberships bounce, to find delivery problems among new ones early.
 
-Three factors are known from the start: the mail provider, the list, and whether the address is
-verified. Each level of a factor gets an *effect*: the log-odds of its smoothed bounce rate, less the
-overall log-odds. A logistic regression then weighs the three effects. The effects are tables that
-Spark joins, so the model has only four coefficients however many providers and lists there are.
+Three things are known from the start: the mail provider, the list, and whether the address is
+verified. Each provider and each list gets an *effect*: the log-odds of its smoothed bounce rate, less
+the overall log-odds. A logistic regression then weighs the two effects and the flag. The effects are
+tables that Spark joins, so there are only four coefficients however many providers and lists there are.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression
@@ -23,23 +23,24 @@ from listpulse.functions import emails
 from listpulse.functions.times import instant
 from listpulse.operators.skew import salted_join, spread_join
 from listpulse.operators.subscribers import is_member
-from listpulse.workspace import materialize
+from listpulse.workspace import materialize, materialize_measured
 
-FACTORS = ("provider", "list_id", "verified")
+FACTORS = ("provider", "list_id")
 
 
 @dataclass(frozen=True)
 class BounceRiskModel:
-    """A fitted model: the ``base_risk`` of an unknown membership and a weighted effect table per factor."""
+    """A fitted model: a ``base_risk``, an effect table per factor, and the weights of the features."""
 
     base_risk: float
-    effects: Mapping[str, DataFrame]
+    effects: Mapping[str, DataFrame] = field(default_factory=dict)
+    weights: Sequence[float] = ()
 
     def score(self, examples: DataFrame) -> DataFrame:
-        """Add ``risk``, from 0 to 1. A level that training never saw has no effect."""
-        if not self.effects:
+        """Add ``risk``, from 0 to 1. A provider or list that training never saw has no effect."""
+        if not self.weights:
             return examples.withColumn("risk", F.lit(self.base_risk))
-        log_odds = sum(_effect_columns(), F.lit(_logit(self.base_risk)))
+        log_odds = _logit(self.base_risk) + sum(weight * value for weight, value in zip(self.weights, _features()))
         risk = 1 / (1 + F.exp(-log_odds))
         return _join_effects(examples, self.effects).select(*examples.columns, risk.alias("risk"))
 
@@ -60,6 +61,7 @@ def examples(memberships: DataFrame, addresses: DataFrame, hold_out_from: dateti
         F.col("id").alias("membership_id"),
         "address_id",
         *FACTORS,
+        "verified",
         (F.col("bounce_score") > 0).alias("bouncing"),
         "held_out",
     )
@@ -70,37 +72,33 @@ def fit(training: DataFrame, smoothing: float = 10, folds: int = 5) -> BounceRis
 
     Args:
         training: rows of :func:`examples`.
-        smoothing: how many examples at the overall rate each level starts with.
-        folds: the regression sees each address with effects from the other folds only. A rare
-            level would otherwise predict its own examples and earn too much weight.
+        smoothing: how many examples at the overall rate each provider and list starts with.
+        folds: the regression sees each address with effects from the other folds only. A small
+            list would otherwise predict its own examples and earn too much weight.
     """
     fold = F.pmod(F.xxhash64("address_id"), F.lit(folds)).alias("fold")
-    cells = training.groupBy(fold, *FACTORS).agg(F.count("*").alias("rows"), F.count_if("bouncing").alias("bounced"))
-    cells = materialize(cells, "risk-cells")
-    totals = [F.sum("rows").alias("rows"), F.sum("bounced").alias("bounced")]
-    rows, bounced = cells.agg(*totals).first()
-    rate = bounced / rows if rows else 0.0
-    if rate in (0, 1):
-        return BounceRiskModel(rate, {})
-
-    def effect(rows: Column, bounced: Column) -> Column:
-        odds = (bounced + smoothing * rate) / (rows - bounced + smoothing * (1 - rate))
-        return F.log(odds) - _logit(rate)
-
-    def out_of_fold(factor: str) -> DataFrame:
-        others = [F.sum(name).over(Window.partitionBy(factor)) - F.col(name) for name in ("rows", "bounced")]
-        by_fold = cells.groupBy(factor, "fold").agg(*totals)
-        return by_fold.select(factor, "fold", effect(*others).alias(f"{factor}_effect"))
-
-    intercept, weights = _weigh(_join_effects(cells, {factor: out_of_fold(factor) for factor in FACTORS}))
-    overall = effect(F.sum("rows"), F.sum("bounced"))
-    return BounceRiskModel(
-        1 / (1 + math.exp(-intercept)),
-        {
-            factor: cells.groupBy(factor).agg((overall * weight).alias(f"{factor}_effect"))
-            for factor, weight in zip(FACTORS, weights)
-        },
+    cells = training.groupBy(fold, *FACTORS, "verified").agg(
+        F.count_if("bouncing").alias("bounced"), F.count_if(~F.col("bouncing")).alias("delivered")
     )
+    totals = {name: F.sum(name).alias(name) for name in ("bounced", "delivered")}
+    cells, overall = materialize_measured(cells, "risk-cells", **totals)
+    if not all(overall.values()):
+        return BounceRiskModel(1.0 if overall["bounced"] else 0.0)
+    rate = overall["bounced"] / sum(overall.values())
+
+    def effect(factor: str, bounced: Column, delivered: Column) -> Column:
+        odds = (bounced + smoothing * rate) / (delivered + smoothing * (1 - rate))
+        return (F.log(odds) - _logit(rate)).alias(f"{factor}_effect")
+
+    effects, out_of_fold = {}, {}
+    for factor in FACTORS:
+        in_other_folds = [F.sum(name).over(Window.partitionBy(factor)) - F.col(name) for name in totals]
+        by_fold = cells.groupBy(factor, "fold").agg(*totals.values())
+        out_of_fold[factor] = by_fold.select(factor, "fold", effect(factor, *in_other_folds))
+        effects[factor] = cells.groupBy(factor).agg(effect(factor, *totals.values()))
+
+    intercept, weights = _weigh(_join_effects(cells, out_of_fold))
+    return BounceRiskModel(1 / (1 + math.exp(-intercept)), effects, weights)
 
 
 def area_under_roc(scored: DataFrame) -> float | None:
@@ -112,13 +110,13 @@ def area_under_roc(scored: DataFrame) -> float | None:
 
 
 def _weigh(cells: DataFrame) -> tuple[float, list[float]]:
-    """Return the intercept and factor weights of the logistic regression.
+    """Return the intercept and the feature weights of the logistic regression.
 
     Effects are snapped to a grid of 0.1 first, so the iterations run over a few thousand weighted
     rows however large the training set is.
     """
-    outcomes = F.create_map(F.lit(1.0), F.col("bounced"), F.lit(0.0), F.col("rows") - F.col("bounced"))
-    snapped = F.array(*[F.rint(effect * 10) / 10 for effect in _effect_columns()])
+    outcomes = F.create_map(F.lit(1.0), F.col("bounced"), F.lit(0.0), F.col("delivered"))
+    snapped = F.array(*[F.rint(value * 10) / 10 for value in _features()])
     grid = (
         cells.select(snapped.alias("effects"), F.explode(outcomes).alias("label", "weight"))
         .where(F.col("weight") > 0)
@@ -136,8 +134,8 @@ def _join_effects(rows: DataFrame, effects: Mapping[str, DataFrame]) -> DataFram
     return rows
 
 
-def _effect_columns() -> list[Column]:
-    return [F.coalesce(f"{factor}_effect", F.lit(0.0)) for factor in FACTORS]
+def _features() -> list[Column]:
+    return [*(F.zeroifnull(f"{factor}_effect") for factor in FACTORS), F.col("verified").cast("double")]
 
 
 def _logit(probability: float) -> float:

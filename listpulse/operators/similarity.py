@@ -133,8 +133,9 @@ def _prefixes(entries: DataFrame, profiles: DataFrame) -> DataFrame:
 def _prefix_candidates(prefixes: DataFrame, threshold: float, cliques: DataFrame | None = None) -> DataFrame:
     """Return the pairs that could reach ``threshold``, except those within one of the ``cliques``."""
     token, reach = ["email", "reach"], F.col("reach")
-    smaller = as_side(prefixes.where("in_short"), "a", "size").select(*token, "list_a", "size_a", "short_cut", "short_rest")
-    larger = as_side(prefixes, "b", "size").select(*token, "list_b", "size_b", "long_cut", "long_rest")
+    common = [*token, "list_id", "size"]
+    smaller = as_side(prefixes.where("in_short").select(*common, "short_cut", "short_rest"), "a", "size")
+    larger = as_side(prefixes.select(*common, "long_cut", "long_rest"), "b", "size")
     if cliques is None:
         met = tiled_join(smaller, larger, token, reach, F.col("list_b"))
     else:
@@ -164,15 +165,17 @@ def _cliques(entries: DataFrame, prefixes: DataFrame, threshold: float, crowd: i
         return None
     involved = _only_lists(entries, spread_join(prefixes, busy, "email", "left_semi"))
     buckets = _buckets(materialize(_signatures(involved, bands=8), "signatures"))
-    leaders = buckets.groupBy("bucket").agg(F.min(F.struct("size", "list_id")).alias("leader"))
-    met = spread_join(as_side(buckets, "b", "size"), as_side(leaders.select("bucket", "leader.*"), "a", "size"), "bucket")
+    smallest = F.min(F.struct("size", "list_id")).alias("smallest")
+    leaders = buckets.groupBy("bucket").agg(smallest).select("bucket", "smallest.*")
+    met = spread_join(as_side(buckets, "b", "size"), as_side(leaders, "a", "size"), "bucket")
     candidates = met.where(_sizes_allow(threshold)).select(*PAIR, "size_a", "size_b").distinct()
     return connected_components(_verify(candidates, entries, threshold), *PAIR)
 
 
 def _with_clique(rows: DataFrame, cliques: DataFrame, side: str) -> DataFrame:
     list_id, clique = f"list_{side}", f"clique_{side}"
-    return spread_join(rows, cliques.toDF(list_id, clique), list_id, "left").withColumn(clique, F.coalesce(clique, list_id))
+    joined = spread_join(rows, cliques.toDF(list_id, clique), list_id, "left")
+    return joined.withColumn(clique, F.coalesce(clique, list_id))
 
 
 def _signatures(subscribed: DataFrame, bands: int) -> DataFrame:

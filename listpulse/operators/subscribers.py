@@ -7,8 +7,6 @@ also on a list outside the exclusions still counts.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +17,7 @@ from listpulse.operators.filters import FilterSet
 from listpulse.operators.skew import salted_join, spread_join
 from listpulse.sources.database import Database
 from listpulse.sources.schemas import MEMBER
+from listpulse.workspace import materialize_measured
 
 
 def is_member() -> Column:
@@ -31,9 +30,15 @@ def is_mailable() -> Column:
     return F.col("verified_on").isNotNull() & emails.is_plausible(F.col("email"))
 
 
+def mailable_addresses(addresses: DataFrame, *columns: str) -> DataFrame:
+    """Return ``address_id``, ``email`` and the given columns of the addresses that can be subscribers."""
+    return addresses.where(is_mailable()).select(F.col("id").alias("address_id"), "email", *columns)
+
+
 def subscribed_memberships(memberships: DataFrame, addresses: DataFrame, *address_columns: str) -> DataFrame:
     """Return ``list_id`` (possibly null) and ``email`` of every membership held by a subscriber."""
-    held = salted_join(memberships.where(is_member()), _mailable(addresses, address_columns), "address_id", salt="id")
+    mailable = mailable_addresses(addresses, *address_columns)
+    held = salted_join(memberships.where(is_member()), mailable, "address_id", salt="id")
     return held.select("list_id", "email", *address_columns)
 
 
@@ -50,7 +55,7 @@ def filtered_members(database: Database, filters: FilterSet) -> DataFrame:
     """
     keys, reads = database.keys, FILTERED_MEMBERS.reads
     members = database.table("member", reads["member"]).where(is_member())
-    addresses = _mailable(database.table("address", reads["address"]), keys)
+    addresses = mailable_addresses(database.table("address", reads["address"]), *keys)
     by_address = filters.mark(members).groupBy(*keys, "address_id").agg(*filters.combine())
 
     # An id is unique in a live table, but raw exports can repeat one any number of times.
@@ -131,17 +136,13 @@ def exclusive_subscribers(subscribed: DataFrame) -> DataFrame:
     Returns the list's ``subscribers``, the ``exclusive`` ones who are on no other list, and
     ``total_without``, the subscribers of all other lists.
     """
-    by_email = subscribed.groupBy("email").agg(F.when(F.count("*") == 1, F.min("list_id")).alias("list_id"))
-    sole = by_email.groupBy("list_id").agg(F.count("*").alias("exclusive"))
-    everyone = subscribed.agg(F.count_distinct("email")).scalar()
-    return (
-        subscribed.groupBy("list_id")
-        .agg(F.count("*").alias("subscribers"))
-        .join(sole, "list_id", "left")
-        .fillna({"exclusive": 0})
-        .withColumn("total_without", everyone - F.col("exclusive"))
+    # Subscribers of several lists count under the null id, so column exclusive adds up to everyone.
+    only_list = F.when(F.count("*") == 1, F.min("list_id"))
+    people = subscribed.groupBy("email").agg(only_list.alias("list_id"), F.lit(True).alias("person"))
+    counts = (
+        union_all([subscribed, people])
+        .groupBy("list_id")
+        .agg(F.count_if(F.isnull("person")).alias("subscribers"), F.count("person").alias("exclusive"))
     )
-
-
-def _mailable(addresses: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return addresses.where(is_mailable()).select(F.col("id").alias("address_id"), "email", *columns)
+    counts, measured = materialize_measured(counts, "exclusive", everyone=F.zeroifnull(F.sum("exclusive")))
+    return counts.where(F.isnotnull("list_id")).withColumn("total_without", measured["everyone"] - F.col("exclusive"))

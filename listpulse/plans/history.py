@@ -49,6 +49,11 @@ def failed_scrape_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.failed_scrape_progress(Warehouse(spark, data_dir).received_samples())
 
 
+def sample_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each site's late, repeated and disputed samples, to see how long its history keeps changing."""
+    return fleet.delivery_report(Warehouse(spark, data_dir).received_samples())
+
+
 def series_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the series of each site and family, to size the monitor."""
     return fleet.series_cardinality(Warehouse(spark, data_dir).received_samples())

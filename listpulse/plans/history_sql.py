@@ -33,7 +33,8 @@ compared AS (FROM good_samples WHERE scrapes > 1 AND metric <> 'scrape_duration_
 SELECT site, metric, series,
        CASE WHEN a.value IS NULL THEN 'appeared' WHEN b.value IS NULL THEN 'vanished' ELSE 'changed' END AS change,
        a.value AS old_value, b.value AS new_value, coalesce(b.value, 0) - coalesce(a.value, 0) AS delta
-FROM (FROM compared WHERE ordinal = 1) a FULL JOIN (FROM compared WHERE ordinal = scrapes) b USING (site, metric, series)
+FROM (FROM compared WHERE ordinal = 1) a
+FULL JOIN (FROM compared WHERE ordinal = scrapes) b USING (site, metric, series)
 WHERE a.value IS DISTINCT FROM b.value
 """
 
@@ -60,6 +61,18 @@ LEFT JOIN (SELECT *, {POSITION} AS place FROM samples WHERE place <= 21) USING (
 GROUP BY site, snapshot_ts
 """
 
+SAMPLE_DELIVERY_REPORT = """
+WITH delivered AS (
+    SELECT site, count(*) AS times, count(DISTINCT value) AS versions,
+           min(epoch_us(received_at) - epoch_us(snapshot_ts)) / 1e6 AS first_delay,
+           max(epoch_us(received_at) - epoch_us(snapshot_ts)) / 1e6 AS last_delay
+    FROM scrape_sample GROUP BY site, snapshot_ts, metric, series)
+SELECT site, CAST(sum(times) AS BIGINT) AS deliveries, count(*) AS samples, count(*) FILTER (times > 1) AS repeated,
+       count(*) FILTER (versions > 1) AS disputed, count(*) FILTER (first_delay > 90) AS late,
+       max(last_delay) AS max_delay_seconds
+FROM delivered GROUP BY site
+"""
+
 SERIES_CARDINALITY = f"""
 WITH {HISTORY},
 sized AS (
@@ -103,7 +116,8 @@ WITH {HISTORY},
 timed AS (
     SELECT *, (epoch_us(snapshot_ts) - max(epoch_us(snapshot_ts)) OVER (PARTITION BY site)) / 3.6e9 - 1 AS x
     FROM points
-    WHERE scrapes >= 10 AND metric IN ('pending_requests_total', 'pending_tokens_expired_total', 'workflow_states_total'))
+    WHERE scrapes >= 10
+      AND metric IN ('pending_requests_total', 'pending_tokens_expired_total', 'workflow_states_total'))
 SELECT site, metric, series, count(*) AS points, regr_slope(value, x) AS slope_per_hour,
        greatest(regr_intercept(value, x), 0) AS forecast
 FROM timed GROUP BY ALL

@@ -8,6 +8,7 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 
 from listpulse.operators import bounces, lists, profiles, tokens
+from listpulse.operators.filters import FilterSet
 from listpulse.operators.quality import ForeignKey, audit_foreign_keys
 from listpulse.plans import COPY_TIME
 from listpulse.sources.warehouse import Warehouse
@@ -56,10 +57,23 @@ def domain_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return lists.domain_rollup(source("mailinglist"), source("member"), source("address"))
 
 
+def repeated_memberships(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find lists whose member count is inflated by the same subscription stored several times."""
+    return lists.repeated_memberships(Warehouse(spark, data_dir).source_table("member"))
+
+
+def filter_exclusion_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check whether each list that a stored filter excludes exists, and suggest the right spelling."""
+    warehouse = Warehouse(spark, data_dir)
+    filters = FilterSet.of_settings(warehouse.table("filter_setting"))
+    return lists.audit_exclusions(filters, warehouse.source_table("mailinglist"), warehouse.source_table("member"))
+
+
 def list_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort the lists into five kinds by size, staffing, bounces and moderation backlog."""
     source = Warehouse(spark, data_dir).source_table
-    return profiles.cluster_profiles(profiles.list_profiles(source("mailinglist"), source("member"), source("_request")))
+    counts = profiles.list_profiles(source("mailinglist"), source("member"), source("_request"))
+    return profiles.cluster_profiles(counts)
 
 
 def bounces_by_recipient_domain(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The exact results of :mod:`listpulse.plans.operations` in DuckDB SQL."""
 
-from listpulse.plans.shared_sql import AS_OF, PLAUSIBLE, RECIPIENT_DOMAIN
+from listpulse.plans.shared_sql import AS_OF, FILTERS, PLAUSIBLE, RECIPIENT_DOMAIN, ROLE_NAME, folded
 
 LIST_HEALTH_REPORT = """
 SELECT id, list_id, emergency IS TRUE AS emergency, last_post_at,
@@ -60,6 +60,27 @@ LEFT JOIN address a ON a.id = m.address_id
 GROUP BY ALL
 """
 
+REPEATED_MEMBERSHIPS = f"""
+SELECT list_id, {ROLE_NAME} AS role, count(DISTINCT address_id) AS addresses, count(*) AS surplus
+FROM (FROM membership WHERE list_id IS NOT NULL AND address_id IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY list_id, role, address_id) > 1)
+GROUP BY ALL
+"""
+
+FILTER_EXCLUSION_AUDIT = f"""
+WITH {FILTERS},
+looked_up AS (
+    SELECT *, (SELECT count(*) FROM membership m WHERE m.list_id = e.list_id AND role = 1) AS members,
+           EXISTS (FROM mailinglist l WHERE l.list_id = e.list_id) AS known,
+           (SELECT min(l.list_id) FROM mailinglist l WHERE {folded("l.list_id")} = {folded("e.list_id")}) AS closest
+    FROM (SELECT DISTINCT setting_name, filter, unnest(excluded) AS list_id FROM filters) e)
+SELECT setting_name, filter, list_id,
+       CASE WHEN members > 0 THEN 'effective' WHEN known THEN 'empty_list'
+            WHEN closest IS NOT NULL THEN 'misspelled' ELSE 'unknown_list' END AS finding,
+       members, CASE WHEN finding = 'misspelled' THEN closest END AS suggestion
+FROM looked_up
+"""
+
 BOUNCES_BY_RECIPIENT_DOMAIN = f"""
 SELECT *, bounces / sum(bounces) OVER (PARTITION BY bounce_date) AS day_share
 FROM (SELECT CAST(bounced_at AS DATE) AS bounce_date, {RECIPIENT_DOMAIN} AS recipient_domain, count(*) AS bounces,

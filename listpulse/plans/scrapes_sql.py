@@ -64,9 +64,10 @@ gauges(as_of, metric, series, value) AS (
 
 def snapshot_at(as_of: str) -> str:
     """Return the statement for one scrape of the warehouse at the given time."""
-    sources = ", ".join(f"of_{name} AS (SELECT TIMESTAMP '{as_of}' AS as_of, * FROM {rows})" for name, rows in SOURCE_ROWS.items())
+    time = f"TIMESTAMP '{as_of}' AS as_of"
+    sources = ", ".join(f"of_{name} AS (SELECT {time}, * FROM {rows})" for name, rows in SOURCE_ROWS.items())
     return f"""
-        WITH {FILTERS}, copies AS (SELECT TIMESTAMP '{as_of}' AS as_of), {sources}, {GAUGES_OF_COPIES}
+        WITH {FILTERS}, copies AS (SELECT {time}), {sources}, {GAUGES_OF_COPIES}
         SELECT metric, series, value FROM gauges UNION ALL SELECT 'exporter_up', '', 1
     """
 

@@ -33,8 +33,6 @@ PLAUSIBLE = r"regexp_matches(email, '(?s)@.+\.')"
 
 _LETTERS = "'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'"
 
-FOLDED_EMAIL = f"translate(trim(email, ' '), {_LETTERS})"
-
 RECIPIENT_DOMAIN = f"translate(coalesce(regexp_extract(email, '@([^@]*)$', 1), ''), {_LETTERS})"
 
 SAMPLE_LINE = r"""'mlist_' || metric || CASE WHEN series = '' THEN '' ELSE '{' || series || '}' END || ' '
@@ -91,6 +89,11 @@ points AS (
 HISTORY = f"{SETTLED_SAMPLES}, {GOOD_SCRAPES}"
 
 
+def folded(text: str) -> str:
+    """Return the expression for ``text`` without outer spaces and with A-Z lowered."""
+    return f"translate(trim({text}, ' '), {_LETTERS})"
+
+
 def series_of(**labels: str) -> str:
     """Return the expression for a series, given the expression for each of its labels."""
     pairs = [

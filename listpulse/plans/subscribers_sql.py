@@ -1,6 +1,6 @@
 """The exact results of :mod:`listpulse.plans.subscribers` in DuckDB SQL, by brute force."""
 
-from listpulse.plans.shared_sql import FILTERS, FOLDED_EMAIL, PASSES_FILTER, PLAUSIBLE, SUBSCRIBERS
+from listpulse.plans.shared_sql import FILTERS, PASSES_FILTER, PLAUSIBLE, SUBSCRIBERS, folded
 
 FILTER_SETTING_CHECK = rf"""
 WITH {FILTERS},
@@ -23,7 +23,8 @@ WITH {FILTERS}, {SUBSCRIBERS},
 passing AS (FROM filters JOIN (SELECT DISTINCT list_id FROM held) ON {PASSES_FILTER})
 SELECT setting_name, filter, count(DISTINCT email) AS value
 FROM filters
-LEFT JOIN (SELECT setting_name, filter, email FROM passing JOIN held ON held.list_id IS NOT DISTINCT FROM passing.list_id)
+LEFT JOIN (SELECT setting_name, filter, email
+           FROM passing JOIN held ON held.list_id IS NOT DISTINCT FROM passing.list_id)
     USING (setting_name, filter)
 GROUP BY ALL
 """
@@ -46,7 +47,7 @@ FROM active_filters JOIN held ON {PASSES_FILTER} GROUP BY ALL
 """
 
 ADDRESS_SPELLING_VARIANTS = f"""
-SELECT {FOLDED_EMAIL} AS folded_email, count(DISTINCT email) AS spellings, count(*) AS addresses,
+SELECT {folded("email")} AS folded_email, count(DISTINCT email) AS spellings, count(*) AS addresses,
        min(id) AS first_address_id
 FROM address
 WHERE verified_on IS NOT NULL AND {PLAUSIBLE} AND id IN (SELECT address_id FROM membership WHERE role = 1)
@@ -57,7 +58,7 @@ SUBSCRIBER_IDENTITY_CLUSTERS = f"""
 WITH RECURSIVE
 ties AS (
     SELECT id, 'user ' || user_id AS tie FROM address WHERE user_id IS NOT NULL
-    UNION ALL SELECT id, 'email ' || {FOLDED_EMAIL} FROM address WHERE {PLAUSIBLE}),
+    UNION ALL SELECT id, 'email ' || {folded("email")} FROM address WHERE {PLAUSIBLE}),
 spokes AS (SELECT id, min(id) OVER (PARTITION BY tie) AS centre FROM ties),
 links(a, b) AS (FROM spokes UNION SELECT centre, id FROM spokes),
 reaches(id, origin) AS (

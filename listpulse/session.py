@@ -15,7 +15,9 @@ TUNING = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording the Python call site of every expression triples the time it takes to build a plan.
+    # One scrape generates more classes than the default cache holds, so each would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every expression slows down the building of large plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from listpulse.frames import literal_frame
-from listpulse.sinks.paths import StoragePath
+from listpulse.storage import StoragePath
 
 Partition = datetime | date | int | str
 
@@ -19,6 +19,9 @@ _STAGED_ROWS = "_staged/rows"
 _PENDING = f"{_STAGED_ROWS}/_PENDING"
 _PUBLISHED = f"{_STAGED_ROWS}/_PUBLISHED"
 
+# Up to this many partitions, a file per task in each is cheaper than a shuffle to sort the rows out.
+_FEW_PARTITIONS = 4
+
 _SMALL_FILE_BYTES = 1 << 20
 
 
@@ -68,7 +71,8 @@ class Table:
 
         Spark moves a partition into place only once it is complete, so none is ever half written.
         """
-        written = self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
+        few = 0 < len(partitions) <= _FEW_PARTITIONS
+        written = self._write(rows, "overwrite", rebalance=not few, partitionOverwriteMode="dynamic")
         for path in self._stored_paths(set(partitions) - written):
             self.empty().drop(self.partition_by).write.parquet(path, mode="overwrite")
 
@@ -87,7 +91,7 @@ class Table:
         the partitions to be rewritten.
         """
         if not self._stored_paths(partitions):
-            self.replace_partitions(rows)
+            self.replace_partitions(rows, partitions)
             return
         rows.select(self.columns).write.parquet(f"{self.path}/{_STAGED_ROWS}", mode="overwrite")
         self._folder.touch(_PENDING)
@@ -103,15 +107,16 @@ class Table:
         self.replace_partitions(staged, partitions)
         self._folder.rename(_PENDING, _PUBLISHED)
 
-    def _write(self, rows: DataFrame, mode: str, **options: str) -> set[Partition]:
+    def _write(self, rows: DataFrame, mode: str, rebalance: bool = True, **options: str) -> set[Partition]:
+        """Rebalancing gives a small partition one file and spreads a large one over many tasks."""
         rows = rows.select(self.columns)
         if self.partition_by is None:
             rows.write.parquet(self.path, mode=mode)
             return set()
-        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
+        if rebalance:
+            rows = rows.hint("rebalance", self.partition_by)
         seen = Observation()
-        balanced = rows.hint("rebalance", self.partition_by)
-        observed = balanced.observe(seen, F.collect_set(self.partition_by).alias("partitions"))
+        observed = rows.observe(seen, F.collect_set(self.partition_by).alias("partitions"))
         observed.write.options(**options).parquet(self.path, mode=mode, partitionBy=self.partition_by)
         return set(seen.get["partitions"])
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from listpulse.sinks.paths import StoragePath
+from listpulse.storage import StoragePath
 
 
 def write_text(ordered_lines: DataFrame, folder: str) -> None:

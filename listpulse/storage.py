@@ -1,7 +1,9 @@
-"""The few file system calls that the sinks need, on whatever storage Spark can reach."""
+"""The few file system calls that the library needs, on whatever storage Spark can reach."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -46,3 +48,15 @@ class StoragePath:
 
     def _child(self, child: str):
         return self._new_path(self._path, child)
+
+
+class OwnFolder(StoragePath):
+    """A folder below ``parent`` with a new random name. It is the only kind that can be removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, purpose: str):
+        self.path = f"{parent}/{purpose}-{uuid.uuid4().hex}"
+        super().__init__(spark, self.path)
+
+    def remove(self) -> None:
+        """Remove the folder and what was written to it."""
+        self._files.delete(self._path, True)

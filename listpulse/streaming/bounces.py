@@ -14,6 +14,10 @@ from listpulse.sinks.tables import Journal, Table
 from listpulse.streaming.job import StreamJob
 from listpulse.workspace import materialize
 
+_WINDOWS = "window_start timestamp_ntz, list_id string, bounces bigint, unprocessed bigint"
+_EVENTS = "list_id string, email string, bounced_at timestamp_ntz"
+_BURSTS = "recipient_domain string, started_at timestamp_ntz, ended_at timestamp_ntz, bounces bigint, lists bigint"
+
 
 class BounceWindows(StreamJob):
     """Counts each list's bounces in sliding windows and upserts the windows that changed.
@@ -28,8 +32,7 @@ class BounceWindows(StreamJob):
     def __init__(self, spark: SparkSession, output: str, length: str = "1 hour", slide: str = "15 minutes"):
         super().__init__(spark, output)
         self._length, self._slide = length, slide
-        schema = "window_start timestamp_ntz, list_id string, bounces bigint, unprocessed bigint, day date"
-        self._table = Table(spark, f"{output}/windows", schema, "day")
+        self._table = Table(spark, f"{output}/windows", f"{_WINDOWS}, day date", "day")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return sliding_counts(stream, self._length, self._slide).withColumn("day", F.col("window_start").cast("date"))
@@ -55,10 +58,8 @@ class BounceBursts(StreamJob):
     def __init__(self, spark: SparkSession, output: str, max_gap: timedelta = BURST_GAP, min_size: int = BURST_SIZE):
         super().__init__(spark, output)
         self._max_gap, self._min_size = max_gap, min_size
-        events = "list_id string, email string, bounced_at timestamp_ntz, day date"
-        self._events = Journal(spark, f"{output}/events", events, "day")
-        found = "recipient_domain string, started_at timestamp_ntz, ended_at timestamp_ntz, bounces bigint, lists bigint"
-        self._bursts = Table(spark, f"{output}/bursts", f"{found}, day date", "day")
+        self._events = Journal(spark, f"{output}/events", f"{_EVENTS}, day date", "day")
+        self._bursts = Table(spark, f"{output}/bursts", f"{_BURSTS}, day date", "day")
 
     def apply(self, batch: DataFrame) -> None:
         dated = batch.where(F.isnotnull("bounced_at")).withColumn("day", _day(F.col("bounced_at")))

@@ -8,6 +8,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from listpulse.workspace import cleaning_up
+
 
 def read_arriving(spark: SparkSession, folder: str, schema: str, files_per_batch: int = 1000) -> DataFrame:
     """Return the Parquet files that arrive in ``folder`` as a stream with a declared schema."""
@@ -37,11 +39,16 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, every: timedelta | None = None) -> StreamingQuery:
         """Start the job; without ``every`` it stops when it has caught up."""
+
+        def apply_batch(batch: DataFrame, batch_id: int) -> None:
+            with cleaning_up():
+                self.apply(batch)
+
         writer = (
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.output}/progress")
-            .foreachBatch(lambda batch, _: self.apply(batch))
+            .foreachBatch(apply_batch)
         )
         return triggered(writer, every).start()
 

@@ -9,8 +9,7 @@ from contextlib import contextmanager
 from datetime import datetime, timedelta
 from threading import Event, Thread
 
-from pyspark.sql import SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
 
 from listpulse.functions.times import utc_now
 from listpulse.jobs.history import SnapshotHistory
@@ -19,7 +18,7 @@ from listpulse.operators.filters import FilterSet
 from listpulse.operators.fleet import SCRAPE_INTERVAL, SCRAPE_TIMEOUT
 from listpulse.sources.database import Database
 from listpulse.streaming.job import triggered
-from listpulse.workspace import scratch_path
+from listpulse.workspace import cleaning_up, scratch_path
 
 log = logging.getLogger(__name__)
 
@@ -51,10 +50,10 @@ class Poller:
         self._filters = FilterSet.parse(filter_setting)
         self._spark, self._connect, self._timeout, self._clock = spark, connect, timeout, clock
         self.history = SnapshotHistory(spark, output)
-        self.polls = 0
 
-    def poll(self) -> Scrape:
-        """Scrape once and store the result."""
+    @cleaning_up()
+    def poll(self) -> bool:
+        """Scrape once, store the result and return whether the scrape succeeded."""
         as_of = self._clock()
         with _deadline(self._spark, self._timeout) as passed:
             result = scrape(self._connect(), self._filters, as_of, abandoned=passed)
@@ -62,32 +61,31 @@ class Poller:
             log.error("Scrape at %s was given up after %s", as_of, self._timeout)
             result = Scrape(self._spark)
         self.history.store_scrape(result, as_of)
-        self.polls += 1
-        return result
+        return result.up
 
-    def start(self, every: timedelta = SCRAPE_INTERVAL, limit: int | None = None) -> StreamingQuery:
-        """Poll now and then ``every`` so often until the query is stopped, at most ``limit`` times.
+    def run(self, every: timedelta = SCRAPE_INTERVAL, limit: int | None = None) -> None:
+        """Poll now and then ``every`` so often, until interrupted or until ``limit`` polls are stored.
 
-        Spark's trigger keeps the time: scrapes never overlap, and missed ticks are not made up for.
+        A streaming trigger keeps the time: scrapes never overlap, and missed ticks are not made up for.
+        Stopping that query, as a shutdown of the session does, ends the polling too.
         """
+        done = Event()
 
-        def on_tick(_, tick: int) -> None:
-            if limit is None or tick < limit:
+        def on_tick(batch: DataFrame, tick: int) -> None:
+            if not done.is_set():
                 self.poll()
+            if limit is not None and tick + 1 >= limit:
+                done.set()
 
         ticks = self._spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
         writer = ticks.writeStream.option("checkpointLocation", scratch_path(self._spark, "ticks"))
-        return triggered(writer.foreachBatch(on_tick), every).start()
-
-    def run(self, every: timedelta = SCRAPE_INTERVAL, limit: int | None = None) -> None:
-        """Like :meth:`start`, but wait until ``limit`` polls are stored or the caller is interrupted."""
-        before = self.polls
-        query = self.start(every, limit)
+        query = triggered(writer.foreachBatch(on_tick), every).start()
         try:
-            while self.polls - before != limit and not query.awaitTermination(0.1):
+            while query.isActive and not done.wait(1):
                 pass
         finally:
             query.stop()
+        query.awaitTermination()
 
 
 @contextmanager

@@ -2,24 +2,29 @@
 
 Whatever a job needs twice is written to the folder named in ``spark.checkpoint.dir``. That cuts
 the lineage, survives the loss of any executor, and gives Spark the true size of the result when it
-plans the next join. Nothing there is deleted, because lazy results may still read it; expire the
-folder by age.
+plans the next join. Jobs that publish their result clean up after themselves; what a lazily returned
+result still reads has to stay, so expire the folder by age.
 """
 
 from __future__ import annotations
 
 import tempfile
-import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from listpulse.storage import OwnFolder
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_intermediates: ContextVar[list[OwnFolder]] = ContextVar("intermediates")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that all executors can reach.
@@ -38,15 +43,15 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """Return a path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/listpulse/{purpose}-{uuid.uuid4().hex}"
+    return _new_folder(spark, purpose).path
 
 
 def materialize(rows: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` now, store them in the shared folder and return the stored copy."""
-    spark = rows.sparkSession
-    path = scratch_path(spark, purpose)
-    rows.write.parquet(path, partitionBy=partition_by)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = _new_folder(rows.sparkSession, purpose)
+    _intermediates.get([]).append(folder)
+    rows.write.parquet(folder.path, partitionBy=partition_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
 def materialize_measured(
@@ -58,6 +63,21 @@ def materialize_measured(
     return materialize(observed, purpose, partition_by), observation.get
 
 
+@contextmanager
+def cleaning_up(keep_last: bool = False) -> Iterator[None]:
+    """Remove what is materialized within this block or function when it ends, or all but the last."""
+    made: list[OwnFolder] = []
+    token = _intermediates.set(made)
+    try:
+        yield
+    finally:
+        _intermediates.reset(token)
+        if keep_last and made:
+            _intermediates.get([]).append(made.pop())
+        for folder in made:
+            folder.remove()
+
+
 def in_parallel(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], threads: int = 8
 ) -> list[Result]:
@@ -66,5 +86,9 @@ def in_parallel(
     The actions inherit the caller's job group and tags, and can be cancelled with them.
     """
     with ThreadPoolExecutor(threads) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]
+
+
+def _new_folder(spark: SparkSession, purpose: str) -> OwnFolder:
+    return OwnFolder(spark, f"{shared_folder(spark)}/listpulse", purpose)

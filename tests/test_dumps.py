@@ -90,7 +90,9 @@ def test_loading_an_export_again_replaces_it_in_every_table(spark, output):
 
 def test_monitor_extends_the_stored_history_and_can_be_repeated(spark, output):
     def exports(*days):
-        lines = [(DAYS[day], "workflowstate", f'{{"id": {key}, "step": "a"}}') for day in days for key in range(day + 1)]
+        lines = [
+            (DAYS[day], "workflowstate", f'{{"id": {key}, "step": "a"}}') for day in days for key in range(day + 1)
+        ]
         return literal_frame(spark, [*lines, (DAYS[4], "domain", "{")], DUMP_LINES)
 
     down = (DAYS[4], "collection_down", "", 0.0)

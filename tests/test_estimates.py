@@ -49,8 +49,8 @@ def test_filter_estimates_are_zero_without_subscribers(spark, tmp_path):
 
 
 def test_domain_estimates(spark, folder):
-    truth = exact(folder, f"SELECT domain, subscribers FROM ({DOMAIN_ROLLUP}) WHERE level = 'domain' AND subscribers > 0")
-    assert_close_counts(subscribers.approx_domain_subscribers(spark, folder), truth)
+    sql = f"SELECT domain, subscribers FROM ({DOMAIN_ROLLUP}) WHERE level = 'domain' AND subscribers > 0"
+    assert_close_counts(subscribers.approx_domain_subscribers(spark, folder), exact(folder, sql))
 
 
 def test_similar_lists(spark, folder):
@@ -62,7 +62,8 @@ def test_similar_lists(spark, folder):
 
 
 def test_quantiles(spark, folder):
-    values = dict(exact(folder, f"WITH {HISTORY} SELECT metric, list(value ORDER BY value) FROM good_samples GROUP BY 1"))
+    sql = f"WITH {HISTORY} SELECT metric, list(value ORDER BY value) FROM good_samples GROUP BY 1"
+    values = dict(exact(folder, sql))
     result = history.approx_gauge_quantiles(spark, folder).collect()
     assert sorted(row[:2] for row in result) == sorted(product(values, (50, 90, 99)))
     for metric, percent, samples, estimate in result:
@@ -125,9 +126,9 @@ def test_bounce_risk_never_sees_held_out_scores(spark, odd_dir, output):
     held_out = F.col("id").isin([row[0] for row in exact(odd_dir, PROVIDER_BASELINE)])
     tampered = memberships.withColumn("bounce_score", F.when(held_out, 9).otherwise(F.col("bounce_score")))
 
-    honest = rows_of(publish_bounce_risk(memberships, addresses, subscribers.HOLD_OUT_FROM, output).scores.drop("bouncing"))
-    report = publish_bounce_risk(tampered, addresses, subscribers.HOLD_OUT_FROM, output)
-    assert_rows(report.scores.drop("bouncing"), honest)
+    honest = publish_bounce_risk(memberships, addresses, subscribers.HOLD_OUT_FROM, f"{output}/honest")
+    report = publish_bounce_risk(tampered, addresses, subscribers.HOLD_OUT_FROM, f"{output}/tampered")
+    assert_rows(report.scores.drop("bouncing"), rows_of(honest.scores.drop("bouncing")))
     assert report.area_under_roc is None
 
 

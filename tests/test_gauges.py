@@ -67,7 +67,9 @@ TABLES = {
         *[("headermatch", key, "dev", header) for key, header in enumerate(["subject", "subject", "Subject", None])],
         ("acceptablealias", 1),
     ],
-    "counted_row": [(table, key) for table, rows in [("domain", 3), ("user", 2), ("message", 4)] for key in range(rows)],
+    "counted_row": [
+        (table, key) for table, rows in [("domain", 3), ("user", 2), ("message", 4)] for key in range(rows)
+    ],
     "filter_setting": [("active", json.dumps(FILTERS))],
 }
 

@@ -8,7 +8,8 @@ from listpulse.cli import QUERIES
 from tests.compare import assert_matches_sql
 
 STATEMENTS = {
-    name: getattr(importlib.import_module(f"{plan.__module__}_sql"), name.upper(), None) for name, plan in QUERIES.items()
+    name: getattr(importlib.import_module(f"{plan.__module__}_sql"), name.upper(), None)
+    for name, plan in QUERIES.items()
 }
 EXACT = [name for name, statement in STATEMENTS.items() if statement]
 

@@ -130,7 +130,8 @@ def test_polling_follows_a_changing_database_through_an_outage(spark, tmp_path,
         ]
     )
     times = [AS_OF + step * MINUTE for step in range(3)]
-    poller = Poller(spark, lambda: Warehouse(spark, next(states)).database(), None, output, 5 * MINUTE, iter(times).__next__)
+    clock = iter(times).__next__
+    poller = Poller(spark, lambda: Warehouse(spark, next(states)).database(), None, output, 5 * MINUTE, clock)
     poller.run(every=timedelta(milliseconds=100), limit=3)
 
     assert not spark.streams.active
@@ -151,5 +152,5 @@ def test_slow_scrape_is_cancelled_and_stored_as_down(spark, empty_dir, output):
         return altered(spark, empty_dir, "message", lambda _: spark.range(10**15).where(F.xxhash64("id") == 0))
 
     poller = Poller(spark, endless, None, output, timeout=timedelta(seconds=3), clock=lambda: AS_OF)
-    assert not poller.poll().up
+    assert not poller.poll()
     assert_rows(poller.history.read(), [(AS_OF, "exporter_up", "", 0.0)])

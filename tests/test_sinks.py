@@ -3,13 +3,14 @@
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
 from listpulse.frames import literal_frame
 from listpulse.sinks.tables import Journal, Table, publish
 from listpulse.sinks.text import write_text
-from listpulse.workspace import materialize, shared_folder
+from listpulse.workspace import cleaning_up, in_parallel, materialize, shared_folder
 from tests.compare import assert_rows
 from tests.warehouses import ODD_TIMES
 
@@ -87,7 +88,21 @@ def test_folder_with_other_content_is_not_overwritten(spark, tmp_path, write):
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
-    assert all(shared_folder(spark).removeprefix("file:") in name for name in materialize(spark.range(9), "x").inputFiles())
+    stored = materialize(spark.range(9), "x")
+    assert urlparse(stored.inputFiles()[0]).path.startswith(urlparse(shared_folder(spark)).path)
+
+
+def test_cleaning_up_removes_only_what_was_materialized_inside(spark):
+    def exists(frame):
+        return Path(urlparse(frame.inputFiles()[0]).path).exists()
+
+    outside = materialize(spark.range(9), "x")
+    with cleaning_up():
+        with cleaning_up(keep_last=True):
+            [first] = in_parallel(spark, lambda rows: materialize(rows, "x"), [outside])
+            last = materialize(first, "x")
+        assert [exists(outside), exists(first), exists(last)] == [True, False, True]
+    assert [exists(outside), exists(last)] == [True, False]
 
 
 def test_cluster_without_a_shared_folder_is_refused():

@@ -11,7 +11,7 @@ from listpulse.operators.subscribers import filtered_members, funnel
 from listpulse.plans import gauges
 from listpulse.sources.filter_setting import InvalidSetting
 from listpulse.sources.warehouse import Warehouse
-from tests.compare import assert_rows
+from tests.compare import assert_rows, rows_of
 from tests.warehouses import ODD_TEXTS, write_warehouse
 
 
@@ -38,6 +38,13 @@ def test_funnel_agrees_with_the_counts_for_more_filters_than_fit_one_mask_word(w
     assert totals == {warehouse.table("membership").count()}
 
 
+def test_exclusions_too_large_to_broadcast_give_the_same_counts(warehouse, monkeypatch):
+    filters = FilterSet.parse(warehouse.filter_setting())
+    broadcast = rows_of(filtered_members(warehouse.database(), filters))
+    monkeypatch.setattr("listpulse.operators.filters.MAX_BROADCAST_BYTES", 0)
+    assert_rows(filtered_members(warehouse.database(), filters), broadcast)
+
+
 def test_invalid_stored_settings_are_reported_and_skipped(warehouse, caplog):
     with caplog.at_level(logging.WARNING):
         filters = FilterSet.of_settings(warehouse.table("filter_setting"))

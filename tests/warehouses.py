@@ -116,7 +116,8 @@ def odd_tables(seed: int) -> dict[str, list[tuple]]:
             for key in range(2500)
         ],
         "address": [
-            (key, pick(emails), pick(ODD_TIMES), pick(ODD_TIMES), pick([None, rng.randrange(70)])) for key in address_ids
+            (key, pick(emails), pick(ODD_TIMES), pick(ODD_TIMES), pick([None, rng.randrange(70)]))
+            for key in address_ids
         ],
         "moderation_request": [(key, pick([None, *range(45)]), pick([1, 1, 2, 3, 7, None])) for key in range(150)],
         "bounceevent": [
@@ -199,7 +200,9 @@ def _dump_lines(rng: random.Random, list_ids: list[str | None], emails: list[str
         extract_ts = SKIPPED_HOUR + timedelta(days=day - 4, minutes=30, microseconds=day * 1000)
         for table, columns in SOURCE_TABLES.items():
             for _ in range(rng.choice([0, 3, 6, 9]) + day * (12 if table == "member" else 2)):
-                record = {name: rng.choice(emails if name == "email" else values[kind]) for name, kind in columns.items()}
+                record = {
+                    name: rng.choice(emails if name == "email" else values[kind]) for name, kind in columns.items()
+                }
                 line = json.dumps(record | rng.choice([{}, {"extra": [1, {"step": 2}]}]), sort_keys=rng.random() < 0.5)
                 yield from [(extract_ts, table, line)] * rng.choice([1, 1, 2])
         yield extract_ts, rng.choice(["preferences", "", "Member", "quarantine"]), rng.choice(damaged)
