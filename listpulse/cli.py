@@ -68,12 +68,12 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def scrape(spark: SparkSession, args: argparse.Namespace) -> None:
     """Scrape a database once into OUTPUT/samples."""
-    publish_snapshot(_database(spark, args), args.filters, args.as_of or utc_now(), args.output)
+    publish_snapshot(_database(spark, args), args.filters, args.as_of, args.output)
 
 
 def text(spark: SparkSession, args: argparse.Namespace) -> None:
     """Scrape a database once into the text page OUTPUT/metrics."""
-    lines = export_text(_database(spark, args), args.filters, args.as_of or utc_now(), args.output, args.prefix)
+    lines = export_text(_database(spark, args), args.filters, args.as_of, args.output, args.prefix)
     if args.print:
         for (line,) in page_text(lines).toLocalIterator():
             print(line)
@@ -120,9 +120,9 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query on a warehouse and write its result to OUTPUT/NAME."""
     plan = QUERIES[args.name]
-    options = {name: getattr(args, name) for name in ("as_of", "output") if name in inspect.signature(plan).parameters}
-    result = plan(spark, args.warehouse, **{name: value for name, value in options.items() if value})
-    publish(result, f"{args.output}/{args.name}")
+    accepted = inspect.signature(plan).parameters
+    options = {name: value for name, value in vars(args).items() if name in accepted and value is not None}
+    publish(plan(spark, args.warehouse, **options), f"{args.output}/{args.name}")
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -165,6 +165,8 @@ def build_parser() -> argparse.ArgumentParser:
     sub = command(query, _time_options)
     sub.add_argument("name", choices=sorted(QUERIES), metavar="NAME", help="one of: %(choices)s")
     sub.add_argument("--warehouse", required=True, help="folder with the warehouse tables")
+    sub.add_argument("--train-until", type=datetime.fromisoformat, help="for gauge_outlier_scores")
+    sub.add_argument("--hold-out-from", type=datetime.fromisoformat, help="for bounce_risk_model")
     return parser
 
 
@@ -186,7 +188,7 @@ def _filter_options(parser: argparse.ArgumentParser) -> None:
 
 
 def _time_options(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--as-of", type=datetime.fromisoformat, help="the time to measure at; UTC unless it has a zone")
+    parser.add_argument("--as-of", type=datetime.fromisoformat, default=utc_now(), help="UTC time (default: now)")
 
 
 def _threshold_options(parser: argparse.ArgumentParser) -> None:

@@ -6,7 +6,7 @@ nor daylight saving can move a value.
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,6 +30,11 @@ def utc_now() -> datetime:
     return as_utc(datetime.now(timezone.utc))
 
 
+def add_days(day: date, days: int) -> date:
+    """Move a date, stopping at the ends of the calendar, which dirty data likes to use as markers."""
+    return date.fromordinal(min(max(day.toordinal() + days, date.min.toordinal()), date.max.toordinal()))
+
+
 def instant(moment: datetime) -> Column:
     """Return a zone-less timestamp literal; ``lit(moment)`` would apply the local zone."""
     return F.lit(as_utc(moment).isoformat(sep=" ")).cast("timestamp_ntz")

@@ -35,7 +35,7 @@ def membership_churn(lines: DataFrame) -> DataFrame:
     in_later = F.col("extract_ts") == F.col("later_ts")
     before, after = F.col("before"), F.col("after")
     return (
-        spread_join(members, comparisons, "extract_ts")
+        spread_join(members, materialize(comparisons, "comparisons"), "extract_ts")
         .groupBy(*compared_list, "address_id")
         .agg(F.bool_or(~in_later).alias("before"), F.bool_or(in_later).alias("after"))
         .groupBy(compared_list)

@@ -23,6 +23,7 @@ from listpulse.operators.history import (
     winning_row,
 )
 from listpulse.operators.skew import spread_join
+from listpulse.workspace import materialize
 
 SCRAPE_INTERVAL = timedelta(seconds=60)
 SCRAPE_TIMEOUT = timedelta(seconds=30)
@@ -70,7 +71,7 @@ def availability(received: DataFrame, timeout: timedelta = SCRAPE_TIMEOUT) -> Da
 def failed_scrape_progress(received: DataFrame) -> DataFrame:
     """Show how far each failed scrape got: nowhere means a lost connection, further a broken table."""
     names = [family.name for family in DATA_FAMILIES]
-    failed = scrape_status(received).where(F.col("value") == 0).select(SCRAPE)
+    failed = materialize(scrape_status(received).where(F.col("value") == 0).select(SCRAPE), "failed-scrapes")
     delivered = received.where(F.col("metric").isin(names)).select(SAMPLE)
     progress = (
         spread_join(delivered, failed, SCRAPE, "left_semi")

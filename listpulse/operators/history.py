@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from listpulse.functions.times import floor_time
 from listpulse.operators.families import DURATION, UP
 from listpulse.operators.skew import spread_join
+from listpulse.workspace import materialize
 
 SCRAPE = ["site", "snapshot_ts"]
 SERIES = ["site", "metric", "series"]
@@ -147,7 +148,8 @@ def change_intervals(received: DataFrame) -> DataFrame:
 def first_to_latest_changes(received: DataFrame) -> DataFrame:
     """List the series that appeared, vanished or changed between a site's first and latest good scrape."""
     ends = good_scrapes(received).where((F.col("scrapes") > 1) & F.col("ordinal").isin(1, F.col("scrapes")))
-    rows = spread_join(received.where(F.col("metric") != DURATION.name), ends, SCRAPE)
+    # With the size of the ends known, Spark can drop the other scrapes' samples before any shuffle.
+    rows = spread_join(received.where(F.col("metric") != DURATION.name), materialize(ends, "end-scrapes"), SCRAPE)
     old, new = F.col("old_value"), F.col("new_value")
     change = F.when(old.isNull(), "appeared").when(new.isNull(), "vanished").otherwise("changed")
     both = settle(

@@ -87,29 +87,29 @@ def funnel(memberships: DataFrame, addresses: DataFrame, filters: FilterSet) ->
     )
     judged = by_address.join(known, "address_id", "left").withColumn("dropped", dropped)
 
-    rows = judged.groupBy("dropped", *words).agg(F.sum("count").alias("memberships"))
-    row_outcome = F.coalesce("dropped", F.when(filters.passes(), "counted").otherwise("excluded"))
-
-    people = (
-        judged.where(F.isnotnull("email"))
-        .groupBy("dropped", "email")
-        .agg(*filters.combine(F.bit_or, "some"), *filters.combine(F.bit_and, "every"))
+    # One pass groups by mask, for the memberships, and by email. Either kind of group then knows
+    # which filters some of its rows pass and which all of them pass.
+    of_mask = F.grouping("email") == 1
+    totals = [F.sum("memberships").alias("memberships"), F.sum("emails").alias("emails")]
+    by_masks = (
+        judged.groupingSets([["dropped", *words], ["dropped", "email"]], "dropped", "email", *words)
+        .agg(
+            *filters.combine(F.bit_or, "some"),
+            *filters.combine(F.bit_and, "every"),
+            F.when(of_mask, F.sum("count")).otherwise(0).alias("memberships"),
+        )
+        .withColumn("emails", F.isnotnull("email").cast("long"))
         .groupBy("dropped", *filters.words("some"), *filters.words("every"))
-        .agg(F.count("*").alias("emails"))
+        .agg(*totals)
     )
     # An email on one excluded and one other list has both outcomes.
-    both_sides = F.array(F.when(filters.passes("some"), "counted"), F.when(~filters.passes("every"), "excluded"))
-    email_outcome = F.explode(F.when(F.isnull("dropped"), both_sides).otherwise(F.array("dropped")))
-
-    outcomes = [
-        filters.per_filter(rows).select(*filters.name_columns, row_outcome.alias("outcome"), "memberships"),
-        filters.per_filter(people).select(*filters.name_columns, email_outcome.alias("outcome"), "emails"),
-    ]
+    by_filter = F.array(F.when(filters.passes("some"), "counted"), F.when(~filters.passes("every"), "excluded"))
     return (
-        union_all(outcomes)
+        filters.per_filter(by_masks)
+        .withColumn("outcome", F.explode(F.when(F.isnull("dropped"), by_filter).otherwise(F.array("dropped"))))
         .where(F.isnotnull("outcome"))
         .groupBy(*filters.name_columns, "outcome")
-        .agg(F.sum("memberships").alias("memberships"), F.zeroifnull(F.sum("emails")).alias("emails"))
+        .agg(*totals)
     )
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructField, TimestampType
 
 from listpulse.sources.schemas import SOURCE_TABLES
 from listpulse.workspace import in_parallel
@@ -54,8 +55,8 @@ class Database:
         """Return the keys and the given columns of a table (default: all) in their declared types."""
         types = SOURCE_TABLES[name]
         columns = list(types if columns is None else columns)
-        casts = [f"CAST(`{column}` AS {types[column]}) AS `{column}`" for column in columns]
-        return self.require(name, columns).selectExpr(*self.keys, *casts)
+        table = self.require(name, columns)
+        return table.selectExpr(*self.keys, *[_cast(table.schema[column], types[column]) for column in columns])
 
     def tables(self) -> dict[str, DataFrame]:
         """Return every source table, or raise :class:`SourceError` naming all that is missing."""
@@ -77,3 +78,11 @@ class Database:
             except Exception as error:
                 self._opened[name] = error
         return self._opened[name]
+
+
+def _cast(stored: StructField, data_type: str) -> str:
+    column = f"`{stored.name}`"
+    if stored.dataType == TimestampType() and data_type == "timestamp_ntz":
+        # A plain cast would give the time in the session's zone instead of UTC.
+        return f"TIMESTAMP_NTZ '1970-01-01' + unix_micros({column}) * INTERVAL 1 MICROSECOND AS {column}"
+    return f"CAST({column} AS {data_type}) AS {column}"

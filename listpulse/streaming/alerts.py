@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from listpulse.frames import union_all
-from listpulse.functions.times import DAY, HOUR, floor_time
+from listpulse.functions.times import HOUR, add_days, floor_time
 from listpulse.operators.alerts import ALERTS, DEFAULT_THRESHOLDS, Thresholds, evaluate, watched
 from listpulse.operators.families import UP
 from listpulse.operators.history import SCRAPE, is_unlabelled, scrape_status
@@ -35,14 +35,14 @@ class AlertStream(StreamJob):
         self._alerts = Table(spark, f"{output}/alerts", f"{ALERTS}, hour timestamp_ntz", "hour")
         self._hour = floor_time(F.col("snapshot_ts"), HOUR)
 
-    def apply(self, batch: DataFrame) -> None:
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
         arrived = batch.where(watched()).withColumns({"hour": self._hour, "day": F.col("snapshot_ts").cast("date")})
         hours = self._samples.add(arrived)
         if not hours:
             return
         self._statuses.add(arrived.where(is_unlabelled(UP.name)))
 
-        scope, read_hours, affected_hours = self._scope(arrived.select(SCRAPE), since=(min(hours) - DAY).date())
+        scope, read_hours, affected_hours = self._scope(arrived.select(SCRAPE), since=add_days(min(hours).date(), -1))
         affected = scope.where("affected")
         context = spread_join(self._samples.read(read_hours), scope, SCRAPE, "left_semi")
         fresh = spread_join(evaluate(context, self._thresholds), affected, SCRAPE, "left_semi")
@@ -54,14 +54,14 @@ class AlertStream(StreamJob):
     def result(self) -> DataFrame:
         return self._alerts.read().drop("hour")
 
-    def _scope(self, touched: DataFrame, since: date | None) -> tuple[DataFrame, list[datetime], list[datetime]]:
+    def _scope(self, touched: DataFrame, since: date) -> tuple[DataFrame, list[datetime], list[datetime]]:
         """Return the scrapes to evaluate, their hours, and the hours of the ``affected`` ones among them.
 
         Statuses before ``since`` are read only if some site has too few good scrapes without them.
         """
         lookback = self._thresholds.lookback
         statuses = self._statuses.read()
-        recent = F.col("day") >= since if since else F.lit(True)
+        recent = F.col("day") >= F.lit(since.isoformat()).cast("date")
         good = scrape_status(statuses.where(recent)).where(F.col("value") == 1)
         scope, measured = materialize_measured(
             _neighbourhood(touched, good, lookback),
@@ -71,7 +71,7 @@ class AlertStream(StreamJob):
             cut_short=F.bool_or(F.col("affected") & (F.col("good_so_far") <= lookback)),
         )
         if measured["cut_short"] and not statuses.where(~recent).isEmpty():
-            return self._scope(touched, since=None)
+            return self._scope(touched, since=date.min)
         return scope, measured["read_hours"], measured["affected_hours"]
 
 

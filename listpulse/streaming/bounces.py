@@ -8,11 +8,11 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listpulse.functions.times import DAY
+from listpulse.frames import union_all
+from listpulse.functions.times import DAY, add_days
 from listpulse.operators.bounces import BURST_GAP, BURST_SIZE, bursts, sliding_counts
 from listpulse.sinks.tables import Journal, Table
 from listpulse.streaming.job import StreamJob
-from listpulse.workspace import materialize
 
 _WINDOWS = "window_start timestamp_ntz, list_id string, bounces bigint, unprocessed bigint"
 _EVENTS = "list_id string, email string, bounced_at timestamp_ntz"
@@ -20,32 +20,25 @@ _BURSTS = "recipient_domain string, started_at timestamp_ntz, ended_at timestamp
 
 
 class BounceWindows(StreamJob):
-    """Counts each list's bounces in sliding windows and upserts the windows that changed.
+    """Counts each list's bounces in sliding windows, and upserts the windows that a batch adds to.
 
-    The counts live in Spark's state store, which makes a replayed batch yield the same totals. Every
-    late bounce must count, so there is no watermark and the state is as large as the result: give a
-    long-running job the RocksDB state store, which keeps it on disk.
+    Every late bounce must count, so no watermark could ever close a window and Spark's state store
+    would grow for good. The table is the state instead, and a batch reads only the days it touches.
+    Each window notes the last batch that it includes, so a replayed batch adds nothing.
     """
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, output: str, length: str = "1 hour", slide: str = "15 minutes"):
         super().__init__(spark, output)
         self._length, self._slide = length, slide
-        self._table = Table(spark, f"{output}/windows", f"{_WINDOWS}, day date", "day")
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return sliding_counts(stream, self._length, self._slide).withColumn("day", F.col("window_start").cast("date"))
+        self._table = Table(spark, f"{output}/windows", f"{_WINDOWS}, last_batch bigint, day date", "day")
 
-    def apply(self, batch: DataFrame) -> None:
-        def upsert(stored: DataFrame, changed: DataFrame) -> DataFrame:
-            return stored.join(changed, ["window_start", "list_id"], "left_anti").unionByName(changed)
-
-        # Each further use of the batch would load and commit the state again.
-        self._table.merge(materialize(batch, "changed-windows"), upsert)
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        counts = sliding_counts(batch, self._length, self._slide)
+        marks = {"last_batch": F.lit(batch_id).cast("long"), "day": _day(F.col("window_start"))}
+        self._table.merge(counts.withColumns(marks), _add_counts)
 
     def result(self) -> DataFrame:
-        return self._table.read().drop("day")
+        return self._table.read().drop("last_batch", "day")
 
 
 class BounceBursts(StreamJob):
@@ -61,14 +54,14 @@ class BounceBursts(StreamJob):
         self._events = Journal(spark, f"{output}/events", f"{_EVENTS}, day date", "day")
         self._bursts = Table(spark, f"{output}/bursts", f"{_BURSTS}, day date", "day")
 
-    def apply(self, batch: DataFrame) -> None:
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
         dated = batch.where(F.isnotnull("bounced_at")).withColumn("day", _day(F.col("bounced_at")))
         touched = self._events.add(dated)
         if not touched:
             return
         gap = F.lit(self._max_gap)
         nearby_days = F.sequence(_day(F.col("started_at") - gap), _day(F.col("ended_at") + gap))
-        affected = F.arrays_overlap(nearby_days, F.lit(sorted(touched)))
+        affected = F.arrays_overlap(nearby_days, F.lit(sorted(map(str, touched))).cast("array<date>"))
 
         self._bursts.recover()
         days = self._days_within_reach(touched, affected)
@@ -85,10 +78,26 @@ class BounceBursts(StreamJob):
         It consists of new bounces and the earlier runs next to them. Such a run is either a stored
         burst, whose extent is known, or too small to last longer than ``min_size`` gaps.
         """
-        margin = (self._min_size * self._max_gap // DAY + 1) * DAY
-        stored = self._bursts.read().where((F.col("day") >= min(touched) - margin) & affected)
+        margin = self._min_size * self._max_gap // DAY + 1
+        near = _days_in((add_days(day, -margin), add_days(day, margin)) for day in touched)
+        stored = self._bursts.read().where((F.col("day") >= _day(F.lit(str(min(near))))) & affected)
         extents = stored.groupBy("day").agg(F.min(_day(F.col("started_at"))).alias("first")).select("first", "day")
-        return _days_in([*extents.collect(), *((day - margin, day + margin) for day in touched)])
+        return near | _days_in(extents.collect())
+
+
+def _add_counts(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Add a batch's counts to the stored windows that don't include that batch yet."""
+
+    def before(column: str) -> Column:
+        return F.max(F.when(F.col("stored"), F.col(column)))
+
+    replayed = before("last_batch") == F.max("last_batch")
+    totals = [F.when(replayed, before(name)).otherwise(F.sum(name)).alias(name) for name in ("bounces", "unprocessed")]
+    return (
+        union_all([stored.withColumn("stored", F.lit(True)), incoming])
+        .groupBy("day", "window_start", "list_id")
+        .agg(*totals, F.max("last_batch").alias("last_batch"))
+    )
 
 
 def _day(moment: Column) -> Column:

@@ -31,8 +31,6 @@ class StreamJob(ABC):
     the same tables however often it is given a batch, and wherever it was interrupted.
     """
 
-    output_mode = "append"
-
     def __init__(self, spark: SparkSession, output: str):
         self.spark = spark
         self.output = output
@@ -42,14 +40,9 @@ class StreamJob(ABC):
 
         def apply_batch(batch: DataFrame, batch_id: int) -> None:
             with cleaning_up():
-                self.apply(batch)
-
-        writer = (
-            self.prepare(stream)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.output}/progress")
-            .foreachBatch(apply_batch)
-        )
+                self.apply(batch, batch_id)
+
+        writer = stream.writeStream.option("checkpointLocation", f"{self.output}/progress").foreachBatch(apply_batch)
         return triggered(writer, every).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
@@ -57,13 +50,9 @@ class StreamJob(ABC):
         self.start(stream).awaitTermination()
         return self.result()
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """Transform the stream before it is cut into batches."""
-        return stream
-
     @abstractmethod
-    def apply(self, batch: DataFrame) -> None:
-        """Bring the tables up to date with one batch."""
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Bring the tables up to date with one batch; a replayed batch has the same id as before."""
 
     @abstractmethod
     def result(self) -> DataFrame:

@@ -29,7 +29,7 @@ class CurrentSamples(StreamJob):
         self._bucket = _site_bucket(buckets)
         self._table = Table(spark, f"{output}/current", f"{RECEIVED_SAMPLES}, bucket int", "bucket")
 
-    def apply(self, batch: DataFrame) -> None:
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
         self._table.merge(batch.withColumn("bucket", self._bucket), self._keep_newest)
 
     def result(self) -> DataFrame:
@@ -58,7 +58,7 @@ class ScrapeGaps(StreamJob):
         schema = "site string, first_seen timestamp_ntz, last_seen timestamp_ntz, resumed_at timestamp_ntz, bucket int"
         self._table = Table(spark, f"{output}/gaps", schema, "bucket")
 
-    def apply(self, batch: DataFrame) -> None:
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
         time = F.col("snapshot_ts")
         scrapes = batch.select("site", time.alias("first_seen"), time.alias("last_seen")).distinct()
         self._table.merge(scrapes.withColumn("bucket", self._bucket), self._chain)

@@ -26,7 +26,7 @@ class SnapshotStream(StreamJob):
         self._lines = Journal(spark, f"{output}/lines", DUMP_LINES, "extract_ts")
         self._history = SnapshotHistory(spark, output)
 
-    def apply(self, batch: DataFrame) -> None:
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
         if exports := self._lines.add(batch):
             self._history.store(dump_snapshots(self._lines.read(exports), self._filters))
 

@@ -1,6 +1,7 @@
 """Raw exports: validation, loading, and the way from there to alerts. All lines are made up."""
 
 import json
+from collections import Counter
 from datetime import datetime
 from pathlib import Path
 
@@ -12,6 +13,7 @@ from listpulse.jobs.history import SnapshotHistory
 from listpulse.sources.dumps import parse_lines
 from listpulse.sources.filter_setting import InvalidSetting
 from listpulse.sources.schemas import DUMP_LINES
+from listpulse.sources.warehouse import Warehouse
 from tests.compare import assert_rows, rows_of
 
 DAYS = [datetime(2024, 1, day) for day in range(1, 6)]
@@ -88,6 +90,14 @@ def test_loading_an_export_again_replaces_it_in_every_table(spark, output):
     assert_rows(tables["quarantine"].read(), [(DAYS[0], "user", "{", "malformed", 1)])
 
 
+def test_typed_tables_hold_every_valid_line_once(spark, odd_dir, output):
+    summary = dumps.ingest(Warehouse(spark, odd_dir).table("dump_line"), output).collect()
+    expected = Counter()
+    for row in summary:
+        expected[row.source_table if row.status == "valid" else "quarantine"] += row.lines
+    assert {name: table.read().count() for name, table in dumps.ingested_tables(spark, output).items()} == expected
+
+
 def test_monitor_extends_the_stored_history_and_can_be_repeated(spark, output):
     def exports(*days):
         lines = [

@@ -1,6 +1,7 @@
 """Every query with an exact result equals the plain SQL statement that stands beside it."""
 
 import importlib
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -22,8 +23,19 @@ def test_only_estimates_and_timings_lack_a_statement():
     }
 
 
+@pytest.fixture(scope="module", params=["medium_dir", "odd_dir", "empty_dir"])
+def comparisons(spark, request):
+    """The selected comparisons on one warehouse. Each mostly waits for Spark, so they run side by side."""
+    folder = request.getfixturevalue(request.param)
+    selected = {item.callspec.params["name"] for item in request.session.items if "comparisons" in item.fixturenames}
+
+    def compare(name):
+        assert_matches_sql(QUERIES[name](spark, folder), STATEMENTS[name], folder)
+
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(compare, name) for name in sorted(selected)}
+
+
 @pytest.mark.parametrize("name", EXACT)
-@pytest.mark.parametrize("warehouse", ["medium_dir", "odd_dir", "empty_dir"])
-def test_query_matches_its_statement(spark, request, warehouse, name):
-    folder = request.getfixturevalue(warehouse)
-    assert_matches_sql(QUERIES[name](spark, folder), STATEMENTS[name], folder)
+def test_query_matches_its_statement(comparisons, name):
+    comparisons[name].result()

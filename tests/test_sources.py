@@ -3,6 +3,7 @@
 import logging
 import os
 import uuid
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -102,6 +103,12 @@ def test_broken_json_is_not_counted_as_a_row(spark, tmp_path):
         exported(spark, tmp_path, "json", "domain", '{"id": 1}\n{"id"').table("domain", []).count()
 
 
+def test_zoned_times_in_a_source_become_utc(spark, output):
+    zoned = F.expr("TIMESTAMP '2024-03-10 04:30:00.000001+02:00'").alias("expiration_date")
+    spark.range(1).select(F.col("id").cast("int"), zoned).write.parquet(f"{output}/pended")
+    assert_rows(file_database(spark, output, "parquet").table("pended"), [(0, datetime(2024, 3, 10, 2, 30, 0, 1))])
+
+
 def test_export_never_overwrites(original, output):
     Path(output, "ban").mkdir(parents=True)
     with pytest.raises(Exception, match="already exists"):

@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter
-from datetime import timedelta
+from datetime import datetime, timedelta
 from itertools import groupby, pairwise
 from pathlib import Path
 
@@ -44,8 +44,8 @@ class Feed:
             doomed = self.new_job()
             apply = doomed.apply
 
-            def apply_and_die(batch):
-                apply(batch)
+            def apply_and_die(batch, batch_id):
+                apply(batch, batch_id)
                 raise InterruptedError
 
             doomed.apply = apply_and_die
@@ -177,6 +177,14 @@ def test_new_scrape_leaves_old_alert_files_alone(spark, output):
     assert before < set(Path(output).glob("job/alerts/hour=*/part-*"))
 
 
+def test_times_at_the_ends_of_the_calendar_stop_no_stream(spark, output):
+    starts = [datetime.min, datetime.max - 10 * MINUTE]
+    bounces = [(step, None, True, "a@x.test", start + step * MINUTE) for start in starts for step in range(11)]
+    assert Feed(spark, f"{output}/bursts", BOUNCE_EVENTS, BounceBursts).deliver(bounces).count() == 2
+    samples = [row for start in starts for step in range(3) for row in scraped(start + step * MINUTE, step)]
+    assert Feed(spark, f"{output}/alerts", RECEIVED_SAMPLES, AlertStream).deliver(samples).count() == 2
+
+
 def test_late_bounce_joins_two_bursts_that_last_for_days(spark, output):
     # The recipients are made up for the test.
     chain = [(step, f"list{step % 7}", True, "a@x.test", AS_OF + 5 * step * MINUTE) for step in range(2600)]
