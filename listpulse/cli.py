@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from listpulse.functions.times import utc_now
 from listpulse.jobs import dumps
@@ -20,8 +20,7 @@ from listpulse.jobs.scrape import export_text, publish_snapshot
 from listpulse.operators.alerts import Thresholds
 from listpulse.operators.exposition import DEFAULT_PREFIX, check_prefix, page_text
 from listpulse.operators.fleet import SCRAPE_INTERVAL, SCRAPE_TIMEOUT
-from listpulse.plans import alerts, gauges, history, operations, scrapes, subscribers
-from listpulse.plans import dumps as dump_plans
+from listpulse.plans.catalogue import QUERIES
 from listpulse.session import build_session
 from listpulse.sinks.tables import publish
 from listpulse.sources.database import Database
@@ -40,13 +39,6 @@ from listpulse.streaming.snapshots import SnapshotStream
 # The database password comes from the environment, so that it shows in no process list.
 PASSWORD_VARIABLE = "LISTPULSE_DB_PASSWORD"
 
-QUERIES: dict[str, Callable[..., DataFrame]] = {
-    name: function
-    for module in (gauges, scrapes, dump_plans, alerts, history, subscribers, operations)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-}
-
 # Per stream: the schema of the arriving files, and how to set its job up.
 STREAMS = {
     "snapshots": (DUMP_LINES, lambda spark, args: SnapshotStream(spark, args.output, args.filters)),

@@ -7,6 +7,7 @@ exports of it side by side.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,11 +40,12 @@ def count_families(database: Database, families: Sequence[Family], as_of: Column
     by_table: dict[str, list[Family]] = {}
     for family in families:
         by_table.setdefault(family.count.table, []).append(family)
-    counts = union_all(_count_table(database, table, group, as_of) for table, group in by_table.items())
-    counts = counts.where("value > 0")
+    groups = union_all(_count_table(database, table, group, as_of) for table, group in by_table.items())
+    counts = groups.select(*database.keys, F.inline("samples")).where("value > 0")
 
-    if zeros := [_sample(family, F.lit(0)) for family in families if not family.count.labels]:
-        counts = counts.unionByName(database.copies.select(*database.keys, F.inline(F.array(*zeros))))
+    if unlabelled := [family.name for family in families if not family.count.labels]:
+        zero = {"metric": F.explode(F.lit(unlabelled)), "series": F.lit(""), "value": F.lit(0)}
+        counts = counts.unionByName(database.copies.withColumns(zero))
     return counts.groupBy(*database.keys, "metric", "series").agg(F.sum("value").cast("double").alias("value"))
 
 
@@ -76,19 +78,22 @@ def list_timestamps(database: Database) -> DataFrame:
 def _count_table(database: Database, table: str, families: Sequence[Family], as_of: Column) -> DataFrame:
     columns = dict.fromkeys(column for family in families for column in family.count.columns)
     grouping = dict.fromkeys(label.column for family in families for label in family.count.labels)
-    samples = [_sample(family, F.col(family.name)) for family in families]
-    return (
-        database.table(table, columns)
-        .withColumn("as_of", as_of)
-        .groupBy(*database.keys, *grouping)
-        .agg(*[F.count_if(F.expr(family.count.where)).alias(family.name) for family in families])
-        .select(*database.keys, F.inline(F.array(*samples)))
-    )
-
-
-def _sample(family: Family, value: Column) -> Column:
-    series = series_text(_label_texts(family.count))
-    return F.struct(F.lit(family.name).alias("metric"), series.alias("series"), value.alias("value"))
+    rows = database.table(table, columns).withColumn("as_of", as_of)
+    return rows.groupBy(*database.keys, *grouping).agg(_samples_of_group(tuple(families)))
+
+
+@cache
+def _samples_of_group(families: tuple[Family, ...]) -> Column:
+    """Aggregate a group to one sample per family. Cached, as every scrape needs the same expression."""
+    samples = [
+        F.struct(
+            F.lit(family.name).alias("metric"),
+            series_text(_label_texts(family.count)).alias("series"),
+            F.count_if(F.expr(family.count.where)).alias("value"),
+        )
+        for family in families
+    ]
+    return F.array(*samples).alias("samples")
 
 
 def _label_texts(count: RowCount) -> dict[str, Column]:

@@ -19,6 +19,7 @@ def spread_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how
     broadcasts the lookup when it has measured it to be small.
     """
     keys = [on] if isinstance(on, str) else list(on)
+    lookup = _with_key_types(lookup, rows, keys)
     key_hash = F.xxhash64(*keys)
     left, right = rows.withColumn("key_hash", key_hash), lookup.withColumn("key_hash", key_hash)
     return left.join(right, ["key_hash", *keys], how).drop("key_hash")
@@ -36,7 +37,7 @@ def salted_join(rows: DataFrame, lookup: DataFrame, on: str, salt: str, how: str
         return spread_join(rows, lookup, on, how)
     shares = F.when(F.xxhash64(on).isin(hot), _tasks(rows)).otherwise(1)
     dealt = rows.withColumn("share", F.pmod(F.xxhash64(salt), shares))
-    repeated = lookup.withColumn("share", F.explode(F.sequence(F.lit(0).cast("long"), shares - 1)))
+    repeated = _with_key_types(lookup, rows, [on]).withColumn("share", F.explode(F.sequence(F.lit(0), shares - 1)))
     return spread_join(dealt, repeated, [on, "share"], how).drop("share")
 
 
@@ -92,5 +93,12 @@ def tiled_join(
     return repeated.repartition(tasks, *keys).join(dealt.repartition(tasks, *keys), keys).drop("tile")
 
 
+def _with_key_types(lookup: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Equal numbers hash alike only in the same type. One that doesn't fit could not have matched."""
+    wanted, found = dict(rows.dtypes), dict(lookup.dtypes)
+    casts = {key: F.col(key).try_cast(wanted[key]) for key in keys if found[key] != wanted[key]}
+    return lookup.withColumns(casts) if casts else lookup
+
+
 def _tasks(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

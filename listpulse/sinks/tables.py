@@ -149,7 +149,7 @@ class Journal(Table):
         touched = self._write(rows, "append")
         fragmented = [value for value in touched if self._is_fragmented(value)]
         if fragmented:
-            self.rewrite_partitions(self.read(fragmented).distinct(), fragmented)
+            self.rewrite_partitions(self.read(fragmented).hint("rebalance", self.partition_by), fragmented)
         return touched
 
     def _is_fragmented(self, partition: Partition) -> bool:

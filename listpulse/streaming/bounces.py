@@ -45,7 +45,8 @@ class BounceBursts(StreamJob):
     """Finds bursts of bounces from one provider, and replaces those that grow or join.
 
     Bounces are kept by day, and bursts by the day they end. A batch recomputes only the bursts that
-    come close to one of its days, from just the days that such a burst can reach.
+    come close to one of its days, from just the days that such a burst can reach. A burst is
+    recomputed whole, so one that goes on for weeks makes each batch read those weeks.
     """
 
     def __init__(self, spark: SparkSession, output: str, max_gap: timedelta = BURST_GAP, min_size: int = BURST_SIZE):

@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from listpulse.cli import QUERIES
+from listpulse.plans.catalogue import QUERIES
 from tests.compare import assert_matches_sql
 
 STATEMENTS = {

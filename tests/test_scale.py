@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from listpulse.frames import literal_frame
 from listpulse.functions.times import instant
 from listpulse.operators.filters import FilterSet
 from listpulse.operators.overlap import audience_overlap
@@ -82,6 +83,12 @@ def test_salted_join_deals_hot_keys_out_and_changes_no_row(skewed, configure, ho
     assert rows_of(joined) == rows_of(skewed.join(sizes, "key", how))
 
 
+def test_keys_of_different_widths_still_match(spark, skewed):
+    narrow = skewed.withColumn("key", F.col("key").cast("int"))
+    lookup = literal_frame(spark, [(0,), (1,), (2**32 + 2,)], "key bigint")
+    assert spread_join(narrow, lookup, "key").count() == salted_join(narrow, lookup, "key", "id").count() == 30_001
+
+
 def test_tiled_join_spreads_one_key_and_meets_every_pair_once(spark, configure):
     configure(NO_BROADCAST)
     left, right = (spark.range(600).select(F.lit(1).alias("key"), F.col("id").alias(name)) for name in "ab")
