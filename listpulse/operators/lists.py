@@ -1,4 +1,4 @@
-"""Reports per list and per mail host.
+"""Reports per list.
 
 Each fact table is reduced to one row per list before it meets another, so a list that holds a large
 share of the memberships costs one row in every join.
@@ -8,17 +8,17 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listpulse.frames import union_all
 from listpulse.functions.emails import fold
-from listpulse.functions.labels import code_names, label_text
+from listpulse.functions.labels import code_names
 from listpulse.functions.times import EPOCH, instant
 from listpulse.operators.bounces import is_unprocessed
 from listpulse.operators.filters import FilterSet
 from listpulse.operators.skew import salted_join, spread_join
-from listpulse.operators.subscribers import is_member, mailable_addresses
+from listpulse.operators.subscribers import is_member
 from listpulse.sources.schemas import HELD_MESSAGE, MODERATOR, OWNER, ROLES
 
 
@@ -48,11 +48,6 @@ def queue_counts(requests: DataFrame) -> DataFrame:
     )
 
 
-def list_hosts(lists: DataFrame) -> DataFrame:
-    """Return each pair of ``list_id`` and mail host (as label ``domain``) with its number of ``lists``."""
-    return lists.groupBy("list_id", label_text(F.col("mail_host")).alias("domain")).agg(F.count("*").alias("lists"))
-
-
 def health_report(
     lists: DataFrame, memberships: DataFrame, requests: DataFrame, bounces: DataFrame, bans: DataFrame
 ) -> DataFrame:
@@ -126,52 +121,6 @@ def dormant_lists(
     )
 
 
-def top_bouncing_lists(lists: DataFrame, memberships: DataFrame, top: int = 3, min_members: int = 20) -> DataFrame:
-    """Rank the ``top`` lists of every mail host by their share of bouncing members.
-
-    Ties go to the larger list, then to the lesser id. Each task keeps only its own best lists per
-    host before the shuffle, so a host with most of the lists is no bottleneck.
-    """
-    shares = (
-        roster_counts(memberships)
-        .where((F.col("members") >= min_members) & (F.col("bouncing") > 0))
-        .withColumn("bounce_share", F.col("bouncing") / F.col("members"))
-    )
-    ranking = Window.partitionBy("domain").orderBy(F.desc("bounce_share"), F.desc("members"), "list_id")
-    return (
-        spread_join(list_hosts(lists), shares, "list_id")
-        .withColumn("rank", F.row_number().over(ranking))
-        .where(F.col("rank") <= top)
-        .select("domain", "rank", "list_id", "members", "bouncing", "bounce_share")
-    )
-
-
-def domain_rollup(lists: DataFrame, memberships: DataFrame, addresses: DataFrame) -> DataFrame:
-    """Roll lists, members, bouncing members and distinct subscribers up to hosts and to the server.
-
-    ``level`` is ``domain`` for a host and ``all`` for the one row about the whole server. A
-    ``list_id`` on several hosts counts for each of them, but only once for the server.
-    """
-    # A host's label is never null, so null can stand for the whole server until the end.
-    scopes = (
-        list_hosts(lists)
-        .withColumn("domain", F.explode(F.array("domain", F.lit(None))))
-        .groupBy("list_id", "domain")
-        .agg(F.sum("lists").alias("lists"))
-    )
-    members = salted_join(memberships.where(is_member()), scopes, "list_id", salt="id")
-    subscribers = members.select("domain", "address_id").distinct().join(mailable_addresses(addresses), "address_id")
-    parts = [
-        spread_join(scopes, roster_counts(memberships), "list_id", "left"),
-        subscribers.select("domain", "email").distinct().select("domain", F.lit(1).alias("subscribers")),
-        lists.sparkSession.range(1, numPartitions=1).select(F.lit(0).alias("lists")),
-    ]
-    counts = ["lists", "members", "bouncing", "subscribers"]
-    totals = union_all(parts).groupBy("domain").agg(*[F.sum(F.zeroifnull(name)).alias(name) for name in counts])
-    level = F.when(F.isnull("domain"), "all").otherwise("domain")
-    return totals.select(level.alias("level"), F.coalesce("domain", F.lit("")).alias("domain"), *counts)
-
-
 def repeated_memberships(memberships: DataFrame) -> DataFrame:
     """Find where the member gauge is inflated because an address holds the same role on a list twice.
 

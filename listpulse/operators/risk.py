@@ -27,6 +27,9 @@ from listpulse.workspace import materialize, materialize_measured
 
 FACTORS = ("provider", "list_id")
 
+# The most that all examples of one address weigh together.
+_MAX_ADDRESS_WEIGHT = 20
+
 
 @dataclass(frozen=True)
 class BounceRiskModel:
@@ -48,15 +51,17 @@ class BounceRiskModel:
 def examples(memberships: DataFrame, addresses: DataFrame, hold_out_from: datetime) -> DataFrame:
     """Return the scored memberships in the member role, with their factors and whether they are ``bouncing``.
 
-    Those whose address was registered at or after ``hold_out_from`` are marked ``held_out``.
+    Those whose address was registered at or after ``hold_out_from`` are marked ``held_out``. ``weight``
+    is 1 except for an address on very many lists, which would otherwise drown out all the others.
     """
-    known = addresses.select(
+    scored = memberships.where(is_member() & F.isnotnull("bounce_score"))
+    known = addresses.join(scored.groupBy(F.col("address_id").alias("id")).count(), "id").select(
         F.col("id").alias("address_id"),
         emails.provider(F.col("email")).alias("provider"),
         F.isnotnull("verified_on").alias("verified"),
         (F.col("registered_on") >= instant(hold_out_from)).eqNullSafe(True).alias("held_out"),
+        F.least(_MAX_ADDRESS_WEIGHT / F.col("count"), F.lit(1.0)).alias("weight"),
     )
-    scored = memberships.where(is_member() & F.isnotnull("bounce_score"))
     return salted_join(scored, known, "address_id", salt="id").select(
         F.col("id").alias("membership_id"),
         "address_id",
@@ -64,6 +69,7 @@ def examples(memberships: DataFrame, addresses: DataFrame, hold_out_from: dateti
         "verified",
         (F.col("bounce_score") > 0).alias("bouncing"),
         "held_out",
+        "weight",
     )
 
 
@@ -78,7 +84,8 @@ def fit(training: DataFrame, smoothing: float = 10, folds: int = 5) -> BounceRis
     """
     fold = F.pmod(F.xxhash64("address_id"), F.lit(folds)).alias("fold")
     cells = training.groupBy(fold, *FACTORS, "verified").agg(
-        F.count_if("bouncing").alias("bounced"), F.count_if(~F.col("bouncing")).alias("delivered")
+        F.sum(F.when(F.col("bouncing"), F.col("weight")).otherwise(0)).alias("bounced"),
+        F.sum(F.when(F.col("bouncing"), 0).otherwise(F.col("weight"))).alias("delivered"),
     )
     totals = {name: F.sum(name).alias(name) for name in ("bounced", "delivered")}
     cells, overall = materialize_measured(cells, "risk-cells", **totals)

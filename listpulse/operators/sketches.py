@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from listpulse.frames import union_all
 from listpulse.operators.filters import FilterSet
-from listpulse.operators.lists import list_hosts
+from listpulse.operators.hosts import list_hosts
 from listpulse.operators.skew import spread_join
 from listpulse.operators.subscribers import subscribed_memberships
 

@@ -7,7 +7,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from listpulse.operators import bounces, lists, profiles, tokens
+from listpulse.operators import bounces, hosts, lists, profiles, tokens
 from listpulse.operators.filters import FilterSet
 from listpulse.operators.quality import ForeignKey, audit_foreign_keys
 from listpulse.plans import COPY_TIME
@@ -48,13 +48,13 @@ def dormant_lists(spark: SparkSession, data_dir: str, as_of: datetime = COPY_TIM
 def top_bouncing_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the three lists with the highest share of bouncing members on each mail host."""
     source = Warehouse(spark, data_dir).source_table
-    return lists.top_bouncing_lists(source("mailinglist"), source("member"))
+    return hosts.top_bouncing_lists(source("mailinglist"), source("member"))
 
 
 def domain_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll lists, members and distinct subscribers up to each mail host and to the server."""
     source = Warehouse(spark, data_dir).source_table
-    return lists.domain_rollup(source("mailinglist"), source("member"), source("address"))
+    return hosts.domain_rollup(source("mailinglist"), source("member"), source("address"))
 
 
 def repeated_memberships(spark: SparkSession, data_dir: str) -> DataFrame:

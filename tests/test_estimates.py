@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from listpulse.frames import literal_frame
+from listpulse.frames import literal_frame, union_all
 from listpulse.jobs.subscribers import publish_bounce_risk
 from listpulse.operators.bounces import frequent_recipients
 from listpulse.operators.profiles import cluster_profiles
@@ -121,6 +121,17 @@ def test_bounce_risk_beats_the_provider_rate_on_held_out_rows(spark, medium_dir,
     assert report.area_under_roc > area_under_roc(outcomes, baseline)
 
 
+def test_one_address_on_half_of_the_rows_does_not_mislead_the_model(spark, medium_dir, output):
+    memberships, addresses = Warehouse(spark, medium_dir).members_and_addresses()
+    plain = publish_bounce_risk(memberships, addresses, subscribers.HOLD_OUT_FROM, output).area_under_roc
+
+    # The address is made up for the test: unverified, at an otherwise unknown provider, and never bouncing.
+    archiver = literal_frame(spark, [(-1, "archive@made-up.test")], "id bigint, email string")
+    copies = memberships.withColumns({"id": -F.col("id"), "address_id": F.lit(-1), "bounce_score": F.lit(0)})
+    tables = union_all([memberships, copies]), union_all([addresses, archiver])
+    assert publish_bounce_risk(*tables, subscribers.HOLD_OUT_FROM, output).area_under_roc > plain - 0.002
+
+
 def test_bounce_risk_never_sees_held_out_scores(spark, odd_dir, output):
     memberships, addresses = Warehouse(spark, odd_dir).members_and_addresses()
     held_out = F.col("id").isin([row[0] for row in exact(odd_dir, PROVIDER_BASELINE)])

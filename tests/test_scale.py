@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from listpulse.frames import literal_frame
 from listpulse.functions.times import instant
 from listpulse.operators.filters import FilterSet
+from listpulse.operators.hosts import domain_rollup
 from listpulse.operators.overlap import audience_overlap
 from listpulse.operators.similarity import audience_families
 from listpulse.operators.skew import salted_join, spread_join, tiled_join
@@ -97,6 +98,30 @@ def test_tiled_join_spreads_one_key_and_meets_every_pair_once(spark, configure):
     assert largest_share(pairs) < 0.3
 
 
+def test_huge_list_on_every_host_is_not_repeated_for_each(spark):
+    """Each host has the huge list and a small one of its own, with one subscriber in common and one new."""
+    hosts, huge, key = 20_000, 200_000, F.col("id")
+    own = F.concat(F.lit("own"), key % hosts)
+    lists = spark.range(2 * hosts).select(
+        F.when(key < hosts, "huge").otherwise(own).alias("list_id"), (key % hosts).alias("mail_host")
+    )
+    memberships = spark.range(huge + 2 * hosts).withColumns(
+        {
+            "list_id": F.when(key < huge, "huge").otherwise(own),
+            "address_id": key % (huge + hosts),
+            "role": F.lit(1),
+            "bounce_score": F.lit(0),
+        }
+    )
+    addresses = spark.range(huge + hosts).withColumns(
+        {"email": F.concat(key, F.lit("@x.test")), "verified_on": instant(AS_OF)}
+    )
+    assert_rows(
+        domain_rollup(lists, memberships, addresses).groupBy("level", "subscribers").count(),
+        [("domain", huge + 1, hosts), ("all", huge + hosts, 1)],
+    )
+
+
 def lists_with_everywhere_people(spark, lists, everywhere, own):
     """Pairing up the lists of one such person would take billions of rows."""
     people = F.concat(F.sequence(F.lit(-everywhere), F.lit(-1)), F.array(*[F.col("id") * own + n for n in range(own)]))

@@ -7,11 +7,13 @@ import pytest
 
 from listpulse.jobs.subscribers import export_roster, read_roster
 from listpulse.operators.filters import FilterSet
+from listpulse.operators.hosts import domain_rollup
 from listpulse.operators.subscribers import filtered_members, funnel
 from listpulse.plans import gauges
+from listpulse.plans.operations_sql import DOMAIN_ROLLUP
 from listpulse.sources.filter_setting import InvalidSetting
 from listpulse.sources.warehouse import Warehouse
-from tests.compare import assert_rows, rows_of
+from tests.compare import assert_matches_sql, assert_rows, rows_of
 from tests.warehouses import ODD_TEXTS, write_warehouse
 
 
@@ -45,6 +47,12 @@ def test_exclusions_too_large_to_broadcast_give_the_same_counts(warehouse, monke
     assert_rows(filtered_members(warehouse.database(), filters), broadcast)
 
 
+@pytest.mark.parametrize("many_hosts", [0, 1, 2, 100])
+def test_rollup_is_exact_whichever_lists_serve_as_bases(warehouse, many_hosts):
+    rollup = domain_rollup(warehouse.table("mailinglist"), *warehouse.members_and_addresses(), many_hosts)
+    assert_matches_sql(rollup, DOMAIN_ROLLUP, warehouse.folder)
+
+
 def test_invalid_stored_settings_are_reported_and_skipped(warehouse, caplog):
     with caplog.at_level(logging.WARNING):
         filters = FilterSet.of_settings(warehouse.table("filter_setting"))
