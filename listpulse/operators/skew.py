@@ -35,7 +35,7 @@ def salted_join(rows: DataFrame, lookup: DataFrame, on: str, salt: str, how: str
     hot = hot_keys(rows, on)
     if not hot:
         return spread_join(rows, lookup, on, how)
-    shares = F.when(F.xxhash64(on).isin(hot), _tasks(rows)).otherwise(1)
+    shares = F.when(F.xxhash64(on).isin(hot), shuffle_tasks(rows)).otherwise(1)
     dealt = rows.withColumn("share", F.pmod(F.xxhash64(salt), shares))
     repeated = _with_key_types(lookup, rows, [on]).withColumn("share", F.explode(F.sequence(F.lit(0), shares - 1)))
     return spread_join(dealt, repeated, [on, "share"], how).drop("share")
@@ -85,7 +85,7 @@ def tiled_join(
         salt: a column of ``right`` that differs between the rows of a key.
         tile: how many right rows a tile should hold.
     """
-    tasks = _tasks(left)
+    tasks = shuffle_tasks(left)
     tiles = F.least(F.ceil(key_size / tile), F.lit(4 * tasks))
     repeated = left.withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
     dealt = right.withColumn("tile", F.pmod(F.xxhash64(salt), tiles))
@@ -93,12 +93,13 @@ def tiled_join(
     return repeated.repartition(tasks, *keys).join(dealt.repartition(tasks, *keys), keys).drop("tile")
 
 
+def shuffle_tasks(rows: DataFrame) -> int:
+    """Return how many tasks a shuffle has in this session before Spark merges the small ones."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _with_key_types(lookup: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Equal numbers hash alike only in the same type. One that doesn't fit could not have matched."""
     wanted, found = dict(rows.dtypes), dict(lookup.dtypes)
     casts = {key: F.col(key).try_cast(wanted[key]) for key in keys if found[key] != wanted[key]}
     return lookup.withColumns(casts) if casts else lookup
-
-
-def _tasks(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

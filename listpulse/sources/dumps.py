@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,27 +26,27 @@ def parse_lines(lines: DataFrame, tables: tuple[str, ...] = tuple(SOURCE_TABLES)
     Repeats are merged first, so each line is parsed once however often it was delivered.
     """
     types = {column: data_type for name in tables for column, data_type in SOURCE_TABLES[name].items()}
-    fields = {column: json_field("record", column) for column in types}
-    scraped = {column: _belongs_to([name for name in tables if column in SOURCE_TABLES[name]]) for column in types}
-
-    missing = [scraped[column] & fields[column].isNull() for column in types]
-    mistyped = [scraped[column] & F.isnull(column) & has_value(fields[column]) for column in types]
+    # Of the columns' problems the least is taken, and missing_column sorts before wrong_type.
+    problem = F.array_min(F.array(*[_column_problem(column, tables) for column in types]))
     status = (
-        F.when(~_belongs_to(tables), "unknown_table")
+        F.when(~F.col("source_table").isin(*tables), "unknown_table")
         .when(F.isnull("record"), "malformed")
-        .when(reduce(or_, missing), "missing_column")
-        .when(reduce(or_, mistyped), "wrong_type")
-        .otherwise(VALID)
+        .otherwise(F.coalesce(problem, F.lit(VALID)))
     )
 
     distinct = lines.groupBy("extract_ts", "source_table", "json_text").agg(F.count("*").alias("deliveries"))
     return (
         with_json_object(distinct, "json_text", types, into="record")
-        .withColumns({column: typed_value(fields[column], types[column]) for column in types})
-        .withColumn("status", status)
+        .withColumns({column: typed_value(json_field("record", column), types[column]) for column in types})
+        # As a generator the status gets a method of its own. Inline, the code is too long for the JIT.
+        .withColumn("status", F.explode(F.array(status)))
         .drop("record")
     )
 
 
-def _belongs_to(tables: list[str] | tuple[str, ...]) -> Column:
-    return F.col("source_table").isin(*tables)
+def _column_problem(column: str, tables: tuple[str, ...]) -> Column:
+    """Return what is wrong with a typed column, or null if nothing is or the line's table has none such."""
+    scraped = F.col("source_table").isin([name for name in tables if column in SOURCE_TABLES[name]])
+    field = json_field("record", column)
+    why_null = F.when(field.isNull(), "missing_column").when(has_value(field), "wrong_type")
+    return F.when(scraped & F.isnull(column), why_null)
