@@ -42,7 +42,7 @@ PASSWORD_VARIABLE = "LISTPULSE_DB_PASSWORD"
 # Per stream: the schema of the arriving files, and how to set its job up.
 STREAMS = {
     "snapshots": (DUMP_LINES, lambda spark, args: SnapshotStream(spark, args.output, args.filters)),
-    "alerts": (RECEIVED_SAMPLES, lambda spark, args: AlertStream(spark, args.output, _thresholds(args))),
+    "alerts": (RECEIVED_SAMPLES, lambda spark, args: AlertStream(spark, args.output, args.thresholds)),
     "current": (RECEIVED_SAMPLES, lambda spark, args: CurrentSamples(spark, args.output)),
     "gaps": (RECEIVED_SAMPLES, lambda spark, args: ScrapeGaps(spark, args.output)),
     "bounce-windows": (BOUNCE_EVENTS, lambda spark, args: BounceWindows(spark, args.output)),
@@ -52,7 +52,12 @@ STREAMS = {
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command. Bad arguments, an invalid filter setting among them, exit with status 2."""
-    args = build_parser().parse_args(argv)
+    parser = build_parser()
+    args = parser.parse_args(argv)
+    try:
+        args.thresholds = _thresholds(args)
+    except ValueError as error:
+        parser.error(str(error))
     logging.basicConfig()
     logging.getLogger("listpulse").setLevel(logging.WARNING if args.quiet else logging.INFO)
     args.run(spark or build_session(args.master), args)
@@ -89,7 +94,7 @@ def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def monitor(spark: SparkSession, args: argparse.Namespace) -> None:
     """Turn raw export lines into OUTPUT/history and OUTPUT/alerts."""
-    dumps.monitor(spark.read.parquet(args.input), args.filters, args.output, _thresholds(args))
+    dumps.monitor(spark.read.parquet(args.input), args.filters, args.output, args.thresholds)
 
 
 def merge(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -99,7 +104,7 @@ def merge(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def alert(spark: SparkSession, args: argparse.Namespace) -> None:
     """Evaluate the health conditions on received samples into OUTPUT/alerts."""
-    publish_alerts(spark.read.parquet(args.input), args.output, _thresholds(args))
+    publish_alerts(spark.read.parquet(args.input), args.output, args.thresholds)
 
 
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -202,7 +207,7 @@ def _seconds(number: str) -> timedelta:
 
 
 def _thresholds(args: argparse.Namespace) -> Thresholds:
-    return Thresholds(**{field.name: getattr(args, field.name) for field in fields(Thresholds)})
+    return Thresholds(**{field.name: getattr(args, field.name, field.default) for field in fields(Thresholds)})
 
 
 def _database(spark: SparkSession, args: argparse.Namespace) -> Database:

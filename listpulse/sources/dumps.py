@@ -45,7 +45,7 @@ def parse_lines(lines: DataFrame, tables: tuple[str, ...] = tuple(SOURCE_TABLES)
 
 
 def _column_problem(column: str, tables: tuple[str, ...]) -> Column:
-    """Return what is wrong with a typed column, or null if nothing is or the line's table has none such."""
+    """Return what is wrong with a typed column, or null if nothing is or the line's table doesn't have it."""
     scraped = F.col("source_table").isin([name for name in tables if column in SOURCE_TABLES[name]])
     field = json_field("record", column)
     why_null = F.when(field.isNull(), "missing_column").when(has_value(field), "wrong_type")

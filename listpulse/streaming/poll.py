@@ -56,7 +56,7 @@ class Poller:
         """Scrape once, store the result and return whether the scrape succeeded."""
         as_of = self._clock()
         with _deadline(self._spark, self._timeout) as passed:
-            result = scrape(self._connect(), self._filters, as_of, abandoned=passed)
+            result = self._scrape(as_of, passed)
         if passed.is_set():
             log.error("Scrape at %s was given up after %s", as_of, self._timeout)
             result = Scrape(self._spark)
@@ -87,6 +87,14 @@ class Poller:
             query.stop()
         query.awaitTermination()
 
+    def _scrape(self, as_of: datetime, abandoned: Event) -> Scrape:
+        try:
+            database = self._connect()
+        except Exception:
+            log.exception("Could not connect for the scrape at %s", as_of)
+            return Scrape(self._spark)
+        return scrape(database, self._filters, as_of, abandoned)
+
 
 @contextmanager
 def _deadline(spark: SparkSession, timeout: timedelta) -> Iterator[Event]:

@@ -55,8 +55,15 @@ def test_query_by_name(spark, run, small_dir, output):
     assert_rows(spark.read.parquet(f"{output}/pending_tokens_total"), [(0,)])
 
 
-@pytest.mark.parametrize("option", [("--filters", "[]"), ("--prefix", "no spaces")])
-def test_invalid_option_exits_with_status_2(run, option):
+@pytest.mark.parametrize(
+    "arguments",
+    [
+        ("text", "--warehouse", "unused", "--filters", "[]"),
+        ("text", "--warehouse", "unused", "--prefix", "no spaces"),
+        ("alert", "--input", "unused", "--growth-steps", "0"),
+    ],
+)
+def test_invalid_option_exits_with_status_2(run, arguments):
     with pytest.raises(SystemExit) as stop:
-        run("text", "--warehouse", "unused", *option)
+        run(*arguments)
     assert stop.value.code == 2

@@ -122,6 +122,14 @@ def test_huge_list_on_every_host_is_not_repeated_for_each(spark):
     )
 
 
+def test_result_survives_the_loss_of_all_shuffle_output(spark, small_dir):
+    result = subscribers.list_audience_overlap(spark, small_dir)
+    before = rows_of(result)
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert before and rows_of(result) == before
+
+
 def lists_with_everywhere_people(spark, lists, everywhere, own):
     """Pairing up the lists of one such person would take billions of rows."""
     people = F.concat(F.sequence(F.lit(-everywhere), F.lit(-1)), F.array(*[F.col("id") * own + n for n in range(own)]))

@@ -147,6 +147,15 @@ def test_polling_follows_a_changing_database_through_an_outage(spark, tmp_path,
     )
 
 
+def test_failure_to_connect_is_stored_as_down(spark, output):
+    def refuse():
+        raise ConnectionRefusedError
+
+    poller = Poller(spark, refuse, None, output, clock=lambda: AS_OF)
+    assert not poller.poll()
+    assert_rows(poller.history.read(), [(AS_OF, "exporter_up", "", 0.0)])
+
+
 def test_slow_scrape_is_cancelled_and_stored_as_down(spark, empty_dir, output):
     def endless():
         return altered(spark, empty_dir, "message", lambda _: spark.range(10**15).where(F.xxhash64("id") == 0))
