@@ -2,15 +2,19 @@
 
 This is the alternating star algorithm of Kiveris et al., "Connected Components in MapReduce and
 Beyond" (2014). The number of edges never grows, and a chain of n nodes needs about log n passes.
-A node's neighbours are only ever aggregated and joined, so a huge star is no problem either.
+A node's neighbours are only ever aggregated and joined. Hubs are spotted while the edges are stored,
+and the next pass deals their edges over all tasks.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from typing import Any
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from listpulse.operators.skew import spread_join
+from listpulse.operators.skew import hot_key_hashes, salted_join
 from listpulse.workspace import cleaning_up, materialize_measured
 
 
@@ -24,29 +28,41 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     downward = links.where(F.col(left) != F.col(right)).select(
         F.greatest(left, right).alias("node"), F.least(left, right).alias("lower")
     )
-    edges, measured = materialize_measured(downward.distinct(), "edges", moved=F.count("*"))
+    edges, measured = _store(downward.distinct().withColumn("moved", F.lit(True)))
     while measured["moved"]:
-        edges, measured = materialize_measured(_small_star(_large_star(edges)), "edges", moved=F.count_if("moved"))
+        pulled = large_star(edges, measured["lower_hubs"])
+        edges, measured = _store(small_star(pulled, measured["upper_hubs"]))
     return edges.select("node", F.col("lower").alias("root"))
 
 
-def _least_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("lower").alias("least"))
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
+def large_star(edges: DataFrame, hubs: Sequence[int] | None = None) -> DataFrame:
     """Move the lower end of every edge on to that end's own least neighbour."""
     onward = _least_neighbours(edges).withColumnRenamed("node", "lower")
-    return spread_join(edges, onward, "lower", "left").select(
+    return salted_join(edges, onward, "lower", salt="node", how="left", hot=hubs).select(
         "node", F.coalesce("least", "lower").alias("lower"), F.isnotnull("least").alias("moved")
     )
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def small_star(edges: DataFrame, hubs: Sequence[int] | None = None) -> DataFrame:
     """Keep each node's edge to its least neighbour, and tie its other lower neighbours to that one."""
+    distinct = edges.groupBy("node", "lower").agg(F.bool_or("moved").alias("moved")) if hubs else edges
     other = F.col("lower") != F.col("least")
     return (
-        spread_join(edges, _least_neighbours(edges), "node")
+        salted_join(distinct, _least_neighbours(edges), "node", salt="lower", hot=hubs)
         .groupBy(F.when(other, F.col("lower")).otherwise(F.col("node")).alias("node"), F.col("least").alias("lower"))
         .agg(F.bool_or(F.col("moved") | other).alias("moved"))
     )
+
+
+def _least_neighbours(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("node").agg(F.min("lower").alias("least"))
+
+
+def _store(edges: DataFrame) -> tuple[DataFrame, dict[str, Any]]:
+    return materialize_measured(
+        edges,
+        "edges",
+        moved=F.count_if("moved"),
+        lower_hubs=hot_key_hashes(edges, "lower"),
+        upper_hubs=hot_key_hashes(edges, "node"),
+    )

@@ -25,26 +25,35 @@ def spread_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how
     return left.join(right, ["key_hash", *keys], how).drop("key_hash")
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, on: str, salt: str, how: str = "inner") -> DataFrame:
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, on: str, salt: str, how: str = "inner", hot: Sequence[int] | None = None
+) -> DataFrame:
     """Equi-join that finds the hottest keys of ``rows`` up front and deals their rows over all tasks.
 
     The rows of a hot key are told apart by column ``salt``, and its lookup rows are repeated for each
     share. Unlike :func:`spread_join` this doesn't wait until a partition has grown huge, but it reads
-    the key column twice, so use it where ``rows`` is a stored table.
+    the key column twice, so use it where ``rows`` is a stored table. If :func:`hot_key_hashes` was
+    measured while that table was written, pass the result as ``hot`` to save the first reading.
     """
-    hot = hot_keys(rows, on)
+    if hot is None:
+        hot = rows.agg(hot_key_hashes(rows, on)).first()[0]
     if not hot:
         return spread_join(rows, lookup, on, how)
-    shares = F.when(F.xxhash64(on).isin(hot), shuffle_tasks(rows)).otherwise(1)
+    shares = F.when(F.xxhash64(on).isin(list(hot)), shuffle_tasks(rows)).otherwise(1)
     dealt = rows.withColumn("share", F.pmod(F.xxhash64(salt), shares))
     repeated = _with_key_types(lookup, rows, [on]).withColumn("share", F.explode(F.sequence(F.lit(0), shares - 1)))
     return spread_join(dealt, repeated, [on, "share"], how).drop("share")
 
 
-def hot_keys(rows: DataFrame, key: str, share: float = 0.02) -> list[int]:
-    """Return the hashes of the at most ``1 / share`` keys, null included, that hold that share of the rows."""
-    hashed = rows.select(F.xxhash64(key).alias("key_hash"))
-    return [row.key_hash for row in frequent_values(hashed, "key_hash", share, share / 2).collect()]
+def hot_key_hashes(rows: DataFrame, key: str) -> Column:
+    """Return an aggregate over ``rows``: the hashes of the keys, null included, that would fill a task alone.
+
+    Those are the keys with a task's share of the rows, taken as no more than 1/50 and no less than
+    1/1000, so at most 1,000 hashes come back.
+    """
+    most = min(max(shuffle_tasks(rows), 50), 1000)
+    leaders = F.expr(f"approx_top_k(xxhash64(`{key}`), {most}, {8 * most})")
+    return F.filter(leaders, lambda leader: leader["count"] * most >= F.count("*"))["item"]
 
 
 def frequent_values(rows: DataFrame, column: str, share: float, tolerance: float) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from listpulse.frames import literal_frame
 from listpulse.functions.times import instant
+from listpulse.operators import components
 from listpulse.operators.filters import FilterSet
 from listpulse.operators.hosts import domain_rollup
 from listpulse.operators.overlap import audience_overlap
@@ -84,6 +85,24 @@ def test_salted_join_deals_hot_keys_out_and_changes_no_row(skewed, configure, ho
     assert rows_of(joined) == rows_of(skewed.join(sizes, "key", how))
 
 
+@pytest.mark.parametrize("hub", [-1, 10**9])
+def test_hub_on_a_third_of_the_edges_is_dealt_over_the_tasks(spark, configure, monkeypatch, hub):
+    configure({**NO_BROADCAST, "spark.sql.shuffle.partitions": "32"})
+    shares = []
+
+    def measured_join(*arguments, **options):
+        joined = salted_join(*arguments, **options)
+        shares.append(largest_share(joined))
+        return joined
+
+    monkeypatch.setattr(components, "salted_join", measured_join)
+    row = F.col("id")
+    links = spark.range(30_000).select((2 * row).alias("a"), F.when(row % 3 == 0, hub).otherwise(2 * row + 1).alias("b"))
+    roots = components.connected_components(links, "a", "b")
+    assert roots.where(F.col("root") == min(hub, 0)).count() == 10_000
+    assert max(shares) < 0.1
+
+
 def test_keys_of_different_widths_still_match(spark, skewed):
     narrow = skewed.withColumn("key", F.col("key").cast("int"))
     lookup = literal_frame(spark, [(0,), (1,), (2**32 + 2,)], "key bigint")
