@@ -44,14 +44,25 @@ def configure(spark) -> Iterator[Callable[[dict[str, str]], None]]:
             spark.conf.set(name, value)
 
 
+def sample_dir(name: str) -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_dir("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    return sample_dir("sf0.1")
 
 
 @pytest.fixture(scope="session")
