@@ -6,11 +6,25 @@ The folder holds ``documents`` (doc_id, text), ``labels`` (doc_id, quality, toxi
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+import os
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from listpulse.llm import merge_dropout
 from listpulse.llm.exact_dedup import ExactDeduplicator
+from listpulse.llm.html.extraction import fit_extractor, typeset_pages
 from listpulse.llm.near_dedup import Similarity, near_duplicate_groups
+from listpulse.llm.packing import pack_documents
+from listpulse.llm.quality import fit_quality
 from listpulse.llm.repeated_passages import remove_repeated_passages
+from listpulse.llm.secret_scan import BASE_RULES, scan_secrets
+from listpulse.llm.toxicity import fit_toxicity
+from listpulse.llm.vector_search import VectorIndex
+
+GOOD_FROM = 0.7
+TOXIC_FROM = 0.3
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -18,6 +32,89 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
+    """Return the path of a tokenizer in the given folder, or else in the one that ``TOKENIZER_DIR`` names."""
+    folder = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        raise ValueError(f"Set TOKENIZER_DIR to the folder that holds {name}")
+    return os.path.join(folder, name)
+
+
+def is_held_out() -> Column:
+    """Return whether a ``doc_id`` is in the quarter whose labels no model learns from."""
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return the labels that aren't held out."""
+    return read_table(spark, data_dir, "labels").where(~is_held_out())
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find for every 20th vector the 20 others with the highest inner product, on a grid of 1/64."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    on_grid = F.transform("embedding", lambda x: F.when(F.abs(x) < math.inf, F.floor(64 * x.cast("double"))))
+    vectors = embeddings.select("vec_id", on_grid.alias("embedding"))
+    return VectorIndex.build(vectors).search(vectors.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn what the labels call good, and score every document."""
+    docs = read_table(spark, data_dir, "documents")
+    return _predictions(docs, fit_quality(docs, training_labels(spark, data_dir)).score(), GOOD_FROM)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut every passage of 50 words or more that occurs earlier in the corpus."""
+    return remove_repeated_passages(read_table(spark, data_dir, "documents"))
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of every page. The pages have no labels, so the model learns from their text typeset anew."""
+    pages = read_table(spark, data_dir, "pages")
+    extracted = pages.select("page_id", "url", fit_extractor(typeset_pages(pages)).main_text().alias("text"))
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every document's secrets as ``kind:start:end``, with counts and a digest of those of the general rules."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    general = [rule.kind for rule in BASE_RULES]
+    return scan_secrets(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in general),
+        F.sha2(listed(of_kinds(*general)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
+def dropout_segmentations(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode every document with a tenth of the merges skipped, and decode it again as a check."""
+    model = tokenizer_file("piece_bpe_32k.model", tokenizer_dir)
+    encoded = merge_dropout.encode(read_table(spark, data_dir, "documents"), model)
+    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
+
+
+def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack all documents into sequences of 4,096 tokens, and list the pieces with a checksum of their ids."""
+    tokenizer = tokenizer_file("word_bpe_49k.json", tokenizer_dir)
+    pieces = pack_documents(read_table(spark, data_dir, "documents"), tokenizer)
+    checksum = F.crc32("token_ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn what the labels call toxic, and score every document."""
+    docs = read_table(spark, data_dir, "documents")
+    return _predictions(docs, fit_toxicity(docs, training_labels(spark, data_dir)).score(), TOXIC_FROM)
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name for every document the one that stays of all with the same text, white space aside."""
     return ExactDeduplicator().deduplicate(read_table(spark, data_dir, "documents")).drop("text_key")
@@ -28,6 +125,6 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(read_table(spark, data_dir, "documents"), Similarity(threshold=0.85)).drop("text_key")
 
 
-def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut every passage of 50 words or more that occurs earlier in the corpus."""
-    return remove_repeated_passages(read_table(spark, data_dir, "documents"))
+def _predictions(docs: DataFrame, score: Column, threshold: float) -> DataFrame:
+    scored = docs.select("doc_id", is_held_out().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
