@@ -2,14 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+import re
+from collections.abc import Callable, Collection, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructField, TimestampType
+from pyspark.sql.types import DecimalType, LongType, StructField, TimestampType
 
 from listpulse.sources.schemas import SOURCE_TABLES
 from listpulse.workspace import in_parallel
 
+# For each declared type, the stored types that hold nothing it cannot express, ranges aside.
+_LOSSLESS = {
+    **dict.fromkeys(("int", "bigint"), r"(tiny|small|big)?int|decimal\(\d+,0\)"),
+    "string": r"string.*|(var)?char.*",
+    "boolean": "boolean",
+    "timestamp_ntz": "timestamp(_ntz)?|date",
+}
+
 
 class SourceError(Exception):
     """A source table or one of its required columns cannot be read."""
@@ -41,14 +50,18 @@ class Database:
         """Open several tables side by side. A failure shows when that table is asked for."""
         in_parallel(self.spark, self._open, set(names), threads=len(SOURCE_TABLES))
 
-    def require(self, name: str, columns: Iterable[str]) -> DataFrame:
-        """Return a table as it is stored, or raise :class:`SourceError` naming what is missing."""
+    def require(self, name: str, columns: Collection[str]) -> DataFrame:
+        """Return a table as it is stored, or raise :class:`SourceError` naming what is missing or mistyped."""
         table = self._open(name)
         if isinstance(table, Exception):
             raise SourceError(f"Source table {name!r} cannot be opened: {table}") from table
         missing = [column for column in columns if column not in table.columns]
         if missing:
             raise SourceError(f"Source table {name!r} lacks column {', '.join(missing)}")
+        for column in columns:
+            stored, declared = table.schema[column].dataType.simpleString(), SOURCE_TABLES[name][column]
+            if stored != "void" and not re.fullmatch(_LOSSLESS[declared], stored):
+                raise SourceError(f"Source table {name!r} holds column {column} as {stored} instead of {declared}")
         return table
 
     def table(self, name: str, columns: Iterable[str] | None = None) -> DataFrame:
@@ -85,4 +98,7 @@ def _cast(stored: StructField, data_type: str) -> str:
     if stored.dataType == TimestampType() and data_type == "timestamp_ntz":
         # A plain cast would give the time in the session's zone instead of UTC.
         return f"TIMESTAMP_NTZ '1970-01-01' + unix_micros({column}) * INTERVAL 1 MICROSECOND AS {column}"
+    if isinstance(stored.dataType, DecimalType) or (stored.dataType == LongType() and data_type == "int"):
+        overflow = f"IF({column} IS NULL, NULL, raise_error('Column {stored.name} holds a value beyond {data_type}'))"
+        return f"coalesce(try_cast({column} AS {data_type}), {overflow}) AS {column}"
     return f"CAST({column} AS {data_type}) AS {column}"

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from listpulse.functions.strict_json import has_value, json_field, typed_value, with_json_object
 from listpulse.sources.database import Database
+from listpulse.sources.parquet import read_parquet
 from listpulse.sources.schemas import SOURCE_TABLES
 from listpulse.workspace import in_parallel
 
@@ -66,7 +67,7 @@ def _check_format(file_format: str) -> None:
 
 
 def _read_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
-    return spark.read.parquet(path)
+    return read_parquet(spark, path)
 
 
 def _read_csv(spark: SparkSession, path: str, name: str, line_end: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listpulse.sources.database import Database
+from listpulse.sources.parquet import read_parquet
 
 # Source tables that the warehouse keeps under another name.
 _RENAMED = {"member": "membership", "_request": "moderation_request"}
@@ -32,8 +33,8 @@ class Warehouse:
     folder: str
 
     def table(self, name: str) -> DataFrame:
-        """Return a warehouse table with all its columns."""
-        return self.spark.read.parquet(f"{self.folder}/{name}.parquet")
+        """Return a warehouse table with the columns that all its files have."""
+        return read_parquet(self.spark, f"{self.folder}/{name}.parquet")
 
     def source_table(self, name: str) -> DataFrame:
         """Return the rows that came from one table of the server's database."""
