@@ -27,9 +27,6 @@ from listpulse.workspace import materialize, materialize_measured
 
 FACTORS = ("provider", "list_id")
 
-# The most that all examples of one address weigh together.
-_MAX_ADDRESS_WEIGHT = 20
-
 
 @dataclass(frozen=True)
 class BounceRiskModel:
@@ -48,11 +45,14 @@ class BounceRiskModel:
         return _join_effects(examples, self.effects).select(*examples.columns, risk.alias("risk"))
 
 
-def examples(memberships: DataFrame, addresses: DataFrame, hold_out_from: datetime) -> DataFrame:
+def examples(
+    memberships: DataFrame, addresses: DataFrame, hold_out_from: datetime, max_address_weight: float = 20
+) -> DataFrame:
     """Return the scored memberships in the member role, with their factors and whether they are ``bouncing``.
 
     Those whose address was registered at or after ``hold_out_from`` are marked ``held_out``. ``weight``
-    is 1 except for an address on very many lists, which would otherwise drown out all the others.
+    is 1, except that all examples of one address together weigh at most ``max_address_weight``: an address
+    on very many lists would otherwise drown out all the others. Pass ``math.inf`` to weigh every example alike.
     """
     scored = memberships.where(is_member() & F.isnotnull("bounce_score"))
     known = addresses.join(scored.groupBy(F.col("address_id").alias("id")).count(), "id").select(
@@ -60,7 +60,7 @@ def examples(memberships: DataFrame, addresses: DataFrame, hold_out_from: dateti
         emails.provider(F.col("email")).alias("provider"),
         F.isnotnull("verified_on").alias("verified"),
         (F.col("registered_on") >= instant(hold_out_from)).eqNullSafe(True).alias("held_out"),
-        F.least(_MAX_ADDRESS_WEIGHT / F.col("count"), F.lit(1.0)).alias("weight"),
+        F.least(max_address_weight / F.col("count"), F.lit(1.0)).alias("weight"),
     )
     return salted_join(scored, known, "address_id", salt="id").select(
         F.col("id").alias("membership_id"),
@@ -73,7 +73,7 @@ def examples(memberships: DataFrame, addresses: DataFrame, hold_out_from: dateti
     )
 
 
-def fit(training: DataFrame, smoothing: float = 10, folds: int = 5) -> BounceRiskModel:
+def fit(training: DataFrame, smoothing: float = 10, folds: int = 5, grid_step: float = 0.1) -> BounceRiskModel:
     """Fit the model. Unless both outcomes occur there is nothing to learn, and the risk is constant.
 
     Args:
@@ -81,6 +81,8 @@ def fit(training: DataFrame, smoothing: float = 10, folds: int = 5) -> BounceRis
         smoothing: how many examples at the overall rate each provider and list starts with.
         folds: the regression sees each address with effects from the other folds only. A small
             list would otherwise predict its own examples and earn too much weight.
+        grid_step: the regression sees effects rounded to multiples of this, so its iterations run over a
+            few thousand weighted rows however large the training set is. Scoring uses the exact effects.
     """
     fold = F.pmod(F.xxhash64("address_id"), F.lit(folds)).alias("fold")
     cells = training.groupBy(fold, *FACTORS, "verified").agg(
@@ -104,7 +106,7 @@ def fit(training: DataFrame, smoothing: float = 10, folds: int = 5) -> BounceRis
         out_of_fold[factor] = by_fold.select(factor, "fold", effect(factor, *in_other_folds))
         effects[factor] = cells.groupBy(factor).agg(effect(factor, *totals.values()))
 
-    intercept, weights = _weigh(_join_effects(cells, out_of_fold))
+    intercept, weights = _weigh(_join_effects(cells, out_of_fold), grid_step)
     return BounceRiskModel(1 / (1 + math.exp(-intercept)), effects, weights)
 
 
@@ -116,14 +118,10 @@ def area_under_roc(scored: DataFrame) -> float | None:
     return BinaryClassificationEvaluator(rawPredictionCol="risk", weightCol="count", numBins=0).evaluate(outcomes)
 
 
-def _weigh(cells: DataFrame) -> tuple[float, list[float]]:
-    """Return the intercept and the feature weights of the logistic regression.
-
-    Effects are snapped to a grid of 0.1 first, so the iterations run over a few thousand weighted
-    rows however large the training set is.
-    """
+def _weigh(cells: DataFrame, grid_step: float) -> tuple[float, list[float]]:
+    """Return the intercept and the feature weights of the logistic regression."""
     outcomes = F.create_map(F.lit(1.0), F.col("bounced"), F.lit(0.0), F.col("delivered"))
-    snapped = F.array(*[F.rint(value * 10) / 10 for value in _features()])
+    snapped = F.array(*[F.rint(value / grid_step) * grid_step for value in _features()])
     grid = (
         cells.select(snapped.alias("effects"), F.explode(outcomes).alias("label", "weight"))
         .where(F.col("weight") > 0)
