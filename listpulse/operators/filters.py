@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Callable, Mapping
+import re
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark import cloudpickle
@@ -31,6 +32,13 @@ _WORD_BITS = 63
 
 MAX_BROADCAST_BYTES = 32 << 20
 
+_SURROGATE = re.compile("[\ud800-\udfff]")
+
+
+def storable(list_ids: Iterable[str]) -> list[str]:
+    """Return, in order, the ids that a table could hold. JSON can also spell half a character."""
+    return sorted(list_id for list_id in list_ids if not _SURROGATE.search(list_id))
+
 
 @dataclass(frozen=True)
 class FilterSet:
@@ -74,7 +82,7 @@ class FilterSet:
         masks: dict[str, int] = {}
         for slot, excluded in enumerate(self.exclusions.values()):
             unrestricted |= (not excluded) << slot
-            for list_id in excluded:
+            for list_id in storable(excluded):
                 masks[list_id] = masks.get(list_id, everything) & ~(1 << slot)
 
         defaults = zip(self.words(), self._split(unrestricted), self._split(everything))
@@ -101,7 +109,11 @@ class FilterSet:
 
     def excluded_lists(self, spark: SparkSession) -> DataFrame:
         """Return the name columns and ``list_id``, with one row per filter and list that it excludes."""
-        rows = [(*name, list_id) for name, excluded in self.exclusions.items() for list_id in sorted(excluded)]
+        rows = [
+            (*name, list_id.encode(errors="backslashreplace").decode())
+            for name, excluded in self.exclusions.items()
+            for list_id in sorted(excluded)
+        ]
         return literal_frame(spark, rows, ", ".join(f"{column} string" for column in (*self.name_columns, "list_id")))
 
     def passes(self, mask: str = "passes") -> Column:
