@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from listpulse.operators.skew import spread_join, tiled_join
@@ -10,6 +10,10 @@ from listpulse.workspace import materialize
 
 PAIR = ["list_a", "list_b"]
 
+# The columns of a list's hub bitmap, folded to a fixed width, and the number of hubs that folding hides.
+_FOLDS = [f"fold_{number}" for number in range(7)]
+_SIGNATURE = [*_FOLDS, "hidden"]
+
 
 def with_reach(subscribed: DataFrame) -> DataFrame:
     """Add ``reach`` to distinct pairs of ``list_id`` and ``email``: the email's number of lists."""
@@ -29,49 +33,60 @@ def audience_overlap(subscribed: DataFrame, min_shared: int = 10, hub_reach: int
 
     Pairs are found through the subscribers they share, never by comparing lists. A *hub*, someone on
     more than ``hub_reach`` lists such as an archiver, would propose a vast number of pairs that fall
-    short. So each list holds back its ``min_shared - 1`` biggest hubs. All lists rank hubs alike, so
-    a pair with enough in common still shares someone whom neither holds back. The held-back hubs are
-    then looked up for the proposed pairs only, and the counts are exact.
+    short. So each list holds back its ``min_shared - 1`` biggest hubs, and carries a small bitmap of all
+    of them. Two bitmaps bound how many hubs are shared, and a hopeless pair is dropped in the very task
+    that finds it. Hubs are then counted for the remaining pairs only, and the counts are exact.
     """
     entries = materialize(with_reach(subscribed), "audiences")
     hubs = entries.where(F.col("reach") > hub_reach)
+    bitmaps = _hub_bitmaps(hubs)
+    sizes = entries.groupBy("list_id").agg(F.count("*").alias("subscribers")).where(F.col("subscribers") >= min_shared)
+    lists = materialize(sizes.join(_folded(bitmaps), "list_id", "left").fillna(0), "list-hubs")
+
+    # All lists rank hubs alike, so two that share enough hubs also share one that neither holds back.
     biggest_first = Window.partitionBy("list_id").orderBy(F.desc("reach"), "email")
     held = hubs.withColumn("rank", F.row_number().over(biggest_first)).where(F.col("rank") < min_shared)
-    lists = (
-        entries.groupBy("list_id")
-        .agg(F.count("*").alias("subscribers"))
-        .where(F.col("subscribers") >= min_shared)
-        .join(held.groupBy("list_id").agg(F.collect_list("email").alias("held")), "list_id", "left")
-        .withColumn("held", F.coalesce("held", F.array()))
+    proposing = entries.where(F.col("reach") > 1).join(held, ["list_id", "email"], "left_anti")
+    sides = [as_side(spread_join(proposing, lists, "list_id"), side, "subscribers", *_SIGNATURE) for side in "ab"]
+    ordinary = F.col("reach") <= hub_reach
+    pairs = (
+        tiled_join(*sides, ["email", "reach"], F.col("reach"), F.col("list_b"))
+        .withColumn("most_hubs", _most_shared_hubs())
+        .where((F.col("list_a") < F.col("list_b")) & (ordinary | (F.col("most_hubs") >= min_shared)))
+        .groupBy(*PAIR, "subscribers_a", "subscribers_b", "most_hubs")
+        .agg(F.count_if(ordinary).alias("shared"))
+        .where(F.col("shared") + F.col("most_hubs") >= min_shared)
     )
-    lists = materialize(lists, "list-hubs")
 
-    proposing = spread_join(entries.where(F.col("reach") > 1), lists, "list_id").where(
-        ~F.array_contains("held", F.col("email"))
-    )
-    pairs = _count_proposals(proposing.select("list_id", "email", "reach"))
-    for side in "ab":
-        pairs = spread_join(pairs, as_side(lists, side, "subscribers", "held"), f"list_{side}")
-    pairs = pairs.withColumn("held", F.array_union("held_a", "held_b"))
-
-    counted = _add_held_hubs(pairs.where(F.col("shared") + F.size("held") >= min_shared), hubs)
     either = F.col("subscribers_a") + F.col("subscribers_b") - F.col("shared")
-    return counted.where(F.col("shared") >= min_shared).select(
-        *PAIR, "shared", "subscribers_a", "subscribers_b", (F.col("shared") / either).alias("jaccard")
-    )
+    counted = _add_hubs(pairs, bitmaps).where(F.col("shared") >= min_shared)
+    jaccard = (F.col("shared") / either).alias("jaccard")
+    return counted.select(*PAIR, "shared", "subscribers_a", "subscribers_b", jaccard)
 
 
-def _count_proposals(entries: DataFrame) -> DataFrame:
-    met = tiled_join(as_side(entries, "a"), as_side(entries, "b"), ["email", "reach"], F.col("reach"), F.col("list_b"))
-    return met.where(F.col("list_a") < F.col("list_b")).groupBy(PAIR).agg(F.count("*").alias("shared"))
+def _hub_bitmaps(hubs: DataFrame) -> DataFrame:
+    """Give every hub a bit, and return the ``bits`` of each list for each 64-bit ``word`` in which it has any."""
+    numbers = materialize(hubs.select("email").distinct().withColumn("bit", F.monotonically_increasing_id()), "hubs")
+    bit = F.expr("shiftleft(1L, CAST(bit % 64 AS int))")
+    words = spread_join(hubs, numbers, "email").groupBy("list_id", F.shiftright("bit", 6).alias("word"))
+    return materialize(words.agg(F.bit_or(bit).alias("bits")), "hub-bitmaps")
 
 
-def _add_held_hubs(pairs: DataFrame, hubs: DataFrame) -> DataFrame:
-    """Add to ``shared`` those of a pair's ``held`` hubs that are on both lists."""
-    probes = pairs.withColumn("email", F.explode_outer("held"))
-    for side in "ab":
-        probes = spread_join(probes, as_side(hubs, side, "reach"), [f"list_{side}", "email"], "left")
-    on_both = F.isnotnull("reach_a") & F.isnotnull("reach_b")
-    return probes.groupBy(*PAIR, "subscribers_a", "subscribers_b").agg(
-        (F.max("shared") + F.count_if(on_both)).alias("shared")
-    )
+def _folded(bitmaps: DataFrame) -> DataFrame:
+    own = [F.when(F.col("word") % len(_FOLDS) == number, F.col("bits")).otherwise(0) for number in range(len(_FOLDS))]
+    folds = [F.bit_or(bits) for bits in own]
+    hidden = F.sum(F.bit_count("bits")) - sum(map(F.bit_count, folds))
+    return bitmaps.groupBy("list_id").agg(*folds, hidden).toDF("list_id", *_SIGNATURE)
+
+
+def _most_shared_hubs() -> Column:
+    visible = sum(F.bit_count(F.col(f"{fold}_a").bitwiseAND(F.col(f"{fold}_b"))) for fold in _FOLDS)
+    return visible + F.least("hidden_a", "hidden_b")
+
+
+def _add_hubs(pairs: DataFrame, bitmaps: DataFrame) -> DataFrame:
+    """Add to ``shared`` the hubs that are on both lists, 64 at a time."""
+    probes = spread_join(pairs, as_side(bitmaps, "a", "bits"), "list_a", "left")
+    matched = spread_join(probes, as_side(bitmaps, "b", "bits"), ["list_b", "word"], "left")
+    on_both = F.zeroifnull(F.sum(F.bit_count(F.col("bits_a").bitwiseAND(F.col("bits_b")))))
+    return matched.groupBy(*PAIR, "subscribers_a", "subscribers_b").agg((F.max("shared") + on_both).alias("shared"))

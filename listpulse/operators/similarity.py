@@ -1,7 +1,7 @@
 """Lists with similar audiences, by Jaccard similarity: subscribers on both over subscribers on either.
 
-Lists are never compared each with each. Candidate pairs come from one of two filters, and every
-candidate is then counted exactly:
+Lists are never compared each with each. Those with equal audiences are collapsed, and candidate pairs
+come from one of two filters:
 
 * The *prefix filter* misses nothing (Bayardo et al., "Scaling Up All Pairs Similarity Search",
   2007). With subscribers ordered from rare to common, two similar lists must share one among the
@@ -21,7 +21,7 @@ from listpulse.frames import union_all
 from listpulse.operators.components import connected_components
 from listpulse.operators.overlap import PAIR, as_side, with_reach
 from listpulse.operators.skew import spread_join, tiled_join
-from listpulse.workspace import materialize, materialize_measured
+from listpulse.workspace import materialize
 
 # Bounds that only prune candidates are loosened by this much, so that floating point loses no tie.
 _EPSILON = 1e-9
@@ -62,28 +62,78 @@ def audience_families(subscribed: DataFrame, threshold: float = 0.5, crowd: int
     return spread_join(members, sizes, "family").select("list_id", "family", "family_size")
 
 
-def similar_lists(subscribed: DataFrame, threshold: float = 0.5, bands: int = 32, crowd: int = 64) -> DataFrame:
-    """Find pairs of lists with similarity ``threshold`` or more by MinHash; ``list_a`` is the lesser id.
+def similar_lists(subscribed: DataFrame, threshold: float = 0.5, bands: int = 32, sample: int = 512) -> DataFrame:
+    """Find pairs of lists whose ``estimate`` of similarity is ``threshold`` or more; ``list_a`` is the lesser id.
 
-    A pair of similarity s is missed with probability ``(1 - s ** 3) ** bands``: by default 1.4% at
-    0.5 and 0.04% at 0.6. A pair that is found is counted, so its ``estimate`` is exact. Buckets with
-    more than ``crowd`` lists are not paired up; their lists go through the prefix filter instead.
+    A pair of similarity s is missed by MinHash with probability ``(1 - s ** 3) ** bands``: by default 1.4%
+    at 0.5 and 0.04% at 0.6. A candidate is one row, however large its lists: it is estimated from the
+    ``sample`` least subscriber hashes of each. That is exact for lists up to that size, and otherwise has
+    a standard error below ``0.5 / sqrt(sample)``, by default 0.022.
     """
-    subscribed = materialize(subscribed, "subscriptions")
-    buckets = _buckets(materialize(_signatures(subscribed, bands), "signatures"))
-    crowded = F.col("count") > crowd
-    occupied = spread_join(buckets, buckets.groupBy("bucket").count().where(F.col("count") > 1), "bucket")
-    occupied, measured = materialize_measured(occupied, "buckets", crowded=F.count_if(crowded))
-
-    roomy = occupied.where(~crowded).drop("count")
-    met = as_side(roomy, "a", "size").join(as_side(roomy, "b", "size"), "bucket")
-    candidates = met.where(_sizes_allow(threshold)).select(*PAIR, "size_a", "size_b")
-    if measured["crowded"]:
-        entries = _graded(_only_lists(subscribed, occupied.where(crowded)))
-        candidates = candidates.union(_prefix_candidates(_prefixes(entries, _profiles(entries, threshold)), threshold))
-
-    return _verify(candidates.distinct(), subscribed, threshold).select(
-        F.least(*PAIR).alias("list_a"), F.greatest(*PAIR).alias("list_b"), F.col("similarity").alias("estimate")
+    entries = materialize(with_reach(subscribed), "audiences")
+    profiles = entries.groupBy("list_id").agg(
+        F.array(*[F.bit_xor(F.xxhash64(F.lit(seed), "email")) for seed in (1, 2)]).alias("fingerprint"),
+        F.avg((F.col("reach") > 1).cast("int")).alias("elsewhere"),
+    )
+    twins = profiles.groupBy("fingerprint").agg(F.min("list_id").alias("twin"), F.count("*").alias("copies"))
+    lists = materialize(spread_join(profiles, twins, "fingerprint").drop("fingerprint"), "audience-profiles")
+    leaders = lists.where((F.col("list_id") == F.col("twin")) & (F.col("elsewhere") >= threshold - _EPSILON))
+    led = _only_lists(entries, leaders)
+    sketched = leaders.join(_signatures(led, bands), "list_id").join(_samples(led, sample), "list_id")
+    sketches = materialize(sketched, "sketches")
+
+    pairs, samples = _band_candidates(sketches, threshold), sketches.select("list_id", "sample", "cut")
+    for side in "ab":
+        pairs = spread_join(pairs, as_side(samples, side, "sample", "cut"), f"list_{side}")
+    similar = pairs.select(*PAIR, _sampled_similarity().alias("estimate")).where(F.col("estimate") >= threshold)
+    return _with_twins(similar, lists)
+
+
+def _samples(entries: DataFrame, size: int) -> DataFrame:
+    """Return each list's ``sample``: all its subscriber hashes below ``cut``, which is null if that is all of them."""
+    hashed = entries.select("list_id", F.xxhash64("email").alias("hash"))
+    ranked = hashed.withColumn("rank", F.row_number().over(Window.partitionBy("list_id").orderBy("hash")))
+    return (
+        ranked.where(F.col("rank") <= size + 1)
+        .groupBy("list_id")
+        .agg(
+            F.collect_list(F.when(F.col("rank") <= size, F.col("hash"))).alias("sample"),
+            F.max(F.when(F.col("rank") > size, F.col("hash"))).alias("cut"),
+        )
+    )
+
+
+def _sampled_similarity() -> Column:
+    """Below the lower cut both samples are complete, so there they are a fair sample of the union."""
+    cut = F.least("cut_a", "cut_b")
+    either = F.filter(F.array_union("sample_a", "sample_b"), lambda value: cut.isNull() | (value < cut))
+    return F.size(F.array_intersect("sample_a", "sample_b")) / F.size(either)
+
+
+def _band_candidates(sketches: DataFrame, threshold: float) -> DataFrame:
+    """Return the pairs that share a bucket. Each leaves its task only once, from the first bucket they share.
+
+    The smaller list of a similar pair has most of its subscribers ``elsewhere`` too, so no other proposes.
+    """
+    placed = sketches.select("list_id", "size", "elsewhere", "buckets", F.explode("buckets").alias("bucket"))
+    shared = spread_join(placed, placed.groupBy("bucket").count().where(F.col("count") > 1), "bucket")
+    smaller = shared.where(F.col("elsewhere") >= 2 * threshold / (1 + threshold) - _EPSILON)
+    sides = [as_side(rows.drop("elsewhere"), side, "size", "buckets") for rows, side in ((smaller, "a"), (shared, "b"))]
+    met = tiled_join(*sides, ["bucket", "count"], F.col("count"), F.col("list_b"))
+    first = F.array_intersect("buckets_a", "buckets_b")[0] == F.col("bucket")
+    return met.where(_sizes_allow(threshold) & first).select(PAIR)
+
+
+def _with_twins(similar: DataFrame, lists: DataFrame) -> DataFrame:
+    """Repeat each pair for all lists with the same two audiences, and add the pairs of equal audiences."""
+    copied = lists.where((F.col("list_id") == F.col("twin")) & (F.col("copies") > 1))
+    pairs = similar.union(copied.select("twin", "twin", F.lit(1.0))).toDF("twin_a", "twin_b", "estimate")
+    one, other = (as_side(lists.select("list_id", "twin", "copies"), side, "twin", "copies") for side in "ab")
+    pairs = spread_join(spread_join(one, pairs, "twin_a"), other.drop("list_b").distinct(), "twin_b")
+    return (
+        tiled_join(pairs, other, ["twin_b", "copies_b"], F.col("copies_b"), F.col("list_b"))
+        .where((F.col("twin_a") != F.col("twin_b")) | (F.col("list_a") < F.col("list_b")))
+        .select(F.least(*PAIR).alias("list_a"), F.greatest(*PAIR).alias("list_b"), "estimate")
     )
 
 

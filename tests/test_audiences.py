@@ -60,15 +60,25 @@ def test_families_are_exact(audiences, subscribed, threshold, crowd):
     assert_rows(audience_families(subscribed, threshold, crowd), expected)
 
 
-@pytest.mark.parametrize("crowd", [64, 3])
-def test_similar_lists_finds_the_close_pairs_and_no_distant_ones(audiences, subscribed, crowd):
+def test_similar_lists_finds_the_close_pairs_and_no_distant_ones(audiences, subscribed):
     similarity = {pair[:2]: pair[-1] for pair in all_pairs(audiences)}
-    found = similar_lists(subscribed, crowd=crowd).collect()
+    found = similar_lists(subscribed).collect()
     assert all(estimate == similarity[a, b] >= 0.5 for a, b, estimate in found)
     assert len(found) == len({row[:2] for row in found})
     assert {pair for pair, value in similarity.items() if value >= 0.6} <= {row[:2] for row in found}
 
 
+def test_large_lists_are_estimated_closely_and_overlap_exactly(spark):
+    large = {f"list{start}": set(range(start, start + 3000)) for start in range(0, 2000, 150)}
+    rows = [(name, f"{person}@x.test") for name, people in large.items() for person in people]
+    subscribed = literal_frame(spark, rows, "list_id string, email string")
+    similarity = {pair[:2]: pair[-1] for pair in all_pairs(large)}
+    found = {(a, b): estimate for a, b, estimate in similar_lists(subscribed).collect()}
+    assert all(abs(estimate - similarity[pair]) < 0.08 for pair, estimate in found.items())
+    assert {pair for pair, value in similarity.items() if value >= 0.6} <= found.keys()
+    assert_rows(audience_overlap(subscribed, 2000, hub_reach=5), [pair for pair in all_pairs(large) if pair[2] >= 2000])
+
+
 @pytest.mark.parametrize("picks", [10, 1000])
 def test_cover_equals_the_plain_greedy_method(audiences, subscribed, picks):
     reached, expected = set(), []

@@ -11,7 +11,7 @@ from listpulse.operators import components
 from listpulse.operators.filters import FilterSet
 from listpulse.operators.hosts import domain_rollup
 from listpulse.operators.overlap import audience_overlap
-from listpulse.operators.similarity import audience_families
+from listpulse.operators.similarity import audience_families, similar_lists
 from listpulse.operators.skew import salted_join, spread_join, tiled_join
 from listpulse.operators.snapshot import snapshot
 from listpulse.plans import alerts, gauges, operations, subscribers
@@ -97,7 +97,7 @@ def test_hub_on_a_third_of_the_edges_is_dealt_over_the_tasks(spark, configure, m
 
     monkeypatch.setattr(components, "salted_join", measured_join)
     row = F.col("id")
-    links = spark.range(30_000).select((2 * row).alias("a"), F.when(row % 3 == 0, hub).otherwise(2 * row + 1).alias("b"))
+    links = spark.range(30_000).select(2 * row, F.when(row % 3 == 0, hub).otherwise(2 * row + 1)).toDF("a", "b")
     roots = components.connected_components(links, "a", "b")
     assert roots.where(F.col("root") == min(hub, 0)).count() == 10_000
     assert max(shares) < 0.1
@@ -164,3 +164,36 @@ def test_people_on_every_list_propose_no_overlaps(spark):
 def test_copies_and_people_on_every_list_are_not_paired_up(spark, everywhere, own, family_size):
     families = audience_families(lists_with_everywhere_people(spark, 50_000, everywhere, own))
     assert_rows(families.groupBy("family_size").count(), [(family_size, 50_000)])
+
+
+def shuffled_rows(plan):
+    """Return the rows that each shuffle of an executed plan wrote."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return shuffled_rows(plan.executedPlan())
+    if plan.nodeName().endswith("QueryStage"):
+        return shuffled_rows(plan.plan())
+    written, children = plan.metrics().get("shuffleRecordsWritten"), plan.children()
+    below = [rows for number in range(children.size()) for rows in shuffled_rows(children.apply(number))]
+    return [written.get().value(), *below] if written.isDefined() else below
+
+
+@pytest.mark.parametrize(
+    ("find", "lists", "people", "subscribes", "pairs"),
+    [
+        (similar_lists, 60, 2000, "true", range(1770, 1771)),
+        (similar_lists, 60, 2000, "person <> list", range(1770, 1771)),
+        (audience_overlap, 1000, 200, "pmod(xxhash64(list, person), 10) = 0", range(1, 100)),
+    ],
+)
+def test_no_shuffle_outgrows_input_plus_output(spark, configure, find, lists, people, subscribes, pairs):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    grid = spark.range(lists * people).selectExpr(f"id % {lists} AS list", f"id div {lists} AS person")
+    subscribed = grid.where(subscribes).selectExpr("string(list) AS list_id", "string(person) AS email")
+    result = find(subscribed)
+    found = len(result.collect())
+    assert found in pairs
+    assert max(shuffled_rows(result._jdf.queryExecution().executedPlan())) <= subscribed.count() + found
+
+
+def test_person_on_every_list_makes_no_lists_similar(spark):
+    assert similar_lists(lists_with_everywhere_people(spark, 50_000, everywhere=1, own=1)).isEmpty()
