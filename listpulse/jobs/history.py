@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,9 +36,9 @@ class SnapshotHistory:
         """Store one scrape, whether it succeeded or not."""
         self.store(scrape.samples().withColumn("snapshot_ts", instant(snapshot_ts)))
 
-    def read(self) -> DataFrame:
-        """Return all stored samples."""
-        return self._table.read()
+    def read(self, times: Collection[datetime] | None = None) -> DataFrame:
+        """Return the samples of the snapshots at these times (default: all)."""
+        return self._table.read(times)
 
 
 class SampleHistory:

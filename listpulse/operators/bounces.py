@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from listpulse.functions.emails import recipient_domain
@@ -16,6 +16,9 @@ from listpulse.operators.skew import frequent_values, spread_join
 BURST_GAP = timedelta(seconds=300)
 BURST_SIZE = 10
 
+BOUNCE = ["list_id", "email", "bounced_at"]
+RUN = ["recipient_domain", "started_at", "ended_at"]
+
 
 def is_unprocessed() -> Column:
     """Return whether a bounce still waits to be processed; a null flag means it does."""
@@ -51,26 +54,43 @@ def bursts(bounces: DataFrame, max_gap: timedelta = BURST_GAP, min_size: int = B
     bounces, so they are never sorted in one place: all bounces in a clock slot of length ``max_gap``
     belong together anyway, and only the slots are chained.
     """
-    slot = ["recipient_domain", "slot"]
-    events = (
-        bounces.select("list_id", "email", "bounced_at")
-        .withColumn("recipient_domain", recipient_domain(F.col("email")))
-        .where(F.isnotnull("bounced_at") & (F.col("recipient_domain") != ""))
-        .withColumn("slot", floor_time(F.col("bounced_at"), max_gap))
-    )
-    spans = events.groupBy(slot).agg(F.min("bounced_at").alias("first_seen"), F.max("bounced_at").alias("last_seen"))
+    return large_runs(join_runs(single_runs(bounces), max_gap), min_size)
+
+
+def single_runs(bounces: DataFrame) -> DataFrame:
+    """Return each distinct bounce as a run of its own.
+
+    A *run* has one row per ``list_id``, with that list's ``bounces``, beside its ``recipient_domain``,
+    ``started_at`` and ``ended_at``. So runs can be joined and still count their lists exactly.
+    """
+    moment = F.col("bounced_at")
     return (
-        spread_join(events.distinct(), with_session_start(spans, "recipient_domain", max_gap), slot)
-        .groupBy("recipient_domain", "started_at")
-        .agg(
-            F.max("bounced_at").alias("ended_at"),
-            F.count("*").alias("bounces"),
-            F.count_distinct("list_id").alias("lists"),
-        )
-        .where(F.col("bounces") >= min_size)
+        bounces.where(moment.isNotNull())
+        .select(BOUNCE)
+        .distinct()
+        .select(recipient_domain(F.col("email")), moment, moment, "list_id", F.lit(1).cast("long"))
+        .toDF(*RUN, "list_id", "bounces")
+        .where(F.col("recipient_domain") != "")
     )
 
 
+def join_runs(runs: DataFrame, max_gap: timedelta) -> DataFrame:
+    """Join the runs of a provider that overlap or are at most ``max_gap`` apart. No bounce may be in two."""
+    slot = ["recipient_domain", "slot"]
+    slotted = runs.withColumn("slot", floor_time(F.col("started_at"), max_gap))
+    spans = slotted.groupBy(slot).agg(F.min("started_at").alias("first_seen"), F.max("ended_at").alias("last_seen"))
+    ended_at = F.max("last_seen").over(Window.partitionBy("recipient_domain", "started_at")).alias("ended_at")
+    sessions = with_session_start(spans, "recipient_domain", max_gap).select(*slot, "started_at", ended_at)
+    joined = spread_join(slotted.drop("started_at", "ended_at"), sessions, slot)
+    return joined.groupBy(*RUN, "list_id").agg(F.sum("bounces").alias("bounces"))
+
+
+def large_runs(runs: DataFrame, min_size: int) -> DataFrame:
+    """Return one row for each run of at least ``min_size`` bounces, with its numbers of ``bounces`` and ``lists``."""
+    totals = runs.groupBy(RUN).agg(F.sum("bounces").alias("bounces"), F.count("list_id").alias("lists"))
+    return totals.where(F.col("bounces") >= min_size)
+
+
 def frequent_recipients(bounces: DataFrame, share: float = 0.005, tolerance: float = 0.001) -> DataFrame:
     """Find the emails behind at least ``share`` of the bounces, such as mail loops, with a sketch.
 

@@ -18,6 +18,7 @@ Partition = datetime | date | int | str
 _STAGED_ROWS = "_staged/rows"
 _PENDING = f"{_STAGED_ROWS}/_PENDING"
 _PUBLISHED = f"{_STAGED_ROWS}/_PUBLISHED"
+_EMPTIED, _VERSION = "_EMPTIED-", "_VERSION-"
 
 # Up to this many partitions, a file per task in each is cheaper than a shuffle to sort the rows out.
 _FEW_PARTITIONS = 4
@@ -52,7 +53,7 @@ class Table:
         if partitions is None:
             paths = [self.path] if self._folder.exists() else []
         else:
-            paths = self._stored_paths(partitions)
+            paths = [f"{self.path}/{name}" for name in self._stored_names(partitions)]
         if not paths:
             return self.empty()
         return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*paths).select(self.columns)
@@ -73,8 +74,7 @@ class Table:
         """
         few = 0 < len(partitions) <= _FEW_PARTITIONS
         written = self._write(rows, "overwrite", rebalance=not few, partitionOverwriteMode="dynamic")
-        for path in self._stored_paths(set(partitions) - written):
-            self.empty().drop(self.partition_by).write.parquet(path, mode="overwrite")
+        self._empty_out(self._stored_names(set(partitions) - written))
 
     def merge(self, incoming: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Replace the partitions that ``incoming`` falls into with ``combine(their rows, incoming)``."""
@@ -83,30 +83,49 @@ class Table:
         if touched:
             self.rewrite_partitions(combine(self.read(touched), incoming), touched)
 
-    def rewrite_partitions(self, rows: DataFrame, partitions: Collection[Partition]) -> None:
+    def rewrite_partitions(
+        self, rows: DataFrame, partitions: Collection[Partition], version: int | None = None
+    ) -> None:
         """Like :meth:`replace_partitions`, for rows that derive from those very partitions.
 
         A stop between dropping an old partition and moving the new one in would lose rows that
         exist nowhere else, so the new rows are staged first. Call :meth:`recover` before reading
-        the partitions to be rewritten.
+        the partitions to be rewritten. A rewrite with a ``version`` takes effect wholly or not at all,
+        and :meth:`is_at` tells which.
         """
-        if not self._stored_paths(partitions):
+        if version is None and not self._stored_names(partitions):
             self.replace_partitions(rows, partitions)
             return
-        rows.select(self.columns).write.parquet(f"{self.path}/{_STAGED_ROWS}", mode="overwrite")
+        seen = Observation()
+        observed = rows.select(self.columns).observe(seen, F.collect_set(self.partition_by).alias("partitions"))
+        observed.write.parquet(f"{self.path}/{_STAGED_ROWS}", mode="overwrite")
+        filled = set(seen.get["partitions"])
+        for name in self._stored_names(set(partitions) - filled):
+            self._folder.touch(f"{_STAGED_ROWS}/{_EMPTIED}{name}")
+        self._folder.touch(f"{_STAGED_ROWS}/{_VERSION}{version}")
         self._folder.touch(_PENDING)
-        self._publish_staged(partitions)
+        self._publish_staged(filled)
 
     def recover(self) -> None:
         """Finish a rewrite that was stopped while it published its rows."""
         if self._folder.exists(_PENDING):
             self._publish_staged(())
 
+    def is_at(self, version: int) -> bool:
+        """Recover, and return whether the latest rewrite had this version and took effect."""
+        self.recover()
+        return self._folder.exists(_PUBLISHED) and self._folder.exists(f"{_STAGED_ROWS}/{_VERSION}{version}")
+
     def _publish_staged(self, partitions: Collection[Partition]) -> None:
         staged = self.spark.read.schema(self.schema).parquet(f"{self.path}/{_STAGED_ROWS}")
         self.replace_partitions(staged, partitions)
+        self._empty_out(self._folder.suffixes(_EMPTIED, _STAGED_ROWS))
         self._folder.rename(_PENDING, _PUBLISHED)
 
+    def _empty_out(self, names: list[str]) -> None:
+        for name in names:
+            self.empty().drop(self.partition_by).write.parquet(f"{self.path}/{name}", mode="overwrite")
+
     def _write(self, rows: DataFrame, mode: str, rebalance: bool = True, **options: str) -> set[Partition]:
         """Rebalancing gives a small partition one file and spreads a large one over many tasks."""
         rows = rows.select(self.columns)
@@ -120,9 +139,8 @@ class Table:
         observed.write.options(**options).parquet(self.path, mode=mode, partitionBy=self.partition_by)
         return set(seen.get["partitions"])
 
-    def _stored_paths(self, partitions: Collection[Partition]) -> list[str]:
-        names = map(self._folder_name, sorted(partitions))
-        return [f"{self.path}/{name}" for name in names if self._folder.exists(name)]
+    def _stored_names(self, partitions: Collection[Partition]) -> list[str]:
+        return list(filter(self._folder.exists, map(self._folder_name, sorted(partitions))))
 
     def _folder_name(self, partition: Partition) -> str:
         """Spell a partition's folder as Spark does."""

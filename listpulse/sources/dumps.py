@@ -10,6 +10,11 @@ from listpulse.sources.schemas import SOURCE_TABLES
 
 VALID = "valid"
 
+# What a parsed line of any source table consists of, once its text is dropped.
+PARSED_COLUMNS = "extract_ts timestamp_ntz, source_table string, status string, " + ", ".join(
+    dict.fromkeys(" ".join(column) for types in SOURCE_TABLES.values() for column in types.items())
+)
+
 
 def parse_lines(lines: DataFrame, tables: tuple[str, ...] = tuple(SOURCE_TABLES)) -> DataFrame:
     """Validate and type every distinct dump line.

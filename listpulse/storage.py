@@ -24,6 +24,11 @@ class StoragePath:
         summary = self._files.getContentSummary(self._child(child))
         return summary.getFileCount(), summary.getLength()
 
+    def suffixes(self, prefix: str, child: str = ".") -> list[str]:
+        """Return the rest of each name that starts with ``prefix`` in this folder, or in ``child`` below it."""
+        found = self._files.globStatus(self._child(f"{child}/{prefix}*")) or []
+        return [entry.getPath().getName().removeprefix(prefix) for entry in found]
+
     def touch(self, child: str) -> None:
         """Create an empty file below this path."""
         self._files.createNewFile(self._child(child))

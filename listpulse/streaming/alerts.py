@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from listpulse.frames import union_all
@@ -24,7 +24,8 @@ class AlertStream(StreamJob):
 
     A sample can change the alerts of its own scrape and of the next few good ones, and those depend
     on the few good scrapes before them. Only that neighbourhood is evaluated again, so the cost of a
-    batch doesn't grow with the history. It is found in a journal that holds just the scrapes' status.
+    batch doesn't grow with the history. It is found in a journal of the scrapes' status, of which a batch
+    reads only its own days. Other days are known by their *edges*: each site's first and last few good scrapes.
     """
 
     def __init__(self, spark: SparkSession, output: str, thresholds: Thresholds = DEFAULT_THRESHOLDS):
@@ -32,17 +33,20 @@ class AlertStream(StreamJob):
         self._thresholds = thresholds
         self._samples = Journal(spark, f"{output}/samples", f"{RECEIVED_SAMPLES}, hour timestamp_ntz", "hour")
         self._statuses = Journal(spark, f"{output}/statuses", f"{RECEIVED_SAMPLES}, day date", "day")
+        self._edges = Table(spark, f"{output}/edges", "site string, snapshot_ts timestamp_ntz, day date", "day")
         self._alerts = Table(spark, f"{output}/alerts", f"{ALERTS}, hour timestamp_ntz", "hour")
         self._hour = floor_time(F.col("snapshot_ts"), HOUR)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = batch.where(watched()).withColumns({"hour": self._hour, "day": F.col("snapshot_ts").cast("date")})
-        hours = self._samples.add(arrived)
-        if not hours:
+        arrived = batch.where(watched()).withColumns({"hour": self._hour, "day": _day()})
+        days = {hour.date() for hour in self._samples.add(arrived)}
+        if not days:
             return
         self._statuses.add(arrived.where(is_unlabelled(UP.name)))
+        good = scrape_status(self._statuses.read(days)).where(F.col("value") == 1).select(*SCRAPE, _day().alias("day"))
+        self._edges.replace_partitions(_edges(good, self._thresholds.lookback), days)
 
-        scope, read_hours, affected_hours = self._scope(arrived.select(SCRAPE), since=add_days(min(hours).date(), -1))
+        scope, read_hours, affected_hours = self._scope(arrived.select(SCRAPE), good, since=add_days(min(days), -1))
         affected = scope.where("affected")
         context = spread_join(self._samples.read(read_hours), scope, SCRAPE, "left_semi")
         fresh = spread_join(evaluate(context, self._thresholds), affected, SCRAPE, "left_semi")
@@ -54,27 +58,44 @@ class AlertStream(StreamJob):
     def result(self) -> DataFrame:
         return self._alerts.read().drop("hour")
 
-    def _scope(self, touched: DataFrame, since: date) -> tuple[DataFrame, list[datetime], list[datetime]]:
+    def _scope(
+        self, touched: DataFrame, good: DataFrame, since: date
+    ) -> tuple[DataFrame, list[datetime], list[datetime]]:
         """Return the scrapes to evaluate, their hours, and the hours of the ``affected`` ones among them.
 
-        Statuses before ``since`` are read only if some site has too few good scrapes without them.
+        Edges before ``since`` are looked up only for sites where a good scrape has too few before it.
         """
-        lookback = self._thresholds.lookback
-        statuses = self._statuses.read()
+        lookback, edges = self._thresholds.lookback, self._edges.read()
         recent = F.col("day") >= F.lit(since.isoformat()).cast("date")
-        good = scrape_status(statuses.where(recent)).where(F.col("value") == 1)
-        scope, measured = materialize_measured(
-            _neighbourhood(touched, good, lookback),
-            "alert-scope",
-            read_hours=F.collect_set(self._hour),
-            affected_hours=F.collect_set(F.when(F.col("affected"), self._hour)),
-            cut_short=F.bool_or(F.col("affected") & (F.col("good_so_far") <= lookback)),
-        )
-        if measured["cut_short"] and not statuses.where(~recent).isEmpty():
-            return self._scope(touched, since=date.min)
+        cut_short = F.col("affected") & F.isnotnull("good") & (F.col("good_so_far") <= lookback)
+
+        def around(known: DataFrame) -> tuple[DataFrame, dict]:
+            return materialize_measured(
+                _neighbourhood(touched, good.unionByName(known), lookback),
+                "alert-scope",
+                read_hours=F.collect_set(self._hour),
+                affected_hours=F.collect_set(F.when(F.col("affected"), self._hour)),
+                cut_short=F.bool_or(cut_short),
+            )
+
+        scope, measured = around(edges.where(recent))
+        if measured["cut_short"]:
+            older = edges.where(~recent).join(scope.where(cut_short), "site", "left_semi")
+            if not older.isEmpty():
+                scope, measured = around(edges.where(recent).unionByName(older))
         return scope, measured["read_hours"], measured["affected_hours"]
 
 
+def _day() -> Column:
+    return F.col("snapshot_ts").cast("date")
+
+
+def _edges(good: DataFrame, count: int) -> DataFrame:
+    day = Window.partitionBy("site", "day")
+    ranks = [F.row_number().over(day.orderBy(order("snapshot_ts"))) for order in (F.asc, F.desc)]
+    return good.withColumn("rank", F.least(*ranks)).where(F.col("rank") <= count)
+
+
 def _neighbourhood(touched: DataFrame, good: DataFrame, lookback: int) -> DataFrame:
     """Return the scrapes whose alerts may have changed (``affected``) and the ones these depend on."""
     forwards = Window.partitionBy("site").orderBy("snapshot_ts")
@@ -90,5 +111,5 @@ def _neighbourhood(touched: DataFrame, good: DataFrame, lookback: int) -> DataFr
         .withColumn("affected", since_touched <= lookback)
         .withColumn("needed", until_affected <= lookback)
         .where("needed")
-        .select(*SCRAPE, "affected", "good_so_far")
+        .select(*SCRAPE, "affected", "good", "good_so_far")
     )

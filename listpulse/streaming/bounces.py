@@ -2,88 +2,94 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listpulse.frames import union_all
-from listpulse.functions.times import DAY, add_days
-from listpulse.operators.bounces import BURST_GAP, BURST_SIZE, bursts, sliding_counts
+from listpulse.functions.times import HOUR, floor_time, instant
+from listpulse.operators.bounces import (
+    BOUNCE,
+    BURST_GAP,
+    BURST_SIZE,
+    join_runs,
+    large_runs,
+    single_runs,
+    sliding_counts,
+)
 from listpulse.sinks.tables import Journal, Table
 from listpulse.streaming.job import StreamJob
+from listpulse.workspace import materialize
 
 _WINDOWS = "window_start timestamp_ntz, list_id string, bounces bigint, unprocessed bigint"
 _EVENTS = "list_id string, email string, bounced_at timestamp_ntz"
-_BURSTS = "recipient_domain string, started_at timestamp_ntz, ended_at timestamp_ntz, bounces bigint, lists bigint"
+_RUN = "recipient_domain string, started_at timestamp_ntz, ended_at timestamp_ntz"
 
 
 class BounceWindows(StreamJob):
     """Counts each list's bounces in sliding windows, and upserts the windows that a batch adds to.
 
     Every late bounce must count, so no watermark could ever close a window and Spark's state store
-    would grow for good. The table is the state instead, and a batch reads only the days it touches.
+    would grow for good. The table is the state instead, and a batch rewrites only the hours it touches.
     Each window notes the last batch that it includes, so a replayed batch adds nothing.
     """
 
     def __init__(self, spark: SparkSession, output: str, length: str = "1 hour", slide: str = "15 minutes"):
         super().__init__(spark, output)
         self._length, self._slide = length, slide
-        self._table = Table(spark, f"{output}/windows", f"{_WINDOWS}, last_batch bigint, day date", "day")
+        self._table = Table(spark, f"{output}/windows", f"{_WINDOWS}, last_batch bigint, hour timestamp_ntz", "hour")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         counts = sliding_counts(batch, self._length, self._slide)
-        marks = {"last_batch": F.lit(batch_id).cast("long"), "day": _day(F.col("window_start"))}
+        marks = {"last_batch": F.lit(batch_id).cast("long"), "hour": floor_time(F.col("window_start"), HOUR)}
         self._table.merge(counts.withColumns(marks), _add_counts)
 
     def result(self) -> DataFrame:
-        return self._table.read().drop("last_batch", "day")
+        return self._table.read().drop("last_batch", "hour")
 
 
 class BounceBursts(StreamJob):
     """Finds bursts of bounces from one provider, and replaces those that grow or join.
 
-    Bounces are kept by day, and bursts by the day they end. A batch recomputes only the bursts that
-    come close to one of its days, from just the days that such a burst can reach. A burst is
-    recomputed whole, so one that goes on for weeks makes each batch read those weeks.
+    Every run of bounces, however small, is kept as a summary under the day it ends, and new bounces are
+    joined to those summaries. So a burst that goes on for weeks costs a batch no more than a short one.
+    The bounces themselves are kept only to recognise repeats, and a batch reads those of its own days.
     """
 
     def __init__(self, spark: SparkSession, output: str, max_gap: timedelta = BURST_GAP, min_size: int = BURST_SIZE):
         super().__init__(spark, output)
         self._max_gap, self._min_size = max_gap, min_size
-        self._events = Journal(spark, f"{output}/events", f"{_EVENTS}, day date", "day")
-        self._bursts = Table(spark, f"{output}/bursts", f"{_BURSTS}, day date", "day")
+        self._events = Journal(spark, f"{output}/events", f"{_EVENTS}, batch bigint, day date", "day")
+        self._runs = Table(spark, f"{output}/runs", f"{_RUN}, list_id string, bounces bigint, day date", "day")
+        self._bursts = Table(spark, f"{output}/bursts", f"{_RUN}, bounces bigint, lists bigint, day date", "day")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        dated = batch.where(F.isnotnull("bounced_at")).withColumn("day", _day(F.col("bounced_at")))
-        touched = self._events.add(dated)
-        if not touched:
+        first, last = batch.agg(F.min("bounced_at"), F.max("bounced_at")).first()
+        if first is None or self._runs.is_at(batch_id):
             return
-        gap = F.lit(self._max_gap)
-        nearby_days = F.sequence(_day(F.col("started_at") - gap), _day(F.col("ended_at") + gap))
-        affected = F.arrays_overlap(nearby_days, F.lit(sorted(map(str, touched))).cast("array<date>"))
-
-        self._bursts.recover()
-        days = self._days_within_reach(touched, affected)
-        fresh = bursts(self._events.read(days), self._max_gap, self._min_size).where(affected)
-        rows = self._bursts.read(days).where(~affected).unionByName(fresh.withColumn("day", _day(F.col("ended_at"))))
-        self._bursts.rewrite_partitions(rows, days)
+        marks = {"batch": F.lit(batch_id).cast("long"), "day": _day(F.col("bounced_at"))}
+        touched = self._events.add(batch.where(F.isnotnull("bounced_at")).withColumns(marks))
+        earlier = (F.col("batch") < batch_id) & F.col("bounced_at").between(instant(first), instant(last))
+        unseen = batch.select(BOUNCE).subtract(self._events.read(touched).where(earlier).select(BOUNCE))
+
+        days = touched | self._days_of_nearby_runs(touched)
+        joined = join_runs(self._runs.read(days).drop("day").unionByName(single_runs(unseen)), self._max_gap)
+        runs, end_day = materialize(joined, "runs"), _day(F.col("ended_at"))
+        # The runs come last: until they are replaced, a replay starts from the same summaries.
+        self._bursts.replace_partitions(large_runs(runs, self._min_size).withColumn("day", end_day), days)
+        self._runs.rewrite_partitions(runs.withColumn("day", end_day), days, version=batch_id)
 
     def result(self) -> DataFrame:
         return self._bursts.read().drop("day")
 
-    def _days_within_reach(self, touched: set[date], affected: Column) -> set[date]:
-        """Return all days that an affected burst can have bounces on.
-
-        It consists of new bounces and the earlier runs next to them. Such a run is either a stored
-        burst, whose extent is known, or too small to last longer than ``min_size`` gaps.
-        """
-        margin = self._min_size * self._max_gap // DAY + 1
-        near = _days_in((add_days(day, -margin), add_days(day, margin)) for day in touched)
-        stored = self._bursts.read().where((F.col("day") >= _day(F.lit(str(min(near))))) & affected)
-        extents = stored.groupBy("day").agg(F.min(_day(F.col("started_at"))).alias("first")).select("first", "day")
-        return near | _days_in(extents.collect())
+    def _days_of_nearby_runs(self, touched: set[date]) -> set[date]:
+        """Return the days on which the runs end that a bounce on one of the ``touched`` days could join."""
+        gap, days = F.lit(self._max_gap), F.lit(sorted(map(str, touched))).cast("array<date>")
+        reach = _day(F.col("started_at") - gap), _day(F.col("ended_at") + gap)
+        late_enough = F.col("day") >= _day(F.array_min(days).cast("timestamp_ntz") - gap)
+        nearby = self._runs.read().where(late_enough & F.exists(days, lambda day: day.between(*reach)))
+        return {row.day for row in nearby.select("day").distinct().collect()}
 
 
 def _add_counts(stored: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -96,14 +102,10 @@ def _add_counts(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     totals = [F.when(replayed, before(name)).otherwise(F.sum(name)).alias(name) for name in ("bounces", "unprocessed")]
     return (
         union_all([stored.withColumn("stored", F.lit(True)), incoming])
-        .groupBy("day", "window_start", "list_id")
+        .groupBy("hour", "window_start", "list_id")
         .agg(*totals, F.max("last_batch").alias("last_batch"))
     )
 
 
 def _day(moment: Column) -> Column:
     return moment.cast("date")
-
-
-def _days_in(ranges: Iterable[tuple[date, date]]) -> set[date]:
-    return {first + offset * DAY for first, last in ranges for offset in range((last - first).days + 1)}

@@ -3,32 +3,51 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from listpulse.jobs.history import SnapshotHistory
+from listpulse.operators.families import UP
 from listpulse.operators.filters import FilterSet
-from listpulse.operators.snapshot import dump_snapshots
+from listpulse.operators.snapshot import parsed_snapshots, scraped_families
 from listpulse.sinks.tables import Journal
-from listpulse.sources.schemas import DUMP_LINES
+from listpulse.sources.dumps import PARSED_COLUMNS, parse_lines
 from listpulse.streaming.job import StreamJob
+from listpulse.workspace import materialize_measured
+
+_LINE = ["extract_ts", "line_key"]
 
 
 class SnapshotStream(StreamJob):
-    """Recomputes an export's snapshot whenever lines for it arrive.
+    """Replaces an export's snapshot whenever lines for it arrive.
 
     Running counts would not do: one late line can make a whole export unreadable, and subscribers
-    are counted across tables. The lines are kept per export instead, and a batch costs only as much
-    as the exports that it touches. An invalid filter setting raises before anything is read.
+    are counted across tables. So each line is parsed once, when it first arrives, and kept as a typed
+    row. A batch then recomputes only the families that read a table it has lines for, and only in the
+    exports it touches. An invalid filter setting raises before anything is read.
     """
 
     def __init__(self, spark: SparkSession, output: str, filter_setting: str | None = None):
         super().__init__(spark, output)
         self._filters = FilterSet.parse(filter_setting)
-        self._lines = Journal(spark, f"{output}/lines", DUMP_LINES, "extract_ts")
+        self._rows = Journal(spark, f"{output}/rows", f"{PARSED_COLUMNS}, line_key binary", "extract_ts")
         self._history = SnapshotHistory(spark, output)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if exports := self._lines.add(batch):
-            self._history.store(dump_snapshots(self._lines.read(exports), self._filters))
+        exports, tables = batch.agg(F.collect_set("extract_ts"), F.collect_set("source_table")).first()
+        if not exports:
+            return
+        line_key = F.unhex(F.sha2(F.to_json(F.array("source_table", "json_text")), 256)).substr(1, 16)
+        self._rows.recover()
+        unseen = batch.withColumn("line_key", line_key).join(self._rows.read(exports), _LINE, "left_anti")
+        self._rows.add(parse_lines(unseen).withColumn("line_key", line_key))
+
+        before, stored = materialize_measured(
+            self._history.read(exports), "snapshots", exports=F.count_if(F.col("metric") == UP.name)
+        )
+        families = scraped_families(self._filters)
+        if stored["exports"] == len(exports):
+            families = [family for family in families if family.reads.keys() & tables]
+        self._history.store(parsed_snapshots(self._rows.read(exports), self._filters, families, before))
 
     def result(self) -> DataFrame:
         return self._history.read()

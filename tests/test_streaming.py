@@ -10,12 +10,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from listpulse.frames import literal_frame
-from listpulse.functions.times import DAY, EPOCH, MINUTE
+from listpulse.functions.times import DAY, EPOCH, HOUR, MINUTE
 from listpulse.operators.alerts import evaluate
 from listpulse.plans.dumps_sql import SNAPSHOT_BACKFILL
+from listpulse.sinks.tables import Table
+from listpulse.sources.dumps import parse_lines
 from listpulse.sources.filter_setting import InvalidSetting
 from listpulse.sources.schemas import BOUNCE_EVENTS, DUMP_LINES, RECEIVED_SAMPLES
 from listpulse.sources.warehouse import Warehouse
+from listpulse.streaming import snapshots
 from listpulse.streaming.alerts import AlertStream
 from listpulse.streaming.bounces import BounceBursts, BounceWindows
 from listpulse.streaming.job import read_arriving
@@ -197,3 +200,73 @@ def test_late_bounce_joins_two_bursts_that_last_for_days(spark, output):
     result = feed.deliver(late)
     assert sorted(row.bounces for row in result.collect()) == [10, 40, 2600]
     assert_rows(result, bounce_bursts(spark, feed.delivered))
+
+
+def spoil(output, *patterns):
+    """Make stored files unreadable, so that a job fails if it reads them."""
+    for pattern in patterns:
+        files = list(Path(output).glob(f"job/{pattern}/part-*"))
+        assert files
+        for file in files:
+            file.write_text("made-up damage")
+
+
+def test_new_bounce_reads_no_old_day_of_an_open_burst(spark, output):
+    chain = [(step, f"list{step % 7}", True, "a@x.test", AS_OF + 5 * step * MINUTE) for step in range(20 * 288)]
+    feed = Feed(spark, output, BOUNCE_EVENTS, BounceBursts)
+    feed.deliver([*chain, (0, None, True, "a@tiny.test", AS_OF)])
+    spoil(output, "events/day=2024-01-*", "runs/day=2024-01-*")
+    for email in ("a@tiny.test", "a@x.test"):
+        result = feed.deliver([(0, "new", True, email, AS_OF + 20 * DAY), chain[-1]])
+    assert_rows(result, [("x.test", AS_OF, AS_OF + 20 * DAY, 20 * 288 + 1, 8)])
+
+
+def test_stop_while_a_run_moves_to_the_next_day_doubles_nothing(spark, output, monkeypatch):
+    bounces = [(step, None, True, "a@x.test", AS_OF + (step - 10) * MINUTE) for step in range(12)]
+    feed = Feed(spark, output, BOUNCE_EVENTS, BounceBursts)
+    feed.deliver(bounces[:10])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Table, "_publish_staged", None)
+        feed.deliver(bounces[10:11])
+    assert_rows(feed.deliver(bounces[11:]), bounce_bursts(spark, bounces))
+
+
+def test_late_bounce_leaves_distant_hours_of_its_day_alone(spark, output):
+    feed = Feed(spark, output, BOUNCE_EVENTS, BounceWindows)
+    feed.deliver([(hour, "x", True, None, AS_OF + hour * HOUR) for hour in (3, 12, 15)])
+    afternoon = set(Path(output).glob("job/windows/hour=* 1*/part-*"))
+    assert_rows(feed.deliver([(0, "x", False, None, AS_OF + 3 * HOUR)]), bounce_windows(spark, feed.delivered))
+    assert afternoon and all(file.exists() for file in afternoon)
+
+
+def test_new_and_long_failed_sites_read_no_old_statuses(spark, output):
+    def of(site, day, backlog, up=1):
+        return [(site, *row[1:]) for row in scraped(AS_OF + day * DAY, backlog, up)]
+
+    feed = Feed(spark, output, RECEIVED_SAMPLES, AlertStream)
+    feed.deliver([row for day in range(6) for row in of("steady", day, 0) + of("failed", day, day, up=day < 2)])
+    spoil(output, "statuses/day=2024-01-*")
+    result = feed.deliver(of("new", 30, 1) + of("failed", 30, 9))
+    assert_rows(result, batch_alerts(spark, feed.delivered))
+    assert result.where("alert = 'workflows_growing'").count() == 1
+
+
+def test_each_line_is_parsed_once_and_only_its_families_are_recomputed(spark, output, monkeypatch):
+    parsed, recomputed, compute = [], [], snapshots.parsed_snapshots
+
+    def parse_and_count(lines):
+        parsed.append(lines.count())
+        return parse_lines(lines)
+
+    def compute_and_note(rows, filters, families, before):
+        recomputed.append([family.name for family in families])
+        return compute(rows, filters, families, before)
+
+    monkeypatch.setattr(snapshots, "parse_lines", parse_and_count)
+    monkeypatch.setattr(snapshots, "parsed_snapshots", compute_and_note)
+    feed = Feed(spark, output, DUMP_LINES, SnapshotStream)
+    feed.deliver([(AS_OF, "domain", '{"id": 1}'), (AS_OF, "user", '{"id": 1}')])
+    result = feed.deliver([(AS_OF, "user", '{"id": 1}'), (AS_OF, "user", '{"id": 2}')])
+    assert parsed == [2, 1] and recomputed[1] == ["users_total"]
+    expected = [("domains_total", 1.0), ("users_total", 2.0), ("exporter_up", 1.0)]
+    assert_rows(result.where("value > 0").select("metric", "value"), expected)
