@@ -1,25 +1,31 @@
 """Readers deliver every row unchanged, and name whatever is missing."""
 
+import json
 import logging
 import os
+import re
 import uuid
 from datetime import datetime
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from listpulse.frames import literal_frame
 from listpulse.jobs.scrape import scrape
 from listpulse.operators.filters import FilterSet
+from listpulse.operators.pushdown import counted_snapshot
 from listpulse.operators.quality import profile_columns
+from listpulse.operators.snapshot import scraped_families
 from listpulse.sources.database import SourceError
 from listpulse.sources.files import FORMATS, export_database, file_database
 from listpulse.sources.filter_setting import InvalidSetting, judge_setting, parse_setting
-from listpulse.sources.jdbc import Connection, jdbc_database
+from listpulse.sources.jdbc import Connection, CountingDatabase, jdbc_database
 from listpulse.sources.warehouse import Warehouse
 from tests.compare import assert_rows, rows_of
-from tests.warehouses import AS_OF, write_warehouse
+from tests.warehouses import AS_OF, ODD_TEXTS, write_warehouse
 
 
 @pytest.fixture(scope="module")
@@ -98,6 +104,43 @@ def test_damaged_rows_fail_the_read(spark, tmp_path, file_format, contents):
         exported(spark, tmp_path, file_format, "workflowstate", *contents).table("workflowstate").collect()
 
 
+@pytest.mark.parametrize("damaged", [0, 2])
+def test_part_file_without_a_column_stops_the_read_and_the_scrape(spark, tmp_path, empty_dir, damaged):
+    for folder in ("workflowstate", "workflowstate.parquet"):
+        (tmp_path / folder).mkdir()
+        for number in range(3):
+            part = pa.table({"id": [number], "stage" if number == damaged else "step": ["a"]})
+            pq.write_table(part, tmp_path / folder / f"part-{number}.parquet")
+    for table in Path(empty_dir).iterdir():
+        if table.stem != "workflowstate":
+            (tmp_path / table.name).symlink_to(table)
+    warehouse = Warehouse(spark, str(tmp_path)).database()
+    for database in (file_database(spark, str(tmp_path), "parquet"), warehouse):
+        with pytest.raises(SourceError, match="'workflowstate' lacks column step"):
+            database.table("workflowstate")
+    result = scrape(warehouse, FilterSet.parse(None), AS_OF)
+    assert not result.up and result.finished[-1].name == "messages_total"
+
+
+@pytest.mark.parametrize("lacking", [[], ["id", "emergency", "created_at"]])
+def test_missing_columns_of_any_type_are_told_from_nulls_and_constants(spark, tmp_path, lacking):
+    whole = pa.table({"id": [-2147483647], "list_id": ["a"], "emergency": [True], "created_at": [AS_OF]})
+    parts = [whole, *(pa.Table.from_pylist([row], whole.schema) for row in ({}, {"emergency": False}))]
+    (tmp_path / "lists.parquet").mkdir()
+    for number, part in enumerate([*parts, whole.drop_columns(lacking)]):
+        pq.write_table(part, tmp_path / "lists.parquet" / f"part-{number}.parquet")
+    columns = Warehouse(spark, str(tmp_path)).table("lists").columns
+    assert columns == whole.drop_columns(lacking).column_names
+
+
+@pytest.mark.parametrize(("role", "problem"), [(1.9, "column role as double"), (2**32 + 1, "role .* beyond int")])
+def test_lossy_types_are_refused(spark, configure, output, role, problem):
+    configure({"spark.sql.ansi.enabled": "false"})
+    spark.range(1).select(F.lit(role).alias("role")).write.parquet(f"{output}/member")
+    with pytest.raises(Exception, match=problem):
+        file_database(spark, output, "parquet").table("member", ["role"]).collect()
+
+
 def test_broken_json_is_not_counted_as_a_row(spark, tmp_path):
     with pytest.raises(Exception, match="not a JSON object"):
         exported(spark, tmp_path, "json", "domain", '{"id": 1}\n{"id"').table("domain", []).count()
@@ -142,6 +185,26 @@ def test_scraping_the_database_equals_scraping_its_copy(spark, derby_url, origin
     assert samples(jdbc_database(spark, Connection(derby_url))) == samples(original)
 
 
+def test_database_counts_the_same_samples_and_sends_only_results(spark, derby_url, original, configure, capsys):
+    filters = FilterSet.parse(json.dumps({"a": ["dev ", "it's"], "b": [], "c": ODD_TEXTS[1:], "d": ["\ud800"]}))
+    counting = CountingDatabase(spark, Connection(derby_url, query_timeout=60))
+    stable = F.col("metric") != "scrape_duration_seconds"
+    counted, read = (rows_of(scrape(source, filters, AS_OF).samples().where(stable)) for source in (counting, original))
+    assert counted == read
+
+    configure({"spark.sql.maxMetadataStringLength": "10000"})
+    counted_snapshot(counting, AS_OF, FilterSet.parse('{"b": []}'), scraped_families(filters)).explain()
+    sources = re.findall(r"JDBCRelation\((.*?)\) \[", capsys.readouterr().out)
+    assert len(sources) == 20 and [source for source in sources if "COUNT(" not in source] == ['"mailinglist"']
+
+
+def test_unknown_vendor_is_not_silently_left_unguarded(caplog):
+    Connection("jdbc:other:lists", options={"sessionInitStatement": "SET READ ONLY"})
+    assert not caplog.text
+    assert Connection("jdbc:other:lists", query_timeout=30).properties()["queryTimeout"] == "30"
+    assert "No read-only session or connect timeout is known for other" in caplog.text
+
+
 def test_missing_database_table_is_named_and_the_password_is_not(spark, derby_url, caplog):
     # The password is made up for the test.
     connection = Connection(f"{derby_url}-other;create=true", user="app", password="made-up-secret")
