@@ -5,10 +5,12 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import math
 import os
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -16,6 +18,7 @@ from listpulse.functions.times import utc_now
 from listpulse.jobs import dumps
 from listpulse.jobs.alerts import publish_alerts
 from listpulse.jobs.history import SampleHistory
+from listpulse.jobs.pages import PageHistory
 from listpulse.jobs.scrape import export_text, publish_snapshot
 from listpulse.operators.alerts import Thresholds
 from listpulse.operators.exposition import DEFAULT_PREFIX, check_prefix, page_text
@@ -26,7 +29,7 @@ from listpulse.sinks.tables import publish
 from listpulse.sources.database import Database
 from listpulse.sources.files import FORMATS, export_database, file_database
 from listpulse.sources.filter_setting import InvalidSetting, parse_setting
-from listpulse.sources.jdbc import Connection, jdbc_database
+from listpulse.sources.jdbc import Connection, CountingDatabase, jdbc_database
 from listpulse.sources.schemas import BOUNCE_EVENTS, DUMP_LINES, RECEIVED_SAMPLES
 from listpulse.sources.warehouse import Warehouse
 from listpulse.streaming.alerts import AlertStream
@@ -35,6 +38,7 @@ from listpulse.streaming.job import read_arriving
 from listpulse.streaming.poll import Poller
 from listpulse.streaming.sites import CurrentSamples, ScrapeGaps
 from listpulse.streaming.snapshots import SnapshotStream
+from listpulse.workspace import cleaning_up
 
 # The database password comes from the environment, so that it shows in no process list.
 PASSWORD_VARIABLE = "LISTPULSE_DB_PASSWORD"
@@ -60,7 +64,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         parser.error(str(error))
     logging.basicConfig()
     logging.getLogger("listpulse").setLevel(logging.WARNING if args.quiet else logging.INFO)
-    args.run(spark or build_session(args.master), args)
+    with cleaning_up():
+        args.run(spark or build_session(args.master), args)
 
 
 def scrape(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -77,8 +82,10 @@ def text(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def poll(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Scrape a live database into OUTPUT/history until interrupted."""
-    poller = Poller(spark, lambda: _database(spark, args), args.filters, args.output, args.timeout)
+    """Scrape a live database into OUTPUT/history and the page OUTPUT/current until interrupted."""
+    connect, page = partial(_database, spark, args, math.ceil(args.timeout.total_seconds())), f"{args.output}/current"
+    history = None if args.no_history else args.output
+    poller = Poller(spark, connect, args.filters, history, args.timeout, page=page, prefix=args.prefix)
     poller.run(args.every, args.limit)
 
 
@@ -102,6 +109,11 @@ def merge(spark: SparkSession, args: argparse.Namespace) -> None:
     SampleHistory(spark, args.output).merge(spark.read.parquet(args.input))
 
 
+def pages(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load saved pages of metric text into OUTPUT/page_samples and OUTPUT/quarantine."""
+    PageHistory(spark, args.output).load(args.input, args.prefix)
+
+
 def alert(spark: SparkSession, args: argparse.Namespace) -> None:
     """Evaluate the health conditions on received samples into OUTPUT/alerts."""
     publish_alerts(spark.read.parquet(args.input), args.output, args.thresholds)
@@ -139,16 +151,20 @@ def build_parser() -> argparse.ArgumentParser:
 
     command(scrape, _source_options, _filter_options, _time_options)
 
-    sub = command(text, _source_options, _filter_options, _time_options)
-    sub.add_argument("--prefix", type=check_prefix, default=DEFAULT_PREFIX, help="put before every metric name")
+    sub = command(text, _source_options, _filter_options, _time_options, _prefix_options)
     sub.add_argument("--print", action="store_true", help="also send the page to standard output")
 
-    sub = command(poll, _source_options, _filter_options)
+    sub = command(poll, _source_options, _filter_options, _prefix_options)
     sub.add_argument("--every", type=_seconds, default=SCRAPE_INTERVAL, help="seconds between scrapes (default: 60)")
     sub.add_argument("--timeout", type=_seconds, default=SCRAPE_TIMEOUT, help="seconds per scrape (default: 30)")
     sub.add_argument("--limit", type=int, help="stop after this many scrapes")
+    sub.add_argument("--no-history", action="store_true", help="only keep the page current")
+
+    sub = command(copy, _source_options)
+    sub.add_argument("--to", choices=FORMATS, default="parquet", help="format to write")
+    sub.set_defaults(read_rows=True)
 
-    command(copy, _source_options).add_argument("--to", choices=FORMATS, default="parquet", help="format to write")
+    command(pages, _input_options, _prefix_options)
     command(ingest, _input_options)
     command(monitor, _input_options, _filter_options, _threshold_options)
     command(merge, _input_options)
@@ -174,10 +190,15 @@ def _source_options(parser: argparse.ArgumentParser) -> None:
     source.add_argument("--jdbc", metavar="URL", help=f"live database; the password is read from ${PASSWORD_VARIABLE}")
     parser.add_argument("--format", choices=FORMATS, default="parquet", help="format of --files")
     parser.add_argument("--user", help="database role for --jdbc")
+    parser.add_argument("--read-rows", action="store_true", help="with --jdbc, count in Spark and not in the database")
 
 
 def _input_options(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--input", required=True, help="Parquet data to read")
+    parser.add_argument("--input", required=True, help="the data to read")
+
+
+def _prefix_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--prefix", type=check_prefix, default=DEFAULT_PREFIX, help="stands before every metric name")
 
 
 def _filter_options(parser: argparse.ArgumentParser) -> None:
@@ -210,9 +231,10 @@ def _thresholds(args: argparse.Namespace) -> Thresholds:
     return Thresholds(**{field.name: getattr(args, field.name, field.default) for field in fields(Thresholds)})
 
 
-def _database(spark: SparkSession, args: argparse.Namespace) -> Database:
+def _database(spark: SparkSession, args: argparse.Namespace, query_timeout: int | None = None) -> Database:
     if args.jdbc:
-        return jdbc_database(spark, Connection(args.jdbc, args.user, os.environ.get(PASSWORD_VARIABLE)))
+        connection = Connection(args.jdbc, args.user, os.environ.get(PASSWORD_VARIABLE), query_timeout=query_timeout)
+        return jdbc_database(spark, connection) if args.read_rows else CountingDatabase(spark, connection)
     if args.files:
         return file_database(spark, args.files, args.format)
     return Warehouse(spark, args.warehouse).database()

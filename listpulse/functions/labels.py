@@ -18,6 +18,9 @@ NULL_LABEL = "None"
 # Matches the text between a label's quotes. Possessive, so that long labels need no backtracking.
 ESCAPED_TEXT = r'(?:[^"\\\n]++|\\[\\"n])*+'
 
+# Matches one label, with its name and its escaped text as groups.
+LABEL = rf'\b(\w++)="({ESCAPED_TEXT})"'
+
 
 def label_text(value: Column) -> Column:
     """Return any value as label text; null becomes ``None``."""
@@ -56,6 +59,17 @@ def series_text(labels: Mapping[str, Column]) -> Column:
     return F.concat_ws(",", *pairs)
 
 
+def label_names(series: Column) -> Column:
+    """Return the names of the labels in a series, in order."""
+    return F.regexp_extract_all(series, F.lit(LABEL), 1)
+
+
+def label_map(series: Column) -> Column:
+    """Undo :func:`series_text`: return a map from name to text, or null if a name repeats."""
+    names, texts = label_names(series), F.regexp_extract_all(series, F.lit(LABEL), 2)
+    return F.when(F.array_distinct(names) == names, F.map_from_arrays(names, F.transform(texts, unescape)))
+
+
 def _replace_in_turn(text: Column, *replacements: tuple[str, str]) -> Column:
     for old, new in replacements:
         text = F.replace(text, F.lit(old), F.lit(new))

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from listpulse.storage import StoragePath
 
+_CURRENT = "_CURRENT-"
+
 
 def write_text(ordered_lines: DataFrame, folder: str) -> None:
     """Write a sorted one-column frame as UTF-8 text, replacing an earlier run's.
@@ -14,3 +16,41 @@ def write_text(ordered_lines: DataFrame, folder: str) -> None:
     """
     StoragePath(ordered_lines.sparkSession, folder).check_replaceable()
     ordered_lines.write.mode("overwrite").text(folder, lineSep="\n")
+
+
+class CurrentPage:
+    """A text that is replaced again and again, and is whole whenever someone reads it.
+
+    ``place`` holds the folders ``page-0``, ``page-1`` and ``page-2``, which are used in turn, and an empty
+    file such as ``_CURRENT-page-1`` that names the one to read. A new text is written to the next folder,
+    and becomes current when that file is renamed. So a stop at any point leaves the old text current,
+    and a reader has time until the second text after theirs is current. It expects one writer at a time.
+    """
+
+    _FOLDERS = ("page-0", "page-1", "page-2")
+
+    def __init__(self, spark: SparkSession, place: str):
+        self._spark, self._place, self._files = spark, place, StoragePath(spark, place)
+
+    def publish(self, ordered_lines: DataFrame) -> None:
+        """Make a sorted one-column frame the current text."""
+        current = self._current()
+        following = self._FOLDERS[(self._FOLDERS.index(current) + 1) % len(self._FOLDERS) if current else 0]
+        write_text(ordered_lines, f"{self._place}/{following}")
+        if current:
+            self._files.rename(_CURRENT + current, _CURRENT + following)
+        else:
+            self._files.touch(_CURRENT + following)
+
+    def folder(self) -> str:
+        """Return the folder whose files, in name order, form the current text."""
+        if not (current := self._current()):
+            raise FileNotFoundError(f"Nothing has been published to {self._place}")
+        return f"{self._place}/{current}"
+
+    def read(self) -> DataFrame:
+        """Return each ``line`` of the current text."""
+        return self._spark.read.text(self.folder(), lineSep="\n").toDF("line")
+
+    def _current(self) -> str | None:
+        return next(iter(self._files.suffixes(_CURRENT)), None)

@@ -1,21 +1,25 @@
-"""Scrape a live database again and again, and store every result."""
+"""Scrape a live database again and again, to keep its history or its metrics page current."""
 
 from __future__ import annotations
 
 import logging
 import uuid
 from collections.abc import Callable, Iterator
+from concurrent.futures import Future, wait
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from threading import Event, Thread
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from listpulse.functions.times import utc_now
 from listpulse.jobs.history import SnapshotHistory
 from listpulse.jobs.scrape import Scrape, scrape
+from listpulse.operators.exposition import DEFAULT_PREFIX, check_prefix, page_text
 from listpulse.operators.filters import FilterSet
 from listpulse.operators.fleet import SCRAPE_INTERVAL, SCRAPE_TIMEOUT
+from listpulse.sinks.text import CurrentPage
 from listpulse.sources.database import Database
 from listpulse.streaming.job import triggered
 from listpulse.workspace import cleaning_up, scratch_path
@@ -24,18 +28,20 @@ log = logging.getLogger(__name__)
 
 
 class Poller:
-    """Scrapes a changing database into ``<output>/history``.
+    """Scrapes a changing database into ``<output>/history``, or onto a page that stays current, or both.
 
-    A scrape that fails, or is cancelled for taking longer than ``timeout``, is stored with
-    ``exporter_up`` 0, and polling goes on. An invalid filter setting raises before any scrape.
+    A scrape that fails, or is given up for taking longer than ``timeout``, is published with
+    ``exporter_up`` 0, and polling goes on. An invalid filter setting or prefix raises before any scrape.
 
     Args:
         spark: the session to run in.
         connect: opens the database afresh for each scrape.
         filter_setting: the filters for the subscriber counts.
-        output: the folder for the history.
-        timeout: how long a scrape may take.
+        output: the folder for the history, or None to keep none.
+        timeout: how long a scrape may take, from connecting to its last family.
         clock: tells the time of a scrape, which is its ``as_of`` and its ``snapshot_ts``.
+        page: the place of a :class:`CurrentPage` that each scrape replaces, or None to keep none.
+        prefix: put before every metric name on the page.
     """
 
     def __init__(
@@ -43,25 +49,26 @@ class Poller:
         spark: SparkSession,
         connect: Callable[[], Database],
         filter_setting: str | None,
-        output: str,
+        output: str | None,
         timeout: timedelta = SCRAPE_TIMEOUT,
         clock: Callable[[], datetime] = utc_now,
+        page: str | None = None,
+        prefix: str = DEFAULT_PREFIX,
     ):
-        self._filters = FilterSet.parse(filter_setting)
+        self._filters, self._prefix = FilterSet.parse(filter_setting), check_prefix(prefix)
         self._spark, self._connect, self._timeout, self._clock = spark, connect, timeout, clock
-        self.history = SnapshotHistory(spark, output)
+        self.history = SnapshotHistory(spark, output) if output else None
+        self.page = CurrentPage(spark, page) if page else None
 
-    @cleaning_up()
     def poll(self) -> bool:
-        """Scrape once, store the result and return whether the scrape succeeded."""
+        """Scrape once, publish the result and return whether the scrape succeeded."""
         as_of = self._clock()
-        with _deadline(self._spark, self._timeout) as passed:
-            result = self._scrape(as_of, passed)
-        if passed.is_set():
-            log.error("Scrape at %s was given up after %s", as_of, self._timeout)
-            result = Scrape(self._spark)
-        self.history.store_scrape(result, as_of)
-        return result.up
+        with self._scrape_in_time(as_of) as result:
+            if self.page:
+                self.page.publish(page_text(result.lines(self._prefix)))
+            if self.history:
+                self.history.store_scrape(result, as_of)
+            return result.up
 
     def run(self, every: timedelta = SCRAPE_INTERVAL, limit: int | None = None) -> None:
         """Poll now and then ``every`` so often, until interrupted or until ``limit`` polls are stored.
@@ -87,35 +94,47 @@ class Poller:
             query.stop()
         query.awaitTermination()
 
+    @contextmanager
+    def _scrape_in_time(self, as_of: datetime) -> Iterator[Scrape]:
+        """Scrape in a thread of its own, so that not even a call which never returns holds the poller up.
+
+        That thread also removes the scrape's stored samples, once the block has ended and it has too.
+        """
+        outcome: Future[Scrape] = Future()
+        released, tag = Event(), f"scrape-{uuid.uuid4().hex}"
+
+        @inheritable_thread_target(self._spark)
+        @cleaning_up()
+        def work() -> None:
+            self._spark.sparkContext.addJobTag(tag)
+            outcome.set_result(self._scrape(as_of, released))
+            released.wait()
+
+        worker = Thread(target=work, daemon=True)
+        worker.start()
+        try:
+            if wait([outcome], self._timeout.total_seconds()).done:
+                yield outcome.result()
+            else:
+                log.error("Scrape at %s was given up after %s", as_of, self._timeout)
+                released.set()
+                Thread(target=_cancel_jobs, args=(self._spark, tag, worker), daemon=True).start()
+                yield Scrape(self._spark)
+        finally:
+            released.set()
+            if outcome.done():
+                worker.join()
+
     def _scrape(self, as_of: datetime, abandoned: Event) -> Scrape:
         try:
-            database = self._connect()
+            return scrape(self._connect(), self._filters, as_of, abandoned)
         except Exception:
             log.exception("Could not connect for the scrape at %s", as_of)
             return Scrape(self._spark)
-        return scrape(database, self._filters, as_of, abandoned)
-
-
-@contextmanager
-def _deadline(spark: SparkSession, timeout: timedelta) -> Iterator[Event]:
-    """Cancel this thread's Spark jobs once ``timeout`` has passed; the event tells whether it has."""
-    context, tag = spark.sparkContext, f"scrape-{uuid.uuid4().hex}"
-    passed, finished = Event(), Event()
-
-    def watch() -> None:
-        wait = timeout.total_seconds()
-        # A query submits its jobs one after another, so cancelling once is not enough.
-        while not finished.wait(wait):
-            passed.set()
-            context.cancelJobsWithTag(tag)
-            wait = 0.1
-
-    context.addJobTag(tag)
-    watchdog = Thread(target=watch, daemon=True)
-    watchdog.start()
-    try:
-        yield passed
-    finally:
-        finished.set()
-        watchdog.join()
-        context.removeJobTag(tag)
+
+
+def _cancel_jobs(spark: SparkSession, tag: str, worker: Thread) -> None:
+    """A query submits its jobs one after another, so cancelling once is not enough."""
+    while worker.is_alive():
+        spark.sparkContext.cancelJobsWithTag(tag)
+        worker.join(0.2)

@@ -4,6 +4,7 @@ import logging
 import time
 from datetime import timedelta
 from pathlib import Path
+from threading import Event
 
 import pytest
 from pyspark.sql import functions as F
@@ -163,3 +164,28 @@ def test_slow_scrape_is_cancelled_and_stored_as_down(spark, empty_dir, output):
     poller = Poller(spark, endless, None, output, timeout=timedelta(seconds=3), clock=lambda: AS_OF)
     assert not poller.poll()
     assert_rows(poller.history.read(), [(AS_OF, "exporter_up", "", 0.0)])
+
+
+def test_source_that_blocks_while_opening_is_down_at_the_deadline(spark, empty_dir, output):
+    unlocked, times = Event(), [AS_OF, AS_OF + MINUTE]
+
+    def locked():
+        return altered(spark, empty_dir, "*", lambda rows: unlocked.wait(300) and rows)
+
+    poller = Poller(spark, locked, None, output, timeout=timedelta(seconds=1), clock=iter(times).__next__)
+    started = time.monotonic()
+    try:
+        assert [poller.poll(), poller.poll()] == [False, False] and time.monotonic() - started < 60
+    finally:
+        unlocked.set()
+    assert_rows(poller.history.read(), [(moment, "exporter_up", "", 0.0) for moment in times])
+
+
+def test_each_poll_replaces_the_whole_page(spark, empty_dir, output):
+    sources = iter([altered(spark, empty_dir, table, missing) for table in ("", "mailinglist", "")])
+    poller = Poller(spark, sources.__next__, SETTING, None, 5 * MINUTE, page=output, prefix="")
+    for families in (list(FAMILIES), ["domains_total", "exporter_up"], list(FAMILIES)):
+        up = poller.poll()
+        page = read_text(poller.page.folder())
+        assert [line.split()[2] for line in page if line.startswith("# TYPE")] == families
+        assert f"exporter_up {up:d}" in page
