@@ -72,13 +72,18 @@ def snapshot_at(as_of: str) -> str:
     """
 
 
+def page_at(as_of: str) -> str:
+    """Return the statement for the type and sample lines of that scrape."""
+    return f"""
+        WITH scraped AS ({snapshot_at(as_of)})
+        SELECT {POSITION} AS position, 'sample' AS kind, series, {SAMPLE_LINE} AS line FROM scraped
+        UNION ALL
+        SELECT {POSITION}, 'type', '', '# TYPE mlist_' || metric || ' gauge'
+        FROM (SELECT unnest({list(FAMILIES)}) AS metric)
+        WHERE {POSITION} <= 20 OR metric IN (SELECT metric FROM scraped)
+    """
+
+
 SNAPSHOT = snapshot_at("2024-01-16 00:00:00")
 
-SCRAPE_EXPORT_TEXT = f"""
-WITH scraped AS ({SNAPSHOT})
-SELECT {POSITION} AS position, 'sample' AS kind, series, {SAMPLE_LINE} AS line FROM scraped
-UNION ALL
-SELECT {POSITION}, 'type', '', '# TYPE mlist_' || metric || ' gauge'
-FROM (SELECT unnest({list(FAMILIES)}) AS metric)
-WHERE {POSITION} <= 20 OR metric IN (SELECT metric FROM scraped)
-"""
+SCRAPE_EXPORT_TEXT = page_at("2024-01-16 00:00:00")
