@@ -89,10 +89,12 @@ class Automaton:
         rows = steps.T.ravel()
 
         row_at, class_at, follow = memoryview(rows), memoryview(classes), memoryview(table)
-        for position in range(_LANE_BYTES, len(data), _LANE_BYTES):
-            while position < len(data) and row_at[position] != (row := follow[row_at[position - 1] + class_at[position]]):
+        for lane_start in range(_LANE_BYTES, len(data), _LANE_BYTES):
+            for position in range(lane_start, len(data)):
+                row = follow[row_at[position - 1] + class_at[position]]
+                if row == row_at[position]:
+                    break
                 row_at[position] = row
-                position += 1
         return rows[: len(data)] // width
 
     def longest_match(self, data: bytes, start: int) -> int:

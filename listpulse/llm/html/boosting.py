@@ -83,15 +83,18 @@ def _leaf_numbers(features: np.ndarray, asked: np.ndarray, thresholds: np.ndarra
     return leaf
 
 
+def _left_of_splits(cells: np.ndarray, values: np.ndarray, leaves: int) -> np.ndarray:
+    """Return by feature, leaf and bin the sum of ``values`` up to that bin."""
+    histograms = np.array([np.bincount(row, values, leaves * _BINS) for row in cells])
+    return histograms.reshape(len(cells), leaves, _BINS).cumsum(axis=2)
+
+
 def _grow(binned: np.ndarray, gradients: np.ndarray, curvatures: np.ndarray, boosting: Boosting) -> np.ndarray:
     """Choose level by level the feature and bin whose split of all leaves gains most."""
     leaf, questions = np.zeros(binned.shape[1], np.int64), []
     for level in range(boosting.depth):
         cells = binned + leaf * _BINS
-        pull, weight = (
-            np.array([np.bincount(row, values, _BINS << level) for row in cells]).reshape(len(cells), -1, _BINS).cumsum(2)
-            for values in (gradients, curvatures)
-        )
+        pull, weight = (_left_of_splits(cells, values, 1 << level) for values in (gradients, curvatures))
         gains = pull**2 / (weight + boosting.ridge)
         gains += (pull[..., -1:] - pull) ** 2 / (weight[..., -1:] - weight + boosting.ridge)
         feature, split = divmod(int(gains.sum(axis=1)[:, :-1].argmax()), _BINS - 1)

@@ -40,7 +40,7 @@ class Extractor:
         as a browser would. A null or empty page, or one without main text, gives the empty text. No
         other column or row matters, so repeated pages get the same text.
         """
-        return chunked_udf(lambda pages: pa.array(self.extract(pages.to_pylist()), pa.string()), "string")(text_of(html))
+        return chunked_udf(lambda pages: pa.array(self.extract(pages.to_pylist())), "string")(text_of(html))
 
     def extract(self, pages: Sequence[str]) -> list[str]:
         """Return the main text of each page."""

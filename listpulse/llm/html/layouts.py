@@ -56,7 +56,8 @@ class Layout:
             parts.append(self._paragraph() if self._chance(0.75) else self._special_block())
         if self._chance(0.2):
             tag, step = self._rng.choice(["section", "div"]), self._rng.randint(1, 4)
-            parts = [f"<{tag} {MAIN_MARK}>{''.join(parts[at : at + step])}</{tag}>" for at in range(0, len(parts), step)]
+            sections = ["".join(parts[start : start + step]) for start in range(0, len(parts), step)]
+            parts = [f"<{tag} {MAIN_MARK}>{section}</{tag}>" for section in sections]
         body = "".join(parts)
         if self._chance(0.35):
             body = self._box("content", "section", body, MAIN_MARK)
@@ -78,11 +79,13 @@ class Layout:
         return f"{text}<br><br>" if tag == "br" else f"<{tag} {MAIN_MARK}>{text}</{tag}>"
 
     def _special_block(self) -> str:
-        kind, count = self._rng.choice(["h2", "h3", "ul", "ul", "quote", "pre", "table", "figure"]), self._rng.randint(2, 4)
+        kind = self._rng.choice(["h2", "h3", "ul", "ul", "quote", "pre", "table", "figure"])
+        count = self._rng.randint(2, 4)
         if kind == "ul":
             return f"<ul>{''.join(self._main('li', 1, 20) for _ in range(count))}</ul>"
         if kind == "table":
-            return f"<table>{''.join('<tr>' + self._main('td', 1, 6) + self._main('td', 1, 6) for _ in range(count))}</table>"
+            rows = ["<tr>" + self._main("td", 1, 6) + self._main("td", 1, 6) for _ in range(count)]
+            return f"<table>{''.join(rows)}</table>"
         if kind == "quote":
             return f"<blockquote>{self._main('p', 5, 50)}</blockquote>"
         if kind == "figure":

@@ -157,9 +157,8 @@ class _Stretch:
     def after(self, position: int) -> _Stretch:
         docs, cuts = self.doc_ends > position, self.cuts > position
         tokens = self.tokens[position - self.start :].copy()
-        return _Stretch(
-            tokens, self.doc_ids[docs], self.doc_starts[docs], self.doc_ends[docs], self.cuts[cuts], self.penalties[cuts]
-        )
+        documents = self.doc_ids[docs], self.doc_starts[docs], self.doc_ends[docs]
+        return _Stretch(tokens, *documents, self.cuts[cuts], self.penalties[cuts])
 
     def plan(self, window: int) -> np.ndarray:
         return np.array(best_cuts([self.start, *self.cuts.tolist()], [0, *self.penalties.tolist()], window))

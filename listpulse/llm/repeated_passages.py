@@ -107,7 +107,8 @@ def _sample(passages: Passages, batches: Iterator[pa.RecordBatch]) -> Iterator[p
     for chunk in chunks(batches, "text"):
         words = Words(chunk["text"])
         kept = Minimisers.of(words, passages.min_words, passages.seed_words)
-        yield pa.record_batch({"doc_id": chunk["doc_id"].take(words.text_numbers()[kept.positions]), "seed": kept.seeds})
+        rows = words.text_numbers()[kept.positions]
+        yield pa.record_batch({"doc_id": chunk["doc_id"].take(rows), "seed": kept.seeds})
 
 
 def _cut(passages: Passages, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -16,6 +16,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,14 @@ _FILE = "width int, part long, parts long, ids binary, cells binary, lows binary
 _SCAN_PAIRS = 1 << 20
 
 
+class Neighbours(NamedTuple):
+    """The best vectors for one query, the best first, and how many exact vectors were ``read`` to find them."""
+
+    ids: np.ndarray
+    scores: np.ndarray
+    read: int
+
+
 @dataclass(frozen=True)
 class ApproximationFile:
     """Some vectors, and for each component the cell that holds it.
@@ -59,8 +68,8 @@ class ApproximationFile:
             np.maximum.at(highs[:, dimension], cells[:, dimension], column)
         return cls(ids[order], cells, marks, highs, vectors[order])
 
-    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
-        """Yield per query the ids and scores of its best k vectors of other ids, and how many were read."""
+    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[Neighbours]:
+        """Yield for each query the best k vectors of other ids."""
         lows, highs = (np.take_along_axis(edges, self.cells, axis=0) for edges in (self.lows, self.highs))
         centres = lows / 2 + highs / 2
         # The margin covers rounding, so the bounds always hold.
@@ -73,7 +82,8 @@ class ApproximationFile:
 
     def _refine(
         self, query: np.ndarray, rows: np.ndarray, at_least: np.ndarray, at_most: np.ndarray, k: int
-    ) -> tuple[np.ndarray, np.ndarray, int]:
+    ) -> Neighbours:
+        """Read the most promising ``rows`` in growing portions, until the bounds rule out all the others."""
         assured = np.partition(at_least, -k)[-k] if len(rows) > k else -np.inf
         hopeful = np.flatnonzero(at_most >= assured)
         hopeful = hopeful[np.argsort(-at_most[hopeful], kind="stable")]
@@ -84,7 +94,7 @@ class ApproximationFile:
             scores = np.concatenate([scores, (self.vectors[fetched] * query).sum(axis=1)])
             top = np.lexsort((best, -scores))[:k]
             best, scores, read = best[top], scores[top], read + len(fetched)
-        return self.ids[best], scores, read
+        return Neighbours(self.ids[best], scores, read)
 
 
 @dataclass(frozen=True)
@@ -193,6 +203,5 @@ def _stored_file(row: pa.RecordBatch, value_type: np.dtype) -> ApproximationFile
     def table(name: str, dtype: np.dtype) -> np.ndarray:
         return np.frombuffer(row[name][0].as_py(), dtype).reshape(-1 if width else len(ids), width)
 
-    return ApproximationFile(
-        ids, table("cells", np.uint8), table("lows", np.float64), table("highs", np.float64), table("vectors", value_type)
-    )
+    lows, highs = table("lows", np.float64), table("highs", np.float64)
+    return ApproximationFile(ids, table("cells", np.uint8), lows, highs, table("vectors", value_type))
