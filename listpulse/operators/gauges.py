@@ -32,15 +32,15 @@ def count_rows(database: Database, count: RowCount, as_of: Column) -> DataFrame:
 
 
 def count_families(database: Database, families: Sequence[Family], as_of: Column) -> DataFrame:
-    """Evaluate many counted families as samples, scanning each source table once.
+    """Evaluate many counted families as samples, scanning each stored table once.
 
     A table is grouped by the raw columns behind all its labels. Decoding and escaping then run
     once per group, and a last aggregation merges the groups that ended up in the same series.
     """
     by_table: dict[str, list[Family]] = {}
     for family in families:
-        by_table.setdefault(family.count.table, []).append(family)
-    groups = union_all(_count_table(database, table, group, as_of) for table, group in by_table.items())
+        by_table.setdefault(database.pools.get(family.count.table, family.count.table), []).append(family)
+    groups = union_all(_count_table(database, group, as_of) for group in by_table.values())
     counts = groups.select(*database.keys, F.inline("samples")).where("value > 0")
 
     if unlabelled := [family.name for family in families if not family.count.labels]:
@@ -75,10 +75,12 @@ def list_timestamps(database: Database) -> DataFrame:
     )
 
 
-def _count_table(database: Database, table: str, families: Sequence[Family], as_of: Column) -> DataFrame:
-    columns = dict.fromkeys(column for family in families for column in family.count.columns)
+def _count_table(database: Database, families: Sequence[Family], as_of: Column) -> DataFrame:
+    reads: dict[str, list[str]] = {}
+    for family in families:
+        reads.setdefault(family.count.table, []).extend(family.count.columns)
     grouping = dict.fromkeys(label.column for family in families for label in family.count.labels)
-    rows = database.table(table, columns).withColumn("as_of", as_of)
+    rows = database.together(reads).withColumn("as_of", as_of)
     return rows.groupBy(*database.keys, *grouping).agg(_samples_of_group(tuple(families)))
 
 
@@ -89,7 +91,7 @@ def _samples_of_group(families: tuple[Family, ...]) -> Column:
         F.struct(
             F.lit(family.name).alias("metric"),
             series_text(_label_texts(family.count)).alias("series"),
-            F.count_if(F.expr(family.count.where)).alias("value"),
+            F.count_if((F.col("source_table") == family.count.table) & F.expr(family.count.where)).alias("value"),
         )
         for family in families
     ]

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Callable, Collection, Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DecimalType, LongType, StructField, TimestampType
@@ -35,27 +35,36 @@ class Database:
         open_table: returns the raw DataFrame of a source table, given its name.
         copies: for tables that hold several copies of the database side by side, one row per
             copy. Its columns, the ``keys``, are in every table and tell the copies apart.
+        pools: for source tables that are stored together, the name under which ``open_table`` gives
+            them all. There, column ``source_table`` tells them apart.
     """
 
     def __init__(
-        self, spark: SparkSession, open_table: Callable[[str], DataFrame], copies: DataFrame | None = None
+        self,
+        spark: SparkSession,
+        open_table: Callable[[str], DataFrame],
+        copies: DataFrame | None = None,
+        pools: Mapping[str, str] | None = None,
     ):
         self.spark = spark
         self.copies = spark.range(1, numPartitions=1).select() if copies is None else copies
         self.keys: list[str] = self.copies.columns
+        self.pools = pools or {}
         self._open_table = open_table
         self._opened: dict[str, DataFrame | Exception] = {}
 
     def open(self, names: Iterable[str]) -> None:
         """Open several tables side by side. A failure shows when that table is asked for."""
-        in_parallel(self.spark, self._open, set(names), threads=len(SOURCE_TABLES))
+        stored = {self.pools.get(name, name) for name in names}
+        in_parallel(self.spark, self._open, stored, threads=len(SOURCE_TABLES))
 
     def require(self, name: str, columns: Collection[str]) -> DataFrame:
         """Return a table as it is stored, or raise :class:`SourceError` naming what is missing or mistyped."""
-        table = self._open(name)
+        table = self._open(self.pools.get(name, name))
         if isinstance(table, Exception):
             raise SourceError(f"Source table {name!r} cannot be opened: {table}") from table
-        missing = [column for column in columns if column not in table.columns]
+        needed = [*columns, "source_table"] if name in self.pools else columns
+        missing = [column for column in needed if column not in table.columns]
         if missing:
             raise SourceError(f"Source table {name!r} lacks column {', '.join(missing)}")
         for column in columns:
@@ -66,10 +75,17 @@ class Database:
 
     def table(self, name: str, columns: Iterable[str] | None = None) -> DataFrame:
         """Return the keys and the given columns of a table (default: all) in their declared types."""
-        types = SOURCE_TABLES[name]
-        columns = list(types if columns is None else columns)
-        table = self.require(name, columns)
-        return table.selectExpr(*self.keys, *[_cast(table.schema[column], types[column]) for column in columns])
+        return self.together({name: list(SOURCE_TABLES[name] if columns is None else columns)}).drop("source_table")
+
+    def together(self, reads: Mapping[str, Collection[str]]) -> DataFrame:
+        """Like :meth:`table`, for the given columns of one table or of several in one pool, with ``source_table``."""
+        types = {column: SOURCE_TABLES[name][column] for name, columns in reads.items() for column in columns}
+        for name, columns in reads.items():
+            table = self.require(name, columns)
+        casts = [_cast(table.schema[column], data_type) for column, data_type in types.items()]
+        if name not in self.pools:
+            return table.selectExpr(*self.keys, *casts, f"'{name}' AS source_table")
+        return table.where(table["source_table"].isin(*reads)).selectExpr(*self.keys, *casts, "source_table")
 
     def tables(self) -> dict[str, DataFrame]:
         """Return every source table, or raise :class:`SourceError` naming all that is missing."""

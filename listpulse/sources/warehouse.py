@@ -44,7 +44,7 @@ class Warehouse:
 
     def database(self) -> Database:
         """Return the copy of the server's database, ready for a scrape."""
-        return Database(self.spark, self.source_table)
+        return Database(self.spark, self.source_table, pools=_POOLED)
 
     def received_samples(self) -> DataFrame:
         """Return the samples that the monitor has received from all sites."""

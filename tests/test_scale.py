@@ -54,7 +54,8 @@ def test_filters_and_columns_reach_the_scan(spark, small_dir, plan_of):
 
 def test_snapshot_shares_scans_and_stays_in_the_jvm(spark, small_dir, plan_of):
     plan = plan_of(snapshot(Warehouse(spark, small_dir).database(), instant(AS_OF), FilterSet.parse(None)))
-    assert [plan.count(f"/{table}.parquet") for table in ("membership", "address", "pended")] == [1, 1, 1]
+    tables = ("membership", "address", "pended", "list_rule", "counted_row")
+    assert [plan.count(f"/{table}.parquet") for table in tables] == [1, 1, 1, 1, 1]
     assert not re.search("Python|Cartesian|NestedLoop", plan)
 
 
