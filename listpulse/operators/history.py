@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from listpulse.functions.times import floor_time
 from listpulse.operators.families import DURATION, UP
-from listpulse.operators.skew import spread_join
+from listpulse.operators.skew import shuffle_tasks, spread_join
 from listpulse.workspace import materialize
 
 SCRAPE = ["site", "snapshot_ts"]
@@ -108,10 +108,24 @@ def good_samples(received: DataFrame, wanted: Column | None = None, scrapes: Dat
 
 
 def downsample(received: DataFrame, bucket: timedelta = timedelta(minutes=15)) -> DataFrame:
-    """Summarise each series per clock ``bucket``. Missing samples are not filled in."""
+    """Summarise each series per clock ``bucket``. Missing samples are not filled in.
+
+    The samples are shuffled once, by site, bucket and a share of the series. Each share is given the times
+    of its bucket's good scrapes, and is settled and summarised where it lies.
+    """
+    shares, start = min(shuffle_tasks(received), 64), floor_time(F.col("snapshot_ts"), bucket)
+    part = ["site", "bucket_start", "share"]
+    good = (
+        good_scrapes(received)
+        .groupBy("site", start.alias("bucket_start"))
+        .agg(F.collect_list("snapshot_ts").alias("good_times"))
+        .withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))))
+    )
+    dealt = received.withColumns({"bucket_start": start, "share": F.pmod(F.hash("metric", "series"), F.lit(shares))})
+    rows = dealt.repartition(*part).join(good, part).where(F.array_contains("good_times", F.col("snapshot_ts")))
     return (
-        good_samples(received)
-        .groupBy(*SERIES, floor_time(F.col("snapshot_ts"), bucket).alias("bucket_start"))
+        settle(rows, [*SAMPLE, "bucket_start", "share"], winning_row()["value"].alias("value"))
+        .groupBy(*SERIES, "bucket_start", "share")
         .agg(
             F.count("*").alias("points"),
             F.min("value").alias("min_value"),
@@ -119,6 +133,7 @@ def downsample(received: DataFrame, bucket: timedelta = timedelta(minutes=15)) -
             F.avg("value").alias("mean_value"),
             F.max_by("value", "snapshot_ts").alias("last_value"),
         )
+        .drop("share")
     )
 
 
