@@ -8,23 +8,30 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 
-# The increment and the two multipliers of the SplitMix64 generator.
+# The increment and the shifts and multipliers of the SplitMix64 generator.
 _GAMMA = 0x9E3779B97F4A7C15
-_FIRST, _SECOND = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
+_STEPS = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB))
 
 
 def mix(values: np.ndarray, key: int = 0) -> np.ndarray:
     """Return unsigned 64-bit hashes of integers. Each ``key`` gives another one-to-one hash function."""
     mixed = values.astype(np.uint64)
     mixed += np.uint64((key + 1) * _GAMMA % 2**64)
-    mixed ^= mixed >> np.uint64(30)
-    mixed *= _FIRST
-    mixed ^= mixed >> np.uint64(27)
-    mixed *= _SECOND
+    for shift, multiplier in _STEPS:
+        mixed ^= mixed >> np.uint64(shift)
+        mixed *= np.uint64(multiplier)
     mixed ^= mixed >> np.uint64(31)
     return mixed
 
 
+def mix_one(value: int, key: int = 0) -> int:
+    """Like :func:`mix`, without the cost of an array for a single value."""
+    mixed = (value + (key + 1) * _GAMMA) % 2**64
+    for shift, multiplier in _STEPS:
+        mixed = (mixed ^ mixed >> shift) * multiplier % 2**64
+    return mixed ^ mixed >> 31
+
+
 def below(hashes: np.ndarray, limit: int) -> np.ndarray:
     """Turn 64-bit hashes into evenly spread integers from 0 to ``limit - 1``, using their upper half."""
     return ((hashes >> np.uint64(32)) * np.uint64(limit) >> np.uint64(32)).view(np.int64)

@@ -20,11 +20,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from listpulse.llm.arrays import below, bounds_of, mix, ranges, sums
+from listpulse.llm.arrays import bounds_of, mix, mix_one, ranges, sums
 from listpulse.llm.batches import chunks, lists, text_of
 from listpulse.llm.piece_vocabulary import PieceVocabulary
 
-_RATE_STEPS = 1 << 30
 _NO_CANDIDATE = np.iinfo(np.int64).max
 
 
@@ -49,7 +48,11 @@ class Dropout:
 
     def skips(self, places: np.ndarray, pieces: np.ndarray) -> np.ndarray:
         """Return whether the merges into ``pieces`` are skipped, given keys of the places where they would join."""
-        return below(mix(places ^ pieces.astype(np.int64) << 40, self.seed), _RATE_STEPS) < self.rate * _RATE_STEPS
+        return mix(places ^ pieces.astype(np.int64) << 40, self.seed) >> 32 < int(self.rate * 2**32)
+
+    def skips_one(self, place: int, piece: int) -> bool:
+        """Like :meth:`skips`, for one merge."""
+        return mix_one(place ^ piece << 40, self.seed) >> 32 < int(self.rate * 2**32)
 
 
 def encode(docs: DataFrame, model_path: str, dropout: Dropout = Dropout()) -> DataFrame:
@@ -119,7 +122,7 @@ def _merge_by_heap(vocabulary: PieceVocabulary, dropout: Dropout, symbols: list[
     while agenda:
         _, left, right, end, piece = heapq.heappop(agenda)
         outdated = symbols[left] < 0 or following[left] != right or following[right] != end
-        if not outdated and not dropout.skips(np.array([place + right]), np.array([piece]))[0]:
+        if not outdated and not dropout.skips_one(place + right, piece):
             symbols[left], symbols[right], following[left], preceding[end] = piece, -1, end, left
             propose(preceding[left], left)
             propose(left, end)
