@@ -32,11 +32,21 @@ def kept_rows(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     return kept.withColumn("copy", copy).where(F.col("copy") == 1).select("row.*")
 
 
+def hash_sample(rows: DataFrame, column: str, max_rows: int) -> DataFrame:
+    """Return one row each for at most ``max_rows`` values of ``column``, those with the least hashes.
+
+    So the sample doesn't depend on the layout of the data. All but about twice as many rows as it needs are
+    dropped where they are read, as otherwise every task would send its own ``max_rows`` to one.
+    """
+    draw = F.pmod(F.xxhash64(column), F.lit(2**52)) / 2**52
+    likely = rows.where(draw < 2 * max_rows / max(rows.count(), 1))
+    return likely.dropDuplicates([column]).orderBy(draw, column).limit(max_rows)
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:
     """Return ``doc_id``, ``text``, ``text_key`` and ``label`` for at most ``max_rows`` labelled ids.
 
-    The ids are chosen by hash, so the sample doesn't depend on the layout of the data. Labels other
-    than 0 and 1 are ignored, and so is an id that has both.
+    Labels other than 0 and 1 are ignored, and so is an id that has both.
     """
     value = F.col(label).cast("int")
     agreed = (
@@ -47,5 +57,4 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
         .where(F.col("label") == F.col("highest"))
         .drop("highest")
     )
-    chosen = agreed.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
-    return identified(docs).join(F.broadcast(chosen), "doc_id")
+    return identified(docs).join(F.broadcast(hash_sample(agreed, "doc_id", max_rows)), "doc_id")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from listpulse.llm.arrays import run_bounds
 from listpulse.llm.batches import chunked_udf, chunks, pack, text_of, unpack
+from listpulse.llm.corpus import hash_sample
 from listpulse.llm.html.boosting import BoostedTrees, Boosting
 from listpulse.llm.html.dom import Forest
 from listpulse.llm.html.features import node_features
@@ -71,13 +72,13 @@ def selected_text(forest: Forest, selected: np.ndarray) -> list[str]:
     return [" ".join("".join(parts[start:stop]).split()) for start, stop in pages]
 
 
-def fit_extractor(marked_pages: DataFrame, max_pages: int = 1_500, boosting: Boosting = Boosting()) -> Extractor:
+def fit_extractor(marked_pages: DataFrame, max_pages: int = 2_000, boosting: Boosting = Boosting()) -> Extractor:
     """Fit the trees on at most ``max_pages`` pages whose ``html`` marks the main text with ``data-main-text``.
 
     Raises:
         ValueError: if there is no page to learn from.
     """
-    chosen = _hash_sample(marked_pages, max_pages).repartition(-(-max_pages // _PAGES_PER_TASK))
+    chosen = _some_pages(marked_pages, max_pages).repartition(-(-max_pages // _PAGES_PER_TASK))
     examples = chosen.mapInArrow(_examples, "key long, features binary, labels binary").toArrow().sort_by("key")
     if not len(examples):
         raise ValueError("There are no pages to learn from")
@@ -85,10 +86,10 @@ def fit_extractor(marked_pages: DataFrame, max_pages: int = 1_500, boosting: Boo
     return Extractor(BoostedTrees.fit(features.view(np.float32).reshape(len(labels), -1).T.copy(), labels, boosting))
 
 
-def typeset_pages(pages: DataFrame, count: int = 1_500, source_pages: int = 100) -> DataFrame:
+def typeset_pages(pages: DataFrame, count: int = 2_000, source_pages: int = 100) -> DataFrame:
     """Return ``count`` marked pages for :func:`fit_extractor`: the words of a few ``pages`` in random layouts."""
     visible = chunked_udf(_visible_words, "array<string>")
-    sources = [row[0] for row in _hash_sample(pages, source_pages).select(visible("html")).collect() if row[0]] or [[]]
+    sources = [row[0] for row in _some_pages(pages, source_pages).select(visible("html")).collect() if row[0]] or [[]]
 
     @F.arrow_udf("string")
     def typeset(seeds: pa.Array) -> pa.Array:
@@ -98,8 +99,9 @@ def typeset_pages(pages: DataFrame, count: int = 1_500, source_pages: int = 100)
     return seeds.select(typeset("id").alias("html"))
 
 
-def _hash_sample(pages: DataFrame, count: int) -> DataFrame:
-    return pages.select(text_of("html").alias("html")).withColumn("key", F.xxhash64("html")).orderBy("key").limit(count)
+def _some_pages(pages: DataFrame, count: int) -> DataFrame:
+    chosen = hash_sample(pages.select(text_of("html").alias("html")), "html", count)
+    return chosen.withColumn("key", F.xxhash64("html"))
 
 
 def _visible_words(pages: pa.Array) -> pa.Array:

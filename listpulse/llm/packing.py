@@ -29,6 +29,7 @@ from listpulse.llm.batches import chunks, pack
 from listpulse.llm.corpus import IDENTITY, identified
 from listpulse.llm.word_tokens import WordTokenizer
 from listpulse.llm.words import Words
+from listpulse.workspace import cleaning_up, materialize_measured
 
 _PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, token_ids binary"
 _SENTENCE_END = r"""[.!?…。！？]["'”’»)\]]*$"""
@@ -120,13 +121,15 @@ def best_cuts(positions: Sequence[int], penalties: Sequence[int], window: int) -
     return [positions[index] for index in reversed(chosen)]
 
 
+@cleaning_up()
 def _shard_starts(corpus: DataFrame, packing: Packing) -> np.ndarray:
     """Return the ids at which shards begin: every so many of a sample that is weighted by size."""
-    chance = F.pmod(F.xxhash64(*IDENTITY), F.lit(2**52)) / 2**52
-    drawn = corpus.select("doc_id", (chance / (F.octet_length("text") + 16)).alias("draw"))
-    marks = drawn.where(F.col("draw") < _MARKS_PER_SHARD / packing.shard_bytes)
-    bounded = marks.orderBy("draw", "doc_id").limit(_MARKS_PER_SHARD * packing.max_shards)
-    ids = np.unique(bounded.toArrow()["doc_id"].to_numpy())
+    chance = (F.octet_length("text") + 16) * (_MARKS_PER_SHARD / packing.shard_bytes)
+    draw = F.pmod(F.xxhash64(*IDENTITY), F.lit(2**52)) / 2**52 / chance
+    drawn = corpus.select("doc_id", draw.alias("draw")).where(F.col("draw") < 1).distinct()
+    marks, measured = materialize_measured(drawn, "shard-marks", marks=F.count("*"))
+    affordable = _MARKS_PER_SHARD * packing.max_shards / max(measured["marks"], 1)
+    ids = np.unique(marks.where(F.col("draw") < affordable).select("doc_id").toArrow()["doc_id"].to_numpy())
     shards = max(math.ceil(len(ids) / _MARKS_PER_SHARD), 1)
     return ids[np.arange(1, shards) * len(ids) // shards]
 
