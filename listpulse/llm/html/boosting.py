@@ -18,9 +18,9 @@ _BINS = 16
 class Boosting:
     """How many trees of what depth, the learning rate, the ridge on leaves, and each tree's share of the data."""
 
-    trees: int = 80
+    trees: int = 110
     depth: int = 6
-    learning_rate: float = 0.3
+    learning_rate: float = 0.25
     ridge: float = 3.0
     rows_per_tree: int = 8_000
     seed: int = 0

@@ -43,12 +43,12 @@ KINDS = {
 # What the words in an element's class, id, role and label say about it.
 HINTS = {
     "content": "article blog body content entry main post prose story text",
-    "menu": "breadcrumb breadcrumbs menu nav navbar navigation pager pagination tabs toc toolbar",
+    "menu": "breadcrumb crumbs mainmenu mainnav menu menubar nav navbar navigation pager pagination toolbar topnav",
     "top": "banner head header hdr masthead top topbar",
     "bottom": "bottom colophon contentinfo copyright foot footer ftr legal",
     "side": "aside complementary more popular rail recommended related side sidebar teaser trending widget",
-    "advert": "ad ads adv advert advertisement adverts advertising promo sponsor sponsored",
-    "notice": "alert consent cookie cookies dialog disclaimer gdpr modal notice overlay paywall popup",
+    "advert": "ad adbox ads adsbygoogle adslot adunit adv advert promo promoted promotion sponsor",
+    "notice": "alert consent cookie dialog disclaimer gdpr modal notice overlay paywall popup",
     "comments": "comment comments discussion disqus feedback replies reply respond responses",
     "action": "login newsletter search share sharing signup social subscribe tags",
 }
@@ -78,8 +78,11 @@ _MARKUP = re.compile(
     re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+# Long hints also count within a run-together name, such as "cookiebar".
+_LONG_HINT = re.compile("(?!commentary)(?:{})".format("|".join(word for word in _HINT_BITS if len(word) > 5)))
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_GENERATED_NAME = re.compile(r"\b(?=[a-zA-Z]*\d+[a-zA-Z])[a-zA-Z\d]+")
+# Generated names, and those that say what an element has rather than what it is, such as "has-comments".
+_EMPTY_NAME = re.compile(r"\b(?=[a-zA-Z]*\d+[a-zA-Z])[a-zA-Z\d]+|\b(?:has|no|with|without|tag|category)[-_]\S+")
 _LONG_REFERENCE = re.compile(r"&#(\d{9,})")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -191,6 +194,8 @@ class _Builder:
             self.nodes[self._path[-1]][self._CONTROLS] += 1
         if tag in ("br", "hr"):
             self._text(" ")
+        if tag == "body" and MAIN_MARK in attributes:
+            self.nodes[self._path[0]][self._MARKED] = True
         if tag in _VOID or tag in _RAW or tag in ("html", "head", "body") or (not kind and attributes.endswith("/")):
             return
         if attributes not in self._described:
@@ -258,5 +263,6 @@ def _describe(attributes: str) -> tuple[int, bool, bool]:
     """Return an element's hints, whether it is hidden, and whether it is marked as main text."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     names = " ".join([values[name] for name in ("class", "id", "role", "aria-label", "itemprop") if name in values])
-    hints = sum({_HINT_BITS.get(word.lower(), 0) for word in _NAME_WORD.findall(_GENERATED_NAME.sub("", names))})
+    words = " ".join(_NAME_WORD.findall(_EMPTY_NAME.sub("", names))).lower()
+    hints = sum({_HINT_BITS.get(word, 0) for word in (*words.split(), *_LONG_HINT.findall(words))})
     return hints, "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", ""))), MAIN_MARK in values

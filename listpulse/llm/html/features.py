@@ -42,7 +42,8 @@ def node_features(forest: Forest) -> np.ndarray:
     tagged = [forest.is_kind(kind) for kind in _FRAME_KINDS]
     suspect = np.logical_or.reduce([*tagged, *hinted[1:]])
     landmark = forest.is_kind("article") | forest.is_kind("main")
-    title = _best_title(forest, suspect, landmark | hinted[0], link_share)[page]
+    heading_box = forest.is_kind("header") | hinted[list(HINTS).index("top")]
+    title = _best_title(forest, suspect & ~heading_box, heading_box, landmark | hinted[0], link_share)[page]
     holds_title = (numbers <= title) & (title < forest.stops) & (title > root)
     frames = forest.path_counts(suspect & ~holds_title)
     free_length = forest.subtree_sums(np.maximum(own_length - forest.linked, 0) * (frames == 0))
@@ -98,10 +99,17 @@ def node_features(forest: Forest) -> np.ndarray:
     return np.array([*subtree, *markup, *place, *siblings], np.float32)
 
 
-def _best_title(forest: Forest, suspect: np.ndarray, promising: np.ndarray, link_share: np.ndarray) -> np.ndarray:
-    """Return for each page the top heading that is likeliest the article's, or else its root."""
-    merit = 4.0 + (forest.path_counts(promising) > 0) - (forest.path_counts(suspect) > 0) - link_share
-    return _page_best(forest, merit * forest.is_kind("title"))
+def _best_title(
+    forest: Forest, suspect: np.ndarray, heading_box: np.ndarray, promising: np.ndarray, link_share: np.ndarray
+) -> np.ndarray:
+    """Return for each page the heading that is likeliest the article's, or else its root.
+
+    That is a top heading, or a lesser one that has a header to itself.
+    """
+    doubted, boxed, favoured = (forest.path_counts(flags) > 0 for flags in (suspect, heading_box, promising))
+    lesser = forest.is_kind("heading") & heading_box[forest.parents] & ~doubted
+    merit = 4.0 + favoured - doubted - 0.5 * boxed - link_share - 0.4 * lesser
+    return _page_best(forest, merit * (forest.is_kind("title") | lesser))
 
 
 def _page_best(forest: Forest, merit: np.ndarray) -> np.ndarray:

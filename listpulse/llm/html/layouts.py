@@ -29,9 +29,11 @@ class Layout:
 
     def page(self) -> str:
         """Return a page whose main text is marked with :data:`MAIN_MARK`."""
+        if self._chance(0.12):
+            return self._article() if self._chance(0.4) else self._fragment()
         above = self._some((self._menu, 0.15), (self._advert, 0.2))
         below = self._some((self._links, 0.3), (self._comments, 0.45), (self._form, 0.15), (self._advert, 0.15))
-        columns = [above + self._article() + below]
+        columns = [above + self._some((self._article, 0.95)) + below]
         if self._chance(0.5):
             columns = [self._box("content", "main", columns[0])]
         for _ in range(self._rng.choice([0, 0, 1, 1, 2])):
@@ -40,10 +42,13 @@ class Layout:
             columns = ["<table><tr>", *(f"<td>{column}</td>" for column in columns), "</tr></table>"]
         top = self._some((self._notice, 0.25), (self._masthead, 0.55), (self._menu, 0.6), (self._advert, 0.3))
         bottom = self._some((self._footer, 0.85), (self._notice, 0.15), (self._form, 0.1))
-        if self._chance(0.05):
-            return self._article()
         return self._wrapped(top + self._wrapped("".join(columns)) + bottom)
 
+    def _fragment(self) -> str:
+        """Return a few paragraphs with nothing around them."""
+        tag = self._rng.choice(["body", "body", "div", "article"])
+        return f"<{tag} {MAIN_MARK}>" + "".join(self._paragraph() for _ in range(self._rng.choice([1, 1, 2, 4])))
+
     def _article(self) -> str:
         title = self._main(self._rng.choices(["h1", "h2"], [6, 1])[0], 2, 12) if self._chance(0.88) else ""
         if title and self._chance(0.2):
@@ -52,7 +57,7 @@ class Layout:
         parts = [self._paragraph()]
         for _ in range(self._rng.choice([0, 1, 2, 3, 5, 8, 14])):
             if self._chance(clutter):
-                parts.append(self._rng.choice([self._advert, self._advert, self._links, self._form, self._notice])())
+                parts.append(self._interruption())
             parts.append(self._paragraph() if self._chance(0.75) else self._special_block())
         if self._chance(0.2):
             tag, step = self._rng.choice(["section", "div"]), self._rng.randint(1, 4)
@@ -66,12 +71,21 @@ class Layout:
             return title + self._box("content", "article", body + after, MAIN_MARK)
         if self._paragraph_tag != "br" and self._chance(0.08):
             return title + body + after
-        return self._box("content", "article", title + body + after, MAIN_MARK)
+        misnamed = title and self._chance(0.04)
+        return self._box("side" if misnamed else "content", "article", title + body + after, MAIN_MARK)
+
+    def _interruption(self) -> str:
+        """Within the article, an advert or notice always has a name: nothing else could tell it from a paragraph."""
+        if self._chance(0.6):
+            return self._rng.choice([self._advert, self._advert, self._notice])(named=1)
+        return self._rng.choice([self._links, self._form])()
 
     def _paragraph(self) -> str:
         text = self._text(1, 2 * self._paragraph_words)
         for _ in range(self._rng.choice([0, 0, 0, 1, 2])):
             text += f" {self._link(1, 4)} {self._text(3, self._paragraph_words)}"
+        if self._chance(0.03):
+            text = f"{self._text(1, 5)} {self._link(4, 15)}."
         if self._chance(0.04):
             hint, mark = self._rng.choice([("advert", ""), ("action", ""), ("content", MAIN_MARK)])
             text += f' <span class="{self._name(hint)}" {mark}>{self._text(1, 8)}</span> {self._text(1, 20)}'
@@ -114,15 +128,15 @@ class Layout:
         teasers = (f"<h3>{self._link(3, 9)}</h3>{self._line()}" for _ in range(self._rng.randint(1, 3)))
         return "".join(self._box("side", "article", teaser) for teaser in teasers)
 
-    def _advert(self) -> str:
+    def _advert(self, named: float = 0.6) -> str:
         content = self._rng.choice([self._text(1, 40), self._link(2, 15), self._line()])
-        return self._box("advert", self._rng.choice(["div", "div", "aside"]), content, named=0.9)
+        return self._box("advert", self._rng.choice(["div", "div", "aside"]), content, named=named)
 
-    def _notice(self) -> str:
+    def _notice(self, named: float = 0.6) -> str:
         actions = self._rng.choice(["", "<button>OK</button>", f" {self._link(1, 3)}"])
         if self._chance(0.2):
             return f'<p class="{self._name("notice")}">{self._text(4, 50)}{actions}</p>'
-        return self._box("notice", "div", self._rng.choice([self._text(6, 60), self._line()]) + actions, named=0.8)
+        return self._box("notice", "div", self._rng.choice([self._text(6, 60), self._line()]) + actions, named=named)
 
     def _form(self) -> str:
         fields = self._some((self._heading, 0.4), (self._line, 0.6)) + "<input><button>Send</button>"
@@ -130,11 +144,13 @@ class Layout:
 
     def _comments(self) -> str:
         tag, signed, named = self._rng.choice(["div", "div", "article", "li"]), self._chance(0.75), self._chance(0.6)
-        author = self._rng.choice([self._link, self._text])
+        author, boxed = self._rng.choice([self._link, self._text]), self._chance(0.25)
         comments = []
         for _ in range(self._rng.choice([1, 2, 3, 5, 9])):
             signature = f"<div>{author(1, 4)}</div>" if signed else ""
-            comments.append(self._box("comments" if named else None, tag, f"{signature}<p>{self._text(3, 110)}</p>"))
+            text = "".join(f"<p>{self._text(3, 110)}</p>" for _ in range(self._rng.choice([1, 1, 1, 2])))
+            text = self._box("content", "blockquote", text) if boxed else text
+            comments.append(self._box("comments" if named else None, tag, signature + text))
         heading = self._some((self._heading, 0.7))
         return self._box("comments", "section", heading + "".join(comments) + self._some((self._form, 0.3)), named=0.6)
 

@@ -31,7 +31,10 @@ PAGES = {
     f"<div class=x1>{MENU}</div><div class=x2><h1>Title</h1><p>{A}<p>{B}<p>{C}</div><div class=x3><h3>More</h3>{MENU}"
     "</div><div class=x4>&copy; Somebody</div>": f"Title {A} {B} {C}",
     f"<table><tr><td>{MENU}<td><h1>Title</h1>{A}<br><br>{B}<br><br>{C}</table>": f"Title {A} {B} {C}",
+    f"<div class=cookiebar><p>{NOISE}</div><div class='commentary has-comments'><header><h2>Title</h2></header><p>{A}"
+    f"<div class=adslot>{NOISE}</div><p>{B}</div><ol class=commentlist><li><p>{NOISE}</ol>": f"Title {A} {B}",
     f"<p>{A}</p>": A,
+    "Just some text.": "Just some text.",
     f"<nav>{MENU}</nav><footer>{NOISE}</footer>": "",
     f"<article>{f'<p>{A}</p>' * 6000}</article>": " ".join([A] * 6000),
     "": "",
