@@ -77,6 +77,12 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], lengths)
 
 
+def sorted_union(*arrays: np.ndarray) -> np.ndarray:
+    """Return the distinct values of all arrays in order, several times faster than ``np.union1d``."""
+    values = np.sort(np.concatenate(arrays))
+    return values[run_bounds(values)[:-1]]
+
+
 def run_bounds(values: np.ndarray) -> np.ndarray:
     """Return the bounds of the runs of equal values."""
     if not len(values):

@@ -21,10 +21,11 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from listpulse.llm.arrays import ranges, run_bounds
+from listpulse.llm.arrays import ranges, run_bounds, sorted_union
 from listpulse.llm.batches import chunks, pack
 from listpulse.llm.corpus import IDENTITY, identified
 from listpulse.llm.word_tokens import WordTokenizer
@@ -80,7 +81,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, packing: Packing = Pack
     Repeated rows are packed once, and different texts under one id one after the other. Rows without
     an id are left out, other columns are ignored, and no rows give no rows.
     """
-    definition = Path(tokenizer_path).read_text(encoding="utf-8")
+    # A Python worker loads a broadcast once, so the empty word cache in it lasts through all the worker's tasks.
+    model = docs.sparkSession.sparkContext.broadcast((Path(tokenizer_path).read_text(encoding="utf-8"), {}))
     corpus = identified(docs)
     starts = _shard_starts(corpus, packing)
 
@@ -92,7 +94,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, packing: Packing = Pack
         corpus.withColumn("shard", shard_of("doc_id"))
         .repartitionById(len(starts) + 1, "shard")
         .sortWithinPartitions(*IDENTITY)
-        .mapInArrow(partial(_pack_shards, definition, packing), _PIECES)
+        .mapInArrow(partial(_pack_shards, model, packing), _PIECES)
     )
 
 
@@ -167,8 +169,8 @@ class _Stretch:
         return np.array(best_cuts([self.start, *self.cuts.tolist()], [0, *self.penalties.tolist()], window))
 
 
-def _pack_shards(definition: str, packing: Packing, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    tokenizer = WordTokenizer(definition)
+def _pack_shards(model: Broadcast, packing: Packing, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    tokenizer = WordTokenizer(*model.value)
     for shard, parts in groupby(_distinct_by_shard(batches), lambda part: part["shard"][0].as_py()):
         sequence_id, waiting = shard << 32, []
         for part in parts:
@@ -186,7 +188,7 @@ def _pack_shards(definition: str, packing: Packing, batches: Iterator[pa.RecordB
 def _distinct_by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Yield sorted rows in chunks of one shard each, without those that repeat the row before."""
     before = None
-    for chunk in chunks(batches, "text", 2 << 20):
+    for chunk in chunks(batches, "text", 4 << 20):
         names = list(zip(*(chunk[column].to_pylist() for column in IDENTITY), strict=True))
         fresh = chunk.filter([name != last for last, name in pairwise([before, *names])])
         before = names[-1]
@@ -202,11 +204,11 @@ def _tokenize(docs: pa.RecordBatch, origin: int, tokenizer: WordTokenizer, packi
     sentence_ends = word_bounds[last_words + 1] + words.text_numbers()[last_words]
 
     # A document's last sentence keeps the end id with it.
-    natural = np.union1d(np.setdiff1d(sentence_ends, doc_bounds - 1), doc_bounds)
+    natural = sorted_union(sentence_ends[~np.isin(sentence_ends, doc_bounds - 1, kind="table")], doc_bounds)
     step = min(packing.split_every, packing.window)
     needed = (np.diff(natural) - 1) // step
     splits = natural[:-1].repeat(needed) + step * ranges(np.ones_like(needed), needed)
-    cuts = np.union1d(natural[1:], splits)
+    cuts = sorted_union(natural[1:], splits)
     penalties = np.full(len(cuts), packing.sentence_penalty)
     penalties[np.searchsorted(cuts, splits)] = packing.split_penalty
     penalties[np.searchsorted(cuts, doc_bounds[1:])] = 0
@@ -217,7 +219,7 @@ def _tokenize(docs: pa.RecordBatch, origin: int, tokenizer: WordTokenizer, packi
 
 
 def _pieces(stretch: _Stretch, cuts: np.ndarray, first_sequence: int) -> Iterator[pa.RecordBatch]:
-    bounds = np.union1d(cuts, stretch.doc_ends[stretch.doc_ends < cuts[-1]])
+    bounds = sorted_union(cuts, stretch.doc_ends[stretch.doc_ends < cuts[-1]])
     starts = bounds[:-1]
     docs, sequences = np.searchsorted(stretch.doc_ends, starts, "right"), np.searchsorted(cuts, starts, "right") - 1
     pieces = pa.record_batch(

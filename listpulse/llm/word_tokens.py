@@ -3,47 +3,81 @@
 from __future__ import annotations
 
 import os
-from array import array
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from listpulse.llm.batches import unpack
+from listpulse.llm.batches import pack, unpack
 from listpulse.llm.words import Words
 
-_PROBE = "It's a  Test,\nof (two) lines:\t1 22 naïve. "
+_PROBE = "It's a  Test,\nof (two) LINES:\t1, 22. Naïve?! Yes... "
+_WORDS_PER_CALL = 200
+
+# Follows every word that is sent to the tokenizer. No word can hold it, as it begins with white space.
+_DIVIDER = "\n|\n"
 
 
 class WordTokenizer:
     """A ``tokenizers`` model that drops white space, so that a text's ids are those of its words in turn.
 
+    Where the model ignores the case of A to Z, and takes closing punctuation apart from the word before,
+    ``Word``, ``word,`` and ``word.`` are also looked up as one.
+
     Args:
         definition: the content of the tokenizer's JSON file.
+        known: a cache of words and their ids, which other instances for the same model may share.
         cache_words: how many words to remember. When there are more, the cache starts afresh.
     """
 
-    def __init__(self, definition: str, cache_words: int = 600_000):
+    def __init__(self, definition: str, known: dict[str, bytes], cache_words: int = 1_000_000):
         # A task has one core, whatever the machine has.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer, self._cache_words = Tokenizer.from_str(definition), cache_words
+        self._tokenizer, self._known, self._cache_words = Tokenizer.from_str(definition), known, cache_words
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
-        whole, *apart = self._tokenize([_PROBE, *_PROBE.split()])
-        if whole != b"".join(apart):
+        self._tokenizer.add_special_tokens([_DIVIDER])
+        self._divider = self._tokenizer.token_to_id(_DIVIDER)
+
+        expected, probe = self._tokenizer.encode(_PROBE, add_special_tokens=False).ids, pa.array(_PROBE.split())
+        if unpack(self._tokenize(probe.to_pylist()))[0].view(np.uint32).tolist() != expected:
             raise ValueError("This tokenizer encodes white space, so its words cannot be tokenized one by one")
+        parts = list(chain(*zip(*(part.to_pylist() for part in _simplified(probe)), strict=True)))
+        self._simplifies = unpack(self._tokenize(parts))[0].view(np.uint32).tolist() == expected
 
     def encode(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """Return the ids of all words laid end to end, and the bounds of each word's ids."""
+        parts = _simplified(words.vocabulary) if self._simplifies else [words.vocabulary]
+        ids, bounds = unpack(pc.binary_join_element_wise(*map(self._look_up, parts), b"").take(words.codes))
+        return ids.view(np.uint32), bounds // 4
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
         if len(self._known) > self._cache_words:
             self._known.clear()
-        vocabulary = words.vocabulary.to_numpy(zero_copy_only=False).tolist()
-        unknown = [word for word in vocabulary if word not in self._known]
-        self._known.update(zip(unknown, self._tokenize(unknown), strict=True))
-        ids, bounds = unpack(pa.array([self._known[word] for word in vocabulary], pa.binary()).take(words.codes))
-        return ids.view(np.uint32), bounds // 4
+        distinct = words.dictionary_encode()
+        spellings = distinct.dictionary.to_numpy(zero_copy_only=False)
+        found = pa.array(list(map(self._known.get, spellings.tolist())), pa.binary())
+        unknown = spellings[found.is_null().to_numpy(zero_copy_only=False)].tolist()
+        fresh = self._tokenize(unknown)
+        self._known.update(zip(unknown, fresh.to_numpy(zero_copy_only=False).tolist(), strict=True))
+        return pc.replace_with_mask(found, found.is_null(), fresh).take(distinct.indices)
+
+    def _tokenize(self, words: list[str]) -> pa.Array:
+        """Return each word's ids as one binary value. Many words in a text cost far less than a text for each."""
+        starts = range(0, len(words), _WORDS_PER_CALL)
+        texts = [_DIVIDER.join(words[start : start + _WORDS_PER_CALL]) + _DIVIDER for start in starts]
+        encodings = (self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0] for text in texts)
+        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.uint32)
+        ends = np.flatnonzero(ids == self._divider)
+        return pack(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
+
 
-    def _tokenize(self, texts: list[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("I", encoding.ids).tobytes() for encoding in encodings]
+def _simplified(words: pa.Array) -> list[pa.Array]:
+    """Split each word of Latin letters and closing punctuation in two, with A to Z lowered. Leave others whole."""
+    plain, stems = pc.match_substring_regex(words, "^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,:;!?]*$"), pc.ascii_rtrim(words, ".,:;!?")
+    data, bounds = unpack(words)
+    stems = pc.if_else(plain, pc.ascii_lower(stems), words)
+    cuts = np.append(np.column_stack([bounds[:-1], bounds[:-1] + pc.binary_length(stems).to_numpy()]), bounds[-1])
+    return [stems, pack(data, cuts)[1::2].view(pa.string())]

@@ -2,12 +2,17 @@
 
 import random
 from itertools import groupby, pairwise, product
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from listpulse.llm.packing import Packing, best_cuts, pack_documents
+from listpulse.llm.queries import tokenizer_file
+from listpulse.llm.word_tokens import WordTokenizer
+from listpulse.llm.words import Words
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 
@@ -25,6 +30,23 @@ def test_cuts_are_optimal(seed):
     assert cost(best_cuts(positions, list(penalty.values()), window)) == min(map(cost, choices))
 
 
+def test_cached_words_give_the_ids_of_whole_texts(word_tokenizer):
+    rng, reference = random.Random(2), Tokenizer.from_file(word_tokenizer)
+    parts = [*" \n|.,!?'É×ßİ1\u0301\u00a0\u2003\x1c漢", "'S", "'ll", "Word", "word", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    tokenizer = WordTokenizer(Path(word_tokenizer).read_text(encoding="utf-8"), {}, cache_words=3000)
+    for _ in range(4):
+        texts = ["".join(rng.choices(parts, k=rng.randrange(7))) for _ in range(2000)]
+        words = Words(pa.array(texts))
+        ids, bounds = tokenizer.encode(words)
+        expected = [encoding.ids for encoding in reference.encode_batch(texts, add_special_tokens=False)]
+        assert [own.tolist() for own in np.split(ids, bounds[words.bounds[1:-1]])] == expected
+
+
+def test_tokenizer_that_encodes_white_space_is_refused():
+    with pytest.raises(ValueError, match="white space"):
+        WordTokenizer(Path(tokenizer_file("byte_bpe_50k.json")).read_text(encoding="utf-8"), {})
+
+
 def test_documents_are_cut_after_sentences_only_where_that_pays(spark, word_tokenizer):
     docs = documents(spark, [(1, "a b c"), (2, "a b. a b c."), (3, "a b")])
 
