@@ -82,7 +82,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, packing: Packing = Pack
     an id are left out, other columns are ignored, and no rows give no rows.
     """
     # A Python worker loads a broadcast once, so the empty word cache in it lasts through all the worker's tasks.
-    model = docs.sparkSession.sparkContext.broadcast((Path(tokenizer_path).read_text(encoding="utf-8"), {}))
+    model = docs.sparkSession.sparkContext.broadcast((Path(tokenizer_path).read_text(encoding="utf-8"), []))
     corpus = identified(docs)
     starts = _shard_starts(corpus, packing)
 

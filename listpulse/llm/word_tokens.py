@@ -15,6 +15,7 @@ from listpulse.llm.words import Words
 
 _PROBE = "It's a  Test,\nof (two) LINES:\t1, 22. Naïve?! Yes... "
 _WORDS_PER_CALL = 200
+_CACHE = pa.schema({"word": pa.string(), "ids": pa.binary()})
 
 # Follows every word that is sent to the tokenizer. No word can hold it, as it begins with white space.
 _DIVIDER = "\n|\n"
@@ -28,11 +29,11 @@ class WordTokenizer:
 
     Args:
         definition: the content of the tokenizer's JSON file.
-        known: a cache of words and their ids, which other instances for the same model may share.
+        known: a list in which to cache words and their ids, which other instances for the same model may share.
         cache_words: how many words to remember. When there are more, the cache starts afresh.
     """
 
-    def __init__(self, definition: str, known: dict[str, bytes], cache_words: int = 1_000_000):
+    def __init__(self, definition: str, known: list[pa.RecordBatch], cache_words: int = 1_500_000):
         # A task has one core, whatever the machine has.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer, self._known, self._cache_words = Tokenizer.from_str(definition), known, cache_words
@@ -50,19 +51,21 @@ class WordTokenizer:
     def encode(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """Return the ids of all words laid end to end, and the bounds of each word's ids."""
         parts = _simplified(words.vocabulary) if self._simplifies else [words.vocabulary]
-        ids, bounds = unpack(pc.binary_join_element_wise(*map(self._look_up, parts), b"").take(words.codes))
+        entries = self._entries(pa.concat_arrays(parts).unique())
+        found = [entries["ids"].take(pc.index_in(part, entries["word"])) for part in parts]
+        ids, bounds = unpack(pc.binary_join_element_wise(*found, b"").take(words.codes))
         return ids.view(np.uint32), bounds // 4
 
-    def _look_up(self, words: pa.Array) -> pa.Array:
-        if len(self._known) > self._cache_words:
+    def _entries(self, words: pa.Array) -> pa.RecordBatch:
+        """Return each of some distinct words with its ids, from the cache where possible."""
+        if sum(map(len, self._known)) > self._cache_words:
             self._known.clear()
-        distinct = words.dictionary_encode()
-        spellings = distinct.dictionary.to_numpy(zero_copy_only=False)
-        found = pa.array(list(map(self._known.get, spellings.tolist())), pa.binary())
-        unknown = spellings[found.is_null().to_numpy(zero_copy_only=False)].tolist()
-        fresh = self._tokenize(unknown)
-        self._known.update(zip(unknown, fresh.to_numpy(zero_copy_only=False).tolist(), strict=True))
-        return pc.replace_with_mask(found, found.is_null(), fresh).take(distinct.indices)
+        known = pa.Table.from_batches(self._known, _CACHE)
+        hits = known.filter(pc.is_in(known["word"], words))
+        unknown = words.filter(pc.invert(pc.is_in(words, hits["word"])))
+        fresh = pa.record_batch([unknown, self._tokenize(unknown.to_numpy(zero_copy_only=False).tolist())], _CACHE)
+        self._known.extend(filter(len, [fresh]))
+        return pa.concat_batches([*hits.to_batches(), fresh])
 
     def _tokenize(self, words: list[str]) -> pa.Array:
         """Return each word's ids as one binary value. Many words in a text cost far less than a text for each."""

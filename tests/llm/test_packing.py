@@ -33,7 +33,7 @@ def test_cuts_are_optimal(seed):
 def test_cached_words_give_the_ids_of_whole_texts(word_tokenizer):
     rng, reference = random.Random(2), Tokenizer.from_file(word_tokenizer)
     parts = [*" \n|.,!?'É×ßİ1\u0301\u00a0\u2003\x1c漢", "'S", "'ll", "Word", "word", "<|endoftext|>", "<|ENDOFTEXT|>"]
-    tokenizer = WordTokenizer(Path(word_tokenizer).read_text(encoding="utf-8"), {}, cache_words=3000)
+    tokenizer = WordTokenizer(Path(word_tokenizer).read_text(encoding="utf-8"), [], cache_words=3000)
     for _ in range(4):
         texts = ["".join(rng.choices(parts, k=rng.randrange(7))) for _ in range(2000)]
         words = Words(pa.array(texts))
@@ -44,7 +44,7 @@ def test_cached_words_give_the_ids_of_whole_texts(word_tokenizer):
 
 def test_tokenizer_that_encodes_white_space_is_refused():
     with pytest.raises(ValueError, match="white space"):
-        WordTokenizer(Path(tokenizer_file("byte_bpe_50k.json")).read_text(encoding="utf-8"), {})
+        WordTokenizer(Path(tokenizer_file("byte_bpe_50k.json")).read_text(encoding="utf-8"), [])
 
 
 def test_documents_are_cut_after_sentences_only_where_that_pays(spark, word_tokenizer):
