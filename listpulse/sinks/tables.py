@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from listpulse.frames import literal_frame
+from listpulse.operators.skew import shuffle_tasks
 from listpulse.storage import StoragePath
 
 Partition = datetime | date | int | str
@@ -23,6 +24,9 @@ _EMPTIED, _VERSION = "_EMPTIED-", "_VERSION-"
 # Up to this many partitions, a file per task in each is cheaper than a shuffle to sort the rows out.
 _FEW_PARTITIONS = 4
 
+# From this many partitions on, creating their files is worth all tasks, however few the rows.
+_MANY_PARTITIONS = 24
+
 _SMALL_FILE_BYTES = 1 << 20
 
 
@@ -72,8 +76,10 @@ class Table:
 
         Spark moves a partition into place only once it is complete, so none is ever half written.
         """
-        few = 0 < len(partitions) <= _FEW_PARTITIONS
-        written = self._write(rows, "overwrite", rebalance=not few, partitionOverwriteMode="dynamic")
+        few, many = 0 < len(partitions) <= _FEW_PARTITIONS, len(partitions) >= _MANY_PARTITIONS
+        if many:
+            rows = rows.repartitionByRange(shuffle_tasks(rows), self.partition_by, F.xxhash64(*self.columns))
+        written = self._write(rows, "overwrite", rebalance=not (few or many), partitionOverwriteMode="dynamic")
         self._empty_out(self._stored_names(set(partitions) - written))
 
     def merge(self, incoming: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
