@@ -54,11 +54,14 @@ def test_domain_estimates(spark, folder):
 
 
 def test_similar_lists(spark, folder):
-    similarity = {row[:2]: row[-1] for row in exact(folder, ALL_OVERLAPS)}
+    overlaps = exact(folder, ALL_OVERLAPS)
+    similarity = {row[:2]: row[-1] for row in overlaps}
+    # Lists of up to 512 subscribers are compared whole, and larger ones by samples.
+    error = {(a, b): 0 if max(size_a, size_b) <= 512 else 0.08 for a, b, _, size_a, size_b, _ in overlaps}
     found = {row[:2]: row.estimate for row in subscribers.approx_similar_lists(spark, folder).collect()}
     close = {pair for pair, value in similarity.items() if value >= 0.6}
     assert len(close & found.keys()) >= 0.99 * len(close)
-    assert all(estimate == similarity[pair] >= 0.5 for pair, estimate in found.items())
+    assert all(estimate >= 0.5 and abs(estimate - similarity[pair]) <= error[pair] for pair, estimate in found.items())
 
 
 def test_quantiles(spark, folder):
