@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listpulse.llm.abuse_grammar import ABUSIVE, SEED_WORDS, Symbol, abuse_grammar
-from listpulse.llm.arrays import bounds_of, ranges, run_bounds, sums
+from listpulse.llm.arrays import bounds_of, ranges, sorted_union, sums
 from listpulse.llm.batches import chunked_udf, chunks, lists, text_of
 from listpulse.llm.corpus import labelled_sample
 from listpulse.llm.transducers import Transducer
@@ -30,7 +30,7 @@ _SEPARATORS = WHITE_SPACE + string.punctuation.replace("'", "").encode()
 _CLAUSE_ENDS = b".!?;\n"
 
 # Typographic marks, and the ASCII marks that stand for them.
-_PLAIN_MARKS = {"[“”„«»]": '"', "[‘’]": "'", "[…。！？]": ".", "[¿¡–— ]": " "}
+_PLAIN_MARKS = {"[“”„«»]": '"', "[‘’]": "'", "[…。！？]": ".", "[¿¡–—\u00a0]": " "}
 
 # The curve before training, for a constant and the columns of ToxicityModel.evidence. With it one aimed
 # insult or two bare ones make a text likely toxic, and one bare insult only a short text.
@@ -66,8 +66,8 @@ class ToxicityModel:
         """Return for each text the log of its clauses' total weight, and the root of that weight per word."""
         words, spellings = _split(texts)
         symbols, places = self._symbols(words, spellings)
-        ends = np.union1d(np.flatnonzero(is_among(words.data, _CLAUSE_ENDS)), words.text_bounds - 1)
-        clauses = np.unique(np.searchsorted(ends, places[np.isin(symbols, ABUSIVE)]))
+        ends = sorted_union(np.flatnonzero(is_among(words.data, _CLAUSE_ENDS)), words.text_bounds - 1)
+        clauses = sorted_union(np.searchsorted(ends, places[np.isin(symbols, ABUSIVE)]))
         starts, stops = np.searchsorted(places, ends[clauses - 1]), np.searchsorted(places, ends[clauses])
         weights = self.grammar.path_weights(symbols[ranges(starts, stops - starts)], bounds_of(stops - starts))
         total = sums(weights, np.searchsorted(ends[clauses], words.text_bounds))
@@ -113,7 +113,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, induction: Induction = Indu
     document, the result is the untrained model.
     """
     labelled = labelled_sample(docs, labels, "toxic", induction.max_rows).drop("doc_id")
-    sample = materialize(labelled.repartition("text_key").dropDuplicates(["text_key", "label"]), "labelled")
+    sample = materialize(labelled.dropDuplicates(["text_key", "label"]), "labelled")
     model = ToxicityModel()
     insults = _explaining_words(sample, _candidate_words(sample, model.lexicon, induction), induction)
     model = replace(model, lexicon={**model.lexicon, **dict.fromkeys(insults, int(Symbol.INSULT))})
@@ -139,8 +139,8 @@ def _distinct_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     """Return text numbers and word numbers, one pair for each word that a text holds, and the numbered words."""
     words, spellings = _split(texts)
     spelled = spellings.dictionary_encode()
-    pairs = np.sort(words.text_numbers() << 32 | spelled.indices.to_numpy()[words.codes])
-    return *np.divmod(pairs[run_bounds(pairs)[:-1]], 1 << 32), spelled.dictionary
+    pairs = sorted_union(words.text_numbers() << 32 | spelled.indices.to_numpy()[words.codes])
+    return *np.divmod(pairs, 1 << 32), spelled.dictionary
 
 
 def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

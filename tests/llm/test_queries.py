@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from listpulse.llm import queries, queries_sql
 from listpulse.llm.__main__ import QUERIES, main
 from listpulse.llm.secret_scan import BASE_RULES
-from tests.compare import assert_matches_sql, assert_rows, duckdb_over
+from tests.compare import assert_matches_sql, assert_rows, duckdb_over, rows_of
 from tests.llm.test_repeated_passages import brute_force
 from tests.llm.test_secret_scan import expected_spans
 
@@ -88,3 +88,12 @@ def test_command_gives_no_rows_for_empty_tables(spark, small_dir, tmp_path, outp
         pq.write_table(pq.read_table(f"{small_dir}/{file}")[:0], tmp_path / file)
     main([name, "--corpus", str(tmp_path), "--output", output], spark)
     assert spark.read.parquet(f"{output}/{name}").isEmpty()
+
+
+@pytest.mark.parametrize("query", [queries.packed_pieces, queries.repeated_passages, queries.nearest_vectors])
+def test_result_is_the_same_after_the_loss_of_all_shuffle_output(spark, small_dir, query):
+    result = query(spark, small_dir)
+    before = rows_of(result)
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert before and rows_of(result) == before

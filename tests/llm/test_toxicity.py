@@ -33,6 +33,7 @@ WEIGHTS = {
     "He said I will kill you": 0.05,
     "This will kill the process": 0.0,
     "Shoes can hurt you": 0.4,
+    "You\u00a0idiot": 2.5,
     "": 0.0,
 }
 
