@@ -11,7 +11,8 @@ class StoragePath:
     """A path on local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._new_path = self._hadoop.Path
         self._path = self._new_path(path)
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
@@ -26,7 +27,9 @@ class StoragePath:
 
     def suffixes(self, prefix: str, child: str = ".") -> list[str]:
         """Return the rest of each name that starts with ``prefix`` in this folder, or in ``child`` below it."""
-        found = self._files.globStatus(self._child(f"{child}/{prefix}*")) or []
+        if not self.exists(child):
+            return []
+        found = self._files.listStatus(self._child(child), self._hadoop.GlobFilter(f"{prefix}*"))
         return [entry.getPath().getName().removeprefix(prefix) for entry in found]
 
     def touch(self, child: str) -> None:
