@@ -6,7 +6,8 @@ group is all that links connect. Documents with equal sets are collapsed first.
 pairs. Instead it is searched in blocks, twice:
 
 1. Each document proposes one likely partner per block. That connects nearly every group.
-2. In buckets that still hold several groups, every pair across groups is looked at.
+2. In buckets that still hold several groups, every pair across groups is looked at. Crowded buckets
+   first lose the documents that merely share boilerplate, and have too much of their own for any link.
 
 Looking at a pair costs a few bit operations on parity bitmaps, which can rule a link out but never
 miss one. Every proposed link is then confirmed on the words of the two texts.
@@ -25,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from listpulse.llm.arrays import mix, run_bounds
+from listpulse.llm.arrays import mix, owners, run_bounds
 from listpulse.llm.batches import chunks, group_chunks, lists, pack
 from listpulse.llm.corpus import IDENTITY, identified
 from listpulse.llm.shingles import ShingleSets, folded, overlaps
@@ -35,6 +36,9 @@ from listpulse.workspace import cleaning_up, materialize, materialize_measured
 
 _NODE = "struct<doc_id: long, text_key: long>"
 
+# Up to this many blocks, pairing a bucket's blocks is cheaper than counting its shingles.
+_CROWDED_BLOCKS = 8
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -62,7 +66,7 @@ class Similarity:
         if min(self.shingle_words, self.bands, self.band_bins, self.block_rows) < 1:
             raise ValueError("shingle_words, bands, band_bins and block_rows must be positive")
 
-    def reached(self, shared: np.ndarray, union: np.ndarray) -> np.ndarray:
+    def reached(self, shared: np.ndarray | Column, union: np.ndarray | Column) -> np.ndarray | Column:
         """Return whether ``shared / union`` reaches the threshold."""
         least = Fraction(self.threshold).limit_denominator(10**6)
         return shared * least.denominator >= union * least.numerator
@@ -90,7 +94,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 
     likely = _propose(_spanning_tiles(members, similarity), candidates, similarity, exhaustive=False)
     roots = connected_components(_confirm(likely, candidates, similarity), "node", "partner")
-    remaining = _propose(_crossing_tiles(members, roots, similarity), candidates, similarity, exhaustive=True)
+    hopeful = without_loners(members, candidates, similarity)
+    remaining = _propose(_crossing_tiles(hopeful, roots, similarity), candidates, similarity, exhaustive=True)
     bridges, found = materialize_measured(_confirm(remaining, candidates, similarity), "bridges", links=F.count("*"))
     if found["links"]:
         roots = connected_components(roots.union(bridges), "node", "root")
@@ -107,6 +112,34 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     return materialize(groups, "near-copies")
 
 
+def without_loners(members: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """Take out of crowded buckets the documents that provably link with no other in such a bucket.
+
+    A link needs the threshold's share of each document's shingles, and those that no other has cannot count.
+
+    Args:
+        members: each ``node`` of a bucket, with the bucket's ``size``.
+        candidates: the ``text`` and ``n_shingles`` of each ``node``.
+        similarity: what makes a link.
+    """
+    crowded = F.col("size") > _CROWDED_BLOCKS * similarity.block_rows
+    if members.where(crowded).isEmpty():
+        return members
+    involved = candidates.join(members.where(crowded), "node", "left_semi").withColumn("owner", F.xxhash64("node"))
+    private = (
+        involved.select("owner", "text")
+        .mapInArrow(partial(_list_shingles, similarity), "owner long, shingle long")
+        .groupBy("shingle")
+        .agg(F.count("*").alias("holders"), F.min("owner").alias("owner"))
+        .where(F.col("holders") == 1)
+        .groupBy("owner")
+        .count()
+    )
+    counted = candidates.select("node", "n_shingles", F.xxhash64("node").alias("owner")).join(private, "owner")
+    loners = counted.where(~similarity.reached(F.col("n_shingles") - F.col("count"), F.col("n_shingles")))
+    return members.where(~crowded).unionByName(members.where(crowded).join(loners, "node", "left_anti"))
+
+
 def _equal_sets(sketches: DataFrame) -> DataFrame:
     """Give every document its ``twin``: the least one with the same set, or itself if the set is empty."""
     sets = sketches.select("node", "n_shingles", "digest")
@@ -229,6 +262,13 @@ def _sketch(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterat
         )
 
 
+def _list_shingles(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk in chunks(batches, "text"):
+        sets = ShingleSets.of(chunk["text"], similarity.shingle_words)
+        owner = chunk["owner"].take(owners(sets.bounds))
+        yield pa.record_batch({"owner": owner, "shingle": sets.hashes.view(np.int64)})
+
+
 def _search_tiles(
     similarity: Similarity, exhaustive: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

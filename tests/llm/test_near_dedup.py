@@ -9,7 +9,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from listpulse.llm.near_dedup import Similarity, near_duplicate_groups
+from listpulse.frames import literal_frame
+from listpulse.llm.near_dedup import Similarity, near_duplicate_groups, without_loners
 from listpulse.llm.shingles import ShingleSets, folded, overlaps
 from tests.compare import assert_rows
 from tests.llm.corpora import ODD_TEXTS, documents, words
@@ -88,5 +89,15 @@ def test_huge_group_is_not_paired_up(spark):
     assert_rows(groups.groupBy("component_id").count(), [(0, 6000)])
 
 
+def test_shared_boilerplate_alone_keeps_no_document_in_a_crowded_bucket(spark):
+    """The boilerplate has 80 shingles and document n has n of its own, so up to 20 allow a similarity of 0.8."""
+    boilerplate = [f"shared{number}" for number in range(84)]
+    rows = [(n, " ".join(boilerplate + [f"own{n}-{number}" for number in range(n)]), 80 + n) for n in range(40)]
+    candidates = literal_frame(spark, rows, "node long, text string, n_shingles long")
+    members = literal_frame(spark, [*((n, 40) for n in range(40)), (38, 2), (39, 2)], "node long, size long")
+    remaining = without_loners(members, candidates, Similarity(block_rows=2))
+    assert_rows(remaining, [*((n, 40) for n in range(21)), (38, 2), (39, 2)])
+
+
 def test_no_rows_give_no_rows(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
