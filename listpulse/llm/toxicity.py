@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listpulse.llm.abuse_grammar import ABUSIVE, SEED_WORDS, Symbol, abuse_grammar
-from listpulse.llm.arrays import bounds_of, ranges, sorted_union, sums
+from listpulse.llm.arrays import bounds_of, ranges, run_bounds, sorted_union, sums
 from listpulse.llm.batches import chunked_udf, chunks, lists, text_of
 from listpulse.llm.corpus import labelled_sample
 from listpulse.llm.transducers import Transducer
@@ -28,6 +28,7 @@ from listpulse.workspace import cleaning_up, materialize
 
 _SEPARATORS = WHITE_SPACE + string.punctuation.replace("'", "").encode()
 _CLAUSE_ENDS = b".!?;\n"
+_BEFORE_QUOTATION = WHITE_SPACE + b"([{:=-"
 
 # Typographic marks, and the ASCII marks that stand for them.
 _PLAIN_MARKS = {"[“”„«»]": '"', "[‘’]": "'", "[…。！？]": ".", "[¿¡–—\u00a0]": " "}
@@ -65,8 +66,8 @@ class ToxicityModel:
     def evidence(self, texts: pa.Array) -> np.ndarray:
         """Return for each text the log of its clauses' total weight, and the root of that weight per word."""
         words, spellings = _split(texts)
-        symbols, places = self._symbols(words, spellings)
-        ends = sorted_union(np.flatnonzero(is_among(words.data, _CLAUSE_ENDS)), words.text_bounds - 1)
+        ends = _ends(words, _CLAUSE_ENDS)
+        symbols, places = _carry_quotations(words, *self._symbols(words, spellings), ends)
         clauses = sorted_union(np.searchsorted(ends, places[np.isin(symbols, ABUSIVE)]))
         starts, stops = np.searchsorted(places, ends[clauses - 1]), np.searchsorted(places, ends[clauses])
         weights = self.grammar.path_weights(symbols[ranges(starts, stops - starts)], bounds_of(stops - starts))
@@ -135,6 +136,38 @@ def _split(texts: pa.Array) -> tuple[Words, pa.Array]:
     return words, pc.utf8_lower(pc.ascii_trim(words.vocabulary, "'"))
 
 
+def _ends(words: Words, marks: bytes) -> np.ndarray:
+    """Return the byte positions of these marks, and those just before and after each text."""
+    return sorted_union(np.flatnonzero(is_among(words.data, marks)), words.text_bounds - 1)
+
+
+def _carry_quotations(
+    words: Words, symbols: np.ndarray, places: np.ndarray, clause_ends: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Drop the quotation marks that have no partner, and put one before each clause that begins within a pair.
+
+    The grammar starts afresh in every clause, so it would otherwise take a closing mark for an opening one.
+    """
+    marks = np.flatnonzero(symbols == Symbol.QUOTE)
+    paired = _paired(words, places[marks])
+    quoted_ends = clause_ends[np.searchsorted(places[marks[paired]], clause_ends) % 2 == 1]
+    symbols, places = (np.delete(values, np.delete(marks, paired)) for values in (symbols, places))
+    slots = np.searchsorted(places, quoted_ends)
+    return np.insert(symbols, slots, Symbol.QUOTE), np.insert(places, slots, quoted_ends)
+
+
+def _paired(words: Words, marks: np.ndarray) -> np.ndarray:
+    """Return the numbers of the marks that form pairs: one that can open, and the next of its line if it can close."""
+    lines = np.searchsorted(_ends(words, b"\n"), marks)
+    can_open = is_among(words.data[marks - 1], _BEFORE_QUOTATION)
+    can_close = is_among(words.data[marks + 1], _SEPARATORS)
+    openers = np.flatnonzero(can_open[:-1] & can_close[1:] & (lines[:-1] == lines[1:]))
+    # A mark between spaces can do both, so of several openers in a row every second one closes.
+    in_a_row = np.diff(run_bounds(openers - np.arange(len(openers))))
+    openers = openers[ranges(np.zeros_like(in_a_row), in_a_row) % 2 == 0]
+    return sorted_union(openers, openers + 1)
+
+
 def _distinct_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     """Return text numbers and word numbers, one pair for each word that a text holds, and the numbered words."""
     words, spellings = _split(texts)

@@ -26,6 +26,12 @@ WEIGHTS = {
     "She called him an idiot": 0.05,
     "The note read “you idiot” in red": 0.05,
     'He said "hello", you idiot': 2.5,
+    'He said "hello." You idiot': 2.5,
+    'The note read "Go away. You idiot. I will kill you." in red': 0.1,
+    'That is a 5" nail, you idiot, and no "screw"': 2.5,
+    '"You idiot': 2.5,
+    '"Oh\nyou idiot"': 2.5,
+    "On lit « tu es un imbécile » ici, abruti, et « connard » là": 1.1,
     "Thank you. Idiot": 1.0,
     "I will kill you": 3.0,
     "Ich werde dich umbringen": 3.0,
