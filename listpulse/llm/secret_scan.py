@@ -7,6 +7,7 @@ the pass is the same for any number of rules, and no text can make it backtrack.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -21,9 +22,9 @@ from listpulse.llm.words import code_points_before, terminated
 
 @dataclass(frozen=True)
 class Rule:
-    """One kind of secret: a ``lead``, which may be empty, followed by a ``value``.
+    """One kind of secret: a ``value``, perhaps after a ``lead`` and before a ``trail``, which is plain ASCII text.
 
-    Its matches are the leftmost and longest that don't overlap each other, and span both parts. One whose
+    Its matches are the leftmost and longest that don't overlap each other, and span all parts. One whose
     value is shorter than ``min_length`` bytes is then dropped. That is cheaper than a counted repeat,
     as the counters of different rules multiply the automaton's states.
     """
@@ -33,6 +34,11 @@ class Rule:
     lead: str = ""
     min_length: int = 1
     ignore_case: bool = False
+    trail: str = ""
+
+    def pattern(self) -> Pattern:
+        """Return the pattern of a whole match."""
+        return Pattern(f"({self.lead})({self.value}){re.escape(self.trail)}", self.ignore_case)
 
 
 # The three general rules, then the published formats of widely used credentials.
@@ -55,8 +61,14 @@ RULES = (
     Rule("stripe", r"[rs]k_live_[A-Za-z0-9]+", min_length=32),
     Rule("jwt", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", min_length=40),
     Rule("bearer", lead=r"Bearer\x20+", value=r"[A-Za-z0-9+/_.~=-]+", min_length=24),
-    Rule("url_password", lead=r"://[A-Za-z0-9_.%-]+:", value=r"[A-Za-z0-9_.~%!$&*+=-]+@", min_length=5),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----([A-Za-z0-9+/=\s]+-----END [A-Z ]*PRIVATE KEY-----)?"),
+    Rule("url_password", lead=r"://[A-Za-z0-9_.%-]+:", value=r"[A-Za-z0-9_.~%!$&*+=-]+", trail="@", min_length=4),
+    # After the first line come either headers, body and last line, or the Base64 lines of a key that was cut off.
+    Rule(
+        "private_key",
+        r"-----BEGIN [A-Z ]*PRIVATE KEY( BLOCK)?-----"
+        r"(([A-Za-z0-9+/=:,.\s]|-[A-Za-z0-9]|\\[rn])+-----END [A-Z ]*PRIVATE KEY( BLOCK)?-----"
+        r"|(\r?\n[A-Za-z]*[0-9+/=][A-Za-z0-9+/=]*)*)",
+    ),
 )
 
 
@@ -74,7 +86,11 @@ def scan_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, text: str = "te
 def redact_secrets(
     docs: DataFrame, rules: Sequence[Rule] = RULES, text: str = "text", mask: str = "[REDACTED]"
 ) -> DataFrame:
-    """Replace each stretch of text that matches cover by ``mask``. A null text stays null, and all else as it is."""
+    """Replace each stretch of text that the values of matches cover by ``mask``.
+
+    Leads and trails stay, so ``token = "..."`` keeps its name and both quotes. A null text stays null,
+    and all rows and other columns stay as they are.
+    """
     scanner = Scanner(rules)
     redact = chunked_udf(lambda texts, null: scanner.redacted(texts, mask, null), "string")
     return docs.withColumn(text, redact(text_of(text), docs[text].isNull()))
@@ -85,7 +101,7 @@ class Scanner:
 
     def __init__(self, rules: Sequence[Rule]):
         self.rules = tuple(rules)
-        wholes = [Pattern(f"({rule.lead})({rule.value})", rule.ignore_case) for rule in rules]
+        wholes = [rule.pattern() for rule in rules]
         self.combined = Automaton.start_finder(wholes)
         self._wholes = [Automaton.anchored(pattern) for pattern in wholes]
         self._leads = [rule.lead and Automaton.anchored(Pattern(rule.lead, rule.ignore_case)) for rule in rules]
@@ -93,7 +109,7 @@ class Scanner:
     def spans(self, texts: pa.Array) -> pa.Array:
         """Return the matches in each text."""
         data, bounds = terminated(texts, BARRIER)
-        starts, numbers, ends = self._matches(data)
+        starts, numbers, ends, _, _ = self._matches(data)
         origins = bounds[np.searchsorted(bounds, starts, "right") - 1]
         start, end, origin = code_points_before(data, np.stack([starts, ends, origins]))
         kinds = pa.array([rule.kind for rule in self.rules], pa.string()).take(numbers)
@@ -101,15 +117,16 @@ class Scanner:
         return lists(found, np.searchsorted(starts, bounds))
 
     def redacted(self, texts: pa.Array, mask: str, null: pa.Array) -> pa.Array:
-        """Return the texts with their matches masked, and null where ``null`` is set."""
+        """Return the texts with their secret values masked, and null where ``null`` is set."""
         data, _ = terminated(texts, BARRIER)
-        starts, _, ends = self._matches(data)
+        values = self._matches(data)[3:]
+        starts, ends = values[:, np.argsort(values[0])]
         gaps = zip([0, *np.maximum.accumulate(ends).tolist()], [*starts.tolist(), len(data)], strict=True)
         masked = mask.encode().join(data[start:end].tobytes() for start, end in gaps if start <= end)
         return pa.array(masked.split(BARRIER)[:-1], pa.string(), mask=null.to_numpy(zero_copy_only=False))
 
     def _matches(self, data: np.ndarray) -> np.ndarray:
-        """Return the starts, rule numbers and ends of all matches, in bytes and in that order."""
+        """Return the starts, rule numbers and ends of all matches, then the starts and ends of their values."""
         states = self.combined.states(data[::-1])
         starts = len(data) - 1 - np.flatnonzero((self.combined.accepted > 0).take(states))[::-1]
         starting = self.combined.accepted[states[len(data) - 1 - starts]]
@@ -119,6 +136,7 @@ class Scanner:
             for start in starts[starting >> number & 1 == 1].tolist():
                 if start >= end:
                     end = whole.longest_match(text, start)
-                    if end - (lead.longest_match(text, start) if lead else start) >= rule.min_length:
-                        found.append((start, number, end))
-        return np.array(sorted(found), np.int64).reshape(-1, 3).T
+                    value_start, value_end = lead.longest_match(text, start) if lead else start, end - len(rule.trail)
+                    if value_end - value_start >= rule.min_length:
+                        found.append((start, number, end, value_start, value_end))
+        return np.array(sorted(found), np.int64).reshape(-1, 5).T

@@ -23,7 +23,7 @@ def expected_spans(text, rules=RULES):
     found = []
     for number, rule in enumerate(rules):
         flags = re.ASCII | (re.IGNORECASE if rule.ignore_case else 0)
-        matches = re.finditer(f"{rule.lead}(?P<value>{rule.value})", text or "", flags)
+        matches = re.finditer(f"{rule.lead}(?P<value>{rule.value}){re.escape(rule.trail)}", text or "", flags)
         found += [(m.start(), number, rule.kind, m.end()) for m in matches if len(m["value"]) >= rule.min_length]
     return [(kind, start, end) for start, _, kind, end in sorted(found)]
 
@@ -60,9 +60,29 @@ def test_spans_match_re_on_shuffled_fragments():
     assert [[tuple(span.values()) for span in spans] for spans in found] == list(map(expected_spans, texts))
 
 
+def test_redaction_takes_whole_values_and_leaves_their_surroundings():
+    begin, end, line = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----", "MadeUp+/" * 8
+    leaky = {
+        "see https://ann:made-up@db.test/x": "see https://ann:#@db.test/x",
+        f"Authorization: Bearer {line}, sent": "Authorization: Bearer #, sent",
+        f"a {begin}\nProc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00FF\n\n{line}\nQQ==\n{end} b": "a # b",
+        f"-----BEGIN PGP PRIVATE KEY BLOCK-----\n\n{line}\n=AAAA\n-----END PGP PRIVATE KEY BLOCK-----": "#",
+        rf'{{"key": "{begin}\n{line}\n{end}"}}': '{"key": "#"}',
+        f"{begin}\n{line}\r\n{line}\nThe rest was lost.": "#\nThe rest was lost.",
+        f"It starts with {begin} as usual.": "It starts with # as usual.",
+    }
+    scanner, texts = Scanner(RULES), pa.array(list(leaky))
+    redacted = scanner.redacted(texts, "#", texts.is_null())
+    assert redacted.to_pylist() == list(leaky.values())
+    assert not any(scanner.spans(redacted).to_pylist())
+
+
 def test_every_row_is_scanned_and_redacted(spark):
     hexadecimal = "0123456789abcdef" * 2
-    leaky = {f'é token = "{hexadecimal}" x': 'é [REDACTED]" x', "y " * 10**6 + hexadecimal: "y " * 10**6 + "[REDACTED]"}
+    leaky = {
+        f'é token = "{hexadecimal}" x': 'é token = "[REDACTED]" x',
+        "y " * 10**6 + hexadecimal: "y " * 10**6 + "[REDACTED]",
+    }
     rows = [*enumerate([*ODD_TEXTS, *leaky]), (None, "plain"), (0, None)]
     docs = documents(spark, rows)
     assert_rows(scan_secrets(docs).select("doc_id", "secrets"), [(key, expected_spans(text)) for key, text in rows])
