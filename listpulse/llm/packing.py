@@ -98,6 +98,23 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, packing: Packing = Pack
     )
 
 
+def padded_sequences(pieces: DataFrame, packing: Packing = Packing(), pad_id: int = 0) -> DataFrame:
+    """Join the pieces of :func:`pack_documents` into the rows that a trainer reads, one per sequence.
+
+    A row has ``sequence_id``, ``length`` (without padding), ``token_ids`` and ``pieces``: the ``offset``,
+    ``doc_id`` and ``start`` of each piece in order, for attention masks and positions. The ids are padded to
+    the window, unless their number is a power of two, which is a batch shape of its own. A sequence has at
+    most as many pieces as tokens, so no group is large. Other columns are ignored, and no rows give no rows.
+    """
+    joined = pieces.groupBy("sequence_id").agg(
+        F.sum("length").alias("length"),
+        F.expr("listagg(token_ids) WITHIN GROUP (ORDER BY `offset`)").alias("token_ids"),
+        F.sort_array(F.collect_list(F.struct("offset", "doc_id", "start"))).alias("pieces"),
+    )
+    width = F.when(F.bit_count("length") == 1, F.col("length")).otherwise(packing.window).cast("int")
+    return joined.withColumn("token_ids", F.rpad("token_ids", 4 * width, F.lit(pad_id.to_bytes(4, "little"))))
+
+
 def best_cuts(positions: Sequence[int], penalties: Sequence[int], window: int) -> list[int]:
     """Choose cuts among rising ``positions``, the first and the last included, at most ``window`` apart.
 

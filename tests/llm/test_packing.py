@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from listpulse.llm.packing import Packing, best_cuts, pack_documents
+from listpulse.llm.packing import Packing, best_cuts, pack_documents, padded_sequences
 from listpulse.llm.queries import tokenizer_file
 from listpulse.llm.word_tokens import WordTokenizer
 from listpulse.llm.words import Words
@@ -31,14 +31,14 @@ def test_cuts_are_optimal(seed):
 
 
 def test_cached_words_give_the_ids_of_whole_texts(word_tokenizer):
-    rng, reference = random.Random(2), Tokenizer.from_file(word_tokenizer)
+    rng, whole = random.Random(2), Tokenizer.from_file(word_tokenizer)
     parts = [*" \n|.,!?'É×ßİ1\u0301\u00a0\u2003\x1c漢", "'S", "'ll", "Word", "word", "<|endoftext|>", "<|ENDOFTEXT|>"]
     tokenizer = WordTokenizer(Path(word_tokenizer).read_text(encoding="utf-8"), [], cache_words=3000)
     for _ in range(4):
         texts = ["".join(rng.choices(parts, k=rng.randrange(7))) for _ in range(2000)]
         words = Words(pa.array(texts))
         ids, bounds = tokenizer.encode(words)
-        expected = [encoding.ids for encoding in reference.encode_batch(texts, add_special_tokens=False)]
+        expected = [encoding.ids for encoding in whole.encode_batch(texts, add_special_tokens=False)]
         assert [own.tolist() for own in np.split(ids, bounds[words.bounds[1:-1]])] == expected
 
 
@@ -86,5 +86,20 @@ def test_sequences_hold_every_id_once_and_in_order(spark, configure, word_tokeni
         assert rows_of(pack_documents(docs.repartition(2), word_tokenizer, packing)) == rows_of(packed)
 
 
+def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark, word_tokenizer):
+    a, b = Tokenizer.from_file(word_tokenizer).encode("a b", add_special_tokens=False).ids
+    packing, docs = Packing(window=8), documents(spark, [(1, "a b"), (2, None), (3, "b"), (4, "b a a")])
+    sequences = padded_sequences(pack_documents(docs, word_tokenizer, packing).repartition(3), packing, pad_id=300)
+    found = [
+        (row.length, np.frombuffer(row.token_ids, "<u4").tolist(), row.pieces)
+        for row in sequences.orderBy("sequence_id").collect()
+    ]
+    assert found == [
+        (6, [a, b, 2, 2, b, 2, 300, 300], [(0, 1, 0), (3, 2, 0), (4, 3, 0)]),
+        (4, [b, a, a, 2], [(0, 4, 0)]),
+    ]
+
+
 def test_no_rows_give_no_rows(spark, word_tokenizer):
-    assert pack_documents(documents(spark, []), word_tokenizer).isEmpty()
+    pieces = pack_documents(documents(spark, []), word_tokenizer)
+    assert pieces.isEmpty() and padded_sequences(pieces).isEmpty()
