@@ -29,7 +29,7 @@ def test_every_decision_takes_effect(spark, medium_dir):
         survivors.append(sorted((row.doc_id for row in kept.collect()), key=str))
         docs = kept
     assert survivors == [[0, 0, 1, 2, 3, 5, None], [0, 2, 3, 5], [0, 2, 5], [0, 2, 5]]
-    expected = {(text, len(text)) for text in (first, second, f"{third} [REDACTED]")}
+    expected = {(text, len(text)) for text in (first, second, f"{third} token=[REDACTED]")}
     assert {(row.text, row.n_chars) for row in docs.collect()} == expected
     assert {row.doc_id for row in corpus_pipeline.pack_sequences(spark, docs, medium_dir).collect()} == {0, 2, 5}
 
