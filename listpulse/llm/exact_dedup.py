@@ -156,13 +156,17 @@ class ExactDeduplicator:
 
 
 def _id_ranges(docs: DataFrame, batches: int) -> list[DataFrame]:
+    """Split the rows that have an id. Percentiles are rounded to doubles, so the outer ranges are open-ended."""
     if batches < 1:
         raise ValueError("batches must be at least 1")
     doc_id = F.col("doc_id").cast("long")
-    shares = [number / batches for number in range(batches)]
-    starts = sorted(set(docs.agg(F.approx_percentile(doc_id, shares, 1000)).first()[0] or [0]))
-    bounded = [docs.where((doc_id >= low) & (doc_id < high)) for low, high in pairwise(starts)]
-    return [*bounded, docs.where(doc_id >= starts[-1])]
+    shares = [number / batches for number in range(1, batches)]
+    percentiles = docs.agg(F.approx_percentile(doc_id, shares, 1000)).first()[0] if shares else None
+    if not percentiles:
+        return [docs.where(doc_id.isNotNull())]
+    cuts = sorted(set(percentiles))
+    inner = [docs.where((doc_id >= low) & (doc_id < high)) for low, high in pairwise(cuts)]
+    return [docs.where(doc_id < cuts[0]), *inner, docs.where(doc_id >= cuts[-1])]
 
 
 def _shard(shards: int) -> Column:

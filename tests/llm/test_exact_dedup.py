@@ -46,6 +46,15 @@ def test_bytes_decide_whatever_the_batches_and_digests(spark, batches, digest_bi
     assert_rows(decisions.drop("text_key"), brute_force(rows))
 
 
+@pytest.mark.parametrize(("least", "batches"), [(2**60 + 129, 1), (2**60 + 129, 2), (-(2**60) - 127, 3)])
+def test_ids_that_doubles_round_up_are_not_lost(spark, least, batches):
+    rows = [(least, "alone"), (None, "no id"), *((least + step, f"text {step % 200}") for step in range(1, 600))]
+    docs, expected = documents(spark, rows), brute_force(rows)
+    decisions = ExactDeduplicator().deduplicate(docs, batches)
+    assert_rows(decisions.drop("text_key"), expected)
+    assert_rows(kept_rows(docs, decisions).select("doc_id"), [(least + step,) for step in range(201)])
+
+
 def test_stored_snapshot_keeps_its_place_against_lower_ids(spark, output):
     old = documents(spark, [(10, "seen before"), (11, "seen  before")])
     new = documents(spark, [(1, "seen\nbefore"), (2, "fresh"), (3, "fresh"), (4, "alone"), (4, "alone")])
