@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from listpulse.frames import literal_frame
 from listpulse.llm.abuse_grammar import ABUSIVE, SEED_WORDS, Symbol, abuse_grammar
 from listpulse.llm.arrays import bounds_of, ranges, run_bounds, sorted_union, sums
 from listpulse.llm.batches import chunked_udf, chunks, lists, text_of
@@ -38,6 +39,9 @@ _PLAIN_MARKS = {"[“”„«»]": '"', "[‘’]": "'", "[…。！？]": ".",
 _PRIOR_CURVE = (-5.0, 4.0, 6.0)
 _PRIOR_STRENGTH = 1.0
 
+# A word after its negated counts of unexplained and of all toxic documents, so that the best sorts first.
+_Rank = tuple[int, int, str]
+
 
 def _seed_lexicon() -> dict[str, int]:
     return {word: int(symbol) for symbol, words in SEED_WORDS.items() for word in words.split()}
@@ -93,7 +97,7 @@ class Induction:
         max_rows: the most labelled documents to learn from.
         min_documents: the fewest toxic documents that a new insult must occur in.
         min_precision: the least share of toxic ones among the documents with that word.
-        max_candidates: how many such words are considered, the most frequent first.
+        max_candidates: how many such words are weighed at a time. The result doesn't depend on it.
         witnesses: a toxic document is explained once it holds this many different insults.
         min_explained: the fewest unexplained documents that a new insult must occur in.
     """
@@ -105,6 +109,10 @@ class Induction:
     witnesses: int = 4
     min_explained: int = 2
 
+    def __post_init__(self) -> None:
+        if self.max_candidates < 1:
+            raise ValueError("max_candidates must be at least 1")
+
 
 @cleaning_up()
 def fit_toxicity(docs: DataFrame, labels: DataFrame, induction: Induction = Induction()) -> ToxicityModel:
@@ -183,48 +191,77 @@ def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield pa.record_batch({"word": vocabulary, "toxic": toxic, "documents": np.bincount(numbers)})
 
 
-def _candidate_words(sample: DataFrame, lexicon: Mapping[str, int], induction: Induction) -> list[str]:
+def _word_counts(sample: DataFrame) -> DataFrame:
+    counted = sample.mapInArrow(_count_documents, "word string, toxic long, documents long")
+    return counted.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("documents").alias("documents"))
+
+
+def _candidate_words(sample: DataFrame, lexicon: Mapping[str, int], induction: Induction) -> DataFrame:
     """Return the words that occur almost only in toxic documents, but for those with another job in the grammar."""
     reserved = [word for word, symbol in lexicon.items() if symbol not in (Symbol.INSULT, Symbol.RUDE)]
     toxic = F.col("toxic")
-    ranked = (
-        sample.mapInArrow(_count_documents, "word string, toxic long, documents long")
-        .groupBy("word")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("documents").alias("documents"))
-        .where((toxic >= induction.min_documents) & (toxic >= induction.min_precision * F.col("documents")))
-        .orderBy(F.desc("toxic"), "word")
-    )
-    return [row.word for row in ranked.take(induction.max_candidates) if row.word not in reserved]
+    telling = (toxic >= induction.min_documents) & (toxic >= induction.min_precision * F.col("documents"))
+    candidates = _word_counts(sample).where(telling & ~F.col("word").isin(reserved))
+    return materialize(candidates.select("word", "toxic"), "candidates")
 
 
-def _explaining_words(sample: DataFrame, candidates: list[str], induction: Induction) -> list[str]:
+def _explaining_words(sample: DataFrame, candidates: DataFrame, induction: Induction) -> list[str]:
     """Choose greedily the candidates that occur in the most toxic documents which are not yet explained.
 
-    That leaves out harmless rare words which merely came with a toxic text and its near copies.
+    That leaves out harmless rare words which merely came with a toxic text and its near copies. The best
+    candidates are fetched as a page. Once a word beyond it might be the next choice, all are counted anew
+    over the unexplained documents, so the choices are those that one page of all candidates would give.
     """
+    spark, toxic = sample.sparkSession, sample.where(F.col("label") == 1)
+    unexplained, gains = toxic, candidates.withColumn("gain", F.col("toxic"))
+    lacking, chosen = {}, []
+    while True:
+        ranked = gains.where(F.col("gain") >= induction.min_explained).orderBy(F.desc("gain"), F.desc("toxic"), "word")
+        page = [(-row.gain, -row.toxic, row.word) for row in ranked.take(induction.max_candidates + 1)]
+        rival = page.pop() if len(page) > induction.max_candidates else None
+        keys, documents = _documents_with(unexplained, [word for *_, word in page], induction.max_rows)
+        missing = np.array([lacking.get(key, induction.witnesses) for key in keys], np.int64)
+        chosen += _choose(page, rival, documents, missing, induction.min_explained)
+        if rival is None:
+            return chosen
+
+        lacking = {key: count for key, count in zip(keys, missing, strict=True) if count > 0}
+        open_keys = literal_frame(spark, zip(lacking), "text_key long")
+        unexplained = toxic.join(F.broadcast(open_keys), "text_key", "left_semi")
+        recounted = _word_counts(unexplained).select("word", F.col("toxic").alias("gain"))
+        unchosen = candidates.join(literal_frame(spark, zip(chosen), "word string"), "word", "left_anti")
+        gains = unchosen.join(recounted, "word", "left").fillna(0, "gain")
+
+
+def _documents_with(sample: DataFrame, words: list[str], max_rows: int) -> tuple[list[int], dict[str, np.ndarray]]:
+    """Return the keys of the texts, and for each word the numbers of those that hold it."""
 
     def held(texts: pa.Array) -> pa.Array:
         rows, numbers, vocabulary = _distinct_words(texts)
-        found = pc.index_in(vocabulary, pa.array(candidates, pa.string())).fill_null(-1).to_numpy()[numbers]
+        found = pc.index_in(vocabulary, pa.array(words, pa.string())).fill_null(-1).to_numpy()[numbers]
         return lists(found[found >= 0], np.searchsorted(rows[found >= 0], np.arange(len(texts) + 1)))
 
-    toxic = sample.where(F.col("label") == 1)
-    holdings = _gather(toxic, chunked_udf(held, "array<int>")("text"), induction.max_rows)["values"].combine_chunks()
+    gathered = _gather(sample, chunked_udf(held, "array<int>")("text"), max_rows)
+    holdings = gathered["values"].combine_chunks()
     numbers = holdings.flatten().to_numpy()
     by_word = pc.list_parent_indices(holdings).to_numpy()[np.argsort(numbers, kind="stable")]
-    documents = np.split(by_word, np.bincount(numbers, minlength=len(candidates)).cumsum())
-
-    missing, chosen = np.full(len(holdings), induction.witnesses), []
-    queue = [(-len(documents[number]), number) for number in range(len(candidates))]
-    heapq.heapify(queue)
-    while queue and -queue[0][0] >= induction.min_explained:
-        promised, number = heapq.heappop(queue)
-        gain = np.count_nonzero(missing[documents[number]] > 0)
+    documents = np.split(by_word, np.bincount(numbers, minlength=len(words)).cumsum())[:-1]
+    return gathered["text_key"].to_pylist(), dict(zip(words, documents, strict=True))
+
+
+def _choose(
+    page: list[_Rank], rival: _Rank | None, documents: Mapping[str, np.ndarray], missing: np.ndarray, min_gain: int
+) -> list[str]:
+    """Choose from a page while its best word outranks ``rival``, counting down the ``missing`` witnesses in place."""
+    queue, chosen = sorted(page), []
+    while queue and -queue[0][0] >= min_gain and (rival is None or queue[0] < rival):
+        promised, frequency, word = heapq.heappop(queue)
+        gain = np.count_nonzero(missing[documents[word]] > 0)
         if gain < -promised:
-            heapq.heappush(queue, (-gain, number))
+            heapq.heappush(queue, (-gain, frequency, word))
         else:
-            missing[documents[number]] -= 1
-            chosen.append(candidates[number])
+            missing[documents[word]] -= 1
+            chosen.append(word)
     return chosen
 
 

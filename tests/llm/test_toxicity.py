@@ -8,7 +8,7 @@ import pytest
 
 from listpulse.frames import literal_frame
 from listpulse.llm.abuse_grammar import ABUSIVE, Symbol
-from listpulse.llm.toxicity import ToxicityModel, fit_toxicity
+from listpulse.llm.toxicity import Induction, ToxicityModel, fit_toxicity
 from listpulse.llm.transducers import Transducer
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 
@@ -87,6 +87,28 @@ def test_insults_of_an_unknown_language_are_learned(spark):
     assert {doc_id for doc_id, score in scored if score >= 0.3} == {*range(0, 600, 6), 2000}
 
 
+def labelled(spark, toxic, clean):
+    labels = [(doc_id, int(doc_id < len(toxic))) for doc_id in range(len(toxic + clean))]
+    return documents(spark, enumerate(toxic + clean)), literal_frame(spark, labels, "doc_id long, toxic int")
+
+
+def test_rare_insult_is_learned_behind_thousands_of_more_frequent_words(spark):
+    filler = " ".join(f"filler{number}" for number in range(5_200))
+    toxic = [f"You idiot. {filler} copy{number}" for number in range(6)]
+    toxic += [f"You zorg, name{number}" for number in range(4)]
+    model = fit_toxicity(*labelled(spark, toxic, [f"Thank you, name{number}" for number in range(20)]))
+    assert model.lexicon.get("zorg") == Symbol.INSULT
+    assert (model.probability(pa.array(["You are a zorg", "You are a friend"])) >= 0.3).tolist() == [True, False]
+
+
+def test_model_is_the_same_however_many_words_are_weighed_at_a_time(spark):
+    rng, insults = random.Random(3), [f"zorg{letter}" for letter in "abcdefghijkléñ漢"]
+    docs, labels = labelled(spark, [" ".join(rng.sample(insults, 7)) for _ in range(24)], [prose(rng, 2)])
+    whole, paged = (fit_toxicity(docs, labels, induction) for induction in (Induction(), Induction(max_candidates=4)))
+    assert 4 < len(whole.lexicon) - len(UNTRAINED.lexicon) < len(insults)
+    assert (list(paged.lexicon), paged.curve) == (list(whole.lexicon), whole.curve)
+
+
 def test_without_documents_the_model_stays_untrained(spark):
     none = documents(spark, [])
     model = fit_toxicity(none, literal_frame(spark, [], "doc_id long, toxic int"))
