@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from listpulse.frames import union_all
+from listpulse.operators.audiences import pack_audiences, unpack
 from listpulse.operators.components import connected_components
 from listpulse.operators.overlap import PAIR, as_side, with_reach
 from listpulse.operators.skew import spread_join, tiled_join
@@ -43,21 +44,27 @@ def audience_families(subscribed: DataFrame, threshold: float = 0.5, crowd: int
     propose each other, they are first joined up through MinHash, and then skipped as pairs. That
     keeps the counting linear in the subscriptions, and never changes the result.
     """
-    entries = _graded(subscribed)
-    profiles = _profiles(entries, threshold)
+    packs, tasks = pack_audiences(subscribed)
+    profiles = materialize(_profile_all(packs, tasks, threshold), "audience-profiles")
     twins = profiles.groupBy("fingerprint").agg(F.min("list_id").alias("twin"))
     lists = materialize(spread_join(profiles, twins, "fingerprint").drop("fingerprint"), "audience-profiles")
 
-    prefixes = materialize(_prefixes(entries, lists.where(F.col("list_id") == F.col("twin"))), "prefixes")
-    cliques = _cliques(entries, prefixes, threshold, crowd)
-    links = [
-        lists.select("list_id", "twin").toDF(*PAIR),
-        _verify(_prefix_candidates(prefixes, threshold, cliques), entries, threshold).select(PAIR),
-    ]
+    # From here on a list goes by a number, which is far cheaper to pair up; ``twin`` keeps its name.
+    leaders = lists.where(F.col("list_id") == F.col("twin")).withColumn("list_id", F.monotonically_increasing_id())
+    leaders = materialize(leaders, "audience-profiles")
+    profiled = spread_join(packs.withColumnRenamed("list_id", "twin"), leaders, "twin").drop("twin")
+    profiled = materialize(profiled, "audiences", compression="zstd")
+    packs, prefixes = profiled.select(packs.columns), _prefixes(profiled)
+
+    cliques = _cliques(packs, prefixes, threshold, crowd)
+    links = _verify(_prefix_candidates(prefixes, threshold, cliques), packs, threshold).select(PAIR)
     if cliques is not None:
-        links.append(cliques.toDF(*PAIR))
+        links = links.union(cliques)
+    for side in "ab":
+        links = spread_join(links, as_side(leaders.select("list_id", "twin"), side, "twin"), f"list_{side}")
+    named = links.select("twin_a", "twin_b").union(lists.select("list_id", "twin")).toDF(*PAIR)
 
-    roots = connected_components(union_all(links), *PAIR).withColumnRenamed("node", "list_id")
+    roots = connected_components(named, *PAIR).withColumnRenamed("node", "list_id")
     members = lists.join(roots, "list_id", "left").select("list_id", F.coalesce("root", "list_id").alias("family"))
     sizes = members.groupBy("family").agg(F.count("*").alias("family_size"))
     return spread_join(members, sizes, "family").select("list_id", "family", "family_size")
@@ -79,7 +86,7 @@ def similar_lists(subscribed: DataFrame, threshold: float = 0.5, bands: int = 32
     twins = profiles.groupBy("fingerprint").agg(F.min("list_id").alias("twin"), F.count("*").alias("copies"))
     lists = materialize(spread_join(profiles, twins, "fingerprint").drop("fingerprint"), "audience-profiles")
     leaders = lists.where((F.col("list_id") == F.col("twin")) & (F.col("elsewhere") >= threshold - _EPSILON))
-    led = _only_lists(entries, leaders)
+    led = _only_lists(entries, leaders).withColumn("person", F.xxhash64("email"))
     sketched = leaders.join(_signatures(led, bands), "list_id").join(_samples(led, sample), "list_id")
     sketches = materialize(sketched, "sketches")
 
@@ -138,27 +145,34 @@ def _with_twins(similar: DataFrame, lists: DataFrame) -> DataFrame:
     )
 
 
-def _graded(subscribed: DataFrame) -> DataFrame:
-    """Add ``reach`` and ``grade``, a coarse rank of the subscriber from rare to common.
+def _grade() -> Column:
+    """Return a coarse rank of the subscriber from rare to common.
 
     There are only a few thousand grades, so a list's prefix can be read off a small histogram and
     the subscribers of a huge list need not be sorted in one task.
     """
-    grade = F.floor(4 * F.log2("reach")) * 64 + F.pmod(F.xxhash64("email"), F.lit(64))
-    return materialize(with_reach(subscribed).withColumn("grade", grade), "audiences")
+    return F.floor(4 * F.log2("reach")) * 64 + F.pmod(F.xxhash64("person"), F.lit(64))
+
+
+def _profile_all(packs: DataFrame, tasks: int, threshold: float) -> DataFrame:
+    """A list in one pack is profiled where the pack lies. Only the histograms of huge lists are shuffled."""
+    whole = packs.where("whole").repartition(tasks, "list_id")
+    return union_all(_profiles(rows, threshold) for rows in (whole, packs.where(~F.col("whole"))))
 
 
-def _profiles(entries: DataFrame, threshold: float) -> DataFrame:
+def _profiles(packs: DataFrame, threshold: float) -> DataFrame:
     """Return each list's ``size``, a 128-bit ``fingerprint`` of its audience, and its two prefixes.
 
     A list uses the ``short`` prefix against larger lists and the ``long`` one against smaller ones.
     A prefix is given by its last grade (``cut``) and the number of subscribers after it (``rest``).
     """
-    hashes = {f"hash_{seed}": F.xxhash64(F.lit(seed), "email") for seed in (1, 2)}
+    hashes = {f"hash_{seed}": F.xxhash64(F.lit(seed), "person") for seed in (1, 2)}
     whole_list = Window.partitionBy("list_id")
+    totals = [F.count("*").alias("count"), *[F.bit_xor(value).alias(name) for name, value in hashes.items()]]
     histogram = (
-        entries.groupBy("list_id", "grade")
-        .agg(F.count("*").alias("count"), *[F.bit_xor(value).alias(name) for name, value in hashes.items()])
+        unpack(packs)
+        .groupBy("list_id", _grade().alias("grade"))
+        .agg(*totals)
         .withColumn("before", F.sum("count").over(whole_list.orderBy("grade")) - F.col("count"))
         .withColumn("size", F.sum("count").over(whole_list))
     )
@@ -171,19 +185,18 @@ def _profiles(entries: DataFrame, threshold: float) -> DataFrame:
     return histogram.groupBy("list_id", "size").agg(fingerprint.alias("fingerprint"), *bounds)
 
 
-def _prefixes(entries: DataFrame, profiles: DataFrame) -> DataFrame:
+def _prefixes(profiled: DataFrame) -> DataFrame:
     """Return the entries in a long prefix that another list could share; ``in_short`` marks the short one."""
     return (
-        spread_join(entries.where(F.col("reach") > 1), profiles, "list_id")
-        .where(F.col("grade") <= F.col("long_cut"))
-        .withColumn("in_short", F.col("grade") <= F.col("short_cut"))
-        .drop("grade")
+        unpack(profiled)
+        .where((F.col("reach") > 1) & (_grade() <= F.col("long_cut")))
+        .withColumn("in_short", _grade() <= F.col("short_cut"))
     )
 
 
 def _prefix_candidates(prefixes: DataFrame, threshold: float, cliques: DataFrame | None = None) -> DataFrame:
     """Return the pairs that could reach ``threshold``, except those within one of the ``cliques``."""
-    token, reach = ["email", "reach"], F.col("reach")
+    token, reach = ["person", "reach"], F.col("reach")
     common = [*token, "list_id", "size"]
     smaller = as_side(prefixes.where("in_short").select(*common, "short_cut", "short_rest"), "a", "size")
     larger = as_side(prefixes.select(*common, "long_cut", "long_rest"), "b", "size")
@@ -206,21 +219,22 @@ def _prefix_candidates(prefixes: DataFrame, threshold: float, cliques: DataFrame
     )
 
 
-def _cliques(entries: DataFrame, prefixes: DataFrame, threshold: float, crowd: int) -> DataFrame | None:
+def _cliques(packs: DataFrame, prefixes: DataFrame, threshold: float, crowd: int) -> DataFrame | None:
     """Connect near copies at linear cost: each is compared only with the smallest list of its buckets.
 
     Returns the components found that way, or None if no subscriber is in over ``crowd`` short prefixes.
     """
-    busy = prefixes.where("in_short").groupBy("email").count().where(F.col("count") > crowd)
+    common = prefixes.where(F.col("reach") > crowd)
+    busy = common.where("in_short").groupBy("person").count().where(F.col("count") > crowd)
     if busy.isEmpty():
         return None
-    involved = _only_lists(entries, spread_join(prefixes, busy, "email", "left_semi"))
-    buckets = _buckets(materialize(_signatures(involved, bands=8), "signatures"))
+    involved = _only_lists(packs, spread_join(common, busy, "person", "left_semi"))
+    buckets = _buckets(materialize(_signatures(unpack(involved), bands=8), "signatures"))
     smallest = F.min(F.struct("size", "list_id")).alias("smallest")
     leaders = buckets.groupBy("bucket").agg(smallest).select("bucket", "smallest.*")
     met = spread_join(as_side(buckets, "b", "size"), as_side(leaders, "a", "size"), "bucket")
     candidates = met.where(_sizes_allow(threshold)).select(*PAIR, "size_a", "size_b").distinct()
-    return connected_components(_verify(candidates, entries, threshold), *PAIR)
+    return connected_components(_verify(candidates, packs, threshold), *PAIR)
 
 
 def _with_clique(rows: DataFrame, cliques: DataFrame, side: str) -> DataFrame:
@@ -229,15 +243,14 @@ def _with_clique(rows: DataFrame, cliques: DataFrame, side: str) -> DataFrame:
     return joined.withColumn(clique, F.coalesce(clique, list_id))
 
 
-def _signatures(subscribed: DataFrame, bands: int) -> DataFrame:
+def _signatures(entries: DataFrame, bands: int) -> DataFrame:
     """Return each list's ``size`` and its ``buckets``, one per band of minimum hashes."""
     keys = []
     for band in range(bands):
         seeds = range(band * _HASHES_PER_BAND, (band + 1) * _HASHES_PER_BAND)
-        minima = ", ".join(f"min(xxhash64({seed}, subscriber))" for seed in seeds)
+        minima = ", ".join(f"min(xxhash64({seed}, person))" for seed in seeds)
         keys.append(F.expr(f"xxhash64({minima})"))
-    hashed = subscribed.select("list_id", F.xxhash64("email").alias("subscriber"))
-    return hashed.groupBy("list_id").agg(F.count("*").alias("size"), F.array(*keys).alias("buckets"))
+    return entries.groupBy("list_id").agg(F.count("*").alias("size"), F.array(*keys).alias("buckets"))
 
 
 def _buckets(signatures: DataFrame) -> DataFrame:
@@ -256,13 +269,15 @@ def _sizes_allow(threshold: float) -> Column:
     return ordered & (F.col("size_a") >= F.col("size_b") * (threshold - _EPSILON))
 
 
-def _verify(candidates: DataFrame, entries: DataFrame, threshold: float) -> DataFrame:
+def _verify(candidates: DataFrame, packs: DataFrame, threshold: float) -> DataFrame:
     """Look the smaller list's subscribers up in the larger, and keep the pairs that reach ``threshold``."""
-    entries = entries.select("list_id", "email")
-    lookups = spread_join(as_side(entries, "a"), candidates, "list_a")
+    candidates = materialize(candidates, "candidates")
+    wanted = candidates.select(F.explode(F.array(*PAIR)).alias("list_id"))
+    packs = materialize(_only_lists(packs, wanted), "candidate-audiences", compression="zstd")
+    lookups = unpack(spread_join(as_side(packs, "a"), candidates, "list_a"))
     shared = F.count("*")
     return (
-        lookups.join(as_side(entries, "b"), ["list_b", "email"], "left_semi")
+        lookups.join(as_side(unpack(packs), "b"), ["list_b", "person"], "left_semi")
         .groupBy(*PAIR, "size_a", "size_b")
         .agg((shared / (F.col("size_a") + F.col("size_b") - shared)).alias("similarity"))
         .where(F.col("similarity") >= threshold)

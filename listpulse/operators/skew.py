@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A task sorts or groups this many rows of a few short texts within a few hundred MB.
+ROWS_PER_TASK = 500_000
 
 def spread_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join so that Spark can split a hot key of ``rows`` over many tasks.
@@ -20,7 +22,8 @@ def spread_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how
     """
     keys = [on] if isinstance(on, str) else list(on)
     lookup = _with_key_types(lookup, rows, keys)
-    key_hash = F.xxhash64(*keys)
+    # Hashes don't compress, so only a few bits of one travel with each row.
+    key_hash = F.xxhash64(*keys).bitwiseAND(0xFFFF)
     left, right = rows.withColumn("key_hash", key_hash), lookup.withColumn("key_hash", key_hash)
     return left.join(right, ["key_hash", *keys], how).drop("key_hash")
 
@@ -45,13 +48,13 @@ def salted_join(
     return spread_join(dealt, repeated, [on, "share"], how).drop("share")
 
 
-def hot_key_hashes(rows: DataFrame, key: str) -> Column:
+def hot_key_hashes(rows: DataFrame, key: str, tasks: int = 0) -> Column:
     """Return an aggregate over ``rows``: the hashes of the keys, null included, that would fill a task alone.
 
     Those are the keys with a task's share of the rows, taken as no more than 1/50 and no less than
-    1/1000, so at most 1,000 hashes come back.
+    1/1000, so at most 1,000 hashes come back. Pass ``tasks`` if there will be more than the session's.
     """
-    most = min(max(shuffle_tasks(rows), 50), 1000)
+    most = min(max(shuffle_tasks(rows), tasks, 50), 1000)
     leaders = F.expr(f"approx_top_k(xxhash64(`{key}`), {most}, {8 * most})")
     return F.filter(leaders, lambda leader: leader["count"] * most >= F.count("*"))["item"]
 
@@ -107,6 +110,16 @@ def shuffle_tasks(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(rows: DataFrame, count: int | None = None) -> int:
+    """Return how many tasks keep all cores busy and get no more than :data:`ROWS_PER_TASK` rows each.
+
+    Spark sizes tasks by compressed bytes, and never adds any to a shuffle, so on its own it lets them
+    outgrow their memory. Without ``count`` the rows are counted, which is cheap for a stored table.
+    """
+    needed = math.ceil((rows.count() if count is None else count) / ROWS_PER_TASK)
+    return max(needed, min(shuffle_tasks(rows), rows.sparkSession.sparkContext.defaultParallelism))
+
+
 def _with_key_types(lookup: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Equal numbers hash alike only in the same type. One that doesn't fit could not have matched."""
     wanted, found = dict(rows.dtypes), dict(lookup.dtypes)

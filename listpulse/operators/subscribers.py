@@ -14,7 +14,7 @@ from listpulse.frames import union_all
 from listpulse.functions import emails
 from listpulse.operators.families import FILTERED_MEMBERS
 from listpulse.operators.filters import FilterSet
-from listpulse.operators.skew import salted_join, spread_join
+from listpulse.operators.skew import salted_join, spread_join, tasks_for
 from listpulse.sources.database import Database
 from listpulse.sources.schemas import MEMBER
 from listpulse.workspace import materialize_measured
@@ -43,8 +43,12 @@ def subscribed_memberships(memberships: DataFrame, addresses: DataFrame, *addres
 
 
 def subscriptions(memberships: DataFrame, addresses: DataFrame) -> DataFrame:
-    """Return each pair of non-null ``list_id`` and subscriber ``email`` once."""
-    return subscribed_memberships(memberships, addresses).where(F.isnotnull("list_id")).distinct()
+    """Return each pair of non-null ``list_id`` and subscriber ``email`` once.
+
+    The rows of an email end up in one task, so grouping them by email takes no further shuffle.
+    """
+    held = subscribed_memberships(memberships, addresses).where(F.isnotnull("list_id"))
+    return held.repartition(tasks_for(memberships), "email").distinct()
 
 
 def filtered_members(database: Database, filters: FilterSet) -> DataFrame:

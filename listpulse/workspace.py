@@ -46,21 +46,23 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return _new_folder(spark, purpose).path
 
 
-def materialize(rows: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, purpose: str, partition_by: str | None = None, compression: str | None = None
+) -> DataFrame:
     """Compute ``rows`` now, store them in the shared folder and return the stored copy."""
     folder = _new_folder(rows.sparkSession, purpose)
     _intermediates.get([]).append(folder)
-    rows.write.parquet(folder.path, partitionBy=partition_by)
+    rows.write.parquet(folder.path, partitionBy=partition_by, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
 def materialize_measured(
-    rows: DataFrame, purpose: str, partition_by: str | None = None, **measures: Column
+    rows: DataFrame, purpose: str, partition_by: str | None = None, compression: str | None = None, **measures: Column
 ) -> tuple[DataFrame, dict[str, Any]]:
     """Like :func:`materialize`, and also evaluate named aggregates in the same pass."""
     observation = Observation()
     observed = rows.observe(observation, *[measure.alias(name) for name, measure in measures.items()])
-    return materialize(observed, purpose, partition_by), observation.get
+    return materialize(observed, purpose, partition_by, compression), observation.get
 
 
 @contextmanager
