@@ -12,11 +12,10 @@ from listpulse.functions.times import HOUR, floor_time, instant
 from listpulse.jobs.scrape import Scrape
 from listpulse.operators import exposition, history
 from listpulse.operators.samples import SAMPLES
-from listpulse.operators.skew import shuffle_tasks
+from listpulse.operators.skew import tasks_for
 from listpulse.sinks.tables import Table, publish
 from listpulse.sinks.text import write_text
 from listpulse.sources.schemas import RECEIVED_SAMPLES
-from listpulse.workspace import materialize
 
 
 class SnapshotHistory:
@@ -83,11 +82,7 @@ def publish_intervals(received: DataFrame, output: str) -> DataFrame:
 
 def export_pages(received: DataFrame, output: str, prefix: str = exposition.DEFAULT_PREFIX) -> DataFrame:
     """Write one page of metric text per site and scrape to ``<output>/pages`` and return the lines."""
-    # These rows compress so well that Spark would leave all their header lines to one task.
-    family = [*history.SCRAPE, "metric"]
-    metrics = received.select(family).distinct().repartition(shuffle_tasks(received), F.xxhash64(*family))
-    lines = exposition.render(history.settled_samples(received), prefix, history.SCRAPE, metrics)
-    # A range sort reads its input twice, once to choose the ranges.
-    lines = materialize(lines, "page-lines")
+    arranged = exposition.in_page_order(received, history.SCRAPE, tasks_for(received))
+    lines = exposition.render(history.settled_samples(arranged, "position"), prefix, history.SCRAPE)
     write_text(exposition.page_text(lines, history.SCRAPE), f"{output}/pages")
-    return lines
+    return lines.where(F.col("kind") != exposition.TITLE)

@@ -46,13 +46,15 @@ def settle(received: DataFrame, keys: list[str], *aggregates: Column) -> DataFra
 
     Spark sorts to compute the greatest struct, and compares only the first eight bytes of the first
     key cheaply. Site and metric names mostly agree in those, so a hash of the keys goes first.
+    The samples of a scrape share theirs: that keeps them together, where they compress far better.
     """
-    return received.groupBy(F.xxhash64(*keys).alias("key_hash"), *keys).agg(*aggregates).drop("key_hash")
+    hashed = SCRAPE if set(SCRAPE) <= set(keys) else keys
+    return received.groupBy(F.xxhash64(*hashed).alias("key_hash"), *keys).agg(*aggregates).drop("key_hash")
 
 
-def settled_samples(received: DataFrame) -> DataFrame:
-    """Return one row per sample, with the value that counts."""
-    return settle(received, SAMPLE, winning_row()["value"].alias("value"))
+def settled_samples(received: DataFrame, *derived: str) -> DataFrame:
+    """Return one row per sample, with the value that counts and any columns ``derived`` from its key."""
+    return settle(received, [*SAMPLE, *derived], winning_row()["value"].alias("value"))
 
 
 def merge_samples(received: DataFrame, stored: DataFrame | None = None) -> DataFrame:

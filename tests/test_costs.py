@@ -2,9 +2,10 @@
 
 import pytest
 
+from listpulse.jobs.history import export_pages
 from listpulse.operators.similarity import audience_families
 from tests.compare import assert_rows
-from tests.costs import NO_BROADCAST, cost_of
+from tests.costs import NO_BROADCAST, cost_of, many_samples
 
 SUBSCRIPTIONS = 60_000
 
@@ -24,3 +25,7 @@ def test_families_shuffle_the_texts_of_a_subscription_only_twice(spark, subscrib
         assert_rows(audience_families(subscribed).groupBy("family_size").count(), [(1, 2000)])
 
     assert cost_of(spark, work).shuffled_bytes < 400 * SUBSCRIPTIONS
+
+
+def test_pages_are_written_with_one_shuffle_of_the_samples(spark, output):
+    assert cost_of(spark, lambda: export_pages(many_samples(spark, 20_000), output)).shuffled_rows < 1.1 * 20_000
