@@ -80,9 +80,11 @@ def publish_intervals(received: DataFrame, output: str) -> DataFrame:
     return publish(history.change_intervals(received), f"{output}/intervals")
 
 
-def export_pages(received: DataFrame, output: str, prefix: str = exposition.DEFAULT_PREFIX) -> DataFrame:
+def export_pages(
+    received: DataFrame, output: str, prefix: str = exposition.DEFAULT_PREFIX, gzip: bool = False
+) -> DataFrame:
     """Write one page of metric text per site and scrape to ``<output>/pages`` and return the lines."""
     arranged = exposition.in_page_order(received, history.SCRAPE, tasks_for(received))
     lines = exposition.render(history.settled_samples(arranged, "position"), prefix, history.SCRAPE)
-    write_text(exposition.page_text(lines, history.SCRAPE), f"{output}/pages")
+    write_text(exposition.page_text(lines, history.SCRAPE), f"{output}/pages", gzip)
     return lines.where(F.col("kind") != exposition.TITLE)

@@ -10,7 +10,7 @@ from listpulse.functions.times import HOUR, floor_time
 from listpulse.operators.exposition import DEFAULT_PREFIX, check_prefix
 from listpulse.operators.history import SAMPLE, SCRAPE
 from listpulse.operators.samples import SAMPLES
-from listpulse.operators.skew import spread_join
+from listpulse.operators.skew import spread_join, tasks_for
 from listpulse.sinks.tables import Table
 from listpulse.sources.pages import parse_samples, read_page_lines
 from listpulse.workspace import cleaning_up, materialize_measured
@@ -37,9 +37,10 @@ class PageHistory:
         """
         parsed = parse_samples(read_page_lines(self._spark, folder), check_prefix(prefix))
         dated = parsed.withColumn("hour", floor_time(F.col("snapshot_ts"), HOUR))
-        lines, measured = materialize_measured(dated, "page-samples", hours=F.collect_set("hour"))
+        lines, measured = materialize_measured(dated, "page-samples", compression="zstd", hours=F.collect_set("hour"))
         samples = (
             lines.where(F.isnotnull("metric"))
+            .repartitionByRange(tasks_for(lines), "hour", *SAMPLE)
             .groupBy(*SAMPLE, "hour")
             .agg(F.max("value").alias("value"))
             .withColumn("labels", label_map(F.col("series")))

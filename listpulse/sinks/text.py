@@ -8,14 +8,17 @@ from listpulse.storage import StoragePath
 
 _CURRENT = "_CURRENT-"
 
+# Write options for gzipped text. Repetitive text shrinks nearly as much at the fastest level.
+GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
-def write_text(ordered_lines: DataFrame, folder: str) -> None:
+
+def write_text(ordered_lines: DataFrame, folder: str, gzip: bool = False) -> None:
     """Write a sorted one-column frame as UTF-8 text, replacing an earlier run's.
 
     Every task writes its own range of the sort order, so the files in name order form the text.
     """
     StoragePath(ordered_lines.sparkSession, folder).check_replaceable()
-    ordered_lines.write.mode("overwrite").text(folder, lineSep="\n")
+    ordered_lines.write.mode("overwrite").options(**(GZIP if gzip else {})).text(folder, lineSep="\n")
 
 
 class CurrentPage:

@@ -3,6 +3,7 @@
 import pytest
 
 from listpulse.jobs.history import export_pages
+from listpulse.jobs.pages import PageHistory
 from listpulse.operators.similarity import audience_families
 from tests.compare import assert_rows
 from tests.costs import NO_BROADCAST, cost_of, many_samples
@@ -29,3 +30,22 @@ def test_families_shuffle_the_texts_of_a_subscription_only_twice(spark, subscrib
 
 def test_pages_are_written_with_one_shuffle_of_the_samples(spark, output):
     assert cost_of(spark, lambda: export_pages(many_samples(spark, 20_000), output)).shuffled_rows < 1.1 * 20_000
+
+
+def test_loading_gzipped_pages_shuffles_no_comments(spark, output):
+    received = many_samples(spark, 20_000).selectExpr(
+        "site", "snapshot_ts", "concat('m', md5(series)) AS metric", "series", "value", "received_at"
+    )
+    export_pages(received, output, gzip=True)
+    history = PageHistory(spark, output)
+    assert cost_of(spark, lambda: history.load(f"{output}/pages")).shuffled_rows < 2.1 * 20_000
+    assert history.samples().count() == 20_000 and history.quarantine().isEmpty()
+
+
+def test_page_mark_is_handed_on_through_the_blocks_of_a_long_file(spark, tmp_path, output):
+    marks = [f'# PAGE site="{site}",snapshot_ts="2024-01-15 00:00:00"\n' for site in "ab"]
+    filler = "# comment\n" * 140_000
+    (tmp_path / "page").write_text(f"{marks[0]}{filler}mlist_x 1\n{marks[1]}mlist_x 2\n{filler}mlist_y 3\n")
+    history = PageHistory(spark, output)
+    history.load(str(tmp_path / "page"))
+    assert_rows(history.samples().select("site", "value"), [("a", 1.0), ("b", 2.0), ("b", 3.0)])
