@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from listpulse.operators.audiences import pack_audiences, unpack
 from listpulse.operators.skew import spread_join, tiled_join
 from listpulse.workspace import materialize
 
@@ -37,38 +38,82 @@ def audience_overlap(subscribed: DataFrame, min_shared: int = 10, hub_reach: int
     of them. Two bitmaps bound how many hubs are shared, and a hopeless pair is dropped in the very task
     that finds it. Hubs are then counted for the remaining pairs only, and the counts are exact.
     """
-    entries = materialize(with_reach(subscribed), "audiences")
-    hubs = entries.where(F.col("reach") > hub_reach)
+    packs, tasks = pack_audiences(subscribed)
+    hubs = materialize(unpack(packs).where(F.col("reach") > hub_reach).drop("whole"), "hub-entries")
     bitmaps = _hub_bitmaps(hubs)
-    sizes = entries.groupBy("list_id").agg(F.count("*").alias("subscribers")).where(F.col("subscribers") >= min_shared)
-    lists = materialize(sizes.join(_folded(bitmaps), "list_id", "left").fillna(0), "list-hubs")
+    sizes = packs.groupBy("list_id").agg(F.sum(F.size("people")).alias("subscribers"))
+    lists = sizes.where(F.col("subscribers") >= min_shared).join(_folded(bitmaps), "list_id", "left").fillna(0)
+    numbered = lists.where(F.isnotnull("list_id")).withColumn("number", F.monotonically_increasing_id())
+    lists = materialize(numbered, "list-hubs")
+
+    ordinary = unpack(spread_join(packs, lists, "list_id")).where(F.col("reach").between(2, hub_reach))
+    proposed = _ordinary_pairs(ordinary, tasks, min_shared).unionByName(_hub_pairs(hubs, lists, min_shared))
+    pairs = proposed.groupBy("number_a", "number_b").agg(F.sum("shared").alias("shared"))
+    for side in "ab":
+        pairs = spread_join(pairs, as_side(lists, side, "number", "subscribers", *_SIGNATURE), f"number_{side}")
+    pairs = pairs.where(F.col("shared") + _most_shared_hubs() >= min_shared)
+
+    size_a, size_b, in_order = F.col("subscribers_a"), F.col("subscribers_b"), F.col("list_a") < F.col("list_b")
+    counted = _add_hubs(pairs, bitmaps).where(F.col("shared") >= min_shared)
+    return counted.select(
+        F.least(*PAIR).alias("list_a"),
+        F.greatest(*PAIR).alias("list_b"),
+        "shared",
+        F.when(in_order, size_a).otherwise(size_b).alias("subscribers_a"),
+        F.when(in_order, size_b).otherwise(size_a).alias("subscribers_b"),
+        (F.col("shared") / (size_a + size_b - F.col("shared"))).alias("jaccard"),
+    )
+
 
+def _ordinary_pairs(entries: DataFrame, tasks: int, min_shared: int) -> DataFrame:
+    """Count the ``shared`` people who are no hubs, for the pairs that hubs could still lift to ``min_shared``.
+
+    For each of its people, a list is sent the numbers of their larger lists in one array. It counts
+    its pairs where they arrive, so the many that fall short are never shuffled, and a huge list gets little.
+    """
+    hubs = sum(map(F.bit_count, _FOLDS)) + F.col("hidden")
+    # Coarse values compress well, and are enough to order the lists and to rule pairs out.
+    missing = F.greatest(min_shared - hubs, F.lit(0)).alias("missing")
+    on_lists = (
+        entries.select("person", F.floor(F.log2("subscribers")).alias("scale"), "number", missing)
+        .repartition(tasks, "person")
+        .groupBy("person")
+        .agg(F.sort_array(F.collect_list(F.struct("scale", "number", "missing")), asc=False).alias("lists"))
+        .select(F.col("lists.number").alias("numbers"), F.posexplode("lists").alias("place", "own"))
+    )
+    larger = F.slice("numbers", 1, F.col("place"))
+    return (
+        on_lists.where(F.col("place") > 0)
+        .select(F.col("own.number").alias("number_a"), "own.missing", larger.alias("larger"))
+        .repartition(tasks, "number_a")
+        .withColumn("number_b", F.explode("larger"))
+        .groupBy("number_a", "number_b", "missing")
+        .agg(F.count("*").alias("shared"))
+        .where(F.col("shared") >= F.col("missing"))
+        .drop("missing")
+    )
+
+
+def _hub_pairs(hubs: DataFrame, lists: DataFrame, min_shared: int) -> DataFrame:
+    """Return the pairs that could qualify by hubs alone, ordered as in :func:`_ordinary_pairs`, with ``shared`` 0."""
     # All lists rank hubs alike, so two that share enough hubs also share one that neither holds back.
-    biggest_first = Window.partitionBy("list_id").orderBy(F.desc("reach"), "email")
+    biggest_first = Window.partitionBy("list_id").orderBy(F.desc("reach"), "person")
     held = hubs.withColumn("rank", F.row_number().over(biggest_first)).where(F.col("rank") < min_shared)
-    proposing = entries.where(F.col("reach") > 1).join(held, ["list_id", "email"], "left_anti")
-    sides = [as_side(spread_join(proposing, lists, "list_id"), side, "subscribers", *_SIGNATURE) for side in "ab"]
-    ordinary = F.col("reach") <= hub_reach
-    pairs = (
-        tiled_join(*sides, ["email", "reach"], F.col("reach"), F.col("list_b"))
-        .withColumn("most_hubs", _most_shared_hubs())
-        .where((F.col("list_a") < F.col("list_b")) & (ordinary | (F.col("most_hubs") >= min_shared)))
-        .groupBy(*PAIR, "subscribers_a", "subscribers_b", "most_hubs")
-        .agg(F.count_if(ordinary).alias("shared"))
-        .where(F.col("shared") + F.col("most_hubs") >= min_shared)
+    proposing = spread_join(hubs.join(held, ["list_id", "person"], "left_anti"), lists, "list_id")
+    ranked = proposing.withColumn("order", F.struct(F.floor(F.log2("subscribers")).alias("scale"), "number"))
+    sides = [as_side(ranked, side, "number", "order", *_SIGNATURE) for side in "ab"]
+    return (
+        tiled_join(*sides, ["person", "reach"], F.col("reach"), F.col("number_b"))
+        .where((F.col("order_a") < F.col("order_b")) & (_most_shared_hubs() >= min_shared))
+        .select("number_a", "number_b", F.lit(0).alias("shared"))
     )
 
-    either = F.col("subscribers_a") + F.col("subscribers_b") - F.col("shared")
-    counted = _add_hubs(pairs, bitmaps).where(F.col("shared") >= min_shared)
-    jaccard = (F.col("shared") / either).alias("jaccard")
-    return counted.select(*PAIR, "shared", "subscribers_a", "subscribers_b", jaccard)
-
 
 def _hub_bitmaps(hubs: DataFrame) -> DataFrame:
     """Give every hub a bit, and return the ``bits`` of each list for each 64-bit ``word`` in which it has any."""
-    numbers = materialize(hubs.select("email").distinct().withColumn("bit", F.monotonically_increasing_id()), "hubs")
+    numbers = materialize(hubs.select("person").distinct().withColumn("bit", F.monotonically_increasing_id()), "hubs")
     bit = F.expr("shiftleft(1L, CAST(bit % 64 AS int))")
-    words = spread_join(hubs, numbers, "email").groupBy("list_id", F.shiftright("bit", 6).alias("word"))
+    words = spread_join(hubs, numbers, "person").groupBy("list_id", F.shiftright("bit", 6).alias("word"))
     return materialize(words.agg(F.bit_or(bit).alias("bits")), "hub-bitmaps")
 
 

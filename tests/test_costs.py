@@ -4,6 +4,7 @@ import pytest
 
 from listpulse.jobs.history import export_pages
 from listpulse.jobs.pages import PageHistory
+from listpulse.operators.overlap import audience_overlap
 from listpulse.operators.similarity import audience_families
 from tests.compare import assert_rows
 from tests.costs import NO_BROADCAST, cost_of, many_samples
@@ -49,3 +50,7 @@ def test_page_mark_is_handed_on_through_the_blocks_of_a_long_file(spark, tmp_pat
     history = PageHistory(spark, output)
     history.load(str(tmp_path / "page"))
     assert_rows(history.samples().select("site", "value"), [("a", 1.0), ("b", 2.0), ("b", 3.0)])
+
+
+def test_pairs_that_share_too_few_subscribers_are_not_shuffled(spark, subscribed):
+    assert cost_of(spark, lambda: assert_rows(audience_overlap(subscribed), [])).shuffled_rows < 5 * SUBSCRIPTIONS
