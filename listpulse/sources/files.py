@@ -2,6 +2,7 @@
 
 CSV has a header and follows RFC 4180. An unquoted empty field is null and a quoted one is empty
 text, as database export tools write it. JSON has one object per line, with nulls spelled out.
+Files of both may be gzipped.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listpulse.functions.strict_json import has_value, json_field, typed_value, with_json_object
+from listpulse.sinks.text import GZIP
 from listpulse.sources.database import Database
 from listpulse.sources.parquet import read_parquet
 from listpulse.sources.schemas import SOURCE_TABLES
@@ -39,13 +41,19 @@ _WRITE_OPTIONS = {
 }
 
 
-def export_database(database: Database, folder: str, file_format: str) -> None:
-    """Write every source table to a new folder ``<folder>/<table>``; an existing one is an error."""
+def export_database(database: Database, folder: str, file_format: str, gzip: bool = False) -> None:
+    """Write every source table to a new folder ``<folder>/<table>``; an existing one is an error.
+
+    ``gzip`` compresses CSV and JSON, which are otherwise many times the size of Parquet.
+    """
     _check_format(file_format)
-    tables = database.tables()
+    tables, options = database.tables(), _WRITE_OPTIONS[file_format]
+    if gzip and file_format != "parquet":
+        # A gzipped file is read by one task, too.
+        options = {**options, **GZIP, "maxRecordsPerFile": "500000"}
 
     def write(name: str) -> None:
-        tables[name].write.options(**_WRITE_OPTIONS[file_format]).save(f"{folder}/{name}", file_format)
+        tables[name].write.options(**options).save(f"{folder}/{name}", file_format)
 
     in_parallel(database.spark, write, tables)
 

@@ -5,8 +5,11 @@ import pytest
 from listpulse.jobs.history import export_pages
 from listpulse.jobs.pages import PageHistory
 from listpulse.operators.overlap import audience_overlap
+from listpulse.operators.quality import profile_columns
 from listpulse.operators.similarity import audience_families
-from tests.compare import assert_rows
+from listpulse.sources.files import export_database, file_database
+from listpulse.sources.warehouse import Warehouse
+from tests.compare import assert_rows, rows_of
 from tests.costs import NO_BROADCAST, cost_of, many_samples
 
 SUBSCRIPTIONS = 60_000
@@ -54,3 +57,18 @@ def test_page_mark_is_handed_on_through_the_blocks_of_a_long_file(spark, tmp_pat
 
 def test_pairs_that_share_too_few_subscribers_are_not_shuffled(spark, subscribed):
     assert cost_of(spark, lambda: assert_rows(audience_overlap(subscribed), [])).shuffled_rows < 5 * SUBSCRIPTIONS
+
+
+def test_ids_are_profiled_as_bitmaps(spark):
+    ids = spark.range(-50_000, 50_000).union(spark.sql(f"VALUES ({-(2**63)}), ({2**63 - 1}), (NULL), (63), (-1)"))
+    expected = [("ids", "id", 100_005, 1, 100_002)]
+    assert cost_of(spark, lambda: assert_rows(profile_columns({"ids": ids}), expected)).shuffled_rows < 2000
+
+
+@pytest.mark.parametrize("file_format", ["csv", "json"])
+def test_gzipped_export_is_read_back_unchanged(spark, odd_dir, output, file_format):
+    source = Warehouse(spark, odd_dir).database()
+    export_database(source, output, file_format, gzip=True)
+    addresses = file_database(spark, output, file_format).table("address")
+    assert all(path.endswith(".gz") for path in addresses.inputFiles())
+    assert rows_of(addresses) == rows_of(source.table("address"))
