@@ -54,10 +54,12 @@ class SampleHistory:
         replayed, or run again after a stop, changes nothing.
         """
         hour = floor_time(F.col("snapshot_ts"), HOUR)
-        self._table.merge(
-            received.withColumn("hour", hour),
-            lambda stored, incoming: history.merge_samples(incoming, stored).withColumn("hour", hour),
-        )
+
+        def combine(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+            ranges = tasks_for(stored, stored.count() + incoming.count())
+            return history.merge_samples(incoming, stored, ranges).withColumn("hour", hour)
+
+        self._table.merge(received.withColumn("hour", hour), combine)
 
     def read(self) -> DataFrame:
         """Return every sample with the value that counts, and when it was last and first received."""

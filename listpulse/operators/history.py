@@ -57,15 +57,17 @@ def settled_samples(received: DataFrame, *derived: str) -> DataFrame:
     return settle(received, [*SAMPLE, *derived], winning_row()["value"].alias("value"))
 
 
-def merge_samples(received: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+def merge_samples(received: DataFrame, stored: DataFrame | None = None, ranges: int | None = None) -> DataFrame:
     """Return one row per sample with ``value``, ``received_at`` and ``first_received_at``.
 
     ``stored`` is an earlier result to merge into. Neither the order of merges nor repeating one
-    changes the outcome.
+    changes the outcome. The rows are shuffled once, unsorted, into that many ``ranges`` of their key.
+    Ranges are even however large one site or scrape is, and hold similar rows, which compress well.
     """
     rows = received.select(*SAMPLE, "value", "received_at", F.col("received_at").alias("first_received_at"))
     if stored is not None:
         rows = stored.select(rows.columns).union(rows)
+    rows = rows.repartitionByRange(ranges, *SAMPLE) if ranges else rows.repartitionByRange(*SAMPLE)
     merged = settle(rows, SAMPLE, winning_row().alias("row"), F.min("first_received_at").alias("first_received_at"))
     return merged.select(*SAMPLE, "row.value", "row.received_at", "first_received_at")
 

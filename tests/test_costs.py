@@ -2,8 +2,9 @@
 
 import pytest
 
-from listpulse.jobs.history import export_pages
+from listpulse.jobs.history import SampleHistory, export_pages
 from listpulse.jobs.pages import PageHistory
+from listpulse.operators import skew
 from listpulse.operators.overlap import audience_overlap
 from listpulse.operators.quality import profile_columns
 from listpulse.operators.similarity import audience_families
@@ -72,3 +73,16 @@ def test_gzipped_export_is_read_back_unchanged(spark, odd_dir, output, file_form
     addresses = file_database(spark, output, file_format).table("address")
     assert all(path.endswith(".gz") for path in addresses.inputFiles())
     assert rows_of(addresses) == rows_of(source.table("address"))
+
+
+@pytest.fixture
+def small_tasks(configure, monkeypatch):
+    """A session with too few shuffle partitions for its input, if a task should hold 1,000 rows."""
+    configure({**NO_BROADCAST, "spark.sql.shuffle.partitions": "2"})
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 1000, raising=False)
+
+
+def test_merge_takes_more_tasks_for_more_samples(spark, small_tasks, output):
+    stored = SampleHistory(spark, output)
+    assert cost_of(spark, lambda: stored.merge(many_samples(spark, 10_000))).rows_per_task <= 1000
+    assert stored.read().count() == 10_000
