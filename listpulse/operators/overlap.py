@@ -16,11 +16,6 @@ _FOLDS = [f"fold_{number}" for number in range(7)]
 _SIGNATURE = [*_FOLDS, "hidden"]
 
 
-def with_reach(subscribed: DataFrame) -> DataFrame:
-    """Add ``reach`` to distinct pairs of ``list_id`` and ``email``: the email's number of lists."""
-    return spread_join(subscribed, subscribed.groupBy("email").agg(F.count("*").alias("reach")), "email")
-
-
 def as_side(rows: DataFrame, side: str, *columns: str) -> DataFrame:
     """Rename ``list_id`` and ``columns`` for side ``a`` or ``b`` of a pair of lists."""
     return rows.withColumnsRenamed({"list_id": f"list_{side}", **{name: f"{name}_{side}" for name in columns}})

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from listpulse.frames import union_all
 from listpulse.operators.audiences import pack_audiences, unpack
 from listpulse.operators.components import connected_components
-from listpulse.operators.overlap import PAIR, as_side, with_reach
+from listpulse.operators.overlap import PAIR, as_side
 from listpulse.operators.skew import spread_join, tiled_join
 from listpulse.workspace import materialize
 
@@ -78,37 +78,30 @@ def similar_lists(subscribed: DataFrame, threshold: float = 0.5, bands: int = 32
     ``sample`` least subscriber hashes of each. That is exact for lists up to that size, and otherwise has
     a standard error below ``0.5 / sqrt(sample)``, by default 0.022.
     """
-    entries = materialize(with_reach(subscribed), "audiences")
-    profiles = entries.groupBy("list_id").agg(
-        F.array(*[F.bit_xor(F.xxhash64(F.lit(seed), "email")) for seed in (1, 2)]).alias("fingerprint"),
+    packs, _ = pack_audiences(subscribed, person=F.xxhash64("email"))
+    profiles = unpack(packs).groupBy("list_id").agg(
+        F.array(*[F.bit_xor(F.xxhash64(F.lit(seed), "person")) for seed in (1, 2)]).alias("fingerprint"),
         F.avg((F.col("reach") > 1).cast("int")).alias("elsewhere"),
     )
     twins = profiles.groupBy("fingerprint").agg(F.min("list_id").alias("twin"), F.count("*").alias("copies"))
     lists = materialize(spread_join(profiles, twins, "fingerprint").drop("fingerprint"), "audience-profiles")
     leaders = lists.where((F.col("list_id") == F.col("twin")) & (F.col("elsewhere") >= threshold - _EPSILON))
-    led = _only_lists(entries, leaders).withColumn("person", F.xxhash64("email"))
-    sketched = leaders.join(_signatures(led, bands), "list_id").join(_samples(led, sample), "list_id")
-    sketches = materialize(sketched, "sketches")
+    signatures = _signatures(unpack(packs), bands)
+    sketches = materialize(leaders.select("list_id", "elsewhere").join(signatures, "list_id"), "sketches")
 
-    pairs, samples = _band_candidates(sketches, threshold), sketches.select("list_id", "sample", "cut")
+    pairs = materialize(_band_candidates(sketches, threshold), "candidates")
+    paired = _only_lists(packs, pairs.select(F.explode(F.array(*PAIR)).alias("list_id")))
+    samples = materialize(_samples(paired, sample), "samples")
     for side in "ab":
         pairs = spread_join(pairs, as_side(samples, side, "sample", "cut"), f"list_{side}")
     similar = pairs.select(*PAIR, _sampled_similarity().alias("estimate")).where(F.col("estimate") >= threshold)
     return _with_twins(similar, lists)
 
 
-def _samples(entries: DataFrame, size: int) -> DataFrame:
+def _samples(packs: DataFrame, size: int) -> DataFrame:
     """Return each list's ``sample``: all its subscriber hashes below ``cut``, which is null if that is all of them."""
-    hashed = entries.select("list_id", F.xxhash64("email").alias("hash"))
-    ranked = hashed.withColumn("rank", F.row_number().over(Window.partitionBy("list_id").orderBy("hash")))
-    return (
-        ranked.where(F.col("rank") <= size + 1)
-        .groupBy("list_id")
-        .agg(
-            F.collect_list(F.when(F.col("rank") <= size, F.col("hash"))).alias("sample"),
-            F.max(F.when(F.col("rank") > size, F.col("hash"))).alias("cut"),
-        )
-    )
+    least = F.sort_array(F.flatten(F.collect_list(F.slice(F.sort_array("people"), 1, size + 1))))
+    return packs.groupBy("list_id").agg(F.slice(least, 1, size).alias("sample"), F.get(least, size).alias("cut"))
 
 
 def _sampled_similarity() -> Column:
@@ -123,8 +116,10 @@ def _band_candidates(sketches: DataFrame, threshold: float) -> DataFrame:
 
     The smaller list of a similar pair has most of its subscribers ``elsewhere`` too, so no other proposes.
     """
-    placed = sketches.select("list_id", "size", "elsewhere", "buckets", F.explode("buckets").alias("bucket"))
-    shared = spread_join(placed, placed.groupBy("bucket").count().where(F.col("count") > 1), "bucket")
+    placed = sketches.select("list_id", F.explode("buckets").alias("bucket"))
+    crowded = spread_join(placed, placed.groupBy("bucket").count().where(F.col("count") > 1), "bucket")
+    # Most buckets hold one list, so the sketches are attached only after those are gone.
+    shared = spread_join(crowded, sketches, "list_id")
     smaller = shared.where(F.col("elsewhere") >= 2 * threshold / (1 + threshold) - _EPSILON)
     sides = [as_side(rows.drop("elsewhere"), side, "size", "buckets") for rows, side in ((smaller, "a"), (shared, "b"))]
     met = tiled_join(*sides, ["bucket", "count"], F.col("count"), F.col("list_b"))

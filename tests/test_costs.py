@@ -7,7 +7,7 @@ from listpulse.jobs.pages import PageHistory
 from listpulse.operators import skew
 from listpulse.operators.overlap import audience_overlap
 from listpulse.operators.quality import profile_columns
-from listpulse.operators.similarity import audience_families
+from listpulse.operators.similarity import audience_families, similar_lists
 from listpulse.sources.files import export_database, file_database
 from listpulse.sources.warehouse import Warehouse
 from tests.compare import assert_rows, rows_of
@@ -86,3 +86,7 @@ def test_merge_takes_more_tasks_for_more_samples(spark, small_tasks, output):
     stored = SampleHistory(spark, output)
     assert cost_of(spark, lambda: stored.merge(many_samples(spark, 10_000))).rows_per_task <= 1000
     assert stored.read().count() == 10_000
+
+
+def test_signatures_are_not_shuffled_once_per_band(spark, subscribed):
+    assert cost_of(spark, lambda: assert_rows(similar_lists(subscribed), [])).shuffled_bytes < 300 * SUBSCRIPTIONS
