@@ -22,7 +22,7 @@ from listpulse.operators.history import (
     settled_samples,
     winning_row,
 )
-from listpulse.operators.skew import spread_join
+from listpulse.operators.skew import spread_join, tasks_for
 from listpulse.workspace import materialize
 
 SCRAPE_INTERVAL = timedelta(seconds=60)
@@ -176,7 +176,9 @@ def delivery_report(received: DataFrame, late_after: timedelta = SCRAPE_INTERVAL
     and ``late`` ones first came more than ``late_after`` after their scrape. ``max_delay_seconds`` is
     the longest time from a scrape to any delivery for it.
     """
-    samples = received.groupBy(SAMPLE).agg(
+    # Few samples repeat, so grouping before the shuffle would only hold a whole file split in memory.
+    dealt = received.repartitionByRange(tasks_for(received), *SAMPLE)
+    samples = dealt.groupBy(SAMPLE).agg(
         F.count("*").alias("deliveries"),
         (F.min("value") < F.max("value")).alias("disputed"),
         F.min("received_at").alias("first_at"),

@@ -5,6 +5,7 @@ import pytest
 from listpulse.jobs.history import SampleHistory, export_pages
 from listpulse.jobs.pages import PageHistory
 from listpulse.operators import skew
+from listpulse.operators.fleet import delivery_report
 from listpulse.operators.overlap import audience_overlap
 from listpulse.operators.quality import profile_columns
 from listpulse.operators.similarity import audience_families, similar_lists
@@ -90,3 +91,8 @@ def test_merge_takes_more_tasks_for_more_samples(spark, small_tasks, output):
 
 def test_signatures_are_not_shuffled_once_per_band(spark, subscribed):
     assert cost_of(spark, lambda: assert_rows(similar_lists(subscribed), [])).shuffled_bytes < 300 * SUBSCRIPTIONS
+
+
+def test_delivery_report_takes_more_tasks_for_more_samples(spark, small_tasks):
+    report = delivery_report(many_samples(spark, 10_000).union(many_samples(spark, 200))).select("samples", "repeated")
+    assert cost_of(spark, lambda: assert_rows(report, [(10_000, 200)])).rows_per_task <= 1000
