@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from listpulse.frames import literal_frame, union_all
 from listpulse.functions.labels import label_text
 from listpulse.operators.lists import roster_counts
-from listpulse.operators.skew import salted_join, spread_join
+from listpulse.operators.skew import salted_join, spread_join, tasks_for
 from listpulse.operators.subscribers import is_member, mailable_addresses
 from listpulse.workspace import materialize, materialize_measured
 
@@ -88,6 +88,10 @@ def _count_on_bases(scoped: DataFrame, eligible: DataFrame, memberships: DataFra
 
 def _subscribers(grouped: DataFrame, group: list[str], memberships: DataFrame, addresses: DataFrame) -> DataFrame:
     """Return each ``email`` once per ``group`` of lists that it subscribes to, with ``subscribers`` 1."""
-    members = salted_join(memberships.where(is_member()), grouped, "list_id", salt="id")
-    reached = members.select(*group, "address_id").distinct().join(mailable_addresses(addresses), "address_id")
-    return reached.groupBy(*group, "email").agg(F.lit(1).alias("subscribers"))
+    # A membership mostly counts twice: for its host and for the server.
+    tasks = tasks_for(memberships, 2 * memberships.count())
+    members = salted_join(memberships.where(is_member()), grouped, "list_id", salt="id", join_tasks=tasks)
+    held = members.select(*group, "address_id").repartition(tasks, *group, "address_id").distinct()
+    mailable = mailable_addresses(addresses).repartition(tasks, "address_id")
+    reached = held.repartition(tasks, "address_id").join(mailable, "address_id")
+    return reached.repartition(tasks, *group, "email").groupBy(*group, "email").agg(F.lit(1).alias("subscribers"))

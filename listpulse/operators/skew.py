@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 # A task sorts or groups this many rows of a few short texts within a few hundred MB.
 ROWS_PER_TASK = 500_000
 
-def spread_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+
+def spread_join(
+    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner", join_tasks: int = 0
+) -> DataFrame:
     """Equi-join so that Spark can split a hot key of ``rows`` over many tasks.
 
     Adaptive execution splits an oversized join partition only if both sides come straight from a
@@ -19,17 +22,27 @@ def spread_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how
     case, a lookup that was just aggregated by the join key. Joining on the key's hash as well
     gives the join a shuffle of its own on both sides. There is no broadcast hint: Spark still
     broadcasts the lookup when it has measured it to be small.
+
+    ``join_tasks`` fixes the number of tasks instead, for rows whose hot keys are already dealt out.
     """
     keys = [on] if isinstance(on, str) else list(on)
     lookup = _with_key_types(lookup, rows, keys)
     # Hashes don't compress, so only a few bits of one travel with each row.
     key_hash = F.xxhash64(*keys).bitwiseAND(0xFFFF)
     left, right = rows.withColumn("key_hash", key_hash), lookup.withColumn("key_hash", key_hash)
+    if join_tasks:
+        left, right = (side.repartition(join_tasks, "key_hash", *keys) for side in (left, right))
     return left.join(right, ["key_hash", *keys], how).drop("key_hash")
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, on: str, salt: str, how: str = "inner", hot: Sequence[int] | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: str,
+    salt: str,
+    how: str = "inner",
+    hot: Sequence[int] | None = None,
+    join_tasks: int = 0,
 ) -> DataFrame:
     """Equi-join that finds the hottest keys of ``rows`` up front and deals their rows over all tasks.
 
@@ -37,15 +50,16 @@ def salted_join(
     share. Unlike :func:`spread_join` this doesn't wait until a partition has grown huge, but it reads
     the key column twice, so use it where ``rows`` is a stored table. If :func:`hot_key_hashes` was
     measured while that table was written, pass the result as ``hot`` to save the first reading.
+    ``join_tasks`` fixes the number of tasks, which Spark otherwise chooses.
     """
     if hot is None:
-        hot = rows.agg(hot_key_hashes(rows, on)).first()[0]
+        hot = rows.agg(hot_key_hashes(rows, on, join_tasks)).first()[0]
     if not hot:
-        return spread_join(rows, lookup, on, how)
-    shares = F.when(F.xxhash64(on).isin(list(hot)), shuffle_tasks(rows)).otherwise(1)
+        return spread_join(rows, lookup, on, how, join_tasks)
+    shares = F.when(F.xxhash64(on).isin(list(hot)), join_tasks or shuffle_tasks(rows)).otherwise(1)
     dealt = rows.withColumn("share", F.pmod(F.xxhash64(salt), shares))
     repeated = _with_key_types(lookup, rows, [on]).withColumn("share", F.explode(F.sequence(F.lit(0), shares - 1)))
-    return spread_join(dealt, repeated, [on, "share"], how).drop("share")
+    return spread_join(dealt, repeated, [on, "share"], how, join_tasks).drop("share")
 
 
 def hot_key_hashes(rows: DataFrame, key: str, tasks: int = 0) -> Column:

@@ -6,6 +6,7 @@ from listpulse.jobs.history import SampleHistory, export_pages
 from listpulse.jobs.pages import PageHistory
 from listpulse.operators import skew
 from listpulse.operators.fleet import delivery_report
+from listpulse.operators.hosts import domain_rollup
 from listpulse.operators.overlap import audience_overlap
 from listpulse.operators.quality import profile_columns
 from listpulse.operators.similarity import audience_families, similar_lists
@@ -96,3 +97,17 @@ def test_signatures_are_not_shuffled_once_per_band(spark, subscribed):
 def test_delivery_report_takes_more_tasks_for_more_samples(spark, small_tasks):
     report = delivery_report(many_samples(spark, 10_000).union(many_samples(spark, 200))).select("samples", "repeated")
     assert cost_of(spark, lambda: assert_rows(report, [(10_000, 200)])).rows_per_task <= 1000
+
+
+def test_rollup_takes_more_tasks_for_more_memberships(spark, small_tasks):
+    lists = spark.range(100).selectExpr("string(id) AS list_id", "string(id % 2) AS mail_host")
+    memberships = spark.range(10_000).selectExpr(
+        "id", "string(id % 100) AS list_id", "1 AS role", "id AS address_id", "0 AS bounce_score"
+    )
+    addresses = spark.range(10_000).selectExpr("id", "concat(id, '@x.test') AS email", "localtimestamp() verified_on")
+
+    def work():
+        counts = domain_rollup(lists, memberships, addresses).select("domain", "subscribers")
+        assert_rows(counts, [("", 10_000), ("0", 5000), ("1", 5000)])
+
+    assert cost_of(spark, work).rows_per_task <= 1500
