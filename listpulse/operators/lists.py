@@ -17,7 +17,7 @@ from listpulse.functions.labels import code_names
 from listpulse.functions.times import EPOCH, instant
 from listpulse.operators.bounces import is_unprocessed
 from listpulse.operators.filters import FilterSet
-from listpulse.operators.skew import salted_join, spread_join
+from listpulse.operators.skew import salted_join, spread_join, tasks_for
 from listpulse.operators.subscribers import is_member
 from listpulse.sources.schemas import HELD_MESSAGE, MODERATOR, OWNER, ROLES
 
@@ -125,9 +125,11 @@ def repeated_memberships(memberships: DataFrame) -> DataFrame:
     """Find where the member gauge is inflated because an address holds the same role on a list twice.
 
     Per ``list_id`` and ``role`` label, ``addresses`` have such repeats and ``surplus`` rows are too many.
+    Repeats are rare, so the rows are shuffled before they are grouped, and no task holds a whole file split.
     """
     return (
         memberships.where(F.isnotnull("list_id") & F.isnotnull("address_id"))
+        .repartition(tasks_for(memberships), "list_id", "role", "address_id")
         .groupBy("list_id", "role", "address_id")
         .count()
         .where(F.col("count") > 1)

@@ -7,6 +7,7 @@ from listpulse.jobs.pages import PageHistory
 from listpulse.operators import skew
 from listpulse.operators.fleet import delivery_report
 from listpulse.operators.hosts import domain_rollup
+from listpulse.operators.lists import repeated_memberships
 from listpulse.operators.overlap import audience_overlap
 from listpulse.operators.quality import profile_columns
 from listpulse.operators.similarity import audience_families, similar_lists
@@ -111,3 +112,8 @@ def test_rollup_takes_more_tasks_for_more_memberships(spark, small_tasks):
         assert_rows(counts, [("", 10_000), ("0", 5000), ("1", 5000)])
 
     assert cost_of(spark, work).rows_per_task <= 1500
+
+
+def test_search_for_repeats_takes_more_tasks_for_more_memberships(spark, small_tasks):
+    repeats = repeated_memberships(spark.range(10_005).selectExpr("'a' list_id", "1 role", "id % 10000 address_id"))
+    assert cost_of(spark, lambda: assert_rows(repeats, [("a", "member", 5, 5)])).rows_per_task <= 1000
