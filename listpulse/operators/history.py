@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from listpulse.functions.times import floor_time
 from listpulse.operators.families import DURATION, UP
-from listpulse.operators.skew import shuffle_tasks, spread_join
+from listpulse.operators.skew import shuffle_tasks, spread_join, tasks_for
 from listpulse.workspace import materialize
 
 SCRAPE = ["site", "snapshot_ts"]
@@ -99,16 +99,25 @@ def good_scrapes(received: DataFrame, upcoming: int = 1) -> DataFrame:
     )
 
 
-def good_samples(received: DataFrame, wanted: Column | None = None, scrapes: DataFrame | None = None) -> DataFrame:
+def good_samples(
+    received: DataFrame, wanted: Column | None = None, scrapes: DataFrame | None = None, tasks: int | None = None
+) -> DataFrame:
     """Return the settled samples of good scrapes, with the columns of their scrape.
 
+    The shuffle that settles them is by series, so following a series afterwards takes no other.
+
     Args:
         received: the received samples.
         wanted: a condition on ``metric`` and ``series``; it is applied at the scan.
-        scrapes: :func:`good_scrapes`, if the caller has added to them or narrowed them down.
+        scrapes: :func:`good_scrapes`, if the caller has added columns to them or narrowed them down.
+        tasks: how many tasks share the series; by default Spark chooses.
     """
-    samples = settled_samples(received if wanted is None else received.where(wanted))
-    return spread_join(samples, good_scrapes(received) if scrapes is None else scrapes, SCRAPE)
+    scrapes = good_scrapes(received) if scrapes is None else scrapes
+    rows = (received if wanted is None else received.where(wanted)).select(*SAMPLE, "value", "received_at")
+    rows = spread_join(rows, scrapes, SCRAPE)
+    rows = rows.repartition(tasks, *SERIES) if tasks else rows.repartition(*SERIES)
+    of_scrape = [F.first(name).alias(name) for name in scrapes.columns if name not in SCRAPE]
+    return settle(rows, SAMPLE, winning_row()["value"].alias("value"), *of_scrape)
 
 
 def downsample(received: DataFrame, bucket: timedelta = timedelta(minutes=15)) -> DataFrame:
@@ -152,7 +161,7 @@ def change_intervals(received: DataFrame) -> DataFrame:
         F.lag("value").over(timeline) == F.col("value")
     )
     return (
-        good_samples(received)
+        good_samples(received, tasks=tasks_for(received))
         .withColumn("run_start", F.when(continues, None).otherwise(F.col("snapshot_ts")))
         .withColumn("valid_from", F.max("run_start").over(timeline.rowsBetween(Window.unboundedPreceding, 0)))
         .groupBy(*SERIES, "valid_from")

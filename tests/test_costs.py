@@ -6,6 +6,7 @@ from listpulse.jobs.history import SampleHistory, export_pages
 from listpulse.jobs.pages import PageHistory
 from listpulse.operators import skew
 from listpulse.operators.fleet import delivery_report
+from listpulse.operators.history import change_intervals
 from listpulse.operators.hosts import domain_rollup
 from listpulse.operators.lists import repeated_memberships
 from listpulse.operators.overlap import audience_overlap
@@ -117,3 +118,9 @@ def test_rollup_takes_more_tasks_for_more_memberships(spark, small_tasks):
 def test_search_for_repeats_takes_more_tasks_for_more_memberships(spark, small_tasks):
     repeats = repeated_memberships(spark.range(10_005).selectExpr("'a' list_id", "1 role", "id % 10000 address_id"))
     assert cost_of(spark, lambda: assert_rows(repeats, [("a", "member", 5, 5)])).rows_per_task <= 1000
+
+
+def test_intervals_take_more_tasks_for_more_samples(spark, small_tasks):
+    intervals = change_intervals(many_samples(spark, 10_000))
+    assert intervals.rdd.getNumPartitions() == 10
+    assert_rows(intervals.groupBy("points").count(), [(50, 200)])
