@@ -116,7 +116,8 @@ def test_rollup_takes_more_tasks_for_more_memberships(spark, small_tasks):
 
 
 def test_search_for_repeats_takes_more_tasks_for_more_memberships(spark, small_tasks):
-    repeats = repeated_memberships(spark.range(10_005).selectExpr("'a' list_id", "1 role", "id % 10000 address_id"))
+    memberships = spark.range(10_005).selectExpr("'a' AS list_id", "1 AS role", "id % 10000 AS address_id")
+    repeats = repeated_memberships(memberships.localCheckpoint())
     assert cost_of(spark, lambda: assert_rows(repeats, [("a", "member", 5, 5)])).rows_per_task <= 1000
 
 
