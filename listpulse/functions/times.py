@@ -52,8 +52,10 @@ def epoch_seconds(time: Column) -> Column:
 
 def floor_time(time: Column, step: timedelta) -> Column:
     """Return the latest multiple of ``step`` (whole seconds) at or before ``time``."""
-    excess = F.pmod(seconds_between(instant(EPOCH), time), F.lit(int(step.total_seconds())))
-    return time - F.make_dt_interval(secs=excess)
+    # Whole numbers divide many times faster than decimals. The cast rounds towards 1970, so up for earlier times.
+    seconds = (time - instant(EPOCH)).cast("long")
+    start = instant(EPOCH) + (seconds - F.pmod(seconds, F.lit(int(step.total_seconds())))).cast("interval second")
+    return F.when(start > time, start - F.lit(step)).otherwise(start)
 
 
 def ceil_time(time: Column, step: timedelta) -> Column:

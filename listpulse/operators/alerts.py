@@ -161,15 +161,17 @@ def _trend_points(received: DataFrame, wanted: Column, lookback: int) -> DataFra
     a missing one reads as 0. A missing point can itself only fire soon after a negative value, so
     those are the only zeros that become rows.
     """
-    timeline = Window.partitionBy(*SERIES).orderBy("ordinal")
+    # Sorting by a hash first spares comparing long texts that mostly begin alike.
+    timeline = Window.partitionBy("series_hash", *SERIES).orderBy("ordinal")
     samples = good_samples(received, wanted, good_scrapes(received, upcoming=lookback))
+    samples = samples.withColumn("series_hash", F.xxhash64(*SERIES))
 
     missing_after = F.least(F.lead("ordinal").over(timeline) - F.col("ordinal") - 1, F.lit(lookback))
     lately_negative = F.min("value").over(timeline.rangeBetween(1 - lookback, 0)) < 0
     zeros = F.slice("upcoming", 1, F.when(lately_negative, missing_after).otherwise(0))
     points = (
         samples.withColumn("times", F.array_prepend(zeros, F.col("snapshot_ts")))
-        .select(*SERIES, "ordinal", "value", F.posexplode("times").alias("step", "snapshot_ts"))
+        .select("series_hash", *SERIES, "ordinal", "value", F.posexplode("times").alias("step", "snapshot_ts"))
         .withColumn("ordinal", F.col("ordinal") + F.col("step"))
         .withColumn("value", F.when(F.col("step") == 0, F.col("value")).otherwise(0.0))
     )

@@ -1,10 +1,16 @@
 """Large jobs move few bytes, and their tasks stay small as the input grows."""
 
+from datetime import datetime, timedelta
+
 import pytest
+from pyspark.sql import functions as F
 
+from listpulse.frames import literal_frame
+from listpulse.functions.times import EPOCH, HOUR, floor_time
 from listpulse.jobs.history import SampleHistory, export_pages
 from listpulse.jobs.pages import PageHistory
 from listpulse.operators import skew
+from listpulse.operators.alerts import evaluate
 from listpulse.operators.fleet import delivery_report
 from listpulse.operators.history import change_intervals
 from listpulse.operators.hosts import domain_rollup
@@ -125,3 +131,20 @@ def test_intervals_take_more_tasks_for_more_samples(spark, small_tasks):
     intervals = change_intervals(many_samples(spark, 10_000))
     assert intervals.rdd.getNumPartitions() == 10
     assert_rows(intervals.groupBy("points").count(), [(50, 200)])
+
+
+def test_trend_alerts_shuffle_the_samples_twice(spark, configure):
+    configure(NO_BROADCAST)
+    metric = F.when(F.col("series") == "", "exporter_up").otherwise("workflow_states_total")
+    alerts = evaluate(many_samples(spark, 20_000).withColumn("metric", metric))
+    assert cost_of(spark, lambda: assert_rows(alerts, [])).shuffled_rows < 2.1 * 20_000
+
+
+def test_times_are_floored_without_decimals_on_both_sides_of_1970(spark, capsys):
+    times = [EPOCH + hours * HOUR + timedelta(microseconds=off) for hours in (-1, 0, 1) for off in (-1, 0, 1)]
+    times += [datetime(1800, 5, 6, 7, 59, 59, 5), datetime(2024, 3, 10, 2, 30), datetime(9999, 1, 1, 1, 1)]
+    rows = literal_frame(spark, [(time,) for time in times], "time timestamp_ntz").repartition(2)
+    floored = rows.select("time", floor_time(F.col("time"), HOUR))
+    assert_rows(floored, [(time, time.replace(minute=0, second=0, microsecond=0)) for time in times])
+    floored.explain()
+    assert "decimal" not in capsys.readouterr().out
