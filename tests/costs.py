@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from contextlib import suppress
 from dataclasses import dataclass
 
+from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -30,8 +34,8 @@ def cost_of(spark: SparkSession, work: Callable[[], object]) -> Cost:
         context.removeJobTag(tag)
     core = context._jsc.sc()
     core.listenerBus().waitUntilEmpty()
-    jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
-    stages = [core.statusStore().lastStageAttempt(stage) for stage in {stage for job in jobs for stage in job.stageIds}]
+    jobs = core.statusTracker().getJobIdsForTag(tag)
+    stages = {number: stage for job in jobs for number, stage in _stages_of(context, job).items()}.values()
     return Cost(
         sum(stage.shuffleWriteRecords() for stage in stages),
         sum(stage.shuffleWriteBytes() for stage in stages),
@@ -39,6 +43,17 @@ def cost_of(spark: SparkSession, work: Callable[[], object]) -> Cost:
     )
 
 
+def _stages_of(context: SparkContext, job: int) -> dict[int, JavaObject]:
+    """Return a job's stages by id. A long session forgets the skipped ones first, and those cost nothing."""
+    store, stages = context._jsc.sc().statusStore(), {}
+    for number in context.statusTracker().getJobInfo(job).stageIds:
+        with suppress(Py4JJavaError):
+            stages[number] = store.lastStageAttempt(number)
+    completed = sum(stage.status().name() == "COMPLETE" for stage in stages.values())
+    assert completed >= store.job(job).numCompletedStages(), f"The metrics of a stage that job {job} ran are gone"
+    return stages
+
+
 def many_samples(spark: SparkSession, rows: int) -> DataFrame:
     """Return made-up samples of one site: a scrape each second, with 50 series in each of 4 families."""
     return spark.range(rows, numPartitions=2).selectExpr(

@@ -36,6 +36,22 @@ def subscribed(spark, configure):
     return rows.distinct().localCheckpoint()
 
 
+def test_cost_is_whole_in_a_session_that_has_forgotten_stages(spark):
+    one_stage = spark.range(1, numPartitions=1)._jdf.rdd()
+
+    def run_stages(count):
+        for _ in range(count):
+            one_stage.count()
+
+    def work():
+        spark.range(100).repartition(2).collect()
+        run_stages(200)
+
+    # Spark remembers 1,000 stages.
+    run_stages(1000)
+    assert cost_of(spark, work).shuffled_rows == 100
+
+
 def test_families_shuffle_the_texts_of_a_subscription_only_twice(spark, subscribed):
     def work():
         assert_rows(audience_families(subscribed).groupBy("family_size").count(), [(1, 2000)])
