history_merge: write merged hours without sorting them again

Symptom: Merging samples into stored hours took more memory per task as the history grew, until the tasks spilled to disk.
Evidence: The stage that publishes the merged rows sorted each whole file split by hour, and splits are sized by compressed bytes, not rows. On 4.9 million samples it had the largest task, 235 MB; the first load sorted twice and took 201 MB.
Fix: A merge task keeps a file open for each of up to four hours instead of sorting, and the shuffle for more hours gets tasks in proportion to the rows. Both are set in a copy of the session, so the caller's settings stay as they are.
Effect: at 1 GB of input CPU 1732 -> 1560 s, shuffle 3.89 -> 3.89 GB, spill 1.14 -> 0.00 GB, read 3.30 -> 3.27 GB, longest task 20 -> 12 s, peak JVM execution memory of a task 772 -> 151 MB; at 6 GB of input CPU 7711 -> 7736 s, shuffle 23.30 -> 23.30 GB, spill 21.18 -> 10.90 GB, read 22.65 -> 21.10 GB, longest task 32 -> 32 s, peak JVM execution memory of a task 1107 -> 1174 MB; with hot keys, at 1 GB of input CPU 1673 -> 1661 s, shuffle 4.19 -> 4.19 GB, spill 1.50 -> 0.00 GB, read 4.24 -> 4.20 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 805 -> 151 MB.

@@ -12,7 +12,7 @@ from listpulse.functions.times import HOUR, floor_time, instant
 from listpulse.jobs.scrape import Scrape
 from listpulse.operators import exposition, history
 from listpulse.operators.samples import SAMPLES
-from listpulse.operators.skew import tasks_for
+from listpulse.operators.skew import shuffle_tasks, tasks_for
 from listpulse.sinks.tables import Table, publish
 from listpulse.sinks.text import write_text
 from listpulse.sources.schemas import RECEIVED_SAMPLES
@@ -53,13 +53,15 @@ class SampleHistory:
         Only the hours that ``received`` has samples for are read and written. A merge that is
         replayed, or run again after a stop, changes nothing.
         """
-        hour = floor_time(F.col("snapshot_ts"), HOUR)
+        table, hour = self._table.without_write_sort(), floor_time(F.col("snapshot_ts"), HOUR)
 
         def combine(stored: DataFrame, incoming: DataFrame) -> DataFrame:
             ranges = tasks_for(stored, stored.count() + incoming.count())
+            # The table deals out the rows of many hours again, and needs at least as many tasks for that.
+            table.spark.conf.set("spark.sql.shuffle.partitions", max(ranges, shuffle_tasks(stored)))
             return history.merge_samples(incoming, stored, ranges).withColumn("hour", hour)
 
-        self._table.merge(received.withColumn("hour", hour), combine)
+        table.merge(received.withColumn("hour", hour), combine)
 
     def read(self) -> DataFrame:
         """Return every sample with the value that counts, and when it was last and first received."""

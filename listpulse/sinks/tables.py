@@ -49,6 +49,18 @@ class Table:
         """Return a table with the schema of ``rows``."""
         return cls(rows.sparkSession, path, rows.schema.toNullable().toDDL(), partition_by)
 
+    def without_write_sort(self) -> Table:
+        """Return this table in a copy of its session, where a task writes a few partitions side by side.
+
+        Otherwise each task sorts all its rows by partition first, and one split of well compressed files
+        can hold far more rows than fit in memory. A task that meets more than a few partitions still sorts.
+        The session is copied because changing the setting under another thread's write could fail that write.
+        """
+        session = SparkSession(self.spark.sparkContext, self.spark._jsparkSession.cloneSession())
+        # Spark starts to sort as soon as this many files are open.
+        session.conf.set("spark.sql.maxConcurrentOutputFileWriters", _FEW_PARTITIONS + 1)
+        return type(self)(session, self.path, self.schema, self.partition_by)
+
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """Return the rows of the given partitions (default: all), without listing the others.
 

@@ -17,11 +17,15 @@ NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 @dataclass(frozen=True)
 class Cost:
-    """Totals over all stages, and the most shuffled rows that the average task of any stage read."""
+    """Totals over all stages, and the most shuffled rows that the average task of any stage read.
+
+    ``held_rows_per_task`` is the same for the rows written by stages that sort or group in memory.
+    """
 
     shuffled_rows: int
     shuffled_bytes: int
     rows_per_task: float
+    held_rows_per_task: float
 
 
 def cost_of(spark: SparkSession, work: Callable[[], object]) -> Cost:
@@ -40,6 +44,7 @@ def cost_of(spark: SparkSession, work: Callable[[], object]) -> Cost:
         sum(stage.shuffleWriteRecords() for stage in stages),
         sum(stage.shuffleWriteBytes() for stage in stages),
         max(stage.shuffleReadRecords() / max(stage.numTasks(), 1) for stage in stages),
+        max((stage.outputRecords() / stage.numTasks() for stage in stages if stage.peakExecutionMemory()), default=0),
     )
 
 

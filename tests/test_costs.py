@@ -114,6 +114,20 @@ def test_merge_takes_more_tasks_for_more_samples(spark, small_tasks, output):
     assert stored.read().count() == 10_000
 
 
+@pytest.mark.parametrize("hours", [1, 4, 25])
+def test_merge_into_stored_hours_holds_few_rows_in_each_task(spark, small_tasks, configure, output, hours):
+    # One task reads many files, as it does in a large table.
+    configure({"spark.sql.files.minPartitionNum": "1"})
+    spread = F.expr(f"snapshot_ts + second(snapshot_ts) % {hours} * INTERVAL 1 HOUR")
+    received = many_samples(spark, 10_000).withColumn("snapshot_ts", spread)
+    stored = SampleHistory(spark, output)
+    stored.merge(received.where("metric = 'exporter_up'"))
+
+    cost = cost_of(spark, lambda: stored.merge(received))
+    assert cost.held_rows_per_task <= 1000 and cost.rows_per_task <= 1000
+    assert rows_of(stored.read().drop("first_received_at")) == rows_of(received)
+
+
 def test_signatures_are_not_shuffled_once_per_band(spark, subscribed):
     assert cost_of(spark, lambda: assert_rows(similar_lists(subscribed), [])).shuffled_bytes < 300 * SUBSCRIPTIONS
 

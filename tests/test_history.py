@@ -6,11 +6,13 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from listpulse.functions.times import MINUTE, instant
+from listpulse.frames import literal_frame
+from listpulse.functions.times import HOUR, MINUTE, instant
 from listpulse.jobs.history import SampleHistory, SnapshotHistory, export_pages, publish_summaries
 from listpulse.jobs.scrape import Scrape, scrape
 from listpulse.operators import history
 from listpulse.operators.filters import FilterSet
+from listpulse.sources.schemas import RECEIVED_SAMPLES
 from listpulse.sources.warehouse import Warehouse
 from tests.compare import assert_rows, read_text, rows_of
 from tests.warehouses import AS_OF
@@ -44,6 +46,28 @@ def test_merges_in_any_order_and_replays_give_one_row_per_sample(spark, received
     assert_rows(stored.read(), expected)
 
 
+@pytest.mark.parametrize("hours", [2, 9])
+def test_merge_of_interleaved_hours_keeps_nulls_and_counts_repeats_once(spark, output, configure, hours):
+    configure({"spark.sql.shuffle.partitions": "1"})
+    texts, later = [None, "", "a"], AS_OF + MINUTE
+    keys = [(site, AS_OF + hour * HOUR, text, text) for site in texts for text in texts for hour in range(hours)]
+    stored = SampleHistory(spark, output)
+
+    def merge(*deliveries):
+        stored.merge(literal_frame(spark, [(*key, *row) for key in keys for row in deliveries], RECEIVED_SAMPLES))
+        return stored.read()
+
+    assert_rows(merge(), [])
+    assert_rows(merge((None, AS_OF), (None, AS_OF), (9.0, None)), [(*key, None, AS_OF, AS_OF) for key in keys])
+    assert_rows(merge((2.0, later), (2.0, later), (None, later)), [(*key, 2.0, later, AS_OF) for key in keys])
+
+
+def test_merge_leaves_the_callers_session_as_it_is(spark, received, output):
+    before, stored = spark.conf.getAll, SampleHistory(spark, output)
+    stored.merge(received)
+    assert spark.conf.getAll == before and stored.read().sparkSession is spark
+
+
 def test_merge_leaves_the_files_of_other_hours_alone(spark, received, output):
     def january_files():
         return {(path, path.stat().st_mtime_ns) for path in Path(output).glob("merged/hour=2024-01*/part-*")}
